@@ -15,6 +15,7 @@ from platerun.functions.clock import BUSINESS_ZONE
 from platerun.sinks.database import Database
 from platerun.sinks.search_index import SearchCluster
 from platerun.sinks.writes import RetryPolicy
+from platerun.sources.tables import order_topic
 from platerun.sources.topic import FileTopic, KafkaTopic, Topic
 from platerun.workspace import is_single_process, new_workspace
 
@@ -36,6 +37,7 @@ class JobConfig:
         input_dir: the folder of the input tables, for the jobs that read any.
         zone: the time zone in which orders are dated; an offset or a region name.
         strict: stop at a message that fails validation, instead of quarantining it.
+        warm_start: start the running totals from the stored orders instead of from zero.
         trigger_seconds: the time between micro-batches, and so between checkpoints.
         database: where the order table and the totals go instead of Parquet.
         search: where the documents go instead of Parquet.
@@ -47,6 +49,7 @@ class JobConfig:
     input_dir: str | None = None
     zone: str = BUSINESS_ZONE
     strict: bool = False
+    warm_start: bool = False
     trigger_seconds: int = 30
     retry: RetryPolicy = RetryPolicy()
     database: Database | None = None
@@ -76,10 +79,19 @@ class JobConfig:
             **settings,
         )
 
+    @classmethod
+    def trial_on(cls, spark: SparkSession, data_dir: str, **settings: Any) -> JobConfig:
+        """Read the topic and the input tables in ``data_dir``, and write to a new workspace."""
+        topic = order_topic(data_dir)
+        return cls.in_new_workspace(spark, "trial", topic, input_dir=data_dir, **settings)
+
     @classmethod
     def from_toml(cls, path: str | Path) -> JobConfig:
         """Read a file whose keys are the attributes, with a section for each nested one."""
-        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        try:
+            settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise ConfigError(f"{path}: {error}") from error
         topic_kind = KafkaTopic if "bootstrap_servers" in settings.get("topic", {}) else FileTopic
         sections = {
             "topic": topic_kind,
@@ -107,7 +119,7 @@ def database_of_session(spark: SparkSession) -> Database:
     if url is not None:
         return Database(url, user, password)
     if not is_single_process(spark):
-        raise ConfigError(f"Set {_DATABASE_SETTINGS}.url to a database that all executors can reach.")
+        raise ConfigError(f"Set {_DATABASE_SETTINGS}.url to a database that executors can reach.")
     return Database.in_memory()
 
 

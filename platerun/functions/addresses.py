@@ -9,40 +9,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CITY_WORDS, DISTRICT_WORDS, ROAD_WORDS, BUILDING_WORDS = 1, 2, 3, 4
+DISTRICT_WORDS, ROAD_WORDS, BUILDING_WORDS = 2, 3, 4
 
 
-def words(address: Column) -> Column:
-    return F.array_remove(F.split(address, " "), "")
+def single_spaced(address: Column) -> Column:
+    """The address's words joined by single spaces. Few addresses need the regular expression."""
+    collapsed = F.when(address.contains("  "), F.regexp_replace(address, " +", " "))
+    return F.trim(collapsed.otherwise(address))
 
 
-def has_words(address: Column, count: int) -> Column:
-    """Whether the address has at least ``count`` words; null for a null address."""
-    return address.rlike(r"\A *+" + " ++".join(["[^ ]++"] * count))
+def first_words(address: Column, count: int) -> Column:
+    """Up to ``count`` words from the start, joined by single spaces."""
+    return F.substring_index(single_spaced(address), " ", count)
 
 
-def leading_words(address: Column, count: int) -> Column:
-    """The first ``count`` words joined by single spaces; null if there are fewer."""
-    return F.when(has_words(address, count), F.array_join(F.slice(words(address), 1, count), " "))
+def has_words(address: Column, count: int) -> Column:
+    """Whether the address has at least ``count`` words; null for a null address."""
+    return first_words(address, count - 1) != single_spaced(address)
 
 
 def district(address: Column) -> Column:
-    """City and district, since a district's name can recur in another city."""
-    return leading_words(address, DISTRICT_WORDS)
+    """City and district, since a district's name can recur in another city; else null."""
+    return F.when(has_words(address, DISTRICT_WORDS), first_words(address, DISTRICT_WORDS))
 
 
 def road(address: Column) -> Column:
-    """City, district and road."""
-    return leading_words(address, ROAD_WORDS)
+    """City, district and road; null for a shorter address."""
+    return F.when(has_words(address, ROAD_WORDS), first_words(address, ROAD_WORDS))
 
 
 def with_district(orders: DataFrame) -> DataFrame:
     """The orders whose destination has a district, with that added as ``district``."""
-    address = F.col("delivery_destination")
-    return orders.where(has_words(address, DISTRICT_WORDS)).withColumn("district", district(address))
+    return _with_area(orders, "district", DISTRICT_WORDS)
 
 
 def with_road(orders: DataFrame) -> DataFrame:
     """The orders whose destination has a road, with that added as ``road``."""
+    return _with_area(orders, "road", ROAD_WORDS)
+
+
+def _with_area(orders: DataFrame, name: str, count: int) -> DataFrame:
     address = F.col("delivery_destination")
-    return orders.where(has_words(address, ROAD_WORDS)).withColumn("road", road(address))
+    return orders.where(has_words(address, count)).withColumn(name, first_words(address, count))

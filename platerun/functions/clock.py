@@ -13,7 +13,7 @@ from platerun.functions.logic import first_label
 
 BUSINESS_ZONE = "+09:00"
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
-FIRST_YEAR, LAST_YEAR = 1900, 9999
+SUPPORTED_TIMES = ("1900-01-01 00:00:00", "9999-12-31 23:59:59.999999")
 
 _DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?"
@@ -26,12 +26,13 @@ _TIME_FORMS = {
 }
 _SPACED_TIME = rf"\A{_DATE} {_TIME}\z"
 _DOCUMENT_TIME = rf"\A{_DATE} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\.[0-9]{{1,3}}\z"
-# Far beyond LAST_YEAR, yet safe from overflow when turned into microseconds.
+# Far beyond the supported times, yet safe from overflow when turned into microseconds.
 _LARGEST_EPOCH_MILLIS = 10**15
 
 
-def _epoch() -> Column:
-    return F.expr("timestamp_ntz'1970-01-01 00:00:00'")
+def wall_clock(text: str) -> Column:
+    """A zone-less time literal; a Python ``datetime`` would be read in the machine's zone."""
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def time_form(text: Column) -> Column:
@@ -50,7 +51,7 @@ def parse_utc(text: Column, form: Column) -> Column:
     millis = F.when(form != "epoch", F.unix_millis(with_offset.try_cast("timestamp_ltz"))).when(
         epoch_millis.between(-_LARGEST_EPOCH_MILLIS, _LARGEST_EPOCH_MILLIS), epoch_millis
     )
-    return F.timestamp_add("MILLISECOND", millis, _epoch())
+    return F.timestamp_add("MILLISECOND", millis, wall_clock("1970-01-01"))
 
 
 def to_local(utc_time: Column, zone: str = BUSINESS_ZONE) -> Column:
@@ -61,8 +62,8 @@ def to_utc(local_time: Column, zone: str = BUSINESS_ZONE) -> Column:
     return F.convert_timezone(F.lit(zone), F.lit("Z"), local_time)
 
 
-def in_supported_years(local_time: Column) -> Column:
-    return F.year(local_time).between(FIRST_YEAR, LAST_YEAR)
+def is_supported(local_time: Column) -> Column:
+    return local_time.between(*map(wall_clock, SUPPORTED_TIMES))
 
 
 def millis_between(start: Column, end: Column) -> Column:

@@ -38,7 +38,8 @@ def parse_object(text: Column) -> Column:
     Take it apart with ``map_keys`` and ``map_values``.
     """
     spaced = F.replace(text, F.lit('"'), F.lit('"' + STRING_MARK))
-    marked = F.replace(spaced, F.lit('\\"' + STRING_MARK), F.lit('\\"'))
+    mended = F.replace(spaced, F.lit('\\"' + STRING_MARK), F.lit('\\"'))
+    marked = F.when(text.contains('\\"'), mended).otherwise(spaced)
     return F.from_json(marked, "map<string,string>", _STRICT)
 
 

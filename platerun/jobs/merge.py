@@ -16,7 +16,9 @@ from platerun.workspace import cached
 MERGE_LOG = TableSpec("merge_log", record(delivery_id=TEXT, merge_action=TEXT), ("delivery_id",))
 
 
-def compare_with_order_table(outputs: Outputs, orders: DataFrame, tag: str | None = None) -> DataFrame:
+def compare_with_order_table(
+    outputs: Outputs, orders: DataFrame, tag: str | None = None
+) -> DataFrame:
     """``compare_with_held`` for each id's last order, against the table before batch ``tag``."""
     table = outputs.parquet_table(DELIVERY_INFORMATION)
     held = table.read_around(orders.select("delivery_id"), before=tag)

@@ -45,12 +45,12 @@ def apply_increment(outputs: Outputs, messages: DataFrame, name: str) -> DataFra
         The old and new totals of every category on the touched dates.
     """
     orders, quarantine = take_in(outputs, messages)
-    totals = outputs.parquet_table(DAILY_CATEGORY_TOTALS)
+    order_table, totals = map(outputs.parquet_table, (DELIVERY_INFORMATION, DAILY_CATEGORY_TOTALS))
     compared = materialize(compare_with_order_table(outputs, orders, name), "increment")
     restated = materialize(_restated(compared, totals.read(before=name)), "restated")
     outputs.write(
         [
-            partial(outputs.parquet_table(DELIVERY_INFORMATION).upsert, compared.where("wins"), name),
+            partial(order_table.upsert, compared.where("wins"), name),
             partial(totals.upsert, restated.withColumn(DELETED, F.expr("order_count = 0")), name),
             *quarantine,
         ]
@@ -61,7 +61,8 @@ def apply_increment(outputs: Outputs, messages: DataFrame, name: str) -> DataFra
 def _restated(compared: DataFrame, old_totals: DataFrame) -> DataFrame:
     both_dates = "array(to_date(held.delivery_date), if(wins, to_date(delivery_date), NULL))"
     touched = compared.selectExpr(f"explode({both_dates}) AS delivery_date").distinct()
-    old = old_totals.join(touched, "delivery_date", "left_semi").selectExpr(*_KEY, "struct(*) AS old")
+    on_touched_dates = old_totals.join(touched, "delivery_date", "left_semi")
+    old = on_touched_dates.selectExpr(*_KEY, "struct(*) AS old")
     changes = _sum_signed(signed_changes(compared, [*_KEY, "food_price"]))
     old_count, old_price = F.zeroifnull("old.order_count"), F.zeroifnull("old.total_food_price")
     return old.join(changes, _KEY, "full").select(

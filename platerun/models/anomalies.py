@@ -10,18 +10,20 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platerun.functions.geo import KM_PER_DEGREE, is_located
 from platerun.functions.pricing import CHARGE_PER_KM, DISTANCE_RANGE_KM
 from platerun.operators.ordered_groups import OrderedGroups, RunningSum
+from platerun.operators.skew import salted_join
 from platerun.workspace import materialize
 
 _CLOCK_ANGLE = "radians(hour(delivery_date) * 15 + minute(delivery_date) / 4)"
 _TARIFF_KM = f"greatest(0, least(delivery_distance, {10 * DISTANCE_RANGE_KM[1]}))"
 
-# Each aspect is a point (x, y) in a plane, with a null x where the order doesn't tell.
+# Each aspect is a point (x, y) in a plane, with a null x where the order doesn't tell. The charge
+# is taken net of its distance, and the hour lies on a circle so that midnight is no edge.
 ASPECTS = {
     "price": ("asinh(food_price / 1000)", "0"),
     "charge": (f"asinh((delivery_charge - {CHARGE_PER_KM} * {_TARIFF_KM}) / 3000)", "0"),
@@ -33,10 +35,10 @@ ASPECTS = {
     ),
 }
 
-# How many orders' worth of weight everyone's mean and spread have in an account's habit.
-_PRIOR_FOR_MEAN, _PRIOR_FOR_SPREAD = 0.5, 2.0
+# How many orders' worth of weight the usual spread has in an account's own spread.
+_PRIOR_ORDERS = 4
 _DEGREES_OF_FREEDOM = 8
-_SMALLEST_VARIANCE = 1e-6
+_SMALLEST_VARIANCE = 1e-4
 
 
 def score_orders(orders: DataFrame) -> DataFrame:
@@ -45,68 +47,89 @@ def score_orders(orders: DataFrame) -> DataFrame:
     ``<aspect>_deviation`` is the distance from the account's habit in standard deviations, and
     ``main_reason`` the aspect in which that is largest.
     """
+    as_points = [f"struct(double({x}) AS x, double({y}) AS y)" for x, y in ASPECTS.values()]
     points = orders.withColumn("located", is_located()).selectExpr(
-        "delivery_id",
-        "user_id",
-        *[f"double({x}) AS {aspect}_x" for aspect, (x, _) in ASPECTS.items()],
-        *[f"double({y}) AS {aspect}_y" for aspect, (_, y) in ASPECTS.items()],
-    )
-    points = _standardised(points)
-    habits = points.groupBy("user_id").agg(*[F.expr(_habit(aspect)) for aspect in ASPECTS])
-    deviations = points.join(habits, "user_id", "left").selectExpr(
-        "delivery_id",
-        "user_id",
-        *[f"round({_deviation(aspect)}, 3) AS {aspect}_deviation" for aspect in ASPECTS],
+        "delivery_id", "user_id", f"array({', '.join(as_points)}) AS points"
     )
-    surprise = " + ".join(
-        f"log1p(pow(zeroifnull({aspect}_deviation), 2) / {_DEGREES_OF_FREEDOM})" for aspect in ASPECTS
+    sums = F.array(*[_sums(F.col("points")[i]) for i in range(len(ASPECTS))])
+    habits = materialize(points.groupBy("user_id").agg(sums.alias("habits")), "habits")
+    everyone = habits.select(F.array(*[_pooled(F.col("habits")[i]) for i in range(len(ASPECTS))]))
+    deviations = F.transform(
+        "points", lambda point, i: _deviation(point, F.col("habits")[i], F.col("everyone")[i])
     )
-    reasons = ", ".join(f"struct({a}_deviation AS size, '{a}' AS aspect)" for a in ASPECTS)
-    scored = deviations.selectExpr(
-        "*",
-        f"round(({surprise}) * {(_DEGREES_OF_FREEDOM + 1) / 2}D, 4) AS unusual_score",
-        f"greatest({reasons}).aspect AS main_reason",
+    scored = (
+        salted_join(points, habits, ["user_id"], "left")
+        .withColumn("everyone", everyone.scalar())
+        .select("delivery_id", "user_id", deviations.alias("deviations"))
+        .withColumn("unusual_score", _score(F.col("deviations")))
     )
+    largest = F.array_position("deviations", F.array_max("deviations")).cast("int")
     return _ranked(materialize(scored, "scores")).select(
         "delivery_id",
         "user_id",
         "unusual_rank",
         "unusual_score",
-        "main_reason",
-        *[f"{aspect}_deviation" for aspect in ASPECTS],
+        F.element_at(F.lit(list(ASPECTS)), largest).alias("main_reason"),
+        *[F.col("deviations")[i].alias(f"{name}_deviation") for i, name in enumerate(ASPECTS)],
+    )
+
+
+def _squared_length(x: Column, y: Column) -> Column:
+    return x * x + y * y
+
+
+def _sums(point: Column) -> Column:
+    """Aggregate: the sums from which an account's mean and spread in one aspect follow."""
+    return F.struct(
+        F.count(point.x).alias("n"),
+        F.sum(point.x).alias("x"),
+        F.sum(point.y).alias("y"),
+        F.sum(_squared_length(point.x, point.y)).alias("squares"),
+    )
+
+
+def _pooled(habit: Column) -> Column:
+    """Aggregate: everyone's mean, the usual variance within an account, and the mean's weight.
+
+    The less accounts differ from one another, the more orders it takes to outweigh that mean.
+    """
+    n = F.nullifzero(F.sum(habit.n))
+    x, y = F.sum(habit.x) / n, F.sum(habit.y) / n
+    total = F.sum(habit.squares) / n - _squared_length(x, y)
+    scatter = F.sum(habit.squares - F.try_divide(_squared_length(habit.x, habit.y), habit.n))
+    within = F.coalesce(F.try_divide(scatter, n - F.count(habit.x)), total)
+    within, between = (F.greatest(v, F.lit(_SMALLEST_VARIANCE)) for v in (within, total - within))
+    return F.struct(
+        x.alias("x"), y.alias("y"), within.alias("variance"), (within / between).alias("weight")
+    )
+
+
+def _deviation(point: Column, habit: Column, everyone: Column) -> Column:
+    """The point's distance from its account's habit, with the point itself taken out of that."""
+    others = F.zeroifnull(habit.n - 1)
+    weight = others + everyone.weight
+    x = F.zeroifnull(habit.x - point.x) + everyone.weight * everyone.x
+    y = F.zeroifnull(habit.y - point.y) + everyone.weight * everyone.y
+    squares = F.zeroifnull(habit.squares - _squared_length(point.x, point.y))
+    squares += everyone.weight * _squared_length(everyone.x, everyone.y)
+    scatter = F.greatest(squares - _squared_length(x, y) / weight, F.lit(0.0))
+    variance = (scatter + _PRIOR_ORDERS * everyone.variance) / (others + _PRIOR_ORDERS)
+    distance = F.hypot(point.x - x / weight, point.y - y / weight)
+    return _rounded(distance / F.sqrt(variance * (1 + 1 / weight)))
+
+
+def _score(deviations: Column) -> Column:
+    surprise = F.aggregate(
+        F.array_compact(deviations),
+        F.lit(0.0),
+        lambda total, deviation: total + F.log1p(deviation * deviation / _DEGREES_OF_FREEDOM),
     )
+    return _rounded(surprise * (_DEGREES_OF_FREEDOM + 1) / 2)
 
 
-def _standardised(points: DataFrame) -> DataFrame:
-    """Move and scale each aspect so that over all orders its mean is 0 and its variance 1."""
-    statistics, scaled = [], []
-    for aspect in ASPECTS:
-        variance = f"var_pop({aspect}_x) + var_pop({aspect}_y) + {_SMALLEST_VARIANCE}"
-        statistics.append(f"sqrt({variance}) AS {aspect}_spread")
-        for axis in (f"{aspect}_x", f"{aspect}_y"):
-            statistics.append(f"avg({axis}) AS {axis}")
-            scaled.append(f"({axis} - everyone.{axis}) / everyone.{aspect}_spread AS {axis}")
-    everyone = points.selectExpr(f"struct({', '.join(statistics)})").scalar()
-    return points.withColumn("everyone", everyone).selectExpr("delivery_id", "user_id", *scaled)
-
-
-def _habit(aspect: str) -> str:
-    """Aggregate: the sums from which an account's mean and spread follow."""
-    x, y = f"{aspect}_x", f"{aspect}_y"
-    squares = f"sum({x} * {x} + {y} * {y}) AS squares"
-    return f"struct(count({x}) AS n, sum({x}) AS x, sum({y}) AS y, {squares}) AS {aspect}"
-
-
-def _deviation(aspect: str) -> str:
-    """The order's distance from its account's habit, with the order itself taken out of that."""
-    x, y = f"{aspect}_x", f"{aspect}_y"
-    others = f"zeroifnull({aspect}.n - 1)"
-    sum_x, sum_y = f"zeroifnull({aspect}.x - {x})", f"zeroifnull({aspect}.y - {y})"
-    squares = f"zeroifnull({aspect}.squares - {x} * {x} - {y} * {y})"
-    weight = f"({others} + {_PRIOR_FOR_MEAN}D)"
-    scatter = f"greatest({squares} - (pow({sum_x}, 2) + pow({sum_y}, 2)) / {weight}, 0)"
-    variance = f"({scatter} + {_PRIOR_FOR_SPREAD}D) / ({others} + {_PRIOR_FOR_SPREAD}D)"
-    return f"hypot({x} - {sum_x} / {weight}, {y} - {sum_y} / {weight}) / sqrt({variance})"
+def _rounded(value: Column) -> Column:
+    """Three decimals, which drops the noise that the order of distributed additions leaves."""
+    return F.rint(value * 1000) / 1000
 
 
 def _ranked(scored: DataFrame) -> DataFrame:

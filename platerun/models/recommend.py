@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platerun.operators.skew import salted_join
 from platerun.workspace import materialize
 
 PRIOR_ORDERS = 3
@@ -29,42 +30,36 @@ def recommend(orders: DataFrame, test_from: date, choices: int = 3) -> DataFrame
         .agg(F.count_if(is_training).alias("trained"), F.count_if(~is_training).alias("tested")),
         "tastes",
     )
-    tried = counts.where("trained > 0")
-    all_training_orders = tried.select(F.sum("trained")).scalar()
-    popularity = tried.groupBy("food_category").agg(F.sum("trained").alias("popularity"))
+    priors = _priors(counts.where("trained > 0"))
     accounts = (
         counts.groupBy("user_id")
         .agg(F.sum("trained").alias("train_orders"), F.sum("tested").alias("test_orders"))
         .where("train_orders > 0")
     )
-    taste = F.zeroifnull("trained") + PRIOR_ORDERS * F.col("popularity") / all_training_orders
+    # Only an account's own categories and the most popular ones can be among its best.
+    own = salted_join(counts, priors, ["food_category"])
+    leaders = priors.orderBy(F.desc("prior"), "food_category").limit(choices)
+    popular = accounts.withColumn("leaders", leaders.selectExpr("collect_list(struct(*))").scalar())
     ranking = Window.partitionBy("user_id").orderBy(F.desc("taste"), "food_category")
     return (
-        _candidates(tried, accounts, popularity, choices)
-        .join(counts, ["user_id", "food_category"], "left")
-        .join(popularity, "food_category")
-        .withColumn("taste", taste)
+        own.unionByName(popular.select("user_id", F.inline("leaders")), allowMissingColumns=True)
+        .groupBy("user_id", "food_category")
+        .agg(
+            (F.zeroifnull(F.max("trained")) + F.max("prior")).alias("taste"),
+            F.zeroifnull(F.max("tested")).alias("hit_count"),
+        )
         .withColumn("choice_no", F.row_number().over(ranking))
         .where(F.col("choice_no") <= choices)
         .join(accounts, "user_id")
-        .selectExpr(
-            "user_id",
-            "choice_no",
-            "food_category",
-            "train_orders",
-            "test_orders",
-            "zeroifnull(tested) AS hit_count",
-        )
+        .select("user_id", "choice_no", "food_category", "train_orders", "test_orders", "hit_count")
     )
 
 
-def _candidates(
-    tried: DataFrame, accounts: DataFrame, popularity: DataFrame, choices: int
-) -> DataFrame:
-    """An account's own categories and the most popular ones; no other can be among its best."""
-    leaders = popularity.orderBy(F.desc("popularity"), "food_category").limit(choices)
-    popular = leaders.select(F.collect_list("food_category")).scalar()
-    for_everyone = accounts.select("user_id", popular.alias("popular")).selectExpr(
-        "user_id", "explode(popular)"
+def _priors(tried: DataFrame) -> DataFrame:
+    """Each category's share of the imaginary orders."""
+    all_orders = tried.select(F.sum("trained")).scalar()
+    return (
+        tried.groupBy("food_category")
+        .agg(F.sum("trained").alias("orders"))
+        .select("food_category", (PRIOR_ORDERS * F.col("orders") / all_orders).alias("prior"))
     )
-    return tried.select("user_id", "food_category").union(for_everyone).distinct()

@@ -80,8 +80,7 @@ def _fit(examples: DataFrame) -> Column:
     assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
     with cached(assembled.selectExpr("features", "double(returned) AS label")) as training:
         model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE).fit(training)
-    intercept, *weights = (
-        round(float(value), _COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients)
-    )
+    fitted = (model.intercept, *model.coefficients)
+    intercept, *weights = (round(float(value), _COEFFICIENT_DECIMALS) for value in fitted)
     terms = [F.col(name) * weight for name, weight in zip(_FEATURES, weights, strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))

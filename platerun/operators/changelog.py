@@ -13,6 +13,7 @@ from platerun.operators.ordered_groups import (
     Previous,
     RunningSum,
 )
+from platerun.operators.skew import salted_join
 from platerun.operators.totals import contributions
 from platerun.schemas import ARRIVAL, ORDER_DETAILS, POSITION, TableSpec
 from platerun.workspace import materialize
@@ -22,12 +23,30 @@ _CONTENT = f"struct({', '.join(ORDER_DETAILS)}) AS content"
 
 def totals_changelog(table: TableSpec, orders: DataFrame) -> DataFrame:
     """For every message, its row of a totals table as it stands just after that message."""
-    amounts = materialize(contributions(orders).selectExpr(*ARRIVAL, *table.columns), "changelog")
-    running = OrderedGroups(amounts, table.key, ARRIVAL).with_columns(
-        amounts, **{name: RunningSum(F.col(name)) for name in table.values}
-    )
-    sums = [money(F.col(name)).alias(name) for name in table.values]
-    return running.select(*POSITION, *table.key, *sums)
+    amounts = materialize(contributions(orders).select(*ARRIVAL, *table.columns), "changelog")
+    return running_totals(table, amounts).drop("msg_time")
+
+
+def running_totals(
+    table: TableSpec, amounts: DataFrame, closing: DataFrame | None = None
+) -> DataFrame:
+    """Turn each message's contribution to ``table`` into its key's total up to that message.
+
+    Totals start from zero, or else end at each key's row in ``closing``. ``amounts`` is read
+    several times.
+    """
+    functions = {f"running_{name}": RunningSum(F.col(name)) for name in table.values}
+    total_of = {name: F.col(f"running_{name}") for name in table.values}
+    if closing is not None:
+        for name in table.values:
+            functions[f"added_{name}"] = GroupSum(F.col(name))
+            total_of[name] += F.col(f"closing.{name}") - F.col(f"added_{name}")
+    running = OrderedGroups(amounts, table.key, ARRIVAL).with_columns(amounts, **functions)
+    if closing is not None:
+        ends = closing.selectExpr(*table.key, "struct(*) AS closing")
+        running = salted_join(running, ends, table.key, skewed_like=amounts)
+    sums = [money(total).alias(name) for name, total in total_of.items()]
+    return running.select(*ARRIVAL, *table.key, *sums)
 
 
 def order_versions(orders: DataFrame) -> DataFrame:
@@ -69,7 +88,7 @@ def refused_messages(orders: DataFrame) -> DataFrame:
         .where("message_count > 1")
     )
     return (
-        messages.join(contested, "delivery_id")
+        salted_join(messages, contested, ["delivery_id"])
         .where("msg_partition != winner.msg_partition OR msg_offset != winner.msg_offset")
         .selectExpr(
             *POSITION,

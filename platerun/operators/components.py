@@ -2,9 +2,9 @@
 
 This is the alternating large-star and small-star algorithm (Kiveris et al., "Connected Components
 in MapReduce and Beyond", 2014). It needs a number of passes that is polylogarithmic in the number
-of nodes, and never adds edges. Both steps are an aggregation and a join, so no task has to hold
-all neighbours of a node. Between passes each task also contracts the edges it happens to hold,
-which saves most of the passes.
+of nodes, and never adds edges. Both steps are an aggregation and a salted join, so no task has to
+hold all neighbours of a node. Between passes each task also contracts the edges it happens to
+hold, which saves most of the passes.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platerun.operators.skew import salted_join
 from platerun.workspace import materialize
 
 
@@ -38,13 +39,14 @@ def connected_components(edges: DataFrame, edges_in_memory: int = 2_000_000) ->
         edges = materialize(_contract_within_tasks(edges, edges_in_memory), "components")
         if _are_stars(edges):
             return edges.toDF("node", "component")
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(materialize(_large_star(edges), "components"))
 
 
 def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
     """Add ``lowest``, the smallest of the node at ``end`` and its neighbours."""
     lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return edges.join(lowest, end, "left").withColumn("lowest", F.coalesce("lowest", end))
+    linked = salted_join(edges, lowest, [end], "left")
+    return linked.withColumn("lowest", F.coalesce("lowest", end))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -130,7 +130,7 @@ def _decoding_steps(zone: str) -> tuple[Column, ...]:
     numbers = {name: _number_or_zero(token[name], name) for name in NUMERIC_COLUMNS}
     numbers["exact_charge"] = numbers.pop("delivery_charge")
     time_text, time_form = F.col("time_text"), F.col("time_form")
-    supported = clock.in_supported_years(F.col("local_time"))
+    supported = clock.is_supported(F.col("local_time"))
     return (
         _step(**{name: member(name) for name in MEMBER_OF.values()}),
         _step(
@@ -156,12 +156,18 @@ def _number_or_zero(token: Column, column: str) -> Column:
     return F.when(json_tokens.is_blank(token), 0.0).otherwise(number)
 
 
+def _has_unknown_member() -> Column:
+    """Most messages have exactly the producer's members, which is far cheaper to test for."""
+    names, usual = F.col("member_names"), F.lit(KNOWN_NAMES[::-1])
+    return (names != usual) & (F.size(F.array_except(names, usual)) > 0)
+
+
 def _reject_reason(tokens: list[Column], numbers: list[str]) -> Column:
     address = F.col("delivery_destination")
     too_large = [F.abs(name) >= limit for name, limit in MAGNITUDE_LIMITS.items()]
     failed = {
         "malformed": F.isnull("member_names"),
-        "unknown_field": F.size(F.array_except("member_names", F.lit(KNOWN_NAMES))) > 0,
+        "unknown_field": _has_unknown_member(),
         "bad_type": any_of(json_tokens.is_nested(token) for token in tokens),
         "bad_number": any_of(F.isnull(name) for name in numbers),
         "bad_date": F.col("date_form") == "bad",

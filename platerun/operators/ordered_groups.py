@@ -15,11 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Groups up to this many rows are never cut.
-MIN_PIECE_ROWS_SETTING = "spark.platerun.minPieceRows"
-_DEFAULT_MIN_PIECE_ROWS = 65_536
-_PIECES_PER_PARTITION = 4
-_SAMPLES_PER_PIECE = 32
+from platerun.operators.skew import sample_pieces
 
 _PIECE, _CUTS, _CARRIED = "_piece", "_cuts", "_carried"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -136,27 +132,20 @@ class OrderedGroups:
 
     def _find_cuts(self, rows: DataFrame) -> None:
         """Cut after every so many sampled rows of a group: a few cuts per shuffle partition."""
-        spark = rows.sparkSession
-        row_count = rows.count()
-        pieces = _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        smallest = int(spark.conf.get(MIN_PIECE_ROWS_SETTING, str(_DEFAULT_MIN_PIECE_ROWS)))
-        piece_rows = max(row_count // pieces, smallest)
-        if row_count <= piece_rows:
+        sample = sample_pieces(rows)
+        if sample is None:
             return
-        stride = min(_SAMPLES_PER_PIECE, piece_rows)
         sample_no = F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._order))
         cuts = (
-            rows.select(*self._key, *self._order)
-            .sample(stride / piece_rows, seed=0)
-            .withColumn("sample_no", sample_no)
-            .where(f"sample_no % {stride} = 0")
+            sample.rows.withColumn("sample_no", sample_no)
+            .where(F.col("sample_no") % sample.per_piece == 0)
             .groupBy(*self._key)
             .agg(F.sort_array(F.collect_list(self._place)).alias(_CUTS))
         )
         # Fixed now, so that every branch of the plan and every repeated task cuts alike.
         fixed = cuts.toArrow()
         if fixed.num_rows:
-            self._cuts = spark.createDataFrame(fixed, cuts.schema)
+            self._cuts = rows.sparkSession.createDataFrame(fixed, cuts.schema)
             self._most_cuts = max(len(of_group) for of_group in fixed[_CUTS])
 
     def _with_piece(self, rows: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platerun.functions.geo import KM_PER_DEGREE, great_circle_km
+from platerun.operators.skew import salted_join
+from platerun.workspace import materialize
 
 _CELLS_PER_DEGREE = 250
 _CELLS_AROUND = 360 * _CELLS_PER_DEGREE
@@ -29,16 +31,7 @@ def count_within(sites: DataFrame, points: DataFrame, radii_km: Mapping[str, flo
         points: rows with ``lat`` and ``lon``.
         radii_km: the new columns' names and great-circle radii. No circle may reach a pole.
     """
-    positions = (
-        points.groupBy("lat", "lon")
-        .agg(F.count("*").alias("weight"))
-        .selectExpr("CAST(lat AS DOUBLE) AS lat", "CAST(lon AS DOUBLE) AS lon", "weight")
-        .selectExpr(
-            "*",
-            f"floor(lat * {_CELLS_PER_DEGREE}) AS cell_y",
-            f"pmod(floor(lon * {_CELLS_PER_DEGREE}), {_CELLS_AROUND}) AS cell_x",
-        )
-    )
+    positions = materialize(_distinct_positions(points), "positions")
     distance = great_circle_km("site_lat", "site_lon", "lat", "lon").alias("km")
     on_an_edge = " OR ".join(f"abs(km - {radius}D) <= spread_km" for radius in radii_km.values())
     nearby = (
@@ -47,12 +40,8 @@ def count_within(sites: DataFrame, points: DataFrame, radii_km: Mapping[str, flo
         .select("*", distance)
     )
     settled = nearby.where(f"NOT ({on_an_edge})").select(*sites.columns, "weight", "km")
-    measured = (
-        nearby.where(on_an_edge)
-        .drop("lat", "lon", "weight", "km")
-        .join(positions, _CELL)
-        .select(*sites.columns, "weight", distance)
-    )
+    crossed = nearby.where(on_an_edge).drop("lat", "lon", "weight", "km")
+    measured = salted_join(positions, crossed, _CELL).select(*sites.columns, "weight", distance)
     counts = [
         F.expr(f"sum(if(km <= {radius}D, weight, 0)) AS {name}")
         for name, radius in radii_km.items()
@@ -61,6 +50,20 @@ def count_within(sites: DataFrame, points: DataFrame, radii_km: Mapping[str, flo
     return found.groupBy(*sites.columns).agg(*counts)
 
 
+def _distinct_positions(points: DataFrame) -> DataFrame:
+    """Each position with its cell, and as its ``weight`` the number of points on it."""
+    return (
+        points.groupBy("lat", "lon")
+        .agg(F.count("*").alias("weight"))
+        .selectExpr("CAST(lat AS DOUBLE) AS lat", "CAST(lon AS DOUBLE) AS lon", "weight")
+        .selectExpr(
+            "*",
+            f"floor(lat * {_CELLS_PER_DEGREE}) AS cell_y",
+            f"pmod(floor(lon * {_CELLS_PER_DEGREE}), {_CELLS_AROUND}) AS cell_x",
+        )
+    )
+
+
 def _cell_summaries(positions: DataFrame) -> DataFrame:
     """Each cell's weight, the middle of its points, and how far at most they lie from there."""
     diagonal = "hypot(max(lat) - min(lat), max(lon) - min(lon))"

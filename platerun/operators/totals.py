@@ -18,6 +18,13 @@ from platerun.functions.money import money, sum_money
 from platerun.schemas import TOTALS_TABLES, TableSpec
 
 AMOUNTS = ("total_food_price", "total_delivery_charge")
+INPUT_COLUMNS = (
+    "delivery_date",
+    "delivery_destination",
+    "food_category",
+    "food_price",
+    "delivery_charge",
+)
 
 
 def contributions(orders: DataFrame) -> DataFrame:
@@ -63,3 +70,15 @@ def rows_of(table: TableSpec, summed: DataFrame) -> DataFrame:
 def totals_table(table: TableSpec, orders: DataFrame) -> DataFrame:
     """The rows of one totals table for ``orders``."""
     return rows_of(table, sum_by_key(keyed_amounts(orders, [table])))
+
+
+def as_listing(table: TableSpec, rows: DataFrame, *kept: str) -> DataFrame:
+    """A totals table's rows in the form that all three share, with the key as two texts."""
+    period, group = table.key
+    return rows.select(
+        F.lit(table.name).alias("output_name"),
+        *kept,
+        F.col(period).cast("string").alias("period_key"),
+        F.col(group).alias("group_key"),
+        *[name if name in table.values else money(F.lit(None)).alias(name) for name in AMOUNTS],
+    )

@@ -34,18 +34,19 @@ def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick
 
 def order_table_rows(orders: DataFrame) -> DataFrame:
     """Each id's last decoded order, with the coordinates in the order table's decimal type."""
-    coordinates = {
-        name: F.col(name).cast(DEGREES) for name in ("destination_lat", "destination_lon")
-    }
-    return last_per_key(orders, ["delivery_id"]).withColumns(coordinates)
+    return _with_table_types(last_per_key(orders, ["delivery_id"]))
 
 
 def current_orders(stored: DataFrame, orders: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each id's ``columns`` in its last version, over the stored history and decoded messages."""
-    versions = orders.select("delivery_id", *columns, *ARRIVAL).unionByName(
-        stored.select("delivery_id", *columns), allowMissingColumns=True
-    )
-    return last_per_key(versions, ["delivery_id"]).drop(*ARRIVAL)
+    versions = _with_table_types(orders).unionByName(stored, allowMissingColumns=True)
+    narrow = versions.select("delivery_id", *columns, *ARRIVAL)
+    return last_per_key(narrow, ["delivery_id"]).drop(*ARRIVAL)
+
+
+def _with_table_types(orders: DataFrame) -> DataFrame:
+    coordinates = ("destination_lat", "destination_lon")
+    return orders.withColumns({name: F.col(name).cast(DEGREES) for name in coordinates})
 
 
 def compare_with_held(offered: DataFrame, held: DataFrame, spec: TableSpec) -> DataFrame:

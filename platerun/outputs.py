@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platerun.config import JobConfig
+from platerun.config import ConfigError, JobConfig
 from platerun.functions.money import sum_money
 from platerun.operators import totals
 from platerun.operators.documents import parse_documents
@@ -57,10 +57,14 @@ class Outputs:
         return cls(spark, JobConfig.in_new_workspace(spark, purpose))
 
     def parquet_table(self, spec: TableSpec) -> ParquetTable:
+        """For jobs that need more than an upsert. Refuses an output that is kept elsewhere."""
+        in_search_cluster = self.config.search is not None and spec == DELIVERY_INDEX
+        if in_search_cluster or self._is_in_database(spec):
+            raise ConfigError(f"This job needs {spec.name} in Parquet, but it is kept elsewhere.")
         return ParquetTable(self.spark, self.config.output_dir, spec)
 
     def table(self, spec: TableSpec) -> ParquetTable | DatabaseTable:
-        if self.config.database is not None and spec in RELATIONAL_TABLES:
+        if self._is_in_database(spec):
             return DatabaseTable(self.spark, self.config.database, spec)
         return self.parquet_table(spec)
 
@@ -119,7 +123,11 @@ class Outputs:
 
     def totals_listing(self) -> DataFrame:
         """The three totals tables as one, with each key as the texts of a period and a group."""
-        return reduce(DataFrame.union, map(self._list_totals, TOTALS_TABLES))
+        listings = [totals.as_listing(spec, self.read(spec)) for spec in TOTALS_TABLES]
+        return reduce(DataFrame.union, listings)
+
+    def _is_in_database(self, spec: TableSpec) -> bool:
+        return self.config.database is not None and spec in RELATIONAL_TABLES
 
     def _summarise(self, spec: TableSpec) -> DataFrame:
         rows = parse_documents(self.read(spec)) if spec == DELIVERY_INDEX else self.read(spec)
@@ -129,12 +137,3 @@ class Outputs:
             F.expr("count(*) AS row_count"),
             *[sum_money(F.expr(source.get(name, "NULL"))).alias(name) for name in totals.AMOUNTS],
         )
-
-    def _list_totals(self, spec: TableSpec) -> DataFrame:
-        period, group = spec.key
-        return self.read(spec).selectExpr(
-            f"'{spec.name}' AS output_name",
-            f"CAST({period} AS STRING) AS period_key",
-            f"{group} AS group_key",
-            *[name if name in spec.values else f"NULL AS {name}" for name in totals.AMOUNTS],
-        )

@@ -3,3 +3,37 @@
 A plan only wires inputs to the library's jobs and reports. One that writes does so in a new
 workspace under ``spark.checkpoint.dir``, and returns what it wrote, read back.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from platerun.plans import (
+    customers,
+    history,
+    ingest,
+    live,
+    maintenance,
+    maps,
+    order_job,
+    producer,
+    recovery,
+    sales,
+)
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+_AREAS = (order_job, recovery, ingest, producer, history, maintenance, live, maps, sales, customers)
+
+
+def catalog() -> dict[str, Plan]:
+    """Every plan by its name. The plans are the public functions of this package's modules."""
+    return {
+        name: function
+        for module in _AREAS
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

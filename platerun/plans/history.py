@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platerun import schemas
+from platerun.config import JobConfig
 from platerun.jobs.backfill import ORDER_HISTORY, rebuild_history
 from platerun.operators.changelog import refused_messages, totals_changelog
+from platerun.operators.decode import accepted_orders
+from platerun.operators.totals import as_listing
+from platerun.operators.versions import current_orders
 from platerun.outputs import Outputs
 from platerun.reports.topic_quality import overcount_by_date
-from platerun.sources.tables import topic_orders
+from platerun.sources.tables import order_messages, stored_deliveries, topic_orders
+from platerun.sources.topic import arrived_before
+from platerun.streaming.changelog import TotalsChangelog, changelog_of
 
 
 def pay_per_destination_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +35,16 @@ def pay_per_category_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals_changelog(schemas.PAY_PER_CATEGORY, topic_orders(spark, data_dir))
 
 
+def stream_totals_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the three changelogs; return them as one, a row per accepted message and table."""
+    outputs = TotalsChangelog(spark, JobConfig.trial_on(spark, data_dir)).drain()
+    feeds = [
+        as_listing(table, outputs.read(changelog_of(table)), *schemas.POSITION)
+        for table in schemas.TOTALS_TABLES
+    ]
+    return reduce(DataFrame.union, feeds)
+
+
 def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return every version of every order, with the times between which it held."""
     outputs = Outputs.in_new_workspace(spark, "history")
@@ -34,6 +52,18 @@ def order_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.read(ORDER_HISTORY)
 
 
+def order_table_as_of(
+    spark: SparkSession, data_dir: str, moment: str = "2024-12-01 00:00:00"
+) -> DataFrame:
+    """The order table as it stood just before a UTC time: the stored orders, and the topic so far.
+
+    Later messages are filtered out in the scan, before any is decoded.
+    """
+    messages = order_messages(spark, data_dir).where(arrived_before(moment))
+    stored = stored_deliveries(spark, data_dir)
+    return current_orders(stored, accepted_orders(messages), schemas.ORDER_DETAILS)
+
+
 def index_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that an empty index would refuse, and whether they brought anything new."""
     return refused_messages(topic_orders(spark, data_dir))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platerun.plans.order_job import topic_config
+from platerun.config import JobConfig
+from platerun.outputs import Outputs
+from platerun.streaming.consumer import TopicConsumer
 from platerun.streaming.corrected_totals import CORRECTED_TOTALS, CorrectedTotals
 from platerun.streaming.day_close import DAY_CLOSE_TOTALS, DayClose
 from platerun.streaming.ingest_health import INGEST_HEALTH, IngestHealth
@@ -16,34 +18,38 @@ from platerun.streaming.surge_alerts import SURGE_ALERTS, SurgeAlerts
 
 def stream_corrected_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per date and district in which a re-sent order replaces its earlier version."""
-    return CorrectedTotals(spark, topic_config(spark, data_dir)).drain().read(CORRECTED_TOTALS)
+    return _drained(CorrectedTotals, spark, data_dir).read(CORRECTED_TOTALS)
 
 
 def stream_live_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per map tile: the orders so far, each counted once, and the newest of them."""
-    return LiveMap(spark, topic_config(spark, data_dir)).drain().read(LIVE_MAP)
+    return _drained(LiveMap, spark, data_dir).read(LIVE_MAP)
 
 
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour of arrival: the messages accepted, and those rejected for each reason."""
-    return IngestHealth(spark, topic_config(spark, data_dir)).drain().read(INGEST_HEALTH)
+    return _drained(IngestHealth, spark, data_dir).read(INGEST_HEALTH)
 
 
 def stream_day_close_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category totals per date, split at the date's close into on-time and late messages."""
-    return DayClose(spark, topic_config(spark, data_dir)).drain().read(DAY_CLOSE_TOTALS)
+    return _drained(DayClose, spark, data_dir).read(DAY_CLOSE_TOTALS)
 
 
 def stream_sliding_district_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's messages and revenue in one-hour windows that start every quarter hour."""
-    return SlidingDemand(spark, topic_config(spark, data_dir)).drain().read(DISTRICT_DEMAND)
+    return _drained(SlidingDemand, spark, data_dir).read(DISTRICT_DEMAND)
 
 
 def stream_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a district ordered over three times its mean of the week before."""
-    return SurgeAlerts(spark, topic_config(spark, data_dir)).drain().read(SURGE_ALERTS)
+    return _drained(SurgeAlerts, spark, data_dir).read(SURGE_ALERTS)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's runs of orders with at most thirty minutes between one and the next."""
-    return CustomerSessions(spark, topic_config(spark, data_dir)).drain().read(CUSTOMER_SESSIONS)
+    return _drained(CustomerSessions, spark, data_dir).read(CUSTOMER_SESSIONS)
+
+
+def _drained(job: type[TopicConsumer], spark: SparkSession, data_dir: str) -> Outputs:
+    return job(spark, JobConfig.trial_on(spark, data_dir)).drain()

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerun.config import JobConfig
 from platerun.operators.decode import decode_messages
-from platerun.plans.order_job import topic_config
 from platerun.reports.topic_quality import blocked_partitions
 from platerun.schemas import INDEX_CONFLICTS, ORDER_OUTPUTS, REJECTS
 from platerun.sources import tables
+from platerun.sources.topic import arrived_before
 from platerun.streaming import drills
 from platerun.streaming.archive import TopicArchiver, archive_manifest
+from platerun.streaming.order_stream import OrderStream
 
 # The UTC arrival time at which the drills interrupt the job, unless they are given another.
 INTERRUPTION = "2024-12-01 00:00:00"
@@ -33,7 +37,9 @@ def stream_cold_start_replay(
     return outputs.summary([*ORDER_OUTPUTS, REJECTS, INDEX_CONFLICTS])
 
 
-def stream_write_retry(spark: SparkSession, data_dir: str, fail_at: str = INTERRUPTION) -> DataFrame:
+def stream_write_retry(
+    spark: SparkSession, data_dir: str, fail_at: str = INTERRUPTION
+) -> DataFrame:
     """Let a totals write fail after it took effect; return the totals, which don't show it."""
     messages = tables.order_messages(spark, data_dir)
     return drills.failed_write_drill(messages, arrived_before(fail_at)).totals_listing()
@@ -48,9 +54,12 @@ def stream_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic as dated JSON lines; return what the files hold per date and partition."""
-    archive = TopicArchiver(spark, topic_config(spark, data_dir)).run(drain=True)
+    archive = TopicArchiver(spark, JobConfig.trial_on(spark, data_dir)).run(drain=True)
     return archive_manifest(archive.read(spark))
 
 
-def arrived_before(utc_time: str) -> Column:
-    return F.col("msg_time") < F.lit(utc_time).cast("timestamp_ntz")
+def replay_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic, then run the streaming job from the archive; return its outputs' sums."""
+    config = JobConfig.trial_on(spark, data_dir)
+    archive = TopicArchiver(spark, config).run(drain=True)
+    return OrderStream(spark, replace(config, topic=archive)).drain().summary()

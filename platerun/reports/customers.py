@@ -13,6 +13,7 @@ from platerun.functions import addresses
 from platerun.functions.money import money, sum_money
 from platerun.operators.components import connected_components
 from platerun.operators.quantiles import cumulative_counts, percentile
+from platerun.operators.skew import salted_join
 from platerun.workspace import materialize
 
 GUEST_ACCOUNT = "guest"
@@ -105,17 +106,19 @@ def linked_accounts(orders: DataFrame, min_orders: int = 2) -> DataFrame:
         "ties",
     )
     anchors = ties.groupBy("delivery_destination").agg(F.min("user_id").alias("anchor"))
-    links = ties.join(anchors, "delivery_destination").select("user_id", "anchor")
+    links = salted_join(ties, anchors, ["delivery_destination"]).select("user_id", "anchor")
+    groups = connected_components(links).toDF("user_id", "group_id")
     # Counting every address at its anchor counts it once per group.
     accounts = (
         ties.selectExpr("user_id", "0 AS anchored")
         .union(anchors.selectExpr("anchor", "1"))
         .groupBy("user_id")
         .agg(F.sum("anchored").alias("anchored"))
-        .join(connected_components(links).toDF("user_id", "group_id"), "user_id", "left")
+        .join(groups, "user_id", "left")
         .withColumn("group_id", F.coalesce("group_id", "user_id"))
     )
     sizes = accounts.groupBy("group_id").agg(
         F.count("*").alias("group_users"), F.sum("anchored").alias("group_addresses")
     )
-    return accounts.join(sizes, "group_id").select("user_id", *sizes.columns)
+    sized = salted_join(accounts, sizes, ["group_id"], skewed_like=groups)
+    return sized.select("user_id", *sizes.columns)

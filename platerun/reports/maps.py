@@ -12,6 +12,7 @@ from platerun.functions.money import sum_money
 from platerun.operators.components import connected_components
 from platerun.operators.quantiles import median_centres
 from platerun.operators.radius import count_within
+from platerun.operators.skew import salted_join
 from platerun.reports.audits import served_roads
 from platerun.workspace import materialize
 
@@ -69,7 +70,7 @@ def misplaced_orders(orders: DataFrame, max_km: float = 5.0) -> DataFrame:
     located = addresses.with_district(orders.where(geo.is_located()))
     distance = geo.great_circle_km("centre_lat", "centre_lon", "destination_lat", "destination_lon")
     return (
-        located.join(median_centres(located, "district"), "district")
+        salted_join(located, median_centres(located, "district"), ["district"])
         .select("delivery_id", "district", distance.alias("distance_km"))
         .where(F.col("distance_km") > max_km)
     )
@@ -90,7 +91,7 @@ def hotspot_regions(orders: DataFrame) -> DataFrame:
         F.count("*").alias("region_cells"),
         F.sum("order_count").alias("region_orders"),
     )
-    return cells.join(sizes, "region").drop("region", "cell")
+    return salted_join(cells, sizes, ["region"], skewed_like=regions).drop("region", "cell")
 
 
 def _busy_cells(orders: DataFrame) -> DataFrame:

@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platerun.functions import addresses, clock
-from platerun.functions.money import money, money_or_zero, sum_money
+from platerun.functions.money import money_or_zero, sum_money
 from platerun.operators.quantiles import cumulative_counts, percentile
+from platerun.operators.skew import salted_join
+from platerun.operators.totals import AMOUNTS
 from platerun.workspace import materialize
 
 _BANDS_PER_KM, _LAST_BAND = 2, 6
@@ -63,44 +65,55 @@ def hourly_histogram(orders: DataFrame) -> DataFrame:
 
 
 def category_payment_breakdown(orders: DataFrame) -> DataFrame:
-    """Orders, customers and revenue by category and payment method, with every subtotal."""
+    """Orders, customers and revenue by category and payment method, with every subtotal.
+
+    Orders are summed per account first, because a cube repeats each of its rows at every level.
+    """
+    dimensions = ("food_category", "payment_method")
     level = F.lit(["both", "category", "payment", "total"])[F.grouping_id()]
-    cube = orders.cube("food_category", "payment_method").agg(
-        level.alias("grouped_by"),
-        F.count("*").alias("order_count"),
-        F.count_distinct("user_id").alias("user_count"),
-        *_revenue(),
+    return (
+        orders.groupBy(*dimensions, "user_id")
+        .agg(F.count("*").alias("order_count"), *_revenue())
+        .cube(*dimensions)
+        .agg(
+            level.alias("grouped_by"),
+            F.count_distinct("user_id").alias("user_count"),
+            *_summed_again(),
+        )
+        .select("grouped_by", *dimensions, "order_count", "user_count", *AMOUNTS)
     )
-    return cube.selectExpr("grouped_by", "* EXCEPT (grouped_by)")
 
 
 def area_rollup(orders: DataFrame) -> DataFrame:
     """Orders and revenue per road, district and city and in all, with each area's share upwards."""
-    address = F.col("delivery_destination")
-    words = F.slice(addresses.words(F.ifnull(address, F.lit(""))), 1, addresses.ROAD_WORDS)
+    address = F.ifnull("delivery_destination", F.lit(""))
+    smallest_areas = orders.groupBy(
+        addresses.first_words(address, addresses.ROAD_WORDS).alias("smallest")
+    ).agg(F.count("*").alias("order_count"), *_revenue())
+    grand_total = orders.sparkSession.range(1).selectExpr("'' AS smallest")
     areas = materialize(
-        orders.groupBy(words.alias("words"))
-        .agg(F.count("*").alias("order_count"), *_revenue())
-        .selectExpr("*", "explode(sequence(0, size(words))) AS depth")
+        smallest_areas.unionByName(grand_total, allowMissingColumns=True)
+        .selectExpr("*", "explode(sequence(0, regexp_count(smallest, '[^ ]+'))) AS depth")
         .groupBy(
             "depth",
-            F.expr("array_join(slice(words, 1, depth), ' ') AS area"),
-            F.expr("if(depth > 0, array_join(slice(words, 1, depth - 1), ' '), NULL) AS parent"),
+            F.expr("substring_index(smallest, ' ', depth) AS area"),
+            F.expr("if(depth > 0, substring_index(smallest, ' ', depth - 1), NULL) AS parent"),
         )
         .agg(*_summed_again()),
         "areas",
     )
     parents = areas.selectExpr("area AS parent", "order_count AS parent_orders")
-    return areas.join(parents, "parent", "left").selectExpr(
+    return salted_join(areas, parents, ["parent"], "left").selectExpr(
         "* EXCEPT (parent, parent_orders)", "order_count / parent_orders AS share_of_parent"
     )
 
 
 def top_categories(orders: DataFrame, places: int = 3) -> DataFrame:
     """The best-selling categories of each month and district, by food revenue."""
+    month_start = F.trunc("delivery_date", "month").alias("month_start")
     sales = (
         _dated_with_district(orders.where("food_category IS NOT NULL"))
-        .groupBy(F.trunc("delivery_date", "month").alias("month_start"), "district", "food_category")
+        .groupBy(month_start, "district", "food_category")
         .agg(
             F.count("*").alias("order_count"),
             sum_money(F.col("food_price")).alias("total_food_price"),
@@ -121,10 +134,10 @@ def top_categories(orders: DataFrame, places: int = 3) -> DataFrame:
 
 def weekly_heatmap(orders: DataFrame) -> DataFrame:
     """When in the week each district orders, and what delivery then costs."""
-    when = F.col("delivery_date")
+    day = clock.weekday_name(F.col("delivery_date")).alias("day")
     cells = (
         _dated_with_district(orders)
-        .groupBy("district", clock.weekday_name(when).alias("day"), F.hour(when).alias("hour_of_day"))
+        .groupBy("district", day, F.hour("delivery_date").alias("hour_of_day"))
         .agg(F.count("*").alias("order_count"), F.sum("delivery_charge").alias("charges"))
     )
     return cells.selectExpr(
@@ -138,13 +151,13 @@ def daily_trend(orders: DataFrame) -> DataFrame:
     """Each district's revenue on every date of its span, with the last week against the prior."""
     by_date = Window.partitionBy("district").orderBy("delivery_date")
     next_date = F.lead("order_date").over(Window.partitionBy("district").orderBy("order_date"))
-    until_next_order = F.sequence("order_date", F.coalesce(F.date_sub("next_date", 1), "order_date"))
+    eve_of_next = F.coalesce(F.date_sub("next_date", 1), "order_date")
     calendar = (
         _dated_with_district(orders)
         .groupBy("district", F.to_date("delivery_date").alias("order_date"))
         .agg(F.count("*").alias("orders"), sum_money(F.col("food_price")).alias("revenue"))
         .withColumn("next_date", next_date)
-        .withColumn("delivery_date", F.explode(until_next_order))
+        .withColumn("delivery_date", F.explode(F.sequence("order_date", eve_of_next)))
         .selectExpr(
             "district",
             "delivery_date",

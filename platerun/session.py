@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch compiles more classes than the default of 100, so none would be reused.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied unless the cluster or the caller has chosen a value.

@@ -245,6 +245,8 @@ class DatabaseTable:
             ],
             f"pmod(xxhash64({', '.join(self.spec.key)}), {_KEY_HASH_BOUND}) AS {KEY_HASH}",
         )
+        # Left to itself the writer would coalesce, and run the whole preceding stage in few tasks.
+        staged = staged.repartition(self.database.connections, KEY_HASH)
         with self._connection() as connection:
             _transact(connection, dialect.create_staging(self.spec, staging))
             try:
@@ -268,9 +270,7 @@ class DatabaseTable:
             upperBound=_KEY_HASH_BOUND,
             **self.database.jdbc_options(),
         )
-        return rows.selectExpr(
-            *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.spec.schema]
-        )
+        return rows.select(*[rows[f.name].cast(f.dataType) for f in self.spec.schema])
 
     @contextmanager
     def _connection(self) -> Iterator:

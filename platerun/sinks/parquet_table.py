@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,7 +55,7 @@ class ParquetTable:
     def __init__(
         self, spark: SparkSession, folder: str, spec: TableSpec, merge_every: int = 16
     ) -> None:
-        """The table ``spec`` below ``folder``; ``merge_every`` like segments are merged into one."""
+        """The table ``spec`` below ``folder``; ``merge_every`` like segments become one."""
         self.spark = spark
         self.spec = spec
         self.path = f"{folder}/{spec.name}"
@@ -118,27 +118,8 @@ class ParquetTable:
         """The folders that make up the current table, oldest first."""
         return [segment.path for segment in self._segments()]
 
-    def obsolete_folders(self) -> list[str]:
-        """Replaced, merged and abandoned segments, for the storage's retention policy to clear."""
-        live = self._segments()
-        settled = _next_number(live)
-        return sorted(s.path for s in self._listed() if s.last < settled and s not in live)
-
-    def _listed(self) -> list[_Segment]:
-        names = StoragePath(self.spark, self.path).child_names()
-        return [
-            _Segment(int(match[1]), int(match[2]), match[3], f"{self.path}/{match[0]}")
-            for match in map(_SEGMENT_NAME.fullmatch, names)
-            if match
-        ]
-
     def _segments(self, before: str | None = None) -> list[_Segment]:
-        """The fewest complete segments that cover all writes, oldest first."""
-        live: list[_Segment] = []
-        for segment in sorted(self._listed(), key=lambda s: (-s.last, s.first, s.path)):
-            covered = live and segment.last >= live[0].first
-            if not covered and StoragePath(self.spark, f"{segment.path}/_SUCCESS").exists():
-                live.insert(0, segment)
+        live = _live_segments(self.spark, self.path)
         return live[:-1] if live and live[-1].tag == before else live
 
     def _is_large_base_with_few_changes(self, segments: Sequence[_Segment]) -> bool:
@@ -198,6 +179,38 @@ class ParquetTable:
             segments = [*segments[:-count], self._write(rows, first, last)]
 
 
+def obsolete_folders(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The replaced, merged and abandoned segments of all tables below ``folder``.
+
+    They are left for the storage's retention policy, since a slow reader may still be using them.
+    """
+    for name in sorted(StoragePath(spark, folder).child_names()):
+        live = _live_segments(spark, f"{folder}/{name}")
+        for segment in sorted(_listed_segments(spark, f"{folder}/{name}")):
+            superseded = any(s.first <= segment.first and segment.last <= s.last for s in live)
+            if superseded and segment not in live:
+                yield segment.path
+
+
+def _listed_segments(spark: SparkSession, table_path: str) -> list[_Segment]:
+    names = StoragePath(spark, table_path).child_names()
+    return [
+        _Segment(int(match[1]), int(match[2]), match[3], f"{table_path}/{match[0]}")
+        for match in map(_SEGMENT_NAME.fullmatch, names)
+        if match
+    ]
+
+
+def _live_segments(spark: SparkSession, table_path: str) -> list[_Segment]:
+    """The fewest complete segments that cover all writes, oldest first."""
+    live: list[_Segment] = []
+    for segment in sorted(_listed_segments(spark, table_path), key=lambda s: (-s.last, s)):
+        covered = live and segment.last >= live[0].first
+        if not covered and StoragePath(spark, f"{segment.path}/_SUCCESS").exists():
+            live.insert(0, segment)
+    return live
+
+
 def _next_number(segments: Sequence[_Segment]) -> int:
     return segments[-1].last + 1 if segments else 0
 

@@ -1,7 +1,7 @@
 """The document index in an Elasticsearch or OpenSearch cluster, through its bulk API.
 
-Each task sends its own documents as ``create`` actions and returns the positions of those that
-were created, so conflicts come back as data instead of errors. No connector jar is needed.
+Each task sends its own documents as ``create`` actions and returns those whose id was taken,
+so conflicts come back as data instead of errors. No connector jar is needed.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ from http import HTTPStatus
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from platerun.schemas import INDEX_CONFLICTS, POSITION
-from platerun.sinks.document_index import first_documents, refused_requests
+from platerun.operators.versions import first_per_key
+from platerun.schemas import INDEX_CONFLICTS
+from platerun.sinks.document_index import create_requests, first_documents, refused_requests
 from platerun.sinks.parquet_table import ParquetTable
-from platerun.workspace import materialize
 
 # Without these the cluster would index the date as text and the location as two plain numbers.
 INDEX_MAPPINGS = {
@@ -86,12 +86,12 @@ class SearchCluster:
         return [outcome["status"] == HTTPStatus.CREATED for outcome in outcomes]
 
     def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send a task's documents, and yield the positions of the created ones."""
+        """Send a task's documents, and yield the conflicts."""
         for batch in batches:
             for start in range(0, batch.num_rows, self.bulk_documents):
                 bulk = batch.slice(start, self.bulk_documents)
                 created = self.create_documents(bulk["doc_id"].to_pylist(), bulk["doc"].to_pylist())
-                yield bulk.select(POSITION).filter(pa.array(created))
+                yield bulk.select(INDEX_CONFLICTS.columns).filter([not new for new in created])
 
 
 class SearchIndex:
@@ -111,7 +111,6 @@ class SearchIndex:
         The cluster can't tell a repeated attempt from a re-sent order, so after a failure a
         message may be recorded as conflicting with the document that it created itself.
         """
-        positions = orders.select(*POSITION).schema
-        created = first_documents(orders).mapInArrow(self.cluster.send, positions)
-        refused = refused_requests(orders, materialize(created, "created-documents"))
-        self.conflicts.upsert(refused.hint("rebalance"), tag)
+        taken = first_documents(orders).mapInArrow(self.cluster.send, INDEX_CONFLICTS.schema)
+        repeats = refused_requests(orders, first_per_key(create_requests(orders), ["doc_id"]))
+        self.conflicts.upsert(taken.unionByName(repeats).hint("rebalance"), tag)

@@ -30,7 +30,7 @@ class RetryPolicy:
                 write()
                 return
             except Exception as error:
-                logger.warning("Write failed, retry %d of %d: %s", failures + 1, self.retries, error)
+                logger.warning("Retry %d of %d after: %s", failures + 1, self.retries, error)
                 time.sleep(self.first_pause_seconds * 2**failures)
         write()
 

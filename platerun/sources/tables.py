@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from platerun import schemas
 from platerun.operators.decode import accepted_orders
 from platerun.sources.topic import FileTopic
 
+INPUT_SCHEMAS = {
+    "order_messages": schemas.MESSAGE,
+    "stored_deliveries": schemas.STORED_ORDER,
+    "stored_documents": schemas.DOCUMENT,
+    "order_requests": schemas.ORDER_REQUEST,
+    "geocode_lookups": schemas.GEOCODE_LOOKUP,
+    "service_addresses": schemas.SERVICE_ADDRESS,
+}
+
 
 def _path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(_path(data_dir, name))
+def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(_path(data_dir, name))
 
 
 def order_topic(data_dir: str) -> FileTopic:
@@ -35,24 +43,24 @@ def topic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table as it stood before the topic's first message. Its times are local."""
-    return _read(spark, data_dir, "stored_deliveries", schemas.STORED_ORDER)
+    return _read(spark, data_dir, "stored_deliveries")
 
 
 def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document index as it stood before the topic's first message."""
-    return _read(spark, data_dir, "stored_documents", schemas.DOCUMENT)
+    return _read(spark, data_dir, "stored_documents")
 
 
 def order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """New orders that are yet to be geocoded, priced and published."""
-    return _read(spark, data_dir, "order_requests", schemas.ORDER_REQUEST)
+    return _read(spark, data_dir, "order_requests")
 
 
 def geocode_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved answers of the address search service."""
-    return _read(spark, data_dir, "geocode_lookups", schemas.GEOCODE_LOOKUP)
+    return _read(spark, data_dir, "geocode_lookups")
 
 
 def service_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept list of served roads."""
-    return _read(spark, data_dir, "service_addresses", schemas.SERVICE_ADDRESS)
+    return _read(spark, data_dir, "service_addresses")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platerun.filesystem import StoragePath
+from platerun.functions.clock import wall_clock
 from platerun.schemas import MESSAGE, POSITION
 
 # JSON lines would otherwise cut times to milliseconds.
@@ -144,6 +145,11 @@ class KafkaTopic:
 Topic = FileTopic | KafkaTopic
 
 
+def arrived_before(utc_time: str) -> Column:
+    """Whether a message reached the topic before a UTC time such as ``2024-12-01 00:00:00``."""
+    return F.col("msg_time") < wall_clock(utc_time)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns as the five message columns."""
     return records.selectExpr(

@@ -1,12 +1,13 @@
 """The frame that all consumers of the order topic share.
 
-A consumer is one streaming query with one checkpoint. It decodes every message once, quarantines
-the rejected ones, keeps any running aggregates in Spark's state store, and hands each micro-batch
-to idempotent writes. There is no watermark, because no message is ever too late to count.
+A consumer is one streaming query with one checkpoint. It decodes every message once, keeps any
+running aggregates in Spark's state store, and hands each micro-batch to idempotent writes. There
+is no watermark, because no message is ever too late to count.
 """
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import Future
@@ -24,6 +25,8 @@ from platerun.schemas import ORDER_COLUMNS, POSITION, REJECTS, TableSpec
 from platerun.sinks.writes import Write
 from platerun.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -38,7 +41,7 @@ class MicroBatch:
     """
 
     tag: str
-    orders: DataFrame
+    orders: DataFrame | None
     changed: DataFrame | None
 
 
@@ -49,13 +52,16 @@ class TopicConsumer(ABC):
         name: names the job's folder below the configured checkpoint folder.
         tables: the outputs besides the quarantine; they are created at the start if absent.
         columns: what the job needs of a decoded message besides its arrival, as SQL expressions.
-        needs_orders: false for a job that writes only running aggregates.
+        needs_orders: false for a job that works only from running aggregates.
+        quarantines: whether the job stores rejected messages. Only the main job does, so that the
+            others can run beside it on the same output folder.
     """
 
     name: str
     tables: Sequence[TableSpec]
     columns: Sequence[str] = ORDER_COLUMNS
     needs_orders: bool = True
+    quarantines: bool = False
 
     def __init__(self, spark: SparkSession, config: JobConfig) -> None:
         self.spark = spark
@@ -77,7 +83,7 @@ class TopicConsumer(ABC):
 
     def start(self, *, drain: bool = False) -> StreamingQuery:
         """Start or resume the job. With ``drain`` it ends after the messages available now."""
-        self.outputs.create([*self.tables, REJECTS])
+        self.outputs.create([*self.tables, REJECTS] if self.quarantines else self.tables)
         self._failure = None
         query_id: Future[str] = Future()
         query = (
@@ -109,6 +115,8 @@ class TopicConsumer(ABC):
         """Messages and changed aggregates in one stream; the latter in the struct ``changed``."""
         messages = self.config.topic.read_stream(self.spark)
         decoded = slim(decode_messages(messages, self.config.zone), self.columns)
+        if not (self.needs_orders or self._needs_rejects):
+            return self.aggregate(decoded).selectExpr("struct(*) AS changed")
         shared = _computed_once(decoded)
         aggregates = self.aggregate(shared)
         if aggregates is None:
@@ -117,6 +125,10 @@ class TopicConsumer(ABC):
         changed = aggregates.selectExpr("struct(*) AS changed")
         return rows.unionByName(changed, allowMissingColumns=True)
 
+    @property
+    def _needs_rejects(self) -> bool:
+        return self.quarantines or self.config.strict
+
     def _handle(self, rows: DataFrame, tag: str) -> None:
         try:
             with cached(rows), _adaptive_like(self.spark, rows.sparkSession):
@@ -124,16 +136,18 @@ class TopicConsumer(ABC):
         except Exception as error:
             self._failure = error
             raise
+        logger.info("Job %s wrote batch %s", self.name, tag)
 
     def _write(self, rows: DataFrame, tag: str) -> None:
-        changed = None
+        orders, changed, quarantine = None, None, []
         if "changed" in rows.columns:
             changed = rows.where("changed IS NOT NULL").select("changed.*")
             rows = rows.where("changed IS NULL").drop("changed")
-        # Looking for rejects also fills the cache, before the writes start to compete for it.
-        quarantine = self.outputs.reject_writes(rejected(rows), tag)
-        batch = MicroBatch(tag, accepted(rows).drop("reject_reason", "msg_value"), changed)
-        self.outputs.write([*self.writes(batch), *quarantine])
+        if self._needs_rejects:
+            quarantine = self.outputs.reject_writes(rejected(rows), tag)
+        if self.needs_orders:
+            orders = accepted(rows).drop("reject_reason", "msg_value")
+        self.outputs.write([*self.writes(MicroBatch(tag, orders, changed)), *quarantine])
 
 
 def _computed_once(decoded: DataFrame) -> DataFrame:

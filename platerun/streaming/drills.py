@@ -90,7 +90,8 @@ class _LosesOneAcknowledgement(OrderStream):
 
     def writes(self, batch: MicroBatch) -> Iterable[Write]:
         for table, write in zip(self.tables, super().writes(batch), strict=True):
-            yield partial(self._unacknowledged_once, write) if table == PAY_PER_DESTINATION else write
+            is_victim = table == PAY_PER_DESTINATION
+            yield partial(self._unacknowledged_once, write) if is_victim else write
 
     def _unacknowledged_once(self, write: Write) -> None:
         write()

@@ -16,47 +16,36 @@ from platerun.operators.decode import accepted
 from platerun.schemas import ORDER_OUTPUTS, TOTALS_TABLES, TableSpec
 from platerun.sinks.parquet_table import ParquetTable
 from platerun.sinks.writes import Write
+from platerun.sources.tables import stored_deliveries
 from platerun.streaming.consumer import MicroBatch, TopicConsumer
 
-_TOTALS_INPUTS = (
-    "delivery_date",
-    "delivery_destination",
-    "food_category",
-    "food_price",
-    "delivery_charge",
-)
-
 
 class OrderStream(TopicConsumer):
-    """Keeps all five outputs current, or any selection of them.
+    """Keeps the order table, the three totals and the index current, or any selection of them.
 
     Totals are written as absolute values, so a repeated write changes nothing. Without a
     checkpoint the job starts from the earliest message with totals of zero, and overwrites stored
     totals as it catches up.
     """
 
+    quarantines = True
+
     def __init__(
-        self,
-        spark: SparkSession,
-        config: JobConfig,
-        tables: Sequence[TableSpec] = ORDER_OUTPUTS,
-        history: DataFrame | None = None,
+        self, spark: SparkSession, config: JobConfig, tables: Sequence[TableSpec] = ORDER_OUTPUTS
     ) -> None:
-        """``history`` holds stored orders that the totals start from instead of zero."""
         super().__init__(spark, config)
-        self.tables = tables
-        self.name = "orders" if tables == ORDER_OUTPUTS else "-".join(t.name for t in tables)
+        self.tables = tuple(tables)
+        self.name = "orders" if self.tables == ORDER_OUTPUTS else "-".join(t.name for t in tables)
         self.needs_orders = any(table not in TOTALS_TABLES for table in tables)
         if not self.needs_orders:
-            self.columns = _TOTALS_INPUTS
+            self.columns = totals.INPUT_COLUMNS
         self._totals_tables = [table for table in tables if table in TOTALS_TABLES]
-        self._history = history
 
     def aggregate(self, decoded: DataFrame) -> DataFrame | None:
         if not self._totals_tables:
             return None
         amounts = totals.keyed_amounts(accepted(decoded), self._totals_tables)
-        if self._history is not None:
+        if self.config.warm_start:
             amounts = amounts.unionByName(self._opening_totals())
         return totals.sum_by_key(amounts)
 
@@ -64,12 +53,13 @@ class OrderStream(TopicConsumer):
         return self.outputs.order_writes(self.tables, batch.orders, batch.changed, batch.tag)
 
     def _opening_totals(self) -> DataFrame:
-        """The history's totals as a second stream source.
+        """The stored orders' totals as a second stream source.
 
         They are summed once and saved with the checkpoint, which then tracks them like messages.
         So they enter the state exactly once, however often the job restarts.
         """
-        summed = totals.sum_by_key(totals.keyed_amounts(self._history, self._totals_tables))
+        history = stored_deliveries(self.spark, self.config.require_input_dir())
+        summed = totals.sum_by_key(totals.keyed_amounts(history, self._totals_tables))
         spec = TableSpec("opening_totals", summed.schema, key=())
         saved = ParquetTable(self.spark, self.checkpoint, spec)
         if saved.is_unwritten():

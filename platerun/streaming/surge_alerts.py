@@ -24,7 +24,9 @@ PRIOR_DAYS = 7
 _SLOT_SCHEMA = record(district=TEXT, hour_start=WALL_CLOCK)
 _SLOT = _SLOT_SCHEMA.fieldNames()
 
-HOURLY_IDS = TableSpec("hourly_ids", record(_SLOT_SCHEMA, delivery_id=TEXT), (*_SLOT, "delivery_id"))
+HOURLY_IDS = TableSpec(
+    "hourly_ids", record(_SLOT_SCHEMA, delivery_id=TEXT), (*_SLOT, "delivery_id")
+)
 HOURLY_ORDERS = TableSpec("hourly_orders", record(_SLOT_SCHEMA, order_count=LONG), tuple(_SLOT))
 SURGE_ALERTS = TableSpec(
     "surge_alerts", record(_SLOT_SCHEMA, order_count=LONG, prior_count=LONG), tuple(_SLOT)

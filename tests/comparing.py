@@ -1,22 +1,18 @@
-"""Comparing results whose row order means nothing."""
+"""Comparing results whose row order means nothing, and looking at their plans."""
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-INPUT_TABLES = (
-    "order_messages",
-    "stored_deliveries",
-    "stored_documents",
-    "order_requests",
-    "geocode_lookups",
-    "service_addresses",
-)
+from platerun.sources.tables import INPUT_SCHEMAS
+
 _DUCKDB_TYPE_OF = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
 
@@ -33,7 +29,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path) -> None:
     """Same column names, types and rows as DuckDB gives for ``sql`` over the input tables."""
     connection = duckdb.connect()
-    for table in INPUT_TABLES:
+    for table in INPUT_SCHEMAS:
         path = data_dir / f"{table}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
         connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")
@@ -44,6 +40,13 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path) -> None:
     assert_same_rows(actual, expected.fetchall())
 
 
+def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def _same_value(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         both_nan = math.isnan(a) and math.isnan(b)

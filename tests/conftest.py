@@ -1,33 +1,42 @@
-"""One Spark session for all tests, and the location of the sample tables."""
+"""One Spark session for all tests, and the tables that they run on."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from platerun.operators.ordered_groups import MIN_PIECE_ROWS_SETTING
+from platerun.config import JobConfig
+from platerun.operators.skew import MIN_PIECE_ROWS_SETTING
+from platerun.outputs import Outputs
 from platerun.session import build_session
+from platerun.sinks.writes import RetryPolicy
+from platerun.sources.tables import INPUT_SCHEMAS
+from platerun.sources.topic import FileTopic
+from tests.odd_rows import odd_tables
+from tests.samples import read_rows, write_rows
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
+    # Zones with clock changes, neither UTC nor the business zone: nothing may depend on them.
+    machine_zone, session_zone = "America/Los_Angeles", "America/New_York"
+    java_options = f"-Duser.timezone={machine_zone} -Dderby.system.home={scratch}"
     session = build_session(
         "tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.shuffle.partitions": "8",
-            # Neither UTC nor the business zone, and with clock changes: nothing may depend on it.
-            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.session.timeZone": session_zone,
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },
@@ -42,9 +51,53 @@ def sample_tables() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(sample_tables: Path, tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A folder with the smallest sample tables, to which the odd rows have been added."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for table, odd in odd_tables().items():
+        rows = read_rows(sample_tables / "sf0.001", table) + odd
+        write_rows(folder / f"{table}.parquet", INPUT_SCHEMAS[table], rows)
+    return folder
+
+
+@pytest.fixture
+def config(tmp_path: Path) -> JobConfig:
+    """An empty topic folder, empty outputs, and retries without pauses."""
+    (tmp_path / "topic").mkdir()
+    return JobConfig(
+        topic=FileTopic(str(tmp_path / "topic")),
+        output_dir=str(tmp_path / "outputs"),
+        checkpoint_dir=str(tmp_path / "checkpoints"),
+        input_dir=str(tmp_path / "inputs"),
+        retry=RetryPolicy(first_pause_seconds=0),
+    )
+
+
+@pytest.fixture
+def outputs(spark: SparkSession, config: JobConfig) -> Outputs:
+    return Outputs(spark, config)
+
+
+@pytest.fixture
+def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Change session settings for one test."""
+    previous: dict[str, str | None] = {}
+
+    def change(name: str, value: object) -> None:
+        previous.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in previous.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
 @pytest.fixture
-def tiny_pieces(spark: SparkSession) -> Iterator[None]:
-    """Cut ordered groups after a handful of rows, as happens to hot keys on large data."""
-    spark.conf.set(MIN_PIECE_ROWS_SETTING, "3")
-    yield
-    spark.conf.unset(MIN_PIECE_ROWS_SETTING)
+def as_if_large(setting: Callable[[str, object], None]) -> None:
+    """Take the paths of large data: split keys after a handful of rows, and shuffle every join."""
+    setting(MIN_PIECE_ROWS_SETTING, 3)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
