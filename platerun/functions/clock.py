@@ -67,7 +67,8 @@ def is_supported(local_time: Column) -> Column:
 
 
 def millis_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MILLISECOND", start, end)
+    """Whole milliseconds. ``timestamp_diff`` would count the session zone's clock changes too."""
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.001' SECOND"))
 
 
 def start_of_hour(time: Column) -> Column:
@@ -106,7 +107,7 @@ def parse_document_time(text: Column) -> Column:
 def format_message_time(utc_time: Column, zone: str = BUSINESS_ZONE) -> Column:
     """Local ISO text with microseconds and offset, like ``2025-02-03T12:34:56.120000+0900``."""
     local_time = to_local(utc_time, zone)
-    minutes = F.timestamp_diff("MINUTE", utc_time, local_time)
+    minutes = (millis_between(utc_time, local_time) / 60_000).cast("int")
     hours_and_minutes = (minutes / 60).cast("int") * 100 + minutes % 60
     return F.concat(
         F.translate(_with_fraction(local_time, 6), " ", "T"),

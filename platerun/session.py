@@ -2,37 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Static settings, which have to be in place before the session starts.
-_STARTUP_SETTINGS = {
+# No result depends on these, so the library also works in a session that was built elsewhere.
+_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording where each expression was written takes several calls to the JVM per expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One micro-batch compiles more classes than the default of 100, so none would be reused.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Applied unless the cluster or the caller has chosen a value.
-_PREFERRED_SETTINGS = {
-    # Split a hot key's join partition even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Running totals never expire, so their state belongs on disk rather than in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(
     app_name: str = "platerun", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The master and the sizing come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in _PREFERRED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

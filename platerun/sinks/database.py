@@ -3,180 +3,24 @@
 Spark's JDBC writer can only append, so an upsert has two steps. The executors load the rows into
 a staging table, in parallel and in batches. Then one transaction merges the staging table into
 the target inside the database, which makes the upsert atomic.
-
-Every table has a helper column ``key_hash``, on which reads are split between tasks. The order
-table also stores each row's arrival, so that an older message never replaces a newer one.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
 
-from platerun.schemas import (
-    ARRIVAL,
-    DOUBLE,
-    LONG,
-    TEXT,
-    TEXT_LIMITS,
-    WALL_CLOCK,
-    Keep,
-    TableSpec,
-    record,
-)
+from platerun.schemas import WALL_CLOCK, TableSpec
+from platerun.sinks.dialects import KEY_HASH, TIME_AS_TEXT, Dialect, dialect_for
 
 logger = logging.getLogger(__name__)
 
-KEY_HASH = "key_hash"
 _KEY_HASH_BOUND = 2**62
-_DEFAULT_TEXT_LIMIT = 255
-# Times cross the connection as text; JDBC would shift them through the JVM's time zone.
-_TIME_AS_TEXT = "VARCHAR(32)"
-
-
-def _quoted(names) -> str:
-    return ", ".join(f'"{name}"' for name in names)
-
-
-def _stored_fields(spec: TableSpec) -> list[StructField]:
-    return record(spec.schema, **{KEY_HASH: LONG}).fields
-
-
-def _new_values(spec: TableSpec, row: str) -> dict[str, str]:
-    """For each column of the target, its value in the incoming row that is called ``row``."""
-    values = {f.name: f'{row}."{f.name}"' for f in _stored_fields(spec)}
-    return values | {name: f"CAST({values[name]} AS TIMESTAMP)" for name in _times(spec)}
-
-
-def _times(spec: TableSpec) -> list[str]:
-    return [f.name for f in spec.schema if f.dataType == WALL_CLOCK]
-
-
-def _may_replace(spec: TableSpec, row: str) -> str:
-    """The condition under which the incoming ``row`` replaces the target's row ``t``."""
-    if spec.keep is Keep.LAST_WRITE:
-        return "1 = 1"
-    if spec.keep is not Keep.LAST_ARRIVAL:
-        raise ValueError(f"A database table can't keep the {spec.keep.value}.")
-    new = _new_values(spec, row)
-    later = "1 = 0"
-    for name in reversed(ARRIVAL):
-        later = f'{new[name]} > t."{name}" OR ({new[name]} = t."{name}" AND ({later}))'
-    return f't."{ARRIVAL[0]}" IS NULL OR {later}'
-
-
-class Dialect(ABC):
-    """The SQL that differs between databases."""
-
-    jdbc_class: str
-
-    @abstractmethod
-    def create_target(self, spec: TableSpec, exists: bool) -> list[str]:
-        """The statements that make the table ready for upserts."""
-
-    @abstractmethod
-    def merge(self, spec: TableSpec, staging: str) -> list[str]:
-        """The statements that upsert the staged rows, of which a repeated task leaves copies."""
-
-    def create_staging(self, spec: TableSpec, staging: str) -> str:
-        columns = [f'"{f.name}" {self.staging_type(spec, f)}' for f in _stored_fields(spec)]
-        return f"CREATE TABLE {staging} ({', '.join(columns)})"
-
-    def column_type(self, column: StructField) -> str:
-        if column.dataType == TEXT:
-            return self.text_type(TEXT_LIMITS.get(column.name, _DEFAULT_TEXT_LIMIT))
-        special = {DOUBLE: "DOUBLE PRECISION", WALL_CLOCK: "TIMESTAMP"}
-        return special.get(column.dataType, column.dataType.simpleString().upper())
-
-    def text_type(self, code_points: int) -> str:
-        return f"VARCHAR({code_points})"
-
-    def staging_type(self, spec: TableSpec, column: StructField) -> str:
-        return _TIME_AS_TEXT if column.dataType == WALL_CLOCK else self.column_type(column)
-
-    def _table_definition(self, spec: TableSpec, primary_key: tuple[str, ...]) -> str:
-        columns = [
-            f'"{f.name}" {self.column_type(f)}{" NOT NULL" if f.name in primary_key else ""}'
-            for f in _stored_fields(spec)
-        ]
-        constraint = f"CONSTRAINT {spec.name}_pkey PRIMARY KEY ({_quoted(primary_key)})"
-        return f"{spec.name} ({', '.join(columns)}, {constraint})"
-
-
-class PostgreSQL(Dialect):
-    """PostgreSQL. Tables that already exist are adopted by adding the helper columns."""
-
-    jdbc_class = "org.postgresql.Driver"
-
-    def create_target(self, spec: TableSpec, exists: bool) -> list[str]:
-        if not exists:
-            return [f"CREATE TABLE IF NOT EXISTS {self._table_definition(spec, spec.key)}"]
-        return [
-            f'ALTER TABLE {spec.name} ADD COLUMN IF NOT EXISTS "{f.name}" {self.column_type(f)}'
-            for f in _stored_fields(spec)
-            if f.name in (*ARRIVAL, KEY_HASH)
-        ]
-
-    def merge(self, spec: TableSpec, staging: str) -> list[str]:
-        values = _new_values(spec, "s")
-        updates = [f'"{name}" = EXCLUDED."{name}"' for name in values if name not in spec.key]
-        return [
-            f"INSERT INTO {spec.name} AS t ({_quoted(values)}) "
-            f"SELECT DISTINCT {', '.join(values.values())} FROM {staging} AS s "
-            f"ON CONFLICT ({_quoted(spec.key)}) "
-            f"DO UPDATE SET {', '.join(updates)} WHERE {_may_replace(spec, 'EXCLUDED')}"
-        ]
-
-
-class Derby(Dialect):
-    """Apache Derby, which ships with Spark and can run inside the job's own process."""
-
-    jdbc_class = "org.apache.derby.jdbc.EmbeddedDriver"
-
-    def create_target(self, spec: TableSpec, exists: bool) -> list[str]:
-        """Derby ignores trailing spaces when comparing; the hash keeps such keys apart."""
-        definition = self._table_definition(spec, (*spec.key, KEY_HASH))
-        return [] if exists else [f"CREATE TABLE {definition}"]
-
-    def merge(self, spec: TableSpec, staging: str) -> list[str]:
-        """Delete the rows that give way, then insert the keys that are absent.
-
-        Derby's ``MERGE`` fails on large inputs with CLOBs. The hints keep its optimiser from
-        scanning one table for every row of the other.
-        """
-        values = _new_values(spec, "s")
-        typed = [f"CAST({values[f.name]} AS {self.column_type(f)})" for f in _stored_fields(spec)]
-        same_key = " AND ".join(f't."{name}" = s."{name}"' for name in (*spec.key, KEY_HASH))
-        staged = f"{staging} s --DERBY-PROPERTIES index={staging}_keys, joinStrategy=NESTEDLOOP\n"
-        stored = f"{spec.name} t --DERBY-PROPERTIES constraint={spec.name}_pkey\n"
-        return [
-            f'CREATE INDEX {staging}_keys ON {staging} ("{KEY_HASH}")',
-            f"DELETE FROM {spec.name} t WHERE EXISTS "
-            f"(SELECT 1 FROM {staged} WHERE {same_key} AND ({_may_replace(spec, 's')}))",
-            f"INSERT INTO {spec.name} ({_quoted(values)}) "
-            f"SELECT DISTINCT {', '.join(typed)} FROM {staging} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {stored} WHERE {same_key})",
-        ]
-
-    def text_type(self, code_points: int) -> str:
-        """Derby counts UTF-16 units, of which a code point can take two."""
-        return f"VARCHAR({2 * code_points})"
-
-    def staging_type(self, spec: TableSpec, column: StructField) -> str:
-        """Spark binds a null string as a CLOB, which Derby refuses for any other column type."""
-        if column.dataType == TEXT and column.name not in spec.key:
-            return "CLOB"
-        return super().staging_type(spec, column)
-
-
-_DIALECTS = {"jdbc:postgresql:": PostgreSQL(), "jdbc:derby:": Derby()}
 
 
 @dataclass(frozen=True)
@@ -196,10 +40,7 @@ class Database:
 
     @property
     def dialect(self) -> Dialect:
-        for prefix, dialect in _DIALECTS.items():
-            if self.url.startswith(prefix):
-                return dialect
-        raise ValueError(f"The database URL must start with one of {', '.join(_DIALECTS)}")
+        return dialect_for(self.url)
 
     def credentials(self) -> dict[str, str]:
         given = {"user": self.user, "password": self.password}
@@ -224,6 +65,7 @@ class DatabaseTable:
         self.spark = spark
         self.database = database
         self.spec = spec
+        self._times = {f.name for f in spec.schema if f.dataType == WALL_CLOCK}
 
     def create(self) -> None:
         """Create the table with its primary key, unless it exists."""
@@ -236,13 +78,10 @@ class DatabaseTable:
 
         Rows carry absolute values, so repeating a batch is harmless and ``tag`` isn't needed.
         """
-        dialect = self.database.dialect
+        dialect, columns = self.database.dialect, self.spec.columns
         staging = f"staging_{self.spec.name}_{uuid.uuid4().hex[:12]}"
         staged = rows.selectExpr(
-            *[
-                f"CAST({f.name} AS STRING) AS {f.name}" if f.dataType == WALL_CLOCK else f.name
-                for f in self.spec.schema
-            ],
+            *[f"string({name}) AS {name}" if name in self._times else name for name in columns],
             f"pmod(xxhash64({', '.join(self.spec.key)}), {_KEY_HASH_BOUND}) AS {KEY_HASH}",
         )
         # Left to itself the writer would coalesce, and run the whole preceding stage in few tasks.
@@ -258,9 +97,8 @@ class DatabaseTable:
 
     def read(self) -> DataFrame:
         """The current rows, fetched over several connections."""
-        times = _times(self.spec)
         fetched = [
-            f'CAST("{name}" AS {_TIME_AS_TEXT}) AS "{name}"' if name in times else f'"{name}"'
+            f'CAST("{name}" AS {TIME_AS_TEXT}) AS "{name}"' if name in self._times else f'"{name}"'
             for name in (*self.spec.columns, KEY_HASH)
         ]
         rows = self.spark.read.format("jdbc").load(

@@ -114,6 +114,11 @@ class ParquetTable:
         number = _next_number(self._segments())
         self._write(self._as_stored(rows, number), 0, number)
 
+    def clear(self) -> None:
+        """Make the table empty."""
+        if not self.is_unwritten():
+            self.replace(self._scan([]))
+
     def live_folders(self) -> list[str]:
         """The folders that make up the current table, oldest first."""
         return [segment.path for segment in self._segments()]

@@ -9,9 +9,8 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from concurrent.futures import Future
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -22,12 +21,19 @@ from platerun.config import JobConfig
 from platerun.operators.decode import accepted, decode_messages, rejected, slim
 from platerun.outputs import Outputs
 from platerun.schemas import ORDER_COLUMNS, POSITION, REJECTS, TableSpec
+from platerun.session import changed_settings
 from platerun.sinks.writes import Write
 from platerun.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -55,6 +61,9 @@ class TopicConsumer(ABC):
         needs_orders: false for a job that works only from running aggregates.
         quarantines: whether the job stores rejected messages. Only the main job does, so that the
             others can run beside it on the same output folder.
+        adds_to_tables: whether batches add to stored rows instead of overwriting them. Such tables
+            start empty with a new checkpoint, or the topic would count twice.
+        has_large_state: keeps the state in RocksDB, unless the session names a state store.
     """
 
     name: str
@@ -62,6 +71,8 @@ class TopicConsumer(ABC):
     columns: Sequence[str] = ORDER_COLUMNS
     needs_orders: bool = True
     quarantines: bool = False
+    adds_to_tables: bool = False
+    has_large_state: bool = False
 
     def __init__(self, spark: SparkSession, config: JobConfig) -> None:
         self.spark = spark
@@ -86,14 +97,16 @@ class TopicConsumer(ABC):
         self.outputs.create([*self.tables, REJECTS] if self.quarantines else self.tables)
         self._failure = None
         query_id: Future[str] = Future()
-        query = (
+        writer = (
             self._stream()
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(lambda rows, number: self._handle(rows, f"{query_id.result()}.{number}"))
+            .foreachBatch(lambda rows, number: self._handle(rows, query_id.result(), number))
             .trigger(**self.config.trigger(drain))
-            .start()
         )
+        on_disk = self.has_large_state and self.spark.conf.get(_STATE_STORE, None) is None
+        with changed_settings(self.spark, _STATE_ON_DISK if on_disk else {}):
+            query = writer.start()
         query_id.set_result(query.id)
         return query
 
@@ -111,6 +124,10 @@ class TopicConsumer(ABC):
         """Process every message that the checkpoint hasn't seen, then stop."""
         return self.run(drain=True)
 
+    @property
+    def _needs_rejects(self) -> bool:
+        return self.quarantines or self.config.strict
+
     def _stream(self) -> DataFrame:
         """Messages and changed aggregates in one stream; the latter in the struct ``changed``."""
         messages = self.config.topic.read_stream(self.spark)
@@ -125,18 +142,22 @@ class TopicConsumer(ABC):
         changed = aggregates.selectExpr("struct(*) AS changed")
         return rows.unionByName(changed, allowMissingColumns=True)
 
-    @property
-    def _needs_rejects(self) -> bool:
-        return self.quarantines or self.config.strict
-
-    def _handle(self, rows: DataFrame, tag: str) -> None:
+    def _handle(self, rows: DataFrame, query_id: str, number: int) -> None:
+        # A stateful query switches adaptive execution off, needlessly also for the writes.
+        adaptive = {_ADAPTIVE: self.spark.conf.get(_ADAPTIVE)}
         try:
-            with cached(rows), _adaptive_like(self.spark, rows.sparkSession):
-                self._write(rows, tag)
+            if number == 0 and self.adds_to_tables:
+                for spec in self.tables:
+                    self.outputs.parquet_table(spec).clear()
+            with cached(rows):
+                # Computing the batch is what saves its state, even if no write is left to redo.
+                rows.count()
+                with changed_settings(rows.sparkSession, adaptive):
+                    self._write(rows, f"{query_id}.{number}")
         except Exception as error:
             self._failure = error
             raise
-        logger.info("Job %s wrote batch %s", self.name, tag)
+        logger.info("Job %s wrote batch %d", self.name, number)
 
     def _write(self, rows: DataFrame, tag: str) -> None:
         orders, changed, quarantine = None, None, []
@@ -158,14 +179,3 @@ def _computed_once(decoded: DataFrame) -> DataFrame:
     """
     packed = decoded.selectExpr("array(struct(*)) AS row", f"hash({', '.join(POSITION)}) AS slot")
     return packed.repartition("slot").selectExpr("inline(row)")
-
-
-@contextmanager
-def _adaptive_like(spark: SparkSession, batch_session: SparkSession) -> Iterator[None]:
-    """Give a batch's writes adaptive execution back; a stateful query switches it off for them."""
-    previous = batch_session.conf.get(_ADAPTIVE)
-    batch_session.conf.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
-    try:
-        yield
-    finally:
-        batch_session.conf.set(_ADAPTIVE, previous)

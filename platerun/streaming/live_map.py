@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platerun.functions import geo
 from platerun.functions.money import money, sum_money
-from platerun.operators.versions import compare_with_held, first_per_key
+from platerun.operators.decode import accepted
 from platerun.schemas import (
     ARRIVAL_SCHEMA,
     DOUBLE,
@@ -26,12 +26,12 @@ from platerun.schemas import (
 from platerun.sinks.parquet_table import DELETED
 from platerun.sinks.writes import Write
 from platerun.streaming.consumer import MicroBatch, TopicConsumer
-from platerun.workspace import cached
+from platerun.streaming.first_messages import first_messages
 
 ZOOM = 14
 _TILE = ["tile_x", "tile_y"]
 
-# An order that isn't located has a null tile. It is kept so that a re-send can't add it later.
+# What each id counts as. An order that isn't located has a null tile.
 MAPPED_ORDERS = TableSpec(
     "mapped_orders",
     record(
@@ -63,29 +63,35 @@ class LiveMap(TopicConsumer):
     """Counts each id once, by its first message, as the document index does.
 
     New ids are added to their tiles. In the rare case that a batch brings a message older than
-    the one already counted for its id, the tile that loses the order is counted afresh.
+    the one already counted for its id, the tile that loses the order is counted afresh. Only then
+    is ``mapped_orders`` read.
     """
 
     name = "live_map"
     tables = (MAPPED_ORDERS, LIVE_MAP)
     columns = ("delivery_id", "delivery_date", "food_price", "destination_lat", "destination_lon")
+    needs_orders = False
+    adds_to_tables = True
+    has_large_state = True
+
+    def aggregate(self, decoded: DataFrame) -> DataFrame:
+        return first_messages(_with_tile(accepted(decoded)), ["delivery_id"])
 
     def writes(self, batch: MicroBatch) -> Iterable[Write]:
         yield partial(self._update, batch)
 
     def _update(self, batch: MicroBatch) -> None:
         mapped, live_map = map(self.outputs.parquet_table, self.tables)
-        held = mapped.read_around(batch.orders.select("delivery_id"), before=batch.tag)
-        firsts = first_per_key(_with_tile(batch.orders), MAPPED_ORDERS.key)
-        with cached(compare_with_held(firsts, held, MAPPED_ORDERS).where("wins")) as winners:
-            added = _tiles_of(mapped.upsert(winners, batch.tag))
-            stored = live_map.read(before=batch.tag).join(added, _TILE, "left_semi")
-            changed = _combine(added.unionByName(stored))
-            vacated = winners.select("held.tile_x", "held.tile_y").dropna().distinct()
-            if not vacated.isEmpty():
-                recounted = _recount(vacated, mapped.read())
-                changed = changed.join(vacated, _TILE, "left_anti").unionByName(recounted)
-            live_map.upsert(changed.withColumn(DELETED, F.isnull("order_count")), batch.tag)
+        added = _tiles_of(mapped.upsert(batch.changed, batch.tag))
+        stored = live_map.read(before=batch.tag).join(added, _TILE, "left_semi")
+        changed = _combine(added.unionByName(stored))
+        overtaken = batch.changed.where("overtakes").select("delivery_id")
+        if not overtaken.isEmpty():
+            replaced = mapped.read_around(overtaken, batch.tag).join(overtaken, "delivery_id")
+            vacated = replaced.select(*_TILE).dropna().distinct()
+            recounted = vacated.join(_tiles_of(mapped.read()), _TILE, "left")
+            changed = changed.join(vacated, _TILE, "left_anti").unionByName(recounted)
+        live_map.upsert(changed.withColumn(DELETED, F.isnull("order_count")), batch.tag)
 
 
 def _with_tile(orders: DataFrame) -> DataFrame:
@@ -121,8 +127,3 @@ def _combine(tiles: DataFrame) -> DataFrame:
         )
         .select(*_TILE, "order_count", "total_food_price", "newest.*")
     )
-
-
-def _recount(tiles: DataFrame, orders: DataFrame) -> DataFrame:
-    """The rows of ``tiles`` from all their orders; with null values where none is left."""
-    return tiles.join(_tiles_of(orders.join(tiles, _TILE, "left_semi")), _TILE, "left")

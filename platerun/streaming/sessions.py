@@ -39,6 +39,7 @@ class CustomerSessions(TopicConsumer):
     name = "customer_sessions"
     tables = (CUSTOMER_SESSIONS,)
     columns = ("user_id", "delivery_date", "food_price")
+    adds_to_tables = True
 
     def writes(self, batch: MicroBatch) -> Iterable[Write]:
         yield partial(self._update, batch)

@@ -31,6 +31,7 @@ class SlidingDemand(TopicConsumer):
     tables = (DISTRICT_DEMAND,)
     columns = ("delivery_date", "delivery_destination", "food_price")
     needs_orders = False
+    has_large_state = True
 
     def aggregate(self, decoded: DataFrame) -> DataFrame:
         return (

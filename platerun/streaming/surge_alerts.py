@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from platerun.functions.addresses import district
 from platerun.functions.clock import start_of_hour
+from platerun.operators.decode import accepted
 from platerun.operators.increments import apply_increments
-from platerun.schemas import LONG, TEXT, WALL_CLOCK, TableSpec, record
+from platerun.schemas import ARRIVAL, LONG, TEXT, WALL_CLOCK, TableSpec, record
 from platerun.sinks.parquet_table import DELETED
 from platerun.sinks.writes import Write
 from platerun.streaming.consumer import MicroBatch, TopicConsumer
+from platerun.streaming.first_messages import first_messages
 
 # An alert needs MIN_ORDERS, and more than SURGE_FACTOR times the hour's mean over PRIOR_DAYS.
 MIN_ORDERS = 5
@@ -24,9 +26,6 @@ PRIOR_DAYS = 7
 _SLOT_SCHEMA = record(district=TEXT, hour_start=WALL_CLOCK)
 _SLOT = _SLOT_SCHEMA.fieldNames()
 
-HOURLY_IDS = TableSpec(
-    "hourly_ids", record(_SLOT_SCHEMA, delivery_id=TEXT), (*_SLOT, "delivery_id")
-)
 HOURLY_ORDERS = TableSpec("hourly_orders", record(_SLOT_SCHEMA, order_count=LONG), tuple(_SLOT))
 SURGE_ALERTS = TableSpec(
     "surge_alerts", record(_SLOT_SCHEMA, order_count=LONG, prior_count=LONG), tuple(_SLOT)
@@ -41,23 +40,27 @@ class SurgeAlerts(TopicConsumer):
     """
 
     name = "surge_alerts"
-    tables = (HOURLY_IDS, HOURLY_ORDERS, SURGE_ALERTS)
+    tables = (HOURLY_ORDERS, SURGE_ALERTS)
     columns = ("delivery_id", "delivery_date", "delivery_destination")
+    needs_orders = False
+    adds_to_tables = True
+    has_large_state = True
 
-    def writes(self, batch: MicroBatch) -> Iterable[Write]:
-        yield partial(self._update, batch)
-
-    def _update(self, batch: MicroBatch) -> None:
-        seen, counts, alerts = map(self.outputs.parquet_table, self.tables)
-        ids = batch.orders.select(
+    def aggregate(self, decoded: DataFrame) -> DataFrame:
+        ids = accepted(decoded).select(
             district(F.col("delivery_destination")).alias("district"),
             start_of_hour(F.col("delivery_date")).alias("hour_start"),
             "delivery_id",
+            *ARRIVAL,
         )
-        unseen = ids.distinct().join(seen.read_around(ids, batch.tag), ids.columns, "left_anti")
-        new_ids = seen.upsert(unseen, batch.tag)
+        return first_messages(ids, [*_SLOT, "delivery_id"]).where("NOT overtakes").select(*_SLOT)
 
-        increments = new_ids.groupBy(*_SLOT).agg(F.count("*").alias("order_count"))
+    def writes(self, batch: MicroBatch) -> Iterable[Write]:
+        yield partial(self._update, batch)
+
+    def _update(self, batch: MicroBatch) -> None:
+        counts, alerts = map(self.outputs.parquet_table, self.tables)
+        increments = batch.changed.groupBy(*_SLOT).agg(F.count("*").alias("order_count"))
         stored = counts.read_around(increments.select(*_SLOT), before=batch.tag)
         changed = counts.upsert(apply_increments(increments, stored, HOURLY_ORDERS), batch.tag)
 

@@ -96,6 +96,11 @@ def accepted_in_arrival_order(messages: Iterable[Row]) -> list[Row]:
     return [order for order in orders if order]
 
 
+def district_of(address: str | None) -> str | None:
+    words = [word for word in (address or "").split(" ") if word]
+    return " ".join(words[:2]) if len(words) >= 2 else None
+
+
 def document_members(order: Row) -> Members:
     """The members that an order's document must have, in order."""
     members = {name: order[column] for column, name in MEMBER_OF.items()}
@@ -129,8 +134,7 @@ def _order(members: Members | None) -> Row:
     _reject_if(when is None, f"{form}_date")
     texts = {name: _text(given.get(name)) for name in _LONGEST}
     _reject_if(texts["deliveryId"] is None or texts["foodCategory"] is None, "null_key")
-    words = [word for word in (texts["deliveryDestination"] or "").split(" ") if word]
-    _reject_if(len(words) < 2, "short_address")
+    _reject_if(district_of(texts["deliveryDestination"]) is None, "short_address")
     _reject_if(any(len(texts[name] or "") > limit for name, limit in _LONGEST.items()), "too_long")
     in_range = (low < numbers[name] < high for name, (low, high) in _OPEN_RANGE.items())
     _reject_if(not all(in_range), "out_of_range")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import math
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
@@ -11,7 +12,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from platerun.outputs import Outputs
+from platerun.plans.cross_checks import sql_for
+from platerun.schemas import ARRIVAL, DELIVERY_INDEX, REJECTS, TableSpec
 from platerun.sources.tables import INPUT_SCHEMAS
+from tests.brute_force import accepted_in_arrival_order, document_members
+from tests.samples import Row, read_rows
 
 _DUCKDB_TYPE_OF = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -40,6 +46,31 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: Path) -> None:
     assert_same_rows(actual, expected.fetchall())
 
 
+def assert_outputs_match_sql(outputs: Outputs, specs: Iterable[TableSpec], data_dir: Path) -> None:
+    """The main job's outputs are those of the whole topic in ``data_dir``."""
+    for spec in specs:
+        rows = outputs.read(spec)
+        if spec == DELIVERY_INDEX:
+            assert_documents_of(rows, first_orders(data_dir))
+        elif spec == REJECTS:
+            assert_matches_sql(rows.drop("msg_time"), sql_for("reject_messages"), data_dir)
+        else:
+            assert_matches_sql(rows.drop(*ARRIVAL), sql_for(f"stream_{spec.name}"), data_dir)
+
+
+def first_orders(data_dir: Path) -> list[Row]:
+    """Each id's first accepted order, decoded in plain Python."""
+    orders = accepted_in_arrival_order(read_rows(data_dir, "order_messages"))
+    return list({order["delivery_id"]: order for order in reversed(orders)}.values())
+
+
+def assert_documents_of(documents: DataFrame, orders: Iterable[Row]) -> None:
+    """There is one document per order, with exactly the right members in the right order."""
+    found = [(d.doc_id, json.loads(d.doc, object_pairs_hook=list)) for d in documents.collect()]
+    assert sorted(found) == sorted((o["delivery_id"], document_members(o)) for o in orders)
+    assert all(isinstance(dict(members)["deliveryCharge"], int) for _, members in found)
+
+
 def physical_plan(rows: DataFrame, mode: str = "simple") -> str:
     """What ``explain`` prints."""
     with redirect_stdout(io.StringIO()) as text:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from pyspark.sql import SparkSession
 from platerun.config import JobConfig
 from platerun.operators.skew import MIN_PIECE_ROWS_SETTING
 from platerun.outputs import Outputs
-from platerun.session import build_session
+from platerun.session import build_session, changed_settings
 from platerun.sinks.writes import RetryPolicy
 from platerun.sources.tables import INPUT_SCHEMAS
 from platerun.sources.topic import FileTopic
@@ -82,18 +83,8 @@ def outputs(spark: SparkSession, config: JobConfig) -> Outputs:
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
-    previous: dict[str, str | None] = {}
-
-    def change(name: str, value: object) -> None:
-        previous.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
 @pytest.fixture

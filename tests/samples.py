@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
@@ -129,8 +130,17 @@ def read_rows(folder: Path, table: str) -> list[Row]:
 
 
 def deliver(config: JobConfig, messages: Iterable[Row]) -> None:
-    """Add one file of messages to the configured topic folder."""
-    write_rows(Path(config.topic.path) / f"{uuid.uuid4().hex}.parquet", schemas.MESSAGE, messages)
+    """Add one file of messages to the topic folder; a running job never sees half of it."""
+    path = Path(config.topic.path, f"{uuid.uuid4().hex}.parquet")
+    hidden = path.with_name(f".{path.name}")
+    write_rows(hidden, schemas.MESSAGE, messages)
+    hidden.rename(path)
+
+
+def shuffled_batches(messages: Sequence[Row], count: int) -> list[list[Row]]:
+    """The messages dealt into batches without regard to their arrival."""
+    shuffled = random.Random(0).sample(messages, len(messages))
+    return [shuffled[start::count] for start in range(count)]
 
 
 def _arrow_table(schema: StructType, rows: Iterable) -> pa.Table:
