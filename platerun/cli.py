@@ -51,6 +51,7 @@ BATCH_JOBS = {
     "backfill-index": commands.backfill_index,
     "repair-coordinates": commands.repair_coordinates,
     "replay-quarantine": commands.replay_quarantine,
+    "compact": commands.compact,
     "status": commands.print_status,
     "obsolete": commands.print_obsolete_folders,
 }

@@ -70,7 +70,7 @@ def backfill_index(outputs: Outputs, stored_orders: DataFrame) -> DataFrame:
     A document needs a date, so orders without one are set aside in ``undated_orders``.
     """
     index = outputs.parquet_table(DELIVERY_INDEX)
-    indexed_ids = index.read().selectExpr("doc_id AS delivery_id")
+    indexed_ids = index.read(columns=["doc_id"]).toDF("delivery_id")
     dated = stored_orders.where("delivery_date IS NOT NULL")
     outputs.upsert_few(UNDATED_ORDERS, stored_orders.where("delivery_date IS NULL"))
     return index.upsert(to_documents(dated.join(indexed_ids, "delivery_id", "left_anti")))

@@ -13,8 +13,15 @@ from platerun.jobs import backfill, coordinates, merge, quarantine
 from platerun.jobs.intake import load_history
 from platerun.operators.decode import accepted_orders
 from platerun.outputs import Outputs
-from platerun.schemas import DELIVERY_INDEX, DELIVERY_INFORMATION, RELATIONAL_TABLES, REJECTS
-from platerun.sinks.parquet_table import obsolete_folders
+from platerun.schemas import (
+    DELIVERY_INDEX,
+    DELIVERY_INFORMATION,
+    INDEX_CONFLICTS,
+    ORDER_OUTPUTS,
+    REJECTS,
+    RELATIONAL_TABLES,
+)
+from platerun.sinks.parquet_table import ParquetTable, obsolete_folders
 from platerun.sources import tables
 
 
@@ -59,6 +66,12 @@ def replay_quarantine(spark: SparkSession, config: JobConfig) -> None:
     quarantine.replay_quarantined(Outputs(spark, config))
 
 
+def compact(spark: SparkSession, config: JobConfig) -> None:
+    """Rewrite each Parquet output of the main job as one folder with just its current rows."""
+    for spec in (*ORDER_OUTPUTS, INDEX_CONFLICTS, REJECTS):
+        ParquetTable(spark, config.output_dir, spec).compact()
+
+
 def print_status(spark: SparkSession, config: JobConfig) -> None:
     """Print the rows and sums of the main job's outputs, except an index in a search cluster."""
     index = [DELIVERY_INDEX] if config.search is None else []

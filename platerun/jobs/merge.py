@@ -46,8 +46,9 @@ def merge_messages(outputs: Outputs, messages: DataFrame) -> None:
     )
     winners = compare_with_order_table(outputs, orders).where("wins")
     with cached(winners.withColumn("merge_action", action).drop("held")) as merged:
-        tables = map(outputs.parquet_table, (DELIVERY_INFORMATION, MERGE_LOG))
-        outputs.write([*(partial(table.upsert, merged) for table in tables), *quarantine])
+        # The log goes first: once the table has the rows, a rerun would find nothing to log.
+        outputs.write([partial(outputs.parquet_table(MERGE_LOG).upsert, merged), *quarantine])
+        outputs.write([partial(outputs.parquet_table(DELIVERY_INFORMATION).upsert, merged)])
 
 
 def orders_with_merge_action(outputs: Outputs) -> DataFrame:

@@ -17,6 +17,7 @@ from platerun.functions.geo import KM_PER_DEGREE, is_located
 from platerun.functions.pricing import CHARGE_PER_KM, DISTANCE_RANGE_KM
 from platerun.operators.ordered_groups import OrderedGroups, RunningSum
 from platerun.operators.skew import salted_join
+from platerun.schemas import GUEST_ACCOUNT
 from platerun.workspace import materialize
 
 _CLOCK_ANGLE = "radians(hour(delivery_date) * 15 + minute(delivery_date) / 4)"
@@ -45,91 +46,102 @@ def score_orders(orders: DataFrame) -> DataFrame:
     """Every order with its score, its rank (1 is the most unusual) and the reasons.
 
     ``<aspect>_deviation`` is the distance from the account's habit in standard deviations, and
-    ``main_reason`` the aspect in which that is largest.
+    ``main_reason`` the aspect in which that is largest. Orders without an account count as guests'.
     """
     as_points = [f"struct(double({x}) AS x, double({y}) AS y)" for x, y in ASPECTS.values()]
     points = orders.withColumn("located", is_located()).selectExpr(
-        "delivery_id", "user_id", f"array({', '.join(as_points)}) AS points"
-    )
-    sums = F.array(*[_sums(F.col("points")[i]) for i in range(len(ASPECTS))])
-    habits = materialize(points.groupBy("user_id").agg(sums.alias("habits")), "habits")
-    everyone = habits.select(F.array(*[_pooled(F.col("habits")[i]) for i in range(len(ASPECTS))]))
-    deviations = F.transform(
-        "points", lambda point, i: _deviation(point, F.col("habits")[i], F.col("everyone")[i])
+        "delivery_id",
+        "user_id",
+        f"coalesce(user_id, '{GUEST_ACCOUNT}') AS account",
+        *[f"{point} AS {aspect}" for aspect, point in zip(ASPECTS, as_points, strict=True)],
     )
-    scored = (
-        salted_join(points, habits, ["user_id"], "left")
-        .withColumn("everyone", everyone.scalar())
-        .select("delivery_id", "user_id", deviations.alias("deviations"))
-        .withColumn("unusual_score", _score(F.col("deviations")))
+    deviations = salted_join(points, _habits(points), ["account"]).selectExpr(
+        "delivery_id", "user_id", *map(_deviation, ASPECTS)
     )
-    largest = F.array_position("deviations", F.array_max("deviations")).cast("int")
-    return _ranked(materialize(scored, "scores")).select(
+    names = [f"{aspect}_deviation" for aspect in ASPECTS]
+    terms = [f"zeroifnull(log1p({name} * {name} / {_DEGREES_OF_FREEDOM}))" for name in names]
+    score = _rounded(f"({' + '.join(terms)}) * ({_DEGREES_OF_FREEDOM} + 1) / 2")
+    reasons = ", ".join(f"struct({a}_deviation AS size, '{a}' AS aspect)" for a in ASPECTS)
+    scored = materialize(deviations.withColumn("unusual_score", F.expr(score)), "scores")
+    return _ranked(scored).selectExpr(
         "delivery_id",
         "user_id",
         "unusual_rank",
         "unusual_score",
-        F.element_at(F.lit(list(ASPECTS)), largest).alias("main_reason"),
-        *[F.col("deviations")[i].alias(f"{name}_deviation") for i, name in enumerate(ASPECTS)],
+        f"greatest({reasons}).aspect AS main_reason",
+        *names,
     )
 
 
-def _squared_length(x: Column, y: Column) -> Column:
-    return x * x + y * y
-
-
-def _sums(point: Column) -> Column:
-    """Aggregate: the sums from which an account's mean and spread in one aspect follow."""
-    return F.struct(
-        F.count(point.x).alias("n"),
-        F.sum(point.x).alias("x"),
-        F.sum(point.y).alias("y"),
-        F.sum(_squared_length(point.x, point.y)).alias("squares"),
+def _habits(points: DataFrame) -> DataFrame:
+    """One row per account, with ``<aspect>_habit`` for each aspect."""
+    per_aspect = [
+        f"struct(count({a}.x) AS n, sum({a}.x) AS x, sum({a}.y) AS y, "
+        f"sum({a}.x * {a}.x + {a}.y * {a}.y) AS squares)"
+        for a in ASPECTS
+    ]
+    sums = points.groupBy("account").agg(F.array(*map(F.expr, per_aspect)).alias("sums"))
+    sums = materialize(sums, "habits")
+    blended = sums.withColumn("everyone", _everyone(sums).scalar()).select(
+        "account", F.zip_with("sums", "everyone", _blend).alias("habits")
+    )
+    return blended.selectExpr(
+        "account", *[f"habits[{i}] AS {aspect}_habit" for i, aspect in enumerate(ASPECTS)]
     )
 
 
-def _pooled(habit: Column) -> Column:
-    """Aggregate: everyone's mean, the usual variance within an account, and the mean's weight.
+def _everyone(sums: DataFrame) -> DataFrame:
+    """One array by aspect: the overall mean, its weight, and the variance within an account.
 
     The less accounts differ from one another, the more orders it takes to outweigh that mean.
     """
-    n = F.nullifzero(F.sum(habit.n))
-    x, y = F.sum(habit.x) / n, F.sum(habit.y) / n
-    total = F.sum(habit.squares) / n - _squared_length(x, y)
-    scatter = F.sum(habit.squares - F.try_divide(_squared_length(habit.x, habit.y), habit.n))
-    within = F.coalesce(F.try_divide(scatter, n - F.count(habit.x)), total)
-    within, between = (F.greatest(v, F.lit(_SMALLEST_VARIANCE)) for v in (within, total - within))
-    return F.struct(
-        x.alias("x"), y.alias("y"), within.alias("variance"), (within / between).alias("weight")
+    pooled = (
+        "sum(x) / sum(n) AS x",
+        "sum(y) / sum(n) AS y",
+        "sum(squares) / sum(n) - pow(hypot(sum(x), sum(y)) / sum(n), 2) AS total",
+        "try_divide(sum(squares - (x * x + y * y) / n), sum(n) - count(x)) AS within",
+    )
+    return (
+        sums.selectExpr("posexplode(sums) AS (aspect_no, own)")
+        .selectExpr("aspect_no", "nullifzero(own.n) AS n", "own.x", "own.y", "own.squares")
+        .groupBy("aspect_no")
+        .agg(*map(F.expr, pooled))
+        .selectExpr("*", f"greatest(coalesce(within, total), {_SMALLEST_VARIANCE}) AS variance")
+        .selectExpr("*", f"variance / greatest(total - variance, {_SMALLEST_VARIANCE}) AS weight")
+        .selectExpr("sort_array(collect_list(struct(aspect_no, x, y, weight, variance)))")
     )
 
 
-def _deviation(point: Column, habit: Column, everyone: Column) -> Column:
-    """The point's distance from its account's habit, with the point itself taken out of that."""
-    others = F.zeroifnull(habit.n - 1)
-    weight = others + everyone.weight
-    x = F.zeroifnull(habit.x - point.x) + everyone.weight * everyone.x
-    y = F.zeroifnull(habit.y - point.y) + everyone.weight * everyone.y
-    squares = F.zeroifnull(habit.squares - _squared_length(point.x, point.y))
-    squares += everyone.weight * _squared_length(everyone.x, everyone.y)
-    scatter = F.greatest(squares - _squared_length(x, y) / weight, F.lit(0.0))
-    variance = (scatter + _PRIOR_ORDERS * everyone.variance) / (others + _PRIOR_ORDERS)
-    distance = F.hypot(point.x - x / weight, point.y - y / weight)
-    return _rounded(distance / F.sqrt(variance * (1 + 1 / weight)))
-
-
-def _score(deviations: Column) -> Column:
-    surprise = F.aggregate(
-        F.array_compact(deviations),
-        F.lit(0.0),
-        lambda total, deviation: total + F.log1p(deviation * deviation / _DEGREES_OF_FREEDOM),
+def _blend(own: Column, everyone: Column) -> Column:
+    """An account's mean and scatter in one aspect, drawn towards everyone's."""
+    weight = own.n + everyone.weight
+    x, y = ((own[axis] + everyone.weight * everyone[axis]) / weight for axis in "xy")
+    squares = own.squares + everyone.weight * (everyone.x**2 + everyone.y**2)
+    usual_scatter = _PRIOR_ORDERS * everyone.variance
+    return F.struct(
+        x.alias("x"),
+        y.alias("y"),
+        (weight / (own.n - 1 + everyone.weight)).alias("pull"),
+        (squares - weight * (x**2 + y**2)).alias("scatter"),
+        usual_scatter.alias("usual_scatter"),
+        (own.n - 1 + _PRIOR_ORDERS).alias("evidence"),
     )
-    return _rounded(surprise * (_DEGREES_OF_FREEDOM + 1) / 2)
 
 
-def _rounded(value: Column) -> Column:
+def _deviation(aspect: str) -> str:
+    """The order's distance from its account's habit, with the order itself taken out of that.
+
+    ``pull`` undoes how far the order has drawn the mean towards itself.
+    """
+    habit = f"{aspect}_habit"
+    share = f"({habit}.pull * (pow({aspect}.x - {habit}.x, 2) + pow({aspect}.y - {habit}.y, 2)))"
+    others = f"greatest({habit}.scatter - {share}, 0) + {habit}.usual_scatter"
+    return _rounded(f"sqrt({share} * {habit}.evidence / ({others}))") + f" AS {aspect}_deviation"
+
+
+def _rounded(value: str) -> str:
     """Three decimals, which drops the noise that the order of distributed additions leaves."""
-    return F.rint(value * 1000) / 1000
+    return f"rint({value} * 1000) / 1000"
 
 
 def _ranked(scored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platerun.functions.addresses import with_district
@@ -20,6 +20,8 @@ from platerun.workspace import materialize
 # The flat approximation of the service area.
 KM_PER_DEGREE_LAT, KM_PER_DEGREE_LON = 111.0, 90.0
 
+_INFINITY = "double('inf')"
+
 Point = tuple[float, float]
 
 
@@ -59,7 +61,7 @@ def _district_means(located: DataFrame, count: int) -> list[Point]:
     return [(district.mean_lat, district.mean_lon) for district in districts.take(count)]
 
 
-def _mean(axis: str, weight: str):
+def _mean(axis: str, weight: str) -> Column:
     """A weighted mean that floating-point error can't move off a lone position."""
     mean = f"sum({axis} * {weight}) / sum({weight})"
     return F.expr(f"if(min({axis}) = max({axis}), min({axis}), round({mean}, 9)) AS mean_{axis}")
@@ -81,8 +83,10 @@ def _with_nearest(positions: DataFrame, hubs: list[Point]) -> DataFrame:
         f"pow((lon - {lon!r}D) * {KM_PER_DEGREE_LON}D, 2)"
         for lat, lon in hubs
     ]
-    to_each = f"array({', '.join(distances) or 'double(\"inf\")'}) AS to_each"
-    return positions.selectExpr("*", to_each).selectExpr(
+    to_each = f"array({', '.join(distances) or _INFINITY}) AS to_each"
+    # Without null checks the generated code is short enough for the JVM to optimise.
+    never_null = positions.fillna(0)
+    return never_null.selectExpr("*", to_each).selectExpr(
         "* EXCEPT (to_each)",
         "array_min(to_each) AS squared_km",
         "int(array_position(to_each, array_min(to_each))) AS hub_no",

@@ -102,7 +102,7 @@ def decode_members(parsed: DataFrame, zone: str = clock.BUSINESS_ZONE) -> DataFr
     return parsed.selectExpr(*kept, *ORDER_COLUMNS, "date_form", "reject_reason")
 
 
-def _step(**columns: Column) -> Column:
+def separate_step(**columns: Column) -> Column:
     """New columns, computed by a generator that yields exactly one row.
 
     A plain projection would be slower in two ways. Later filters would be pushed through it, each
@@ -116,7 +116,7 @@ def _step(**columns: Column) -> Column:
 def _parsing_steps() -> tuple[Column, Column]:
     return (
         json_tokens.parse_object(F.col("msg_value")).alias("members"),
-        _step(
+        separate_step(
             member_names=F.reverse(F.map_keys("members")),
             member_values=F.reverse(F.map_values("members")),
         ),
@@ -132,22 +132,22 @@ def _decoding_steps(zone: str) -> tuple[Column, ...]:
     time_text, time_form = F.col("time_text"), F.col("time_form")
     supported = clock.is_supported(F.col("local_time"))
     return (
-        _step(**{name: member(name) for name in MEMBER_OF.values()}),
-        _step(
+        separate_step(**{name: member(name) for name in MEMBER_OF.values()}),
+        separate_step(
             time_text=json_tokens.to_text(token["delivery_date"]),
             **{name: json_tokens.to_text(token[name]) for name in TEXT_LIMITS},
             **numbers,
         ),
         clock.time_form(time_text).alias("time_form"),
         clock.to_local(clock.parse_utc(time_text, time_form), zone).alias("local_time"),
-        _step(
+        separate_step(
             delivery_charge=F.col("exact_charge").try_cast("int"),
             delivery_date=F.when(supported, F.col("local_time")),
             date_form=F.when(supported, time_form)
             .when(json_tokens.is_blank(token["delivery_date"]), "missing")
             .otherwise("bad"),
         ),
-        _step(reject_reason=_reject_reason(list(token.values()), list(numbers))),
+        separate_step(reject_reason=_reject_reason(list(token.values()), list(numbers))),
     )
 
 

@@ -14,10 +14,9 @@ from platerun.functions.money import money, sum_money
 from platerun.operators.components import connected_components
 from platerun.operators.quantiles import cumulative_counts, percentile
 from platerun.operators.skew import salted_join
+from platerun.schemas import GUEST_ACCOUNT
 from platerun.workspace import materialize
 
-GUEST_ACCOUNT = "guest"
-
 _TRAILING_DAYS = 28
 # 2^13 HyperLogLog buckets give a standard error of about 1.2%.
 _SKETCH_BITS = 13

@@ -87,12 +87,9 @@ def category_payment_breakdown(orders: DataFrame) -> DataFrame:
 def area_rollup(orders: DataFrame) -> DataFrame:
     """Orders and revenue per road, district and city and in all, with each area's share upwards."""
     address = F.ifnull("delivery_destination", F.lit(""))
-    smallest_areas = orders.groupBy(
-        addresses.first_words(address, addresses.ROAD_WORDS).alias("smallest")
-    ).agg(F.count("*").alias("order_count"), *_revenue())
-    grand_total = orders.sparkSession.range(1).selectExpr("'' AS smallest")
     areas = materialize(
-        smallest_areas.unionByName(grand_total, allowMissingColumns=True)
+        orders.groupBy(addresses.first_words(address, addresses.ROAD_WORDS).alias("smallest"))
+        .agg(F.count("*").alias("order_count"), *_revenue())
         .selectExpr("*", "explode(sequence(0, regexp_count(smallest, '[^ ]+'))) AS depth")
         .groupBy(
             "depth",
@@ -208,9 +205,12 @@ def busiest_destinations(orders: DataFrame, min_share: float = 0.0002) -> DataFr
             F.count("*").alias("orders"),
         )
     )
+    # Grouped by a constant, because merging no sketches at all is an error.
     return (
-        sketches.selectExpr(
-            f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(orders) AS total_orders"
+        sketches.groupBy(F.lit(True))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+            F.sum("orders").alias("total_orders"),
         )
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_orders")
         .toDF("delivery_destination", "estimated_orders", "total_orders")

@@ -47,6 +47,9 @@ MEMBER_OF = {
 ORDER_COLUMNS = tuple(MEMBER_OF)
 ORDER_DETAILS = ORDER_COLUMNS[1:]
 
+# The account that everyone shares who orders without signing in.
+GUEST_ACCOUNT = "guest"
+
 # The widths of the order table's text columns, in code points.
 TEXT_LIMITS = {
     "delivery_id": 255,

@@ -51,7 +51,7 @@ class ParquetIndex:
             self._record(refused_requests(orders, created), tag)
             return
         ids = create_requests(orders).select("doc_id")
-        with cached(self.documents.read_around(ids, before=tag).drop("doc")) as held:
+        with cached(self.documents.read_around(ids, tag, ["doc_id", *ARRIVAL])) as held:
             winners = compare_with_held(offered, held, DELIVERY_INDEX).where("wins")
             created = self.documents.upsert(winners, tag)
             overtaken = held.join(created, "doc_id", "left_semi")

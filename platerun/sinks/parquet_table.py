@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import BooleanType, StructType
 
 from platerun.filesystem import StoragePath
 from platerun.operators.versions import first_per_key, last_per_key
@@ -70,20 +70,20 @@ class ParquetTable:
         return not self._segments(before)
 
     def read(self, before: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows. Naming the needed ``columns`` keeps the others out of the shuffle."""
-        columns = list(columns or self.spec.columns)
-        deciding = [*self.spec.key, *self._precedence(), DELETED]
-        unused = [name for name in self.spec.columns if name not in (*columns, *deciding)]
+        """The current rows. Naming the needed ``columns`` keeps the others out of the scan."""
         segments = self._segments(before)
-        if not self._is_large_base_with_few_changes(segments):
-            return self._current(self._scan(segments).drop(*unused), segments).selectExpr(*columns)
-        base, changes = (self._scan(part).drop(*unused) for part in (segments[:1], segments[1:]))
-        keys = changes.select(*self.spec.key)
-        contested = _join_on_hash(base, keys, "left_semi").unionByName(changes)
-        rows = _join_on_hash(base, keys, "left_anti").unionByName(self._resolve(contested))
-        return self._visible(rows).selectExpr(*columns)
-
-    def read_around(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        if self._is_large_base_with_few_changes(segments):
+            base, changes = self._scan(segments[:1], columns), self._scan(segments[1:], columns)
+            keys = changes.select(*self.spec.key)
+            contested = _join_on_hash(base, keys, "left_semi").unionByName(changes)
+            rows = _join_on_hash(base, keys, "left_anti").unionByName(self._resolve(contested))
+            return self._visible(rows, columns)
+        rows = self._scan(segments, columns)
+        return self._visible(self._resolve(rows) if len(segments) > 1 else rows, columns)
+
+    def read_around(
+        self, keys: DataFrame, before: str | None = None, columns: Sequence[str] | None = None
+    ) -> DataFrame:
         """The current rows that match ``keys``, and possibly others: the input for a join.
 
         ``keys`` has some or all of the key columns, and should be cheap to evaluate twice. Unless
@@ -91,10 +91,10 @@ class ParquetTable:
         doesn't add to any shuffle.
         """
         segments = self._segments(before)
-        rows = self._scan(segments)
+        rows = self._scan(segments, columns)
         if segments and keys.count() <= _MAX_BROADCAST_KEYS:
             rows = _join_on_hash(rows, keys, "left_semi")
-        return self._current(rows, segments)
+        return self._visible(self._resolve(rows) if len(segments) > 1 else rows, columns)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Write ``rows``, at most one per key, and return them as a scan of what was written.
@@ -119,6 +119,11 @@ class ParquetTable:
         if not self.is_unwritten():
             self.replace(self._scan([]))
 
+    def compact(self) -> None:
+        """Rewrite the table as one segment, which is read without a shuffle, and by any tool."""
+        if len(self._segments()) > 1:
+            self.replace(self.read())
+
     def live_folders(self) -> list[str]:
         """The folders that make up the current table, oldest first."""
         return [segment.path for segment in self._segments()]
@@ -134,8 +139,14 @@ class ParquetTable:
         base, *changes = [StoragePath(self.spark, s.path).usage()[1] for s in segments]
         return sum(changes) <= _MAX_BROADCAST_SEGMENT_BYTES < base
 
-    def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
-        rows = self.spark.read.schema(self._stored_schema).parquet(*[s.path for s in segments])
+    def _scan(
+        self, segments: Sequence[_Segment], columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Every stored version, with ``columns`` and what it takes to choose between versions."""
+        deciding = (*self.spec.key, *self._precedence(), DELETED)
+        needed = {*(columns or self.spec.columns), *deciding}
+        schema = StructType([field for field in self._stored_schema if field.name in needed])
+        rows = self.spark.read.schema(schema).parquet(*[segment.path for segment in segments])
         return rows if segments else rows.limit(0)
 
     def _precedence(self) -> list[str]:
@@ -145,11 +156,8 @@ class ParquetTable:
         pick = first_per_key if self.spec.keep is Keep.FIRST_ARRIVAL else last_per_key
         return pick(rows, self.spec.key, self._precedence())
 
-    def _current(self, rows: DataFrame, segments: Sequence[_Segment]) -> DataFrame:
-        return self._visible(self._resolve(rows) if len(segments) > 1 else rows)
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"NOT {DELETED}").drop(DELETED, _WRITE_NO)
+    def _visible(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+        return rows.where(f"NOT {DELETED}").selectExpr(*(columns or self.spec.columns))
 
     def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
         values = {DELETED: "false", **{name: name for name in rows.columns}, _WRITE_NO: number}

@@ -23,11 +23,12 @@ from platerun.outputs import Outputs
 from platerun.schemas import ORDER_COLUMNS, POSITION, REJECTS, TableSpec
 from platerun.session import changed_settings
 from platerun.sinks.writes import Write
-from platerun.workspace import cached
+from platerun.workspace import cached, is_single_process
 
 logger = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
     _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -104,8 +105,7 @@ class TopicConsumer(ABC):
             .foreachBatch(lambda rows, number: self._handle(rows, query_id.result(), number))
             .trigger(**self.config.trigger(drain))
         )
-        on_disk = self.has_large_state and self.spark.conf.get(_STATE_STORE, None) is None
-        with changed_settings(self.spark, _STATE_ON_DISK if on_disk else {}):
+        with changed_settings(self.spark, self._state_settings()):
             query = writer.start()
         query_id.set_result(query.id)
         return query
@@ -128,6 +128,15 @@ class TopicConsumer(ABC):
     def _needs_rejects(self) -> bool:
         return self.quarantines or self.config.strict
 
+    def _state_settings(self) -> dict[str, object]:
+        """How the query keeps its state, as far as the session leaves that open."""
+        settings: dict[str, object] = {}
+        if self.has_large_state and self.spark.conf.get(_STATE_STORE, None) is None:
+            settings |= _STATE_ON_DISK
+        if is_single_process(self.spark) and self.spark.conf.get(_PARTITIONS, None) is None:
+            settings[_PARTITIONS] = self.spark.sparkContext.defaultParallelism
+        return settings
+
     def _stream(self) -> DataFrame:
         """Messages and changed aggregates in one stream; the latter in the struct ``changed``."""
         messages = self.config.topic.read_stream(self.spark)

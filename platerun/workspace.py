@@ -34,8 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder under the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/platerun/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new folder. An application's are kept together, to be cleared after it."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/platerun/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -73,7 +73,13 @@ def test_many_customers_are_counted_within_five_percent(spark):
     assert_customers_within_bounds(active_customers(orders), orders.toArrow().to_pylist())
 
 
-def test_busy_addresses_are_found_among_more_than_a_sketch_holds(spark):
+def test_no_address_is_busy_without_orders(spark):
+    orders = spark.range(3).selectExpr("nullif(string(id), string(id)) AS delivery_destination")
+    assert busiest_destinations(orders).isEmpty()
+
+
+def test_busy_addresses_are_found_among_more_than_a_sketch_holds(spark, setting):
+    setting("spark.sql.adaptive.enabled", False)
     address = "if(id % 4 = 0, floor(1e6 / (1 + pmod(xxhash64(id), 1000000))), -id)"
     orders = spark.range(0, 600_000, 1, 3).selectExpr(f"string({address}) AS delivery_destination")
     assert_destinations_within_bounds(busiest_destinations(orders), orders.toArrow().to_pylist())

@@ -77,6 +77,23 @@ def test_replacing_hides_old_rows_but_deletes_no_file(spark, table, tmp_path):
     assert Path(old).exists()
 
 
+def test_a_compacted_table_is_one_folder_of_plain_parquet(spark, table):
+    table.upsert(rows(spark, a=1, b=2))
+    table.upsert(rows(spark, a=10, b=None))
+    table.compact()
+    (folder,) = table.live_folders()
+    assert content(spark.read.parquet(folder)) == {"a": 10}
+
+
+def test_columns_that_are_not_asked_for_are_not_scanned(spark, table):
+    table.upsert(rows(spark, a=1, b=2))
+    table.upsert(rows(spark, b=None))
+    keys = frame(spark, "key string", [("a",), ("b",)])
+    for read in (table.read(columns=["key"]), table.read_around(keys, columns=["key"])):
+        assert "value#" not in physical_plan(read)
+        assert [row.key for row in read.collect()] == ["a"]
+
+
 def test_merging_keeps_the_content_and_the_segments_few(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), SPEC, merge_every=2)
     chance, expected = random.Random(4), {}
