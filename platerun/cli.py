@@ -24,12 +24,14 @@ from platerun.streaming.day_close import DayClose
 from platerun.streaming.ingest_health import IngestHealth
 from platerun.streaming.live_map import LiveMap
 from platerun.streaming.order_stream import OrderStream
+from platerun.streaming.publisher import RequestPublisher
 from platerun.streaming.sessions import CustomerSessions
 from platerun.streaming.sliding_demand import SlidingDemand
 from platerun.streaming.surge_alerts import SurgeAlerts
 
 STREAMS = {
     "orders": OrderStream,
+    "publish": RequestPublisher,
     "archive": TopicArchiver,
     "changelog": TotalsChangelog,
     "corrected-totals": CorrectedTotals,

@@ -60,12 +60,6 @@ class JobConfig:
             raise ConfigError("This job reads input tables, so it needs input_dir.")
         return self.input_dir
 
-    def trigger(self, drain: bool) -> dict[str, Any]:
-        """The arguments of a stream's trigger: drain the topic and stop, or run continuously."""
-        if drain:
-            return {"availableNow": True}
-        return {"processingTime": f"{self.trigger_seconds} seconds"}
-
     @classmethod
     def in_new_workspace(
         cls, spark: SparkSession, purpose: str, topic: Topic | None = None, **settings: Any

@@ -43,3 +43,8 @@ class StoragePath:
         """The number of files at or below the path, and their size in bytes."""
         summary = self._storage.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
+
+
+def as_stream_path(spark: SparkSession, path: str) -> str:
+    """A file stream takes a folder or a pattern, so a single file becomes a pattern."""
+    return f"{path[:-1]}[{path[-1]}]" if StoragePath(spark, path).is_file() else path

@@ -24,14 +24,18 @@ def publish_orders(spark: SparkSession, config: JobConfig) -> None:
     input_dir = config.require_input_dir()
     requests = tables.order_requests(spark, input_dir)
     prepared = prepare_orders(requests, tables.geocode_lookups(spark, input_dir))
-    prepared = materialize(prepared, "prepared")
+    publish_prepared(materialize(prepared, "prepared"), config)
+
+
+def publish_prepared(prepared: DataFrame, config: JobConfig) -> None:
+    """Publish or set aside each row of ``prepare_orders``. The rows are read twice."""
     held = prepared.where("hold_reason IS NOT NULL").selectExpr(*_HELD_REQUEST.fieldNames())
     held.write.parquet(_held_path(config), mode="append")
     config.topic.publish(encode_orders(prepared.where("hold_reason IS NULL"), config.zone))
 
 
 def held_requests(spark: SparkSession, config: JobConfig) -> DataFrame:
-    """The requests that ``publish_orders`` set aside, each with its ``hold_reason``."""
+    """The requests that were set aside, each with its ``hold_reason``."""
     return spark.read.schema(_HELD_REQUEST).parquet(_held_path(config))
 
 

@@ -1,15 +1,16 @@
 """Forecasting each district's daily orders.
 
 A district's own days are too noisy to learn from, so the forecast is a product of three pooled
-estimates: the whole business's weekly volume, each weekday's share of a week, and each district's
-share of the business. All three are exponentially weighted towards recent weeks. Volume moves
-faster than the shares do, so it has the shorter memory.
+estimates: the whole business's volume with a damped trend, each weekday's share of a week, and
+each district's share of the business. All three are exponentially weighted towards recent weeks.
+Volume moves faster than the shares do, so it has the shorter memory.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,10 @@ from platerun.workspace import materialize
 
 VOLUME_HALF_LIFE_WEEKS = 6
 SHARE_HALF_LIFE_WEEKS = 16
+TREND_DAMPING = 0.5
 
 # Weights are whole numbers, so their sums don't depend on the order of addition.
-_FULL_WEIGHT = 2**20
+_FULL_WEIGHT = 2**16
 
 
 def forecast_demand(orders: DataFrame, first_date: date, days: int = 28) -> DataFrame:
@@ -35,43 +37,63 @@ def forecast_demand(orders: DataFrame, first_date: date, days: int = 28) -> Data
         .agg(F.count("*").alias("orders")),
         "daily-orders",
     )
-    training = daily.where(F.col("date") < first_date).withColumns(
-        {"days_ago": F.datediff(F.lit(first_date), "date"), "weekday": F.weekday("date")}
+    training = (
+        daily.withColumn("days_ago", F.datediff(F.lit(first_date), "date"))
+        .where("days_ago > 0")
+        .selectExpr("*", "(days_ago - 1) div 7 AS weeks_ago", "weekday(date) AS weekday")
     )
-    dates = F.sequence(F.lit(first_date), F.lit(first_date + timedelta(days - 1)))
-    per_weekday = _orders_per_unit_of_share(training).scalar()
+    rates = F.lit(_orders_per_unit_of_share(training, first_date, days))
     actual = daily.selectExpr("district", "date AS forecast_date", "orders AS actual_orders")
-    last_week = training.where("days_ago <= 7")
+    last_week = training.where("weeks_ago = 0")
     baseline = last_week.selectExpr("district", "weekday", "orders AS baseline_orders")
     return (
         training.groupBy("district")
         .agg(F.sum(_weighted_orders(SHARE_HALF_LIFE_WEEKS)).alias("share_weight"))
-        .withColumn("forecast_date", F.explode(dates))
+        .select("*", F.posexplode(rates).alias("days_ahead", "rate"))
+        .withColumn("forecast_date", F.date_add(F.lit(first_date), "days_ahead"))
         .withColumn("weekday", F.weekday("forecast_date"))
         .join(actual, ["district", "forecast_date"], "left")
         .join(baseline, ["district", "weekday"], "left")
-        .select(
+        .selectExpr(
             "district",
             "forecast_date",
-            (F.col("share_weight") * per_weekday[F.col("weekday")]).alias("predicted_orders"),
-            "actual_orders",
-            "baseline_orders",
+            "share_weight * rate AS predicted_orders",
+            "zeroifnull(actual_orders) AS actual_orders",
+            "zeroifnull(baseline_orders) AS baseline_orders",
         )
-        .fillna(0)
     )
 
 
 def _weighted_orders(half_life_weeks: int) -> Column:
-    weight = f"round({_FULL_WEIGHT} * pow(0.5D, ((days_ago - 1) div 7) / {half_life_weeks}))"
+    weight = f"round({_FULL_WEIGHT} * pow(0.5D, weeks_ago / {half_life_weeks}))"
     return F.expr(f"orders * bigint({weight})")
 
 
-def _orders_per_unit_of_share(training: DataFrame) -> DataFrame:
-    """One row with an array by weekday: the orders to expect per unit of a district's weight."""
-    weekly_decay = 0.5 ** (1 / VOLUME_HALF_LIFE_WEEKS)
-    weighted_weeks = (1 - F.pow(weekly_decay, F.max("days_ago") / 7)) / (1 - weekly_decay)
-    weekly_volume = F.sum(_weighted_orders(VOLUME_HALF_LIFE_WEEKS)) / _FULL_WEIGHT / weighted_weeks
-    scale = F.try_divide(weekly_volume, F.pow(F.sum("share_weight"), 2))
-    by_weekday = [F.expr(f"sum(if(weekday = {day}, share_weight, 0))") for day in range(7)]
-    weighted = training.withColumn("share_weight", _weighted_orders(SHARE_HALF_LIFE_WEEKS))
-    return weighted.select(F.array(*[weight * scale for weight in by_weekday]))
+def _orders_per_unit_of_share(training: DataFrame, first_date: date, days: int) -> list[float]:
+    """For each coming date, the orders to expect per unit of a district's weight."""
+    share_weight = F.sum(_weighted_orders(SHARE_HALF_LIFE_WEEKS))
+    of_weekday = dict(training.groupBy("weekday").agg(share_weight).collect())
+    total = sum(of_weekday.values())
+    if total == 0:
+        return [0.0] * days
+    weekdays = [(first_date + timedelta(n)).weekday() for n in range(days)]
+    volumes = _daily_volumes(training, weeks_ahead=1 + np.arange(days) // 7)
+    return [
+        7 * volume * of_weekday.get(weekday, 0) / total**2
+        for weekday, volume in zip(weekdays, volumes, strict=True)
+    ]
+
+
+def _daily_volumes(training: DataFrame, weeks_ahead: np.ndarray) -> list[float]:
+    """The business's mean orders per day in coming weeks, by a weighted line through past ones."""
+    weighted = _weighted_orders(VOLUME_HALF_LIFE_WEEKS)
+    span, orders, moment = training.agg(
+        F.max("days_ago"), F.sum(weighted), F.sum(weighted * F.col("weeks_ago"))
+    ).first()
+    weeks_ago = np.arange(span) // 7
+    weights = np.round(_FULL_WEIGHT * 0.5 ** (weeks_ago / VOLUME_HALF_LIFE_WEEKS))
+    centre = np.average(weeks_ago, weights=weights)
+    spread = weights @ (weeks_ago - centre) ** 2
+    weekly_growth = (centre * orders - moment) / spread if spread else 0.0
+    volumes = orders / weights.sum() + TREND_DAMPING * weekly_growth * (centre + weeks_ahead)
+    return volumes.clip(min=0).tolist()

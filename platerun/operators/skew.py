@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with up to this many rows is never split.
@@ -60,21 +60,22 @@ def salted_join(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         skewed_like: where to look for hot keys, if ``rows`` is costly to scan.
     """
-    hot = _hot_key_hashes(rows if skewed_like is None else skewed_like, key)
+    key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
+    hot = _hot_hashes(rows if skewed_like is None else skewed_like, key_hash)
     if not hot:
         return rows.join(lookup, list(key), how)
-    salts = F.when(F.xxhash64(*key).isin(hot), _partitions(rows)).otherwise(1)
+    salts = F.when(key_hash.isin(hot), _partitions(rows)).otherwise(1)
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*key, _SALT], how).drop(_SALT)
 
 
-def _hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
+def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """The keys that fill a piece, of which there can be only a few per shuffle partition."""
     sample = sample_pieces(rows)
     if sample is None:
         return []
-    counts = sample.rows.groupBy(F.xxhash64(*key).alias("key_hash")).count()
+    counts = sample.rows.groupBy(key_hash.alias("key_hash")).count()
     return [hot.key_hash for hot in counts.where(F.col("count") >= sample.per_piece).collect()]
 
 

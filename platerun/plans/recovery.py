@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from platerun.operators.decode import decode_messages
 from platerun.reports.topic_quality import blocked_partitions
 from platerun.schemas import INDEX_CONFLICTS, ORDER_OUTPUTS, REJECTS
 from platerun.sources import tables
-from platerun.sources.topic import arrived_before
+from platerun.sources.topic import FileTopic, arrived_before
 from platerun.streaming import drills
 from platerun.streaming.archive import TopicArchiver, archive_manifest
 from platerun.streaming.order_stream import OrderStream
@@ -54,12 +52,16 @@ def stream_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic as dated JSON lines; return what the files hold per date and partition."""
-    archive = TopicArchiver(spark, JobConfig.trial_on(spark, data_dir)).run(drain=True)
-    return archive_manifest(archive.read(spark))
+    return archive_manifest(_archived(spark, data_dir).read(spark))
 
 
 def replay_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic, then run the streaming job from the archive; return its outputs' sums."""
-    config = JobConfig.trial_on(spark, data_dir)
-    archive = TopicArchiver(spark, config).run(drain=True)
-    return OrderStream(spark, replace(config, topic=archive)).drain().summary()
+    config = JobConfig.in_new_workspace(spark, "replay", _archived(spark, data_dir))
+    return OrderStream(spark, config).drain().summary()
+
+
+def _archived(spark: SparkSession, data_dir: str) -> FileTopic:
+    job = TopicArchiver(spark, JobConfig.trial_on(spark, data_dir))
+    job.drain()
+    return job.archive

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platerun import schemas
+from platerun.filesystem import as_stream_path
 from platerun.operators.decode import accepted_orders
-from platerun.sources.topic import FileTopic
+from platerun.sources.topic import EVERY_FILE, FileTopic
 
 INPUT_SCHEMAS = {
     "order_messages": schemas.MESSAGE,
@@ -56,6 +57,12 @@ def order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "order_requests")
 
 
+def new_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order requests as a stream, which grows as files are added to their folder."""
+    path = as_stream_path(spark, _path(data_dir, "order_requests"))
+    return spark.readStream.schema(schemas.ORDER_REQUEST).options(**EVERY_FILE).parquet(path)
+
+
 def geocode_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved answers of the address search service."""
     return _read(spark, data_dir, "geocode_lookups")

@@ -11,12 +11,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platerun.filesystem import StoragePath
+from platerun.filesystem import StoragePath, as_stream_path
 from platerun.functions.clock import wall_clock
 from platerun.schemas import MESSAGE, POSITION
 
 # JSON lines would otherwise cut times to milliseconds.
 JSON_LINES_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# A file stream would otherwise silently skip files a week older than the newest one it has seen.
+EVERY_FILE = {"maxFileAge": "36500d", "recursiveFileLookup": "true"}
 
 _SPLIT_BYTES = 128 * 2**20
 _WORTH_SPREADING_BYTES = 2 * 2**20
@@ -43,13 +45,8 @@ class FileTopic:
     def read_stream(self, spark: SparkSession, *keep_together: Column) -> DataFrame:
         """Stream the files. ``keep_together`` says how to group rows if they have to be spread."""
         reader = spark.readStream.format(self.format).schema(MESSAGE)
-        messages = reader.load(
-            self._as_stream_path(spark),
-            recursiveFileLookup=True,
-            maxBytesPerTrigger=self.max_bytes_per_batch,
-            # By default, files a week older than the newest one seen are silently skipped.
-            maxFileAge="36500d",
-        )
+        reader = reader.options(maxBytesPerTrigger=self.max_bytes_per_batch, **EVERY_FILE)
+        messages = reader.load(as_stream_path(spark, self.path))
         return self._spread(messages, *(keep_together or POSITION))
 
     def publish(self, records: DataFrame) -> None:
@@ -73,12 +70,6 @@ class FileTopic:
             return 0
         return self.read(spark).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
 
-    def _as_stream_path(self, spark: SparkSession) -> str:
-        """The file source takes a folder or a pattern, so a single file becomes a pattern."""
-        if not StoragePath(spark, self.path).is_file():
-            return self.path
-        return f"{self.path[:-1]}[{self.path[-1]}]"
-
     def _spread(self, messages: DataFrame, *keys: Column | str) -> DataFrame:
         """Give every core some messages when the topic is only a few small files.
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platerun.config import JobConfig
 from platerun.sources.topic import JSON_LINES_OPTIONS, FileTopic
+from platerun.streaming.job import StreamingJob
 
 
-class TopicArchiver:
+class TopicArchiver(StreamingJob):
     """Copies every message, broken ones too, to one folder per UTC date of arrival.
 
     Spark's file sink records which files belong to which batch, so each message is archived
@@ -20,28 +20,21 @@ class TopicArchiver:
 
     name = "archive"
 
-    def __init__(self, spark: SparkSession, config: JobConfig) -> None:
-        self.spark = spark
-        self.config = config
-        self.archive = FileTopic(f"{config.output_dir}/{self.name}", format="json")
+    @property
+    def archive(self) -> FileTopic:
+        """The archive, which any job can use as its topic."""
+        return FileTopic(f"{self.config.output_dir}/{self.name}", format="json")
 
     def start(self, *, drain: bool = False) -> StreamingQuery:
-        """Start or resume the job. With ``drain`` it ends after the messages available now."""
         date = F.to_date("msg_time")
         writer = (
             self.config.topic.read_stream(self.spark, date)
             .withColumn("archive_date", date)
             .writeStream.format("json")
             .partitionBy("archive_date")
-            .option("checkpointLocation", f"{self.config.checkpoint_dir}/{self.name}")
-            .options(**JSON_LINES_OPTIONS)
+            .options(path=self.archive.path, **JSON_LINES_OPTIONS)
         )
-        return writer.trigger(**self.config.trigger(drain)).start(self.archive.path)
-
-    def run(self, *, drain: bool = False) -> FileTopic:
-        """Run the job until it ends. Returns the archive, which any job can use as its topic."""
-        self.start(drain=drain).awaitTermination()
-        return self.archive
+        return self._launch(writer, drain)
 
 
 def archive_manifest(messages: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """The frame that all consumers of the order topic share.
 
-A consumer is one streaming query with one checkpoint. It decodes every message once, keeps any
-running aggregates in Spark's state store, and hands each micro-batch to idempotent writes. There
-is no watermark, because no message is ever too late to count.
+A consumer decodes every message once, keeps any running aggregates in Spark's state store, and
+hands each micro-batch to idempotent writes. There is no watermark, because no message is ever too
+late to count.
 """
 
 from __future__ import annotations
 
 import logging
-from abc import ABC, abstractmethod
+from abc import abstractmethod
 from collections.abc import Iterable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
@@ -19,10 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platerun.config import JobConfig
 from platerun.operators.decode import accepted, decode_messages, rejected, slim
-from platerun.outputs import Outputs
 from platerun.schemas import ORDER_COLUMNS, POSITION, REJECTS, TableSpec
 from platerun.session import changed_settings
 from platerun.sinks.writes import Write
+from platerun.streaming.job import StreamingJob
 from platerun.workspace import cached, is_single_process
 
 logger = logging.getLogger(__name__)
@@ -52,11 +52,10 @@ class MicroBatch:
     changed: DataFrame | None
 
 
-class TopicConsumer(ABC):
-    """Base class of the streaming jobs.
+class TopicConsumer(StreamingJob):
+    """Base class of the jobs that turn the topic's orders into tables.
 
     Attributes:
-        name: names the job's folder below the configured checkpoint folder.
         tables: the outputs besides the quarantine; they are created at the start if absent.
         columns: what the job needs of a decoded message besides its arrival, as SQL expressions.
         needs_orders: false for a job that works only from running aggregates.
@@ -76,15 +75,9 @@ class TopicConsumer(ABC):
     has_large_state: bool = False
 
     def __init__(self, spark: SparkSession, config: JobConfig) -> None:
-        self.spark = spark
-        self.config = config
-        self.outputs = Outputs(spark, config)
+        super().__init__(spark, config)
         self._failure: Exception | None = None
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.config.checkpoint_dir}/{self.name}"
-
     def aggregate(self, decoded: DataFrame) -> DataFrame | None:
         """The job's running aggregation over all decoded messages, if it has one."""
         return None
@@ -94,35 +87,27 @@ class TopicConsumer(ABC):
         """The batch's writes. They run concurrently, and each may be repeated."""
 
     def start(self, *, drain: bool = False) -> StreamingQuery:
-        """Start or resume the job. With ``drain`` it ends after the messages available now."""
         self.outputs.create([*self.tables, REJECTS] if self.quarantines else self.tables)
         self._failure = None
         query_id: Future[str] = Future()
         writer = (
             self._stream()
             .writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint)
             .foreachBatch(lambda rows, number: self._handle(rows, query_id.result(), number))
-            .trigger(**self.config.trigger(drain))
         )
         with changed_settings(self.spark, self._state_settings()):
-            query = writer.start()
+            query = self._launch(writer, drain)
         query_id.set_result(query.id)
         return query
 
-    def run(self, *, drain: bool = False) -> Outputs:
-        """Run the job until it ends, raising the error that stopped it, if any."""
+    def run(self, *, drain: bool = False) -> None:
+        """A write's error is raised as it was, not as Spark's account of it."""
         try:
-            self.start(drain=drain).awaitTermination()
+            super().run(drain=drain)
         except StreamingQueryException:
             if self._failure is None:
                 raise
             raise self._failure from None
-        return self.outputs
-
-    def drain(self) -> Outputs:
-        """Process every message that the checkpoint hasn't seen, then stop."""
-        return self.run(drain=True)
 
     @property
     def _needs_rejects(self) -> bool:

@@ -26,7 +26,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     # Zones with clock changes, neither UTC nor the business zone: nothing may depend on them.
     machine_zone, session_zone = "America/Los_Angeles", "America/New_York"
-    java_options = f"-Duser.timezone={machine_zone} -Dderby.system.home={scratch}"
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    java_options = f"{quick_start} -Duser.timezone={machine_zone} -Dderby.system.home={scratch}"
     session = build_session(
         "tests",
         {

@@ -39,7 +39,7 @@ def test_the_examples_are_valid_and_show_the_true_defaults(monkeypatch, tmp_path
     assert isinstance(config.topic, KafkaTopic)
     assert (config.database.password, config.search.password) == ("made-up-1", "made-up-2")
     assert "made-up" not in repr(config)
-    assert config.trigger(drain=False) == {"processingTime": "30 seconds"}
+    assert config.trigger_seconds == 30
 
     spelled_out = tmp_path / "defaults.toml"
     spelled_out.write_text(re.sub(r"# (\w+ =)", r"\1", (EXAMPLES / "cluster.toml").read_text()))

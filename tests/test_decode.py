@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from platerun.operators.decode import REJECT_REASONS, decode_messages
 from platerun.schemas import MESSAGE, ORDER_COLUMNS
@@ -109,6 +112,17 @@ def test_thousands_of_odd_messages_decode_as_in_plain_python(spark, setting, ans
     assert {row.reject_reason for row in decoded.values()} == {None, *REJECT_REASONS}
 
 
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.text(st.sampled_from('"\\ {[u') | st.characters(codec="utf-8")), min_size=40))
+def test_any_text_survives_decoding_however_it_is_escaped(spark, users):
+    user_in = {
+        order_json(userId=Raw(json.dumps(user, ensure_ascii=escaped))): user
+        for user in users
+        for escaped in (True, False)
+    }
+    assert {text: row.user_id for text, row in decoded_by_text(spark, user_in).items()} == user_in
+
+
 def test_orders_can_be_dated_in_a_zone_with_clock_changes(spark):
     texts = [order_json(deliveryDate=f"2024-{month}-15T23:30:00Z") for month in ("01", "07")]
     decoded = decoded_by_text(spark, texts, zone="Europe/London")

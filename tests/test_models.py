@@ -54,6 +54,23 @@ def test_the_forecast_beats_repeating_the_last_week(spark, history):
     assert math.dist(predicted, actual) <= 0.9 * math.dist(baseline, actual)
 
 
+@pytest.mark.parametrize("weekly_growth", [0, 1])
+def test_the_forecast_keeps_a_steady_pattern_and_follows_growth(spark, weekly_growth):
+    monday = datetime(2024, 9, 2)
+    orders = [
+        stored_order("A", delivery_date=monday + timedelta(weeks=week - 8, days=day))
+        for week in range(8)
+        for day in range(7)
+        for _ in range(1 + day + weekly_growth * week)
+    ]
+    rows = sorted(forecast_demand(frame(spark, STORED_ORDER, orders), monday.date()).collect())
+    predicted = [row.predicted_orders for row in rows]
+    if weekly_growth:
+        assert len(orders) / 8 < sum(predicted[:7]) < sum(predicted[-7:])
+    else:
+        assert predicted == pytest.approx([1, 2, 3, 4, 5, 6, 7] * 4)
+
+
 def test_recommendations_beat_the_three_most_popular_categories(spark, history):
     rows = customers.recommend_categories(spark, str(history)).collect()
     orders = orders_with(history, "user_id", "food_category", "delivery_date")

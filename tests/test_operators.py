@@ -45,7 +45,7 @@ def largest_task_share(rows):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_join(spark, skewed, as_if_large, how):
-    labels = frame(spark, "key long, label string", [(0, "a"), (0, "b"), (7, "c"), (None, "d")])
+    labels = frame(spark, "key int, label string", [(0, "a"), (0, "b"), (7, "c"), (None, "d")])
     expected = skewed.join(labels, ["key"], how).collect()
     assert_same_rows(salted_join(skewed, labels, ["key"], how), expected)
 

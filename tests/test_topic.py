@@ -7,33 +7,37 @@ from pathlib import Path
 
 import pytest
 
-from platerun.schemas import MESSAGE, POSITION
+from platerun.operators.decode import accepted_orders
+from platerun.schemas import GEOCODE_LOOKUP, MESSAGE, ORDER_REQUEST, POSITION
 from platerun.sources import topic as topic_module
 from platerun.sources.topic import FileTopic, KafkaTopic, from_kafka_records, to_kafka_records
 from platerun.streaming.archive import TopicArchiver
+from platerun.streaming.publisher import RequestPublisher
 from tests.comparing import assert_same_rows
 from tests.odd_rows import ODD_TEXTS
-from tests.samples import deliver, frame, messages_of
+from tests.samples import deliver, frame, lookup, messages_of, order_request, write_rows
 
 
 def test_the_archive_gives_back_every_message_once_and_unchanged(spark, config):
     messages = messages_of([*ODD_TEXTS, "\r\n", "\x00 "])
     messages[0].update(msg_key="", msg_time=datetime(2024, 3, 10, 2, 30, 0, 1), msg_offset=2**40)
+    job = TopicArchiver(spark, config)
     for batch in (messages[:5], messages[5:], []):
         deliver(config, batch)
-        archive = TopicArchiver(spark, config).run(drain=True)
-    read_back = archive.read(spark).select(*MESSAGE.names)
+        job.drain()
+    read_back = job.archive.read(spark).select(*MESSAGE.names)
     assert_same_rows(read_back, [message.values() for message in messages])
-    folders = {path.parent.name for path in Path(archive.path).glob("*/*.json")}
+    folders = {path.parent.name for path in Path(job.archive.path).glob("*/*.json")}
     assert folders == {"archive_date=2024-03-10", "archive_date=2024-10-05"}
 
 
 def test_files_of_a_failed_archive_attempt_are_not_read(spark, config):
     deliver(config, messages_of(["a"]))
-    archive = TopicArchiver(spark, config).run(drain=True)
-    (committed,) = Path(archive.path).glob("*/*.json")
+    job = TopicArchiver(spark, config)
+    job.drain()
+    (committed,) = Path(job.archive.path).glob("*/*.json")
     committed.with_name("part-abandoned.json").write_bytes(committed.read_bytes())
-    assert archive.read(spark).count() == 1
+    assert job.archive.read(spark).count() == 1
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
@@ -51,6 +55,18 @@ def test_a_key_keeps_its_partition_and_later_offsets_are_higher(spark, tmp_path,
     assert {row.msg_partition for row in rows} == {0, 1, 2}
 
 
+def test_a_restarted_publisher_sends_only_new_requests_and_sees_new_lookups(spark, config):
+    inputs = Path(config.input_dir)
+    for n, address in enumerate(["한빛시 동구", "누리시 서구"]):
+        request = order_request(str(n), delivery_destination=address)
+        answer = lookup(n, address, [("37", "127")])
+        write_rows(inputs / f"order_requests.parquet/{n}.parquet", ORDER_REQUEST, [request])
+        write_rows(inputs / f"geocode_lookups.parquet/{n}.parquet", GEOCODE_LOOKUP, [answer])
+        RequestPublisher(spark, config).drain()
+    orders = accepted_orders(config.topic.read(spark)).select("delivery_id", "food_price")
+    assert_same_rows(orders, [("0", 12000), ("1", 12000)])
+
+
 def test_a_lone_file_is_spread_over_the_cores(spark, config, monkeypatch):
     monkeypatch.setattr(topic_module, "_WORTH_SPREADING_BYTES", 0)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
