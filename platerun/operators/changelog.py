@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platerun.functions.money import money
 from platerun.operators.ordered_groups import (
+    First,
     Following,
     GroupSum,
     OrderedGroups,
@@ -58,7 +59,7 @@ def order_versions(orders: DataFrame) -> DataFrame:
     messages = materialize(orders, "versions").selectExpr("delivery_id", *ARRIVAL, _CONTENT)
     by_order = OrderedGroups(messages, ["delivery_id"], ARRIVAL)
     numbered = by_order.with_columns(
-        messages,
+        by_order.in_pieces(messages),
         previous_content=Previous(F.col("content")),
         message_no=RunningSum(F.lit(1)),
         order_messages=GroupSum(F.lit(1)),
@@ -81,14 +82,9 @@ def order_versions(orders: DataFrame) -> DataFrame:
 def refused_messages(orders: DataFrame) -> DataFrame:
     """Every message but its id's first, with that winner's position and whether they are alike."""
     messages = materialize(orders, "conflicts").selectExpr("delivery_id", *ARRIVAL, _CONTENT)
-    first = F.min_by(F.struct(*POSITION, "content"), F.struct(*ARRIVAL))
-    contested = (
-        messages.groupBy("delivery_id")
-        .agg(first.alias("winner"), F.count("*").alias("message_count"))
-        .where("message_count > 1")
-    )
     return (
-        salted_join(messages, contested, ["delivery_id"])
+        OrderedGroups(messages, ["delivery_id"], ARRIVAL)
+        .with_columns(messages, winner=First(F.struct(*POSITION, "content")))
         .where("msg_partition != winner.msg_partition OR msg_offset != winner.msg_offset")
         .selectExpr(
             *POSITION,

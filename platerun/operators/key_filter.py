@@ -1,0 +1,27 @@
+"""Sorting out the rows of a large table by a set of keys, without shuffling the table.
+
+The keys are broadcast as a blocked Bloom filter: each sets a few bits in one of a fixed number of
+64-bit words. So the broadcast is bounded however many keys there are; more keys only let more
+other rows through, about 3% of them at thirty million keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_WORDS = 2**22
+# A key's word comes from the low end of its hash, and its bits from six bits at each of these.
+_BIT_SOURCES = (34, 40, 46, 52)
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may equal one of ``keys`` in its columns, and those that certainly don't."""
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    word = f"pmod({key_hash}, {_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {n}) & 63))" for n in _BIT_SOURCES)
+    typed_alike = keys.select(*[keys[n].cast(rows.schema[n].dataType) for n in keys.columns])
+    words = typed_alike.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = F.expr(f"_word = {word} AND _bits = _bits | {bits}")
+    possible = rows.join(F.broadcast(words), passes, "left_semi")
+    return possible, rows.join(F.broadcast(words), passes, "left_anti")

@@ -76,6 +76,22 @@ class GroupSum(GroupFunction):
         return F.coalesce(carried, within)
 
 
+class First(GroupFunction):
+    """``value`` in the group's first row."""
+
+    def within(self, piece: WindowSpec) -> Column:
+        return F.first(self.value).over(piece.rowsBetween(_START, 0))
+
+    def summary(self, place: Column) -> Column:
+        return F.min_by(self.value, place)
+
+    def carried(self, summary: Column, pieces: WindowSpec) -> Column:
+        return F.first(summary).over(pieces)
+
+    def combine(self, within: Column, carried: Column) -> Column:
+        return F.coalesce(carried, within)
+
+
 class Previous(GroupFunction):
     """``value`` in the row before; null in the group's first row."""
 
@@ -117,18 +133,33 @@ class OrderedGroups:
         self._find_cuts(rows)
 
     def with_columns(self, rows: DataFrame, **functions: GroupFunction) -> DataFrame:
-        """Add a column for each function to the sampled rows, or to any subset of them."""
+        """Add a new column for each function to the sampled rows, or to any subset of them."""
         if self._cuts is None:
             group = Window.partitionBy(*self._key).orderBy(*self._order)
             return rows.withColumns({name: f.within(group) for name, f in functions.items()})
-        rows = self._with_piece(rows)
+        cut = rows if _PIECE in rows.columns else self.in_pieces(rows)
         piece = Window.partitionBy(*self._key, _PIECE).orderBy(*self._order)
-        within = rows.withColumns({name: f.within(piece) for name, f in functions.items()})
-        joined = _attach(within, self._carried(rows, functions), [*self._key, _PIECE])
+        within = cut.withColumns({name: f.within(piece) for name, f in functions.items()})
+        joined = _attach(within, self._carried(cut, functions), [*self._key, _PIECE])
         results = {
             name: f.combine(F.col(name), F.col(_CARRIED)[name]) for name, f in functions.items()
         }
-        return joined.withColumns(results).drop(_PIECE, _CARRIED)
+        return joined.withColumns(results).select(*rows.columns, *results)
+
+    def in_pieces(self, rows: DataFrame) -> DataFrame:
+        """Mark each row with its piece, found by binary search in its group's cuts.
+
+        Several calls of ``with_columns`` on marked rows share one shuffle.
+        """
+        if self._cuts is None:
+            return rows
+        rows = _attach(rows, self._cuts, self._key)
+        rows = rows.withColumn(_PIECE, F.expr(f"if({_CUTS} IS NULL, NULL, 0)"))
+        place = f"struct({', '.join(self._order)})"
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            passed = f"get({_CUTS}, {_PIECE} + {2**bit - 1}) < {place}"
+            rows = rows.withColumn(_PIECE, F.expr(f"{_PIECE} + if({passed}, {2**bit}, 0)"))
+        return rows.drop(_CUTS)
 
     def _find_cuts(self, rows: DataFrame) -> None:
         """Cut after every so many sampled rows of a group: a few cuts per shuffle partition."""
@@ -148,16 +179,6 @@ class OrderedGroups:
             self._cuts = rows.sparkSession.createDataFrame(fixed, cuts.schema)
             self._most_cuts = max(len(of_group) for of_group in fixed[_CUTS])
 
-    def _with_piece(self, rows: DataFrame) -> DataFrame:
-        """Number each row's piece by binary search in its group's cuts; null without cuts."""
-        rows = _attach(rows, self._cuts, self._key)
-        rows = rows.withColumn(_PIECE, F.expr(f"if({_CUTS} IS NULL, NULL, 0)"))
-        place = f"struct({', '.join(self._order)})"
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            passed = f"get({_CUTS}, {_PIECE} + {2**bit - 1}) < {place}"
-            rows = rows.withColumn(_PIECE, F.expr(f"{_PIECE} + if({passed}, {2**bit}, 0)"))
-        return rows.drop(_CUTS)
-
     def _carried(self, rows: DataFrame, functions: dict[str, GroupFunction]) -> DataFrame:
         summaries = (
             rows.where(f"{_PIECE} IS NOT NULL")

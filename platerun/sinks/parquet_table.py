@@ -17,10 +17,10 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from platerun.filesystem import StoragePath
+from platerun.operators.key_filter import split_by_keys
 from platerun.operators.versions import first_per_key, last_per_key
 from platerun.schemas import ARRIVAL, LONG, Keep, TableSpec, record
 
@@ -30,9 +30,8 @@ DELETED = "_deleted"
 _WRITE_NO = "_write_no"
 _SEGMENT_NAME = re.compile(r"(\d+)_(\d+)_([\w.-]+)_[0-9a-f]{8}")
 _UNTAGGED = "untagged"
-# Keys are broadcast as 8-byte hashes, so this bounds a broadcast whatever the keys look like.
-_MAX_BROADCAST_KEYS = 1_000_000
-_MAX_BROADCAST_SEGMENT_BYTES = 32 * 2**20
+# Below the first size a shuffle is cheap; above the second, a filter of the keys lets too much by.
+_LARGE_BASE_BYTES, _FEW_CHANGES_BYTES = 32 * 2**20, 2 * 2**30
 
 
 class _Segment(NamedTuple):
@@ -74,10 +73,8 @@ class ParquetTable:
         segments = self._segments(before)
         if self._is_large_base_with_few_changes(segments):
             base, changes = self._scan(segments[:1], columns), self._scan(segments[1:], columns)
-            keys = changes.select(*self.spec.key)
-            contested = _join_on_hash(base, keys, "left_semi").unionByName(changes)
-            rows = _join_on_hash(base, keys, "left_anti").unionByName(self._resolve(contested))
-            return self._visible(rows, columns)
+            contested, untouched = split_by_keys(base, changes.select(*self.spec.key))
+            return self._visible(untouched.union(self._resolve(contested.union(changes))), columns)
         rows = self._scan(segments, columns)
         return self._visible(self._resolve(rows) if len(segments) > 1 else rows, columns)
 
@@ -86,14 +83,13 @@ class ParquetTable:
     ) -> DataFrame:
         """The current rows that match ``keys``, and possibly others: the input for a join.
 
-        ``keys`` has some or all of the key columns, and should be cheap to evaluate twice. Unless
-        there are millions of keys, the table is filtered while it is scanned, so that its size
-        doesn't add to any shuffle.
+        ``keys`` has some or all of the key columns. The table is filtered while it is scanned, so
+        that little of it reaches a shuffle.
         """
         segments = self._segments(before)
         rows = self._scan(segments, columns)
-        if segments and keys.count() <= _MAX_BROADCAST_KEYS:
-            rows = _join_on_hash(rows, keys, "left_semi")
+        if segments:
+            rows, _ = split_by_keys(rows, keys)
         return self._visible(self._resolve(rows) if len(segments) > 1 else rows, columns)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
@@ -137,7 +133,7 @@ class ParquetTable:
         if len(segments) < 2:
             return False
         base, *changes = [StoragePath(self.spark, s.path).usage()[1] for s in segments]
-        return sum(changes) <= _MAX_BROADCAST_SEGMENT_BYTES < base
+        return base > _LARGE_BASE_BYTES and sum(changes) <= min(base / 2, _FEW_CHANGES_BYTES)
 
     def _scan(
         self, segments: Sequence[_Segment], columns: Sequence[str] | None = None
@@ -226,10 +222,3 @@ def _live_segments(spark: SparkSession, table_path: str) -> list[_Segment]:
 
 def _next_number(segments: Sequence[_Segment]) -> int:
     return segments[-1].last + 1 if segments else 0
-
-
-def _join_on_hash(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Semi- or anti-join on a broadcast hash of the keys. The caller has checked their number."""
-    key_hash = F.xxhash64(*keys.columns)
-    hashes = keys.select(key_hash.alias("_key_hash"))
-    return rows.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), how)

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from platerun.operators import key_filter
 from platerun.operators.components import connected_components
 from platerun.operators.ordered_groups import (
+    First,
     Following,
     GroupSum,
     OrderedGroups,
@@ -21,7 +23,7 @@ from platerun.operators.ordered_groups import (
 from platerun.operators.quantiles import cumulative_counts, percentile
 from platerun.operators.radius import count_within
 from platerun.operators.skew import salted_join
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 from tests.samples import frame
 
 
@@ -61,7 +63,12 @@ def test_a_salted_join_spreads_even_exact_copies(skewed, many_tasks):
 def test_cut_groups_give_what_a_plain_window_gives(skewed, as_if_large, subset):
     value, rows = F.col("value"), skewed.where(subset)
     found = OrderedGroups(skewed, ["key"], ["place"]).with_columns(
-        rows, a=RunningSum(value), b=GroupSum(value), c=Previous(value), d=Following(value)
+        rows,
+        so_far=RunningSum(value),
+        total=GroupSum(value),
+        before=Previous(value),
+        after=Following(value),
+        first=First(value),
     )
     group = Window.partitionBy("key")
     in_order = group.orderBy("place")
@@ -71,6 +78,7 @@ def test_cut_groups_give_what_a_plain_window_gives(skewed, as_if_large, subset):
         F.sum(value).over(group),
         F.lag(value).over(in_order),
         F.lead(value).over(in_order),
+        F.first(value).over(in_order),
     )
     assert_same_rows(found, expected.collect())
 
@@ -81,6 +89,27 @@ def test_a_hot_group_is_sorted_by_many_tasks(skewed, many_tasks):
     assert largest_task_share(numbered) < 0.15
 
 
+def test_windows_over_marked_rows_share_their_shuffle(skewed, many_tasks):
+    groups = OrderedGroups(skewed, ["key"], ["place"])
+
+    def shuffles(rows):
+        numbered = groups.with_columns(rows, number=RunningSum(F.lit(1)))
+        twice = groups.with_columns(numbered, before=Previous(F.col("number")))
+        return physical_plan(twice).count("- Exchange")
+
+    assert shuffles(groups.in_pieces(skewed)) < shuffles(skewed)
+
+
+@pytest.mark.parametrize(("words", "most_strays"), [(2**22, 1), (128, 400), (2, 9000)])
+def test_a_key_filter_loses_no_match_however_full_it_is(spark, monkeypatch, words, most_strays):
+    monkeypatch.setattr(key_filter, "_WORDS", words)
+    keys = spark.range(900).selectExpr("int(id) AS id")
+    parts = key_filter.split_by_keys(spark.range(9900), keys)
+    possible, others = ([row.id for row in part.collect()] for part in parts)
+    assert sorted(possible + others) == list(range(9900))
+    assert set(range(900)) <= set(possible) and len(possible) <= 900 + most_strays
+
+
 def test_percentiles_are_the_values_at_their_positions(skewed, as_if_large):
     percents = (1, 50, 90, 100)
     groups = defaultdict(list)

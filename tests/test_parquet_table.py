@@ -121,18 +121,14 @@ def test_arrival_rules_ignore_the_order_of_writes(spark, tmp_path, keep, expecte
     assert content(table.read()) == expected
 
 
-@pytest.mark.parametrize(("key_limit", "is_filtered"), [(2, True), (1, False)])
-def test_keys_are_broadcast_only_up_to_a_limit(spark, table, monkeypatch, key_limit, is_filtered):
-    monkeypatch.setattr(parquet_table, "_MAX_BROADCAST_KEYS", key_limit)
+def test_reading_around_keys_gives_their_current_rows(spark, table):
     table.upsert(rows(spark, a=1, b=2, c=3))
     table.upsert(rows(spark, a=10, b=None))
-    around = table.read_around(frame(spark, "key string", [("a",), ("b",)]))
-    assert ("BroadcastExchange" in physical_plan(around)) == is_filtered
-    assert content(around) == ({"a": 10} if is_filtered else {"a": 10, "c": 3})
+    assert content(table.read_around(frame(spark, "key string", [("a",), ("b",)]))) == {"a": 10}
 
 
 def test_a_large_base_is_read_past_the_shuffle(spark, table, monkeypatch):
-    monkeypatch.setattr(parquet_table, "_MAX_BROADCAST_SEGMENT_BYTES", 5000)
+    monkeypatch.setattr(parquet_table, "_LARGE_BASE_BYTES", 5000)
     table.upsert(spark.range(3000).selectExpr("concat('k', id) AS key", "id AS value"))
     table.upsert(rows(spark, k1=-1, k2=None, new=0))
     expected = {f"k{n}": n for n in range(3000) if n != 2} | {"k1": -1, "new": 0}
