@@ -23,8 +23,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 STRING_MARK = " "
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _QUOTED_INTEGER = rf"\A{STRING_MARK}-?(?:0|[1-9][0-9]*+)"
 _FRACTION_AND_EXPONENT = r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # How the parser spells a bare number that is too large for a double.
@@ -40,7 +40,7 @@ def parse_object(text: Column) -> Column:
     spaced = F.replace(text, F.lit('"'), F.lit('"' + STRING_MARK))
     mended = F.replace(spaced, F.lit('\\"' + STRING_MARK), F.lit('\\"'))
     marked = F.when(text.contains('\\"'), mended).otherwise(spaced)
-    return F.from_json(marked, "map<string,string>", _STRICT)
+    return F.from_json(marked, "map<string,string>", STRICT_JSON)
 
 
 def string_token(text: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platerun.functions import clock
+from platerun.functions.json_tokens import STRICT_JSON
 from platerun.functions.logic import finite_or_null
 from platerun.schemas import MEMBER_OF, TEXT, record
 
@@ -35,7 +36,7 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
     All numbers are doubles. An absent or unreadable member gives null.
     """
-    parsed = documents.withColumn("body", F.from_json("doc", DOCUMENT_BODY))
+    parsed = documents.withColumn("body", F.from_json("doc", DOCUMENT_BODY, STRICT_JSON))
     return parsed.withColumns(_columns_of_body()).drop("body")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A key with up to this many rows is never split.
 MIN_PIECE_ROWS_SETTING = "spark.platerun.minPieceRows"
-_DEFAULT_MIN_PIECE_ROWS = 65_536
+_DEFAULT_MIN_PIECE_ROWS = 10_000
 _PIECES_PER_PARTITION = 4
 _SAMPLES_PER_PIECE = 32
 
@@ -52,9 +52,9 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(lookup, key, how)``, where any share of ``rows`` may have the same key.
 
-    A hot key's rows are salted with the number of the task that reads them. That spreads even
-    exact copies, and a repeated task salts alike. ``lookup`` must have few rows per key; those of
-    a hot key are repeated for every salt.
+    A hot key's rows are salted with a hash of their columns and of the number of the task that
+    reads them. That spreads even exact copies, and a repeated task salts alike. ``lookup`` must
+    have few rows per key; those of a hot key are repeated for every salt.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -65,7 +65,7 @@ def salted_join(
     if not hot:
         return rows.join(lookup, list(key), how)
     salts = F.when(key_hash.isin(hot), _partitions(rows)).otherwise(1)
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*key, _SALT], how).drop(_SALT)
 

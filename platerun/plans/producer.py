@@ -13,12 +13,11 @@ from platerun.streaming.order_stream import OrderStream
 
 def geocode_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests whose address has a position, with it and the lookup that gave it."""
-    requests = tables.order_requests(spark, data_dir)
+    shown = ("delivery_id", "requested_at", "delivery_destination")
+    requests = tables.order_requests(spark, data_dir).select(*shown)
     located = geocode.with_position(requests, tables.geocode_lookups(spark, data_dir))
     return located.selectExpr(
-        "delivery_id",
-        "requested_at",
-        "delivery_destination",
+        *shown,
         "double(lat_text) AS destination_lat",
         "double(lon_text) AS destination_lon",
         "lookup_id",

@@ -67,7 +67,9 @@ def demand_around_roads(orders: DataFrame, service_addresses: DataFrame) -> Data
 
 def misplaced_orders(orders: DataFrame, max_km: float = 5.0) -> DataFrame:
     """The orders that lie far from the median point of the district in their address."""
-    located = addresses.with_district(orders.where(geo.is_located()))
+    located = addresses.with_district(orders.where(geo.is_located())).select(
+        "delivery_id", "district", "destination_lat", "destination_lon"
+    )
     distance = geo.great_circle_km("centre_lat", "centre_lon", "destination_lat", "destination_lon")
     return (
         salted_join(located, median_centres(located, "district"), ["district"])

@@ -95,7 +95,7 @@ class ParquetTable:
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Write ``rows``, at most one per key, and return them as a scan of what was written.
 
-        Columns of the table that ``rows`` lacks, such as the arrival of old history, are null.
+        History from before the topic may lack the arrival columns. Extra columns are ignored.
         """
         segments = self._segments()
         if segments and segments[-1].tag == tag:
@@ -156,10 +156,12 @@ class ParquetTable:
         return rows.where(f"NOT {DELETED}").selectExpr(*(columns or self.spec.columns))
 
     def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
-        values = {DELETED: "false", **{name: name for name in rows.columns}, _WRITE_NO: number}
+        optional = {DELETED: "false", **dict.fromkeys(ARRIVAL, "NULL")}
+        added = {name: value for name, value in optional.items() if name not in rows.columns}
+        added[_WRITE_NO] = str(number)
         return rows.selectExpr(
             *[
-                f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}"
+                f"CAST({added.get(f.name, f.name)} AS {f.dataType.simpleString()}) AS {f.name}"
                 for f in self._stored_schema
             ]
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platerun.functions.addresses import district
-from platerun.functions.money import sum_money
+from platerun.functions.money import money, sum_money
 from platerun.operators.decode import accepted
 from platerun.schemas import LONG, MONEY, TEXT, WALL_CLOCK, TableSpec, record
 from platerun.sinks.writes import Write
@@ -37,6 +37,7 @@ class SlidingDemand(TopicConsumer):
         return (
             accepted(decoded)
             .withColumn("district", district(F.col("delivery_destination")))
+            .withColumn("food_price", money(F.col("food_price")))
             .groupBy(F.window("delivery_date", WINDOW_LENGTH, WINDOW_STEP), "district")
             .agg(
                 F.count("*").alias("message_count"),

@@ -64,8 +64,9 @@ def awkward_tables(sample_tables: Path, tmp_path_factory: pytest.TempPathFactory
 
 
 @pytest.fixture
-def config(tmp_path: Path) -> JobConfig:
-    """An empty topic folder, empty outputs, and retries without pauses."""
+def config(tmp_path: Path, setting: Callable[[str, object], None]) -> JobConfig:
+    """An empty topic folder, empty outputs, few state partitions, and retries without pauses."""
+    setting("spark.sql.shuffle.partitions", 2)
     (tmp_path / "topic").mkdir()
     return JobConfig(
         topic=FileTopic(str(tmp_path / "topic")),

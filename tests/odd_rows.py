@@ -136,7 +136,7 @@ def _stored_documents() -> list[Row]:
         {"deliveryDate": "yesterday", "foodPrice": 7, "location": {"lat": -33.9, "lon": -70.7}},
         {"deliveryDate": "2024-09-01 00:00:00", "location": {"lat": 37}},
     ]
-    texts = [*map(json.dumps, bodies), "", "not json", "[]"]
+    texts = [*map(json.dumps, bodies), "", "not json", "[]", str(dated)]
     return [{"doc_id": f"odd-{20 * n}", "doc": text} for n, text in enumerate(texts)]
 
 

@@ -52,11 +52,11 @@ def test_a_salted_join_equals_a_plain_join(spark, skewed, as_if_large, how):
     assert_same_rows(salted_join(skewed, labels, ["key"], how), expected)
 
 
-def test_a_salted_join_spreads_even_exact_copies(skewed, many_tasks):
-    copies = skewed.select("key")
-    sizes = copies.groupBy("key").agg(F.count("*").alias("size"))
-    assert largest_task_share(copies.join(sizes, "key")) > 0.5
-    assert largest_task_share(salted_join(copies, sizes, ["key"])) < 0.15
+def test_a_salted_join_spreads_exact_copies_and_the_rows_of_one_task(skewed, many_tasks):
+    sizes = skewed.groupBy("key").agg(F.count("*").alias("size"))
+    for rows in (skewed.select("key"), skewed.coalesce(1)):
+        assert largest_task_share(rows.join(sizes, "key")) > 0.5
+        assert largest_task_share(salted_join(rows, sizes, ["key"])) < 0.15
 
 
 @pytest.mark.parametrize("subset", ["true", "place % 700 = 0"])
