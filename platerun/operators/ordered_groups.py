@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from platerun.operators.skew import sample_pieces
 
-_PIECE, _CUTS, _CARRIED = "_piece", "_cuts", "_carried"
+_PIECE, _IS_CUT, _CUTS, _CARRIED = "_piece", "_is_cut", "_cuts", "_carried"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
 
@@ -154,7 +154,7 @@ class OrderedGroups:
         if self._cuts is None:
             return rows
         rows = _attach(rows, self._cuts, self._key)
-        rows = rows.withColumn(_PIECE, F.expr(f"if({_CUTS} IS NULL, NULL, 0)"))
+        rows = rows.withColumns({_IS_CUT: F.isnotnull(_CUTS), _PIECE: F.lit(0)})
         place = f"struct({', '.join(self._order)})"
         for bit in reversed(range(self._most_cuts.bit_length())):
             passed = f"get({_CUTS}, {_PIECE} + {2**bit - 1}) < {place}"
@@ -180,8 +180,9 @@ class OrderedGroups:
             self._most_cuts = max(len(of_group) for of_group in fixed[_CUTS])
 
     def _carried(self, rows: DataFrame, functions: dict[str, GroupFunction]) -> DataFrame:
+        # Not a filter on the piece: pushed through the search, that would double with every step.
         summaries = (
-            rows.where(f"{_PIECE} IS NOT NULL")
+            rows.where(_IS_CUT)
             .groupBy(*self._key, _PIECE)
             .agg(*[f.summary(self._place).alias(name) for name, f in functions.items()])
         )

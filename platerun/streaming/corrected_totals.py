@@ -85,7 +85,7 @@ class CorrectedTotals(TopicConsumer):
         held = counted.read_around(versions.select("delivery_id"), before=batch.tag)
         latest = last_per_key(versions, COUNTED_ORDERS.key)
         with cached(compare_with_held(latest, held, COUNTED_ORDERS).where("wins")) as winners:
-            counted.upsert(winners, batch.tag)
+            counted.upsert(winners.hint("rebalance"), batch.tag)
             increments = (
                 signed_changes(winners, [*CORRECTED_TOTALS.key, "food_price", "delivery_charge"])
                 .groupBy(*CORRECTED_TOTALS.key)

@@ -82,7 +82,7 @@ class LiveMap(TopicConsumer):
 
     def _update(self, batch: MicroBatch) -> None:
         mapped, live_map = map(self.outputs.parquet_table, self.tables)
-        added = _tiles_of(mapped.upsert(batch.changed, batch.tag))
+        added = _tiles_of(mapped.upsert(batch.changed.hint("rebalance"), batch.tag))
         stored = live_map.read(before=batch.tag).join(added, _TILE, "left_semi")
         changed = _combine(added.unionByName(stored))
         overtaken = batch.changed.where("overtakes").select("delivery_id")

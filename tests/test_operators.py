@@ -89,6 +89,13 @@ def test_a_hot_group_is_sorted_by_many_tasks(skewed, many_tasks):
     assert largest_task_share(numbered) < 0.15
 
 
+def test_the_plan_stays_small_with_hundreds_of_pieces(skewed, setting, as_if_large):
+    setting("spark.sql.shuffle.partitions", 500)
+    groups = OrderedGroups(skewed, ["key"], ["place"])
+    numbered = groups.with_columns(skewed, number=RunningSum(F.lit(1))).where("number > 0")
+    assert 10 < physical_plan(numbered).count(" < struct(") < 30
+
+
 def test_windows_over_marked_rows_share_their_shuffle(skewed, many_tasks):
     groups = OrderedGroups(skewed, ["key"], ["place"])
 
