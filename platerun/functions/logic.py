@@ -1,4 +1,4 @@
-"""Small combinators for conditions."""
+"""Small combinators for expressions."""
 
 from __future__ import annotations
 
@@ -26,3 +26,13 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
 def finite_or_null(number: Column) -> Column:
     """``number``, with NaN and the infinities turned into null."""
     return F.when(F.abs(number) < float("inf"), number)
+
+
+def separate_step(**columns: Column) -> Column:
+    """New columns, computed by a generator that yields exactly one row.
+
+    For costly expressions a plain projection is slower in two ways. Later filters are pushed
+    through it, each with its own copy of the expression. And consecutive projections are compiled
+    into one method, which the JVM doesn't optimise if it gets too long.
+    """
+    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platerun.functions import addresses, clock, json_tokens
-from platerun.functions.logic import any_of, first_label
+from platerun.functions.logic import any_of, first_label, separate_step
 from platerun.schemas import ARRIVAL, MEMBER_OF, ORDER_COLUMNS, REJECTS, TEXT_LIMITS
 
 NUMERIC_COLUMNS = (
@@ -102,16 +102,6 @@ def decode_members(parsed: DataFrame, zone: str = clock.BUSINESS_ZONE) -> DataFr
     return parsed.selectExpr(*kept, *ORDER_COLUMNS, "date_form", "reject_reason")
 
 
-def separate_step(**columns: Column) -> Column:
-    """New columns, computed by a generator that yields exactly one row.
-
-    A plain projection would be slower in two ways. Later filters would be pushed through it, each
-    with its own copy of the JSON parse. And all steps would be compiled into one method, too long
-    for the JVM to optimise, which doubles the decoding time.
-    """
-    return F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
-
-
 @cache
 def _parsing_steps() -> tuple[Column, Column]:
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platerun.functions import clock
 from platerun.functions.json_tokens import STRICT_JSON
-from platerun.functions.logic import finite_or_null
+from platerun.functions.logic import finite_or_null, separate_step
 from platerun.schemas import MEMBER_OF, TEXT, record
 
 # The coordinates move into a nested ``location``, the shape that map tools read as a point.
@@ -36,8 +36,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
 
     All numbers are doubles. An absent or unreadable member gives null.
     """
-    parsed = documents.withColumn("body", F.from_json("doc", DOCUMENT_BODY, STRICT_JSON))
-    return parsed.withColumns(_columns_of_body()).drop("body")
+    parse = separate_step(body=F.from_json("doc", DOCUMENT_BODY, STRICT_JSON))
+    return documents.select("*", parse).withColumns(_columns_of_body()).drop("body")
 
 
 def preview_documents(documents: DataFrame) -> DataFrame:

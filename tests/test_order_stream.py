@@ -145,15 +145,17 @@ def test_a_write_is_tried_six_times_and_its_batch_is_never_skipped(spark, config
     assert food_total(job.drain()) == 7
 
 
-def test_losing_the_cached_batch_counts_nothing_twice(spark, config):
-    class LosesItsCache(OrderStream):
+def test_losing_what_an_executor_holds_counts_nothing_twice(spark, config):
+    class LosesItsWork(OrderStream):
         def writes(self, batch):
+            executor = spark._jsc.sc().env()
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
             spark.catalog.clearCache()
             return super().writes(batch)
 
     for message in priced(1, 2):
         deliver(config, [message])
-        outputs = LosesItsCache(spark, config, [PAY_PER_CATEGORY, CHARGE_PER_DAY]).drain()
+        outputs = LosesItsWork(spark, config, [PAY_PER_CATEGORY, CHARGE_PER_DAY]).drain()
     assert food_total(outputs) == 3
     assert_same_rows(outputs.read(CHARGE_PER_DAY), [(10, "saturday", 6900)])
 

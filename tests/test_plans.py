@@ -37,6 +37,7 @@ def test_plan_matches_its_sql(spark, awkward_tables, name):
     assert_matches_sql(result, cross_checks.sql_for(name), awkward_tables)
     plan = physical_plan(result)
     assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert plan.count("from_json(") <= plan.count("FileScan")
 
 
 @pytest.mark.parametrize("name", SPLITTING_HOT_KEYS)
