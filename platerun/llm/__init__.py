@@ -1,8 +1,8 @@
 """Preparing text corpora for training language models. Nothing else in the library needs this."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# The functions that run inside tasks travel with them, so executors need not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import platerun
+
+# The code that runs inside tasks travels with them, so executors need not have the library.
+cloudpickle.register_pickle_by_value(platerun)

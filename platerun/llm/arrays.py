@@ -97,6 +97,11 @@ def as_strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
+def as_binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Like ``as_strings``, for a ``binary`` column."""
+    return as_strings(data, offsets).view(pa.large_binary()).cast(pa.binary())
+
+
 def list_parts(lists: Values) -> tuple[np.ndarray, np.ndarray]:
     """The elements of all the lists, and the lists' offsets. Null counts as empty."""
     lengths = to_numpy(pc.list_value_length(lists).fill_null(0))

@@ -9,7 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from platerun.llm.arrays import Values, as_lists, as_strings, offsets_of, to_numpy, whole
+from platerun.llm.arrays import (
+    Values,
+    as_lists,
+    as_strings,
+    offsets_of,
+    string_parts,
+    to_numpy,
+    whole,
+)
 
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -75,3 +83,11 @@ class WordMemo:
         self._words = pa.concat_arrays([self._words, new_words])
         self._results = pa.concat_arrays([self._results, self._function(new_words)])
         return self._results.take(places)
+
+
+def marked_characters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of the words, each between two spaces, and the words' offsets."""
+    space = pa.scalar(" ", words.type)
+    data, offsets = string_parts(pc.binary_join_element_wise(space, space, words))
+    characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    return characters.astype(np.uint64), offsets_of(data & 0xC0 != 0x80)[offsets]
