@@ -2,13 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platerun.llm import tables
+from platerun.llm.embedding_dedup import EmbeddingDedup
+from platerun.llm.jaccard_join import JaccardJoin
 from platerun.llm.mixing import cyclic_weights, plan_copies
+from platerun.llm.piece_lattice import decoded_text, encode_texts
+from platerun.llm.piece_model import PieceModel
+from platerun.llm.quality import QualityClassifier
+from platerun.llm.repeated_passages import RepeatRemover
 from platerun.llm.secret_scan import find_secrets, secret_report
+from platerun.llm.token_files import read_token_files, write_token_files
+from platerun.llm.toxicity import ToxicityClassifier
+from platerun.workspace import new_workspace
 
 SOURCE_WEIGHTS = (3, 1, 2)
+GOOD_QUALITY = 0.7
+TOXIC = 0.3
+END_ID = 2
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A file in ``folder``, which by default the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def piece_model(folder: str | None = None) -> PieceModel:
+    return PieceModel.load(tokenizer_file("piece_bpe_32k.model", folder))
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and the digest of the text that they decode to."""
+    model = piece_model()
+    return encode_texts(tables.documents(spark, data_dir), model).withColumns(
+        {
+            "n_pieces": F.array_size("piece_ids"),
+            "decoded_sha256": F.sha2(decoded_text("piece_ids", model), 256),
+        }
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of embeddings that are linked by a cosine of 0.9 or more."""
+    return EmbeddingDedup(threshold=0.9).link(tables.embeddings(spark, data_dir))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as byte-level BPE ids, and report each document as read from the files."""
+    folder = new_workspace(spark, "tokens")
+    docs = tables.documents(spark, data_dir)
+    write_token_files(docs, folder, tokenizer_file("byte_bpe_50k.json"), END_ID)
+    return read_token_files(spark, folder, with_ids=False)
+
+
+def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that are linked by sharing 85% of their four-word shingles."""
+    return JaccardJoin(width=4, threshold=0.85).link(tables.documents(spark, data_dir))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +70,35 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_copies(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, by a model that hasn't seen the labels of a held-out quarter."""
+    docs = tables.documents(spark, data_dir)
+    model = QualityClassifier.fit(docs, tables.labels(spark, data_dir).where(~_is_held_out()))
+    return _predictions(docs, model.score("text"), GOOD_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that hasn't seen the labels of a held-out quarter."""
+    docs = tables.documents(spark, data_dir)
+    model = ToxicityClassifier.fit(docs, tables.labels(spark, data_dir).where(~_is_held_out()))
+    return _predictions(docs, model.score("text"), TOXIC)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all passages of 100 bytes that occurred before are removed."""
+    return RepeatRemover(min_length=100).remove(tables.documents(spark, data_dir), with_bytes=False)
+
+
 def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials."""
     docs = tables.documents(spark, data_dir)
     return secret_report(docs, find_secrets(docs))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def _predictions(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
