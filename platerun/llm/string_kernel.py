@@ -42,9 +42,9 @@ class SubsequenceKernel:
     """
 
     length: int = 3
-    decay: float = 0.7
+    decay: float = 0.9
     max_gaps: int = 2
-    degree: int = 4
+    degree: int = 2
 
     def subsequences(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sparse unit vectors of a few words: word number, subsequence hash and weight."""

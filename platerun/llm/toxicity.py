@@ -19,6 +19,7 @@ from platerun.llm.arrays import (
     as_lists,
     changes,
     expand_ranges,
+    hash_strings,
     offsets_of,
     owners,
     range_sums,
@@ -108,7 +109,7 @@ class Training:
     kernel: SubsequenceKernel = SubsequenceKernel()
     landmarks: int = 384
     sentences_per_label: int = 8000
-    disguises: int = 6
+    disguises: int = 24
     penalty: float = 2.0
     seed: int = 0
 
@@ -218,11 +219,15 @@ def _suspects(sentences: Sentences, labels: np.ndarray, most: int) -> tuple[np.n
     """The words that best explain the toxic texts, and whether each word occurs in a clean one.
 
     Words are picked greedily by the toxic texts that they stand in and the clean ones that they
-    don't. Explained texts count less, so the copies of one text can't fill all the places.
+    don't. A sentence is evidence only once for each label, or every word of a toxic text that has
+    copies would look guilty.
     """
-    size = len(sentences.words.vocabulary)
-    entries = sentences.text[owners(np.diff(sentences.words.offsets))] * size
-    entries = np.sort(entries + sentences.words.codes)
+    words, size = sentences.words, len(sentences.words.vocabulary)
+    contents = sentences.sums(hash_strings(words.vocabulary).view(np.int64))
+    is_first = np.zeros(len(contents), bool)
+    is_first[np.unique(contents + labels[sentences.text], return_index=True)[1]] = True
+    sentence = owners(np.diff(words.offsets))
+    entries = np.sort((sentences.text[sentence] * size + words.codes)[is_first[sentence]])
     text, word = np.divmod(entries[changes(entries)], max(size, 1))
     is_toxic = labels[text] == 1
     in_toxic, in_clean = (np.bincount(word[side], minlength=size) for side in (is_toxic, ~is_toxic))

@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platerun.functions.logic import separate_step
 from platerun.llm.words import WORD_PATTERN
 
 _DIGITS_PER_SAMPLE = 8
