@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platerun.functions.logic import finite_or_null, separate_step
-from platerun.llm.staging import stage
+from platerun.llm.staging import over_all_rows, stage
 from platerun.llm.words import WORD_PATTERN
-from platerun.operators.ordered_groups import GroupSum, OrderedGroups, RunningSum
+from platerun.operators.ordered_groups import GroupSum, RunningSum
 from platerun.operators.skew import salted_join
 
 # A node of the reduction tree has about two to the power of this many children.
@@ -73,9 +73,8 @@ class Mixture:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, by code point and with null last, the weights of ``cycle`` in turn."""
-    sources = stage(docs.select("source", F.isnull("source").alias("last")).distinct(), "sources")
-    in_order = OrderedGroups(sources, [], ["last", "source"])
-    numbered = in_order.with_columns(sources, number=RunningSum(F.lit(1)))
+    sources = docs.select("source", F.isnull("source").alias("last")).distinct()
+    numbered = over_all_rows(sources, ["last", "source"], number=RunningSum(F.lit(1)))
     turn = ((F.col("number") - 1) % len(cycle)).cast("int")
     return numbered.select("source", F.get(F.lit(list(cycle)), turn).alias("weight"))
 
@@ -142,17 +141,17 @@ def _targets(sizes: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFram
     """
     weight = F.greatest(finite_or_null(F.col("weight").cast("double")), F.lit(0.0))
     weights = weights.groupBy(_origin().alias("origin")).agg(F.sum(weight).alias("weight"))
-    sources = stage(
+    sources = (
         sizes.groupBy("origin")
         .agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
         .join(weights, "origin", "left")
         .withColumn("weight", F.zeroifnull("weight"))
         .withColumn("cap", F.col("source_size") * float(mixture.max_epochs))
-        .withColumn("full_at", F.try_divide("cap", "weight")),
-        "sources",
+        .withColumn("full_at", F.try_divide("cap", "weight"))
     )
-    running = OrderedGroups(sources, [], ["full_at", "origin"]).with_columns(
+    running = over_all_rows(
         sources,
+        ["full_at", "origin"],
         corpus_size=GroupSum(F.col("source_size")),
         all_weight=GroupSum(F.col("weight")),
         weight_so_far=RunningSum(F.col("weight")),
@@ -162,7 +161,7 @@ def _targets(sizes: DataFrame, weights: DataFrame, mixture: Mixture) -> DataFram
     bound = F.try_divide(left, F.expr("all_weight - weight_so_far + weight"))
     level = running.where("weight > 0").agg(F.max(bound)).first()[0] or 0.0
     target = F.least("cap", F.col("weight") * level).alias("target")
-    return sources.select("origin", "source_size", "source_rows", target)
+    return stage(running.select("origin", "source_size", "source_rows", target), "targets")
 
 
 def _round_up(rated: DataFrame, most_rows: int) -> DataFrame:

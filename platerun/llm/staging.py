@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platerun.operators.ordered_groups import GroupFunction, OrderedGroups
 from platerun.session import changed_settings
 from platerun.workspace import materialize
 
@@ -33,3 +35,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 def corpus_bytes(docs: DataFrame) -> int:
     """About how much memory the ids and texts take."""
     return docs.selectExpr("coalesce(sum(coalesce(octet_length(text), 0) + 16L), 0)").first()[0]
+
+
+def over_all_rows(rows: DataFrame, order: Sequence[str], **functions: GroupFunction) -> DataFrame:
+    """Window functions over a whole table in one order, which a large table shares among tasks."""
+    # Written out, since Spark would turn a join on a constant into a nested loop.
+    rows = stage(rows.withColumn("everything", F.lit(0)), "ordered")
+    whole_table = OrderedGroups(rows, ["everything"], order)
+    return whole_table.with_columns(rows, **functions).drop("everything")

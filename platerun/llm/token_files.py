@@ -29,8 +29,8 @@ from platerun.filesystem import StoragePath
 from platerun.llm.arrays import as_lists, list_parts, offsets_of, text_batches, to_numpy
 from platerun.llm.byte_pairs import BatchEncoder
 from platerun.llm.elias_fano import EliasFano
-from platerun.llm.staging import corpus_bytes, ids_and_texts, stage
-from platerun.operators.ordered_groups import OrderedGroups, RunningSum
+from platerun.llm.staging import corpus_bytes, ids_and_texts, over_all_rows
+from platerun.operators.ordered_groups import RunningSum
 
 _MAGIC = b"TOKENEF1"
 # Bytes per id, first doc_id, the sizes of the two sequences, and the magic.
@@ -118,10 +118,9 @@ def write_token_files(
     # Large tasks meet fewer new words per byte.
     tasks = max(-(-corpus_bytes(docs) // _TASK_BYTES), spark.sparkContext.defaultParallelism)
     in_order = docs.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id", "text")
-    files = stage(in_order.mapInArrow(write, _FILE_SCHEMA), "files")
-    manifest = OrderedGroups(files, [], ["first_doc_id", "file"]).with_columns(
-        files, first_token=RunningSum(F.col("n_tokens"))
-    )
+    files = in_order.mapInArrow(write, _FILE_SCHEMA)
+    so_far = RunningSum(F.col("n_tokens"))
+    manifest = over_all_rows(files, ["first_doc_id", "file"], first_token=so_far)
     manifest = manifest.withColumn("first_token", F.expr("first_token - n_tokens"))
     manifest.write.parquet(f"{folder}/manifest")
 
