@@ -123,14 +123,17 @@ def _class_uniformity() -> Column:
 
 
 def _runs() -> Column:
-    """Runs of digits, capitals and the rest. Words and names have too few; patterns too many."""
+    """Runs of digits, capitals and the rest, of which words and names have too few.
+
+    Too many isn't held against a token, since that is what a key typed by hand has.
+    """
     n = F.col("n")
     breaks = F.regexp_count("token", F.lit("[0-9]+|[A-Z]+|[^0-9A-Z]+")) - 1
     two_alike, three_alike = (
         sum(F.col("shares")[i] ** power for i in range(len(_CLASSES))) for power in (2, 3)
     )
     variance = (n - 1) * two_alike * (1 - two_alike) + 2 * (n - 2) * (three_alike - two_alike**2)
-    return 2 * _normal_tail(F.abs(breaks - (n - 1) * (1 - two_alike)) / F.sqrt(variance))
+    return _normal_tail(((n - 1) * (1 - two_alike) - breaks) / F.sqrt(variance))
 
 
 def _serial_correlation() -> Column:
