@@ -24,11 +24,21 @@ from pyspark.sql import functions as F
 
 STRING_MARK = " "
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRING_PATTERN = r'"(?:[^"\\]++|\\.)*+"'
 
 _QUOTED_INTEGER = rf"\A{STRING_MARK}-?(?:0|[1-9][0-9]*+)"
 _FRACTION_AND_EXPONENT = r"(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 # How the parser spells a bare number that is too large for a double.
 _OVERFLOWS = ('"Infinity"', '"-Infinity"')
+# The parser would respell a bare -0, and refuses numbers of over a thousand digits.
+_LONG_NUMBER = 500
+_FRAGILE_NUMBER = (
+    rf"(?:-0|(?=[-+.0-9eE]{{{_LONG_NUMBER}}})-?(?:0|[1-9][0-9]*+){_FRACTION_AND_EXPONENT})"
+    r"(?=\s*+[,}\]])"
+)
+_UP_TO_FRAGILE_NUMBER = (
+    rf'\G((?:{STRING_PATTERN}|[^-+.\w"]++|(?!{_FRAGILE_NUMBER})[-+.\w]++)*+)({_FRAGILE_NUMBER})'
+)
 
 
 def parse_object(text: Column) -> Column:
@@ -39,7 +49,10 @@ def parse_object(text: Column) -> Column:
     """
     spaced = F.replace(text, F.lit('"'), F.lit('"' + STRING_MARK))
     mended = F.replace(spaced, F.lit('\\"' + STRING_MARK), F.lit('\\"'))
-    marked = F.when(text.contains('\\"'), mended).otherwise(spaced)
+    # In quotes but without the mark, a number comes through the parser as the token that it is.
+    protected = F.regexp_replace(mended, _UP_TO_FRAGILE_NUMBER, '$1"$2"')
+    may_be_fragile = (F.octet_length(text) > _LONG_NUMBER) | text.rlike(r"-0[\s,}]")
+    marked = F.when(may_be_fragile, protected).when(text.contains('\\"'), mended).otherwise(spaced)
     return F.from_json(marked, "map<string,string>", STRICT_JSON)
 
 

@@ -37,6 +37,10 @@ REJECTED = {
     "a long category": (order_json(foodCategory="x" * 101), "too_long"),
     "a latitude of 1000": (order_json(destinationLat="-1000"), "out_of_range"),
     "a charge beyond 32 bits": (order_json(deliveryCharge=2**31), "out_of_range"),
+    "a price of 1,200 digits": (order_json(foodPrice=10**1199), "out_of_range"),
+    "an id of 1,200 digits": (order_json(deliveryId=-(10**1199)), "too_long"),
+    "1,200 digits in an array": (order_json(userId=[10**1199]), "bad_type"),
+    "1,200 digits after a zero": (order_json(foodPrice=Raw("0" + "1" * 1199)), "malformed"),
     "two faults": (order_json(deliveryId=None, foodPrice="x"), "bad_number"),
 }
 ACCEPTED = {
@@ -46,6 +50,10 @@ ACCEPTED = {
     "no charge": (order_json(deliveryCharge=ABSENT), "delivery_charge", 0),
     "a fractional charge": (order_json(deliveryCharge=-3450.9), "delivery_charge", -3450),
     "a numeric user": (order_json(userId=42), "user_id", "42"),
+    "a bare minus zero": (order_json(deliveryId=Raw("-0"), userId=Raw("-0 ")), "user_id", "-0"),
+    "minus zero inside text": (order_json(userId='": -0, \\'), "user_id", '": -0, \\'),
+    "minus zero as exponent": (order_json(foodPrice=Raw("7e-0")), "food_price", 7.0),
+    "a fraction of 1,200 digits": (order_json(foodPrice=Raw("2.5" + "0" * 1200)), "food_price", 2.5),
     "text that looks nested": (order_json(userId="[vip]"), "user_id", "[vip]"),
     "quotes and backslashes": (order_json(userId=' "a" \\'), "user_id", ' "a" \\'),
     "100 emoji": (order_json(foodCategory="🍜" * 100), "food_category", "🍜" * 100),
