@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from platerun.workspace import cached, materialize
 
-TRAINING_MONTHS = 4
-
 _FEATURES = {
     "frequency": "ln(past_orders)",
     "recency": "ln(days_since_last)",
@@ -32,12 +30,18 @@ _RIDGE = 1e-3
 _COEFFICIENT_DECIMALS = 5
 
 
-def predict_return(orders: DataFrame, as_of: date) -> DataFrame:
+def predict_return(orders: DataFrame, as_of: date, training_months: int = 4) -> DataFrame:
     """For each account known before ``as_of``, the chance of an order in the month from then.
 
-    Only earlier orders affect the prediction. ``returned`` says what later orders show.
+    Only earlier orders affect the prediction. ``returned`` says what later orders show. If in the
+    training months everyone returned, or no one did, there is nothing to fit, and every account
+    gets the smoothed rate of returning.
+
+    Args:
+        training_months: at how many month starts before ``as_of`` the accounts become examples.
+            Their features always cover all earlier orders.
     """
-    snapshots = materialize(_snapshots(orders, as_of), "snapshots").withColumns(
+    snapshots = materialize(_snapshots(orders, as_of, training_months), "snapshots").withColumns(
         {name: F.expr(formula) for name, formula in _FEATURES.items()}
     )
     probability = _fit(snapshots.where("months_back > 0"))
@@ -50,7 +54,7 @@ def predict_return(orders: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def _snapshots(orders: DataFrame, as_of: date) -> DataFrame:
+def _snapshots(orders: DataFrame, as_of: date, training_months: int) -> DataFrame:
     """Each account as it looked at ``as_of`` and at each of the training months before."""
     measures = (
         "count_if(days_ago > 0) AS past_orders",
@@ -63,7 +67,7 @@ def _snapshots(orders: DataFrame, as_of: date) -> DataFrame:
     return (
         orders.dropna(subset=["user_id", "delivery_date"])
         .select("user_id", F.to_date("delivery_date").alias("date"), F.lit(as_of).alias("as_of"))
-        .selectExpr("*", f"explode(sequence(0, {TRAINING_MONTHS})) AS months_back")
+        .selectExpr("*", f"explode(sequence(0, {training_months})) AS months_back")
         .selectExpr("*", "datediff(add_months(as_of, -months_back), date) AS days_ago")
         .groupBy("user_id", "months_back")
         .agg(*map(F.expr, measures))
@@ -74,8 +78,7 @@ def _snapshots(orders: DataFrame, as_of: date) -> DataFrame:
 def _fit(examples: DataFrame) -> Column:
     """The probability of returning, as an expression over the feature columns."""
     total, returned = examples.selectExpr("count(*)", "count_if(returned)").first()
-    if min(returned, total - returned) <= len(_FEATURES):
-        # Too few examples of one outcome to fit anything but their smoothed rate.
+    if returned in (0, total):
         return F.lit((returned + 1) / (total + 2))
     assembled = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
     with cached(assembled.selectExpr("features", "double(returned) AS label")) as training:
