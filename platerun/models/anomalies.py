@@ -55,7 +55,8 @@ def score_orders(orders: DataFrame) -> DataFrame:
         f"coalesce(user_id, '{GUEST_ACCOUNT}') AS account",
         *[f"{point} AS {aspect}" for aspect, point in zip(ASPECTS, as_points, strict=True)],
     )
-    deviations = salted_join(points, _habits(points), ["account"]).selectExpr(
+    habits = materialize(_habits(points), "habits")
+    deviations = salted_join(points, habits, ["account"]).selectExpr(
         "delivery_id", "user_id", *map(_deviation, ASPECTS)
     )
     names = [f"{aspect}_deviation" for aspect in ASPECTS]

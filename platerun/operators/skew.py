@@ -54,12 +54,15 @@ def salted_join(
 
     A hot key's rows are salted with a hash of their columns and of the number of the task that
     reads them. That spreads even exact copies, and a repeated task salts alike. ``lookup`` must
-    have few rows per key; those of a hot key are repeated for every salt.
+    have few rows per key; those of a hot key are repeated for every salt. If Spark already knows
+    ``lookup`` to be small enough to broadcast, no key can be hot, and ``rows`` isn't sampled.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         skewed_like: where to look for hot keys, if ``rows`` is costly to scan.
     """
+    if _will_be_broadcast(lookup):
+        return rows.join(lookup, list(key), how)
     key_hash = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in key])
     hot = _hot_hashes(rows if skewed_like is None else skewed_like, key_hash)
     if not hot:
@@ -70,6 +73,13 @@ def salted_join(
     return salted.join(repeated, [*key, _SALT], how).drop(_SALT)
 
 
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    """The planner's own test: its estimate of the size against the session's threshold."""
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+
+
 def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
     """The keys that fill a piece, of which there can be only a few per shuffle partition."""
     sample = sample_pieces(rows)

@@ -71,8 +71,9 @@ def misplaced_orders(orders: DataFrame, max_km: float = 5.0) -> DataFrame:
         "delivery_id", "district", "destination_lat", "destination_lon"
     )
     distance = geo.great_circle_km("centre_lat", "centre_lon", "destination_lat", "destination_lon")
+    centres = materialize(median_centres(located, "district"), "centres")
     return (
-        salted_join(located, median_centres(located, "district"), ["district"])
+        salted_join(located, centres, ["district"])
         .select("delivery_id", "district", distance.alias("distance_km"))
         .where(F.col("distance_km") > max_km)
     )
