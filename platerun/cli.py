@@ -15,6 +15,7 @@ from platerun.config import ConfigError, JobConfig
 from platerun.jobs import commands
 from platerun.jobs.backfill import backfill_from_topic
 from platerun.jobs.publish import publish_orders
+from platerun.jobs.recovery import apply_recovered
 from platerun.outputs import PoisonMessageError
 from platerun.session import build_session
 from platerun.streaming.archive import TopicArchiver
@@ -53,8 +54,11 @@ BATCH_JOBS = {
     "backfill-index": commands.backfill_index,
     "repair-coordinates": commands.repair_coordinates,
     "replay-quarantine": commands.replay_quarantine,
+    "apply-recovered": apply_recovered,
+    "erase-lapsed": commands.erase_lapsed,
     "compact": commands.compact,
     "status": commands.print_status,
+    "lag": commands.print_lag,
     "obsolete": commands.print_obsolete_folders,
 }
 

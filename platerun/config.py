@@ -6,6 +6,7 @@ import os
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from pathlib import Path
 from typing import Any
 
@@ -38,7 +39,11 @@ class JobConfig:
         zone: the time zone in which orders are dated; an offset or a region name.
         strict: stop at a message that fails validation, instead of quarantining it.
         warm_start: start the running totals from the stored orders instead of from zero.
-        trigger_seconds: the time between micro-batches, and so between checkpoints.
+        trigger_seconds: the longest time between micro-batches, and so between checkpoints.
+        flush_ms: how often the main job looks for new messages, writes them and checkpoints.
+        consumer_group: the name under which the main job records its progress, if any.
+        archive_files_per_date: into how many files the archive splits one date of one batch.
+        erase_before: accounts without activity on or after this date count as lapsed.
         database: where the order table and the totals go instead of Parquet.
         search: where the documents go instead of Parquet.
     """
@@ -51,6 +56,10 @@ class JobConfig:
     strict: bool = False
     warm_start: bool = False
     trigger_seconds: int = 30
+    flush_ms: int = 200
+    consumer_group: str | None = None
+    archive_files_per_date: int = 2
+    erase_before: date | None = None
     retry: RetryPolicy = RetryPolicy()
     database: Database | None = None
     search: SearchCluster | None = None

@@ -15,6 +15,7 @@ from platerun.outputs import Outputs
 from platerun.schemas import (
     DECODED_DETAILS,
     DELIVERY_INDEX,
+    DELIVERY_INFORMATION,
     INT,
     LONG,
     ORDER_OUTPUTS,
@@ -26,6 +27,8 @@ from platerun.schemas import (
     TableSpec,
     record,
 )
+from platerun.sinks.writes import RetryPolicy, run_writes
+from platerun.sources.tables import stored_deliveries
 from platerun.workspace import cached, materialize
 
 UNDATED_ORDERS = TableSpec("undated_orders", STORED_ORDER, key=("delivery_id",))
@@ -41,12 +44,29 @@ ORDER_HISTORY = TableSpec(
 
 
 def backfill_from_topic(spark: SparkSession, config: JobConfig) -> Outputs:
-    """Write all the streaming job's outputs from the whole topic. A rerun changes nothing."""
+    """Write all the streaming job's outputs from the whole topic. A rerun changes nothing.
+
+    As in the stream, the totals include recovered orders and, for a warm start, the stored ones.
+    """
     outputs = Outputs(spark, config)
     outputs.create([*ORDER_OUTPUTS, REJECTS])
-    orders, quarantine = take_in(outputs, config.topic.read(spark))
-    with cached(totals.sum_by_key(totals.keyed_amounts(orders))) as summed:
-        outputs.write([*outputs.order_writes(ORDER_OUTPUTS, orders, summed), *quarantine])
+    orders, quarantine, tag = take_in(outputs, config.topic.read(spark))
+    amounts = totals.keyed_amounts(orders)
+    recovered = outputs.parquet_table(totals.RECOVERED_TOTALS)
+    if not recovered.is_unwritten():
+        amounts = amounts.unionByName(recovered.read())
+    if config.warm_start:
+        history = stored_deliveries(spark, config.require_input_dir())
+        amounts = amounts.unionByName(totals.keyed_amounts(history))
+
+    def write_totals() -> None:
+        with cached(totals.sum_by_key(amounts)) as summed:
+            (digest,) = summed.selectExpr("hex(bit_xor(xxhash64(*)))").first()
+            writes = outputs.order_writes(TOTALS_TABLES, orders, summed, f"totals.{digest or 0}")
+            run_writes(spark, writes, RetryPolicy(retries=0))
+
+    rows = outputs.order_writes([DELIVERY_INFORMATION, DELIVERY_INDEX], orders, None, tag)
+    outputs.write([write_totals, *rows, *quarantine])
     return outputs
 
 

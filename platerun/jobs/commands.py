@@ -6,10 +6,12 @@ writes.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
 
-from platerun.config import JobConfig
-from platerun.jobs import backfill, coordinates, merge, quarantine
+from platerun.config import ConfigError, JobConfig
+from platerun.jobs import backfill, coordinates, erasure, merge, quarantine
 from platerun.jobs.intake import load_history
 from platerun.operators.decode import accepted_orders
 from platerun.outputs import Outputs
@@ -21,8 +23,12 @@ from platerun.schemas import (
     REJECTS,
     RELATIONAL_TABLES,
 )
-from platerun.sinks.parquet_table import ParquetTable, obsolete_folders
+from platerun.sinks.parquet_table import ParquetTable
+from platerun.sinks.segments import obsolete_folders
 from platerun.sources import tables
+from platerun.streaming.consumer_group import group_lag
+
+_MOST_PARTITIONS_SHOWN = 10_000
 
 
 def load_stored_tables(spark: SparkSession, config: JobConfig) -> None:
@@ -66,6 +72,19 @@ def replay_quarantine(spark: SparkSession, config: JobConfig) -> None:
     quarantine.replay_quarantined(Outputs(spark, config))
 
 
+def erase_lapsed(spark: SparkSession, config: JobConfig) -> None:
+    """Write the order table and the index, with lapsed accounts erased, beside the output folder."""
+    outputs = Outputs(spark, config)
+    folder = f"{config.output_dir.rstrip('/')}-erased-{config.erase_before}"
+    erasure.write_erased_copies(
+        outputs.read(DELIVERY_INFORMATION),
+        outputs.read(DELIVERY_INDEX),
+        accepted_orders(config.topic.read(spark), config.zone),
+        Outputs(spark, replace(config, output_dir=folder)),
+    )
+    print(f"The erased tables are in {folder}")
+
+
 def compact(spark: SparkSession, config: JobConfig) -> None:
     """Rewrite each Parquet output of the main job as one folder with just its current rows."""
     for spec in (*ORDER_OUTPUTS, INDEX_CONFLICTS, REJECTS):
@@ -78,6 +97,14 @@ def print_status(spark: SparkSession, config: JobConfig) -> None:
     Outputs(spark, config).summary([*RELATIONAL_TABLES, *index, REJECTS]).show(truncate=False)
 
 
+def print_lag(spark: SparkSession, config: JobConfig) -> None:
+    """Print how far the configured consumer group is behind the topic in each partition."""
+    if config.consumer_group is None:
+        raise ConfigError("This job needs consumer_group.")
+    lag = group_lag(Outputs(spark, config), config.topic.read(spark))
+    lag.orderBy("msg_partition").show(_MOST_PARTITIONS_SHOWN, truncate=False)
+
+
 def print_obsolete_folders(spark: SparkSession, config: JobConfig) -> None:
     """Print the folders that no output table needs any more. Nothing is deleted."""
     for folder in obsolete_folders(spark, config.output_dir):

@@ -11,24 +11,28 @@ from platerun.jobs.intake import take_in
 from platerun.operators.versions import compare_with_held, order_table_rows
 from platerun.outputs import Outputs
 from platerun.schemas import DELIVERY_INFORMATION, ORDER_DETAILS, TEXT, TableSpec, record
+from platerun.sinks.parquet_table import Days
 from platerun.workspace import cached
 
 MERGE_LOG = TableSpec("merge_log", record(delivery_id=TEXT, merge_action=TEXT), ("delivery_id",))
 
 
 def compare_with_order_table(
-    outputs: Outputs, orders: DataFrame, tag: str | None = None
+    outputs: Outputs, orders: DataFrame, tag: str | None = None, days: Days | None = None
 ) -> DataFrame:
-    """``compare_with_held`` for each id's last order, against the table before batch ``tag``."""
+    """``compare_with_held`` for each id's last order, against the table before batch ``tag``.
+
+    ``days`` are all the dates that the ids have had in the table, if those are known.
+    """
     table = outputs.parquet_table(DELIVERY_INFORMATION)
-    held = table.read_around(orders.select("delivery_id"), before=tag)
+    held = table.read_keys(orders.select("delivery_id"), before=tag, days=days)
     return compare_with_held(order_table_rows(orders), held, DELIVERY_INFORMATION)
 
 
 def upsert_messages(outputs: Outputs, messages: DataFrame) -> None:
     """Upsert each id's last accepted message, without looking at what the table holds."""
-    orders, quarantine = take_in(outputs, messages)
-    outputs.write([*outputs.order_writes([DELIVERY_INFORMATION], orders, None), *quarantine])
+    orders, quarantine, tag = take_in(outputs, messages)
+    outputs.write([*outputs.order_writes([DELIVERY_INFORMATION], orders, None, tag), *quarantine])
 
 
 def merge_messages(outputs: Outputs, messages: DataFrame) -> None:
@@ -37,7 +41,7 @@ def merge_messages(outputs: Outputs, messages: DataFrame) -> None:
     Only the merged rows are written; the history isn't rewritten. A message that the table has
     already seen is passed over, so merging again changes neither the table nor the log.
     """
-    orders, quarantine = take_in(outputs, messages)
+    orders, quarantine, _ = take_in(outputs, messages)
     same_values = " AND ".join(f"{name} <=> held.{name}" for name in ORDER_DETAILS)
     action = (
         F.when(F.isnull("held"), "inserted")
@@ -60,7 +64,7 @@ def orders_with_merge_action(outputs: Outputs) -> DataFrame:
 
 def index_messages(outputs: Outputs, messages: DataFrame) -> None:
     """Create documents for new ids only, recording every other accepted message as a conflict."""
-    orders, quarantine = take_in(outputs, messages)
+    orders, quarantine, tag = take_in(outputs, messages)
     index = outputs.index()
     index.create()
-    outputs.write([partial(index.add, orders), *quarantine])
+    outputs.write([partial(index.add, orders, tag), *quarantine])

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from platerun.functions.money import money, sum_money
 from platerun.jobs.intake import take_in
 from platerun.jobs.merge import compare_with_order_table
+from platerun.jobs.order_dates import stored_dates
 from platerun.operators.versions import signed_changes
 from platerun.outputs import Outputs
 from platerun.schemas import DATE, DELIVERY_INFORMATION, LONG, MONEY, TEXT, TableSpec, record
-from platerun.sinks.parquet_table import DELETED
+from platerun.sinks.parquet_table import DELETED, days_of
 from platerun.workspace import materialize
 
 DAILY_CATEGORY_TOTALS = TableSpec(
     "daily_category_totals",
     record(delivery_date=DATE, food_category=TEXT, order_count=LONG, total_food_price=MONEY),
     key=("delivery_date", "food_category"),
+    dated_by="delivery_date",
 )
 _KEY = list(DAILY_CATEGORY_TOTALS.key)
 
@@ -28,30 +30,33 @@ def state_all_dates(outputs: Outputs) -> None:
     """Compute the totals of every date from the order table."""
     orders = outputs.parquet_table(DELIVERY_INFORMATION).read(columns=[*_KEY, "food_price"])
     totals = _sum_signed(orders.withColumn("sign", F.lit(1)))
-    outputs.parquet_table(DAILY_CATEGORY_TOTALS).replace(totals.sortWithinPartitions(*_KEY))
+    outputs.parquet_table(DAILY_CATEGORY_TOTALS).replace(totals)
 
 
-def apply_increment(outputs: Outputs, messages: DataFrame, name: str) -> DataFrame:
+def apply_increment(outputs: Outputs, messages: DataFrame, name: str = "increment") -> DataFrame:
     """Upsert an increment of messages into the order table, and restate the dates it touches.
 
     A date is touched if one of the increment's ids had it before, or has it now. New totals come
-    from the old ones and the changed rows alone; the order table isn't aggregated again.
+    from the old ones and the changed rows alone; both tables are read only on those dates.
 
     Args:
         name: names the increment, for instance by its day. A run that failed half way can be
-            repeated under the same name, and repeating a finished one changes nothing.
+            repeated with the same name and messages, and repeating a finished one changes nothing.
+            Other messages are a new increment, whatever their name.
 
     Returns:
         The old and new totals of every category on the touched dates.
     """
-    orders, quarantine = take_in(outputs, messages)
+    orders, quarantine, digest = take_in(outputs, messages)
+    tag = f"{name}.{digest}"
     order_table, totals = map(outputs.parquet_table, (DELIVERY_INFORMATION, DAILY_CATEGORY_TOTALS))
-    compared = materialize(compare_with_order_table(outputs, orders, name), "increment")
-    restated = materialize(_restated(compared, totals.read(before=name)), "restated")
+    days = {*stored_dates(outputs, orders), *days_of(orders, "delivery_date")}
+    compared = materialize(compare_with_order_table(outputs, orders, tag, days), "increment")
+    restated = materialize(_restated(compared, totals.read(before=tag, days=days)), "restated")
     outputs.write(
         [
-            partial(order_table.upsert, compared.where("wins"), name),
-            partial(totals.upsert, restated.withColumn(DELETED, F.expr("order_count = 0")), name),
+            partial(order_table.upsert, compared.where("wins"), tag),
+            partial(totals.upsert, restated.withColumn(DELETED, F.expr("order_count = 0")), tag),
             *quarantine,
         ]
     )

@@ -14,7 +14,6 @@ from platerun.operators.ordered_groups import (
     Previous,
     RunningSum,
 )
-from platerun.operators.skew import salted_join
 from platerun.operators.totals import contributions
 from platerun.schemas import ARRIVAL, ORDER_DETAILS, POSITION, TableSpec
 from platerun.workspace import materialize
@@ -33,20 +32,27 @@ def running_totals(
 ) -> DataFrame:
     """Turn each message's contribution to ``table`` into its key's total up to that message.
 
-    Totals start from zero, or else end at each key's row in ``closing``. ``amounts`` is read
-    several times.
+    Totals start from zero. With ``closing``, they end at each key's row there instead, and other
+    keys are left out. ``amounts`` is read several times.
     """
+    groups = OrderedGroups(amounts, table.key, ARRIVAL)
     functions = {f"running_{name}": RunningSum(F.col(name)) for name in table.values}
-    total_of = {name: F.col(f"running_{name}") for name in table.values}
-    if closing is not None:
-        for name in table.values:
-            functions[f"added_{name}"] = GroupSum(F.col(name))
-            total_of[name] += F.col(f"closing.{name}") - F.col(f"added_{name}")
-    running = OrderedGroups(amounts, table.key, ARRIVAL).with_columns(amounts, **functions)
-    if closing is not None:
-        ends = closing.selectExpr(*table.key, "struct(*) AS closing")
-        running = salted_join(running, ends, table.key, skewed_like=amounts)
-    sums = [money(total).alias(name) for name, total in total_of.items()]
+    if closing is None:
+        running = groups.with_columns(amounts, **functions)
+    else:
+        # What a key started from is a row without an arrival, which sorts before its messages.
+        taken_back = amounts.select(*table.key, *[(-F.col(n)).alias(n) for n in table.values])
+        openings = (
+            closing.withColumn("is_open", F.lit(True))
+            .unionByName(taken_back.withColumn("is_open", F.lit(False)))
+            .groupBy(*table.key)
+            .agg(F.max("is_open").alias("is_open"), *[F.sum(n).alias(n) for n in table.values])
+        )
+        rows = amounts.withColumn("is_open", F.lit(False))
+        rows = rows.unionByName(openings, allowMissingColumns=True)
+        running = groups.with_columns(rows, is_wanted=First(F.col("is_open")), **functions)
+        running = running.where("is_wanted AND msg_time IS NOT NULL")
+    sums = [money(F.col(f"running_{name}")).alias(name) for name in table.values]
     return running.select(*ARRIVAL, *table.key, *sums)
 
 

@@ -28,7 +28,8 @@ DOCUMENT_BODY = record(
 
 def to_documents(orders: DataFrame) -> DataFrame:
     """Replace the eleven order columns with ``doc_id`` and ``doc``; other columns stay."""
-    return orders.withColumns({"doc_id": F.col("delivery_id"), "doc": _body()}).drop(*MEMBER_OF)
+    added = {"doc_id": F.col("delivery_id"), "doc": document_text()}
+    return orders.withColumns(added).drop(*MEMBER_OF)
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
@@ -56,7 +57,8 @@ def preview_documents(documents: DataFrame) -> DataFrame:
 
 
 @cache
-def _body() -> Column:
+def document_text() -> Column:
+    """The JSON document of the eleven order columns."""
     members = {name: F.col(column) for column, name in _TOP_MEMBER_OF.items()}
     members["deliveryDate"] = clock.format_document_time(members["deliveryDate"])
     members["location"] = F.struct(

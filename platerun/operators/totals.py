@@ -2,8 +2,7 @@
 
 Any selection of them is computed by one aggregation over *keyed amounts*: rows that have the key
 columns of all three tables, with only one table's key filled in. That takes one pass over the
-orders and, in a stream, one state store. Sums are combined before the shuffle, so it doesn't
-matter that a few keys carry all orders.
+orders. Sums are combined before the shuffle, so it doesn't matter that a few keys carry all orders.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from pyspark.sql import functions as F
 
 from platerun.functions import addresses, clock
 from platerun.functions.money import money, sum_money
-from platerun.schemas import TOTALS_TABLES, TableSpec
+from platerun.schemas import TOTALS_TABLES, TableSpec, record
 
 AMOUNTS = ("total_food_price", "total_delivery_charge")
+KEYS = tuple(dict.fromkeys(name for table in TOTALS_TABLES for name in table.key))
 INPUT_COLUMNS = (
     "delivery_date",
     "delivery_destination",
@@ -26,6 +26,17 @@ INPUT_COLUMNS = (
     "delivery_charge",
 )
 
+_TYPES = {field.name: field.dataType for table in TOTALS_TABLES for field in table.schema}
+
+
+def amounts_table(name: str) -> TableSpec:
+    """A table of summed keyed amounts."""
+    return TableSpec(name, record(**_TYPES), KEYS, dated_by="delivery_date")
+
+
+# What the orders that were recovered from the quarantine add to the totals.
+RECOVERED_TOTALS = amounts_table("recovered_totals")
+
 
 def contributions(orders: DataFrame) -> DataFrame:
     """Add to each order its three totals keys and its two amounts, named as in the totals tables.
@@ -46,13 +57,21 @@ def contributions(orders: DataFrame) -> DataFrame:
     )
 
 
-def keyed_amounts(orders: DataFrame, tables: Sequence[TableSpec] = TOTALS_TABLES) -> DataFrame:
+def keyed_amounts(
+    orders: DataFrame, tables: Sequence[TableSpec] = TOTALS_TABLES, kept: Sequence[str] = ()
+) -> DataFrame:
     """One row per order and table. Nothing is deduplicated: a re-sent order counts again."""
     keys = list(dict.fromkeys(name for table in tables for name in table.key))
     amounts = [name for name in AMOUNTS if any(name in table.values for table in tables)]
     cells = [name if name in table.key else "NULL" for table in tables for name in keys]
     one_key_per_table = f"stack({len(tables)}, {', '.join(cells)}) AS ({', '.join(keys)})"
-    return contributions(orders).selectExpr(one_key_per_table, *amounts)
+    return contributions(orders).selectExpr(*kept, one_key_per_table, *amounts)
+
+
+def with_all_columns(amounts: DataFrame) -> DataFrame:
+    """The keyed amounts of some tables, with nulls in the columns that only the others have."""
+    absent = {name: kind for name, kind in _TYPES.items() if name not in amounts.columns}
+    return amounts.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
 
 
 def sum_by_key(amounts: DataFrame) -> DataFrame:
@@ -62,6 +81,13 @@ def sum_by_key(amounts: DataFrame) -> DataFrame:
     return amounts.groupBy(*[name for name in columns if name not in AMOUNTS]).agg(*sums)
 
 
+def add_to(summed: DataFrame, more: DataFrame) -> DataFrame:
+    """The rows of ``summed``, each with the amounts that ``more`` has for its key."""
+    wanted = summed.select(F.struct(*KEYS).alias("wanted"))
+    matching = more.join(wanted, F.struct(*KEYS) == F.col("wanted"), "left_semi")
+    return sum_by_key(summed.unionByName(matching))
+
+
 def rows_of(table: TableSpec, summed: DataFrame) -> DataFrame:
     """One table's share of summed amounts. Orders that lack a part of its key are left out."""
     return summed.dropna(subset=list(table.key)).select(*table.columns)

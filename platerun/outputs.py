@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platerun.config import ConfigError, JobConfig
-from platerun.functions.money import sum_money
+from platerun.functions.money import money, sum_money
 from platerun.operators import totals
 from platerun.operators.documents import parse_documents
 from platerun.operators.versions import order_table_rows
@@ -22,6 +22,7 @@ from platerun.schemas import (
     RELATIONAL_TABLES,
     TOTALS_TABLES,
     TableSpec,
+    refusals_of,
 )
 from platerun.sinks.database import DatabaseTable
 from platerun.sinks.document_index import ParquetIndex
@@ -69,9 +70,10 @@ class Outputs:
         return self.parquet_table(spec)
 
     def index(self) -> ParquetIndex | SearchIndex:
-        if self.config.search is not None:
-            return SearchIndex(self.spark, self.config.search, self.config.output_dir)
-        return ParquetIndex(self.spark, self.config.output_dir)
+        config = self.config
+        if config.search is not None:
+            return SearchIndex(self.spark, config.search, config.output_dir, config.retry)
+        return ParquetIndex(self.spark, config.output_dir)
 
     def create(self, specs: Sequence[TableSpec]) -> None:
         """Create those of the outputs that don't exist yet."""
@@ -90,28 +92,22 @@ class Outputs:
         self.table(spec).upsert(rows.hint("rebalance"), tag)
 
     def reject_writes(self, rejects: DataFrame, tag: str | None = None) -> list[Write]:
-        """The write that quarantines ``rejects``, if there are any.
+        """The write that quarantines ``rejects``, of which there must be some.
 
         In strict mode, raises ``PoisonMessageError`` for the one with the lowest position instead.
         """
-        poison = rejects.selectExpr(*POSITION, "reject_reason").orderBy(*POSITION).first()
-        if poison is None:
-            return []
         if self.config.strict:
+            poison = rejects.selectExpr(*POSITION, "reject_reason").orderBy(*POSITION).first()
             raise PoisonMessageError(*poison)
         return [partial(self.upsert_few, REJECTS, rejects, tag)]
 
     def order_writes(
-        self,
-        specs: Sequence[TableSpec],
-        orders: DataFrame,
-        summed: DataFrame | None,
-        tag: str | None = None,
+        self, specs: Sequence[TableSpec], orders: DataFrame, summed: DataFrame | None, tag: str
     ) -> Iterator[Write]:
         """The writes that bring ``specs`` up to date with ``orders`` and their absolute totals."""
         for spec in specs:
             if spec == DELIVERY_INFORMATION:
-                yield partial(self.table(spec).upsert, order_table_rows(orders), tag)
+                yield partial(self._upsert_orders, orders, tag)
             elif spec == DELIVERY_INDEX:
                 yield partial(self.index().add, orders, tag)
             else:
@@ -126,6 +122,39 @@ class Outputs:
         listings = [totals.as_listing(spec, self.read(spec)) for spec in TOTALS_TABLES]
         return reduce(DataFrame.union, listings)
 
+    def listing(self) -> DataFrame:
+        """Every row of the six outputs in the form of ``totals_listing``.
+
+        An order or a document has its date and its id as keys. A reject has its position, as
+        ``partition:offset``, and its reason.
+        """
+        documents = parse_documents(self.read(DELIVERY_INDEX))
+        amounts = [money(F.col(name)) for name in ("food_price", "delivery_charge")]
+        date = F.to_date("delivery_date").cast("string")
+        position = F.concat_ws(":", *POSITION)
+        listings = [
+            self.totals_listing(),
+            self.read(DELIVERY_INFORMATION).select(
+                F.lit(DELIVERY_INFORMATION.name), date, "delivery_id", *amounts
+            ),
+            documents.select(F.lit(DELIVERY_INDEX.name), date, "doc_id", *amounts),
+            self.read(REJECTS).select(
+                F.lit(REJECTS.name), position, "reject_reason", F.lit(None), F.lit(None)
+            ),
+        ]
+        return reduce(DataFrame.union, listings)
+
+    def _upsert_orders(self, orders: DataFrame, tag: str) -> None:
+        """An order that a database can't hold is quarantined, or it would block every batch."""
+        table = self.table(DELIVERY_INFORMATION)
+        if isinstance(table, DatabaseTable) and table.refusal_reason is not None:
+            judged = orders.withColumn("refusal_reason", table.refusal_reason)
+            orders = judged.where("refusal_reason IS NULL")
+            refused = judged.where("refusal_reason IS NOT NULL")
+            if not refused.isEmpty():
+                self.upsert_few(refusals_of(DELIVERY_INFORMATION), refused, tag)
+        table.upsert(order_table_rows(orders), tag)
+
     def _is_in_database(self, spec: TableSpec) -> bool:
         return self.config.database is not None and spec in RELATIONAL_TABLES
 

@@ -18,12 +18,15 @@ def has_sql(plan: str) -> bool:
 
 
 def sql_for(plan: str) -> str:
-    """The plan's SQL as one statement, with the shared views that it needs put in front."""
+    return with_views((_FOLDER / f"{plan}.sql").read_text(encoding="utf-8"))
+
+
+def with_views(body: str) -> str:
+    """A query as one statement, with the shared views that it needs put in front."""
     views = {
         view.name.removesuffix(".sql"): view.read_text(encoding="utf-8")
         for view in (_FOLDER / "views").iterdir()
     }
-    body = (_FOLDER / f"{plan}.sql").read_text(encoding="utf-8")
     needs: dict[str, list[str]] = {}
     pending = _views_read_by(body, views)
     while pending:

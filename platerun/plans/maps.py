@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platerun.models.hubs import place_hubs
 from platerun.operators.documents import parse_documents
-from platerun.reports import audits, maps
+from platerun.reports import audits, maps, trips
 from platerun.sources import tables
 
 
@@ -40,3 +40,8 @@ def demand_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_hub_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions for 25 courier hubs, with the orders nearest to each."""
     return place_hubs(tables.stored_deliveries(spark, data_dir))
+
+
+def shared_trip_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each order, the others within ten minutes and 500 m, which one courier could serve."""
+    return trips.trip_partners(tables.stored_deliveries(spark, data_dir))

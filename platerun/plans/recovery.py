@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from platerun.streaming.order_stream import OrderStream
 
 # The UTC arrival time at which the drills interrupt the job, unless they are given another.
 INTERRUPTION = "2024-12-01 00:00:00"
+# The UTC dates from which on messages belong to the next feed of the freshness drill.
+RELEASE_DATES = ("2025-01-27", "2025-01-28", "2025-01-29", "2025-01-30", "2025-01-31")
 
 
 def stream_restart_from_checkpoint(
@@ -50,6 +54,38 @@ def stream_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocked.withColumn("run_failed", F.lit(failure is not None))
 
 
+def apply_recovered_orders(
+    spark: SparkSession, data_dir: str, stop_at: str = INTERRUPTION
+) -> DataFrame:
+    """Stream, apply the orders that the quarantine gives back, and again; list every output row."""
+    messages = tables.order_messages(spark, data_dir)
+    return drills.recovery_drill(messages, arrived_before(stop_at)).listing()
+
+
+def stream_sink_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream into an index that refuses and throttles documents; return each message's outcome."""
+    return drills.refusal_drill(spark, tables.order_topic(data_dir))
+
+
+def stream_output_freshness(
+    spark: SparkSession, data_dir: str, release_dates: Sequence[str] = RELEASE_DATES
+) -> DataFrame:
+    """Feed a running job day by day over the stored history; return what showed, and how soon."""
+    feed_no = sum((~arrived_before(f"{date} 00:00:00")).cast("int") for date in release_dates)
+    feeds = [feed_no == number for number in range(len(release_dates) + 1)]
+    return drills.freshness_drill(tables.order_messages(spark, data_dir), feeds, data_dir)
+
+
+def consumer_group_lag(
+    spark: SparkSession,
+    data_dir: str,
+    group: str = "order-stream",
+    stop_at: str = "2025-01-31 00:00:00",
+) -> DataFrame:
+    """Run the job as a consumer group up to a UTC time; return its lag in each partition."""
+    return drills.lag_drill(tables.order_messages(spark, data_dir), ~arrived_before(stop_at), group)
+
+
 def stream_archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic as dated JSON lines; return what the files hold per date and partition."""
     return archive_manifest(_archived(spark, data_dir).read(spark))

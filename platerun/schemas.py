@@ -117,12 +117,17 @@ class Keep(Enum):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """An output table, described independently of where it is stored."""
+    """An output table, described independently of where it is stored.
+
+    Attributes:
+        dated_by: a SQL expression that gives each row a date, by which the table can be read.
+    """
 
     name: str
     schema: T.StructType
     key: tuple[str, ...]
     keep: Keep = Keep.LAST_WRITE
+    dated_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -139,6 +144,7 @@ DELIVERY_INFORMATION = TableSpec(
     record(STORED_ORDER, ARRIVAL_SCHEMA),
     key=("delivery_id",),
     keep=Keep.LAST_ARRIVAL,
+    dated_by="delivery_date",
 )
 PAY_PER_DESTINATION = TableSpec(
     "pay_per_destination",
@@ -165,6 +171,7 @@ DELIVERY_INDEX = TableSpec(
     record(DOCUMENT, ARRIVAL_SCHEMA),
     key=("doc_id",),
     keep=Keep.FIRST_ARRIVAL,
+    dated_by="msg_time",
 )
 INDEX_CONFLICTS = TableSpec("index_conflicts", record(ARRIVAL_SCHEMA, doc_id=TEXT), key=POSITION)
 REJECTS = TableSpec(
@@ -174,3 +181,9 @@ REJECTS = TableSpec(
 TOTALS_TABLES = (PAY_PER_DESTINATION, CHARGE_PER_DAY, PAY_PER_CATEGORY)
 RELATIONAL_TABLES = (DELIVERY_INFORMATION, *TOTALS_TABLES)
 ORDER_OUTPUTS = (*RELATIONAL_TABLES, DELIVERY_INDEX)
+
+
+def refusals_of(output: TableSpec) -> TableSpec:
+    """The quarantine of the accepted messages that ``output`` refuses for good."""
+    schema = record(ARRIVAL_SCHEMA, delivery_id=TEXT, refusal_reason=TEXT)
+    return TableSpec(f"{output.name}_refusals", schema, POSITION)

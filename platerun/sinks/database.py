@@ -1,8 +1,9 @@
 """Keyed tables in a relational database, over JDBC.
 
 Spark's JDBC writer can only append, so an upsert has two steps. The executors load the rows into
-a staging table, in parallel and in batches. Then one transaction merges the staging table into
-the target inside the database, which makes the upsert atomic.
+a staging table, in parallel and in batches. Then several connections merge it into the target
+inside the database, one chunk of at most ``batch_rows`` per transaction. Merging a chunk twice
+changes nothing, so an upsert that fails half way is simply repeated.
 """
 
 from __future__ import annotations
@@ -10,17 +11,23 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from platerun.schemas import WALL_CLOCK, TableSpec
-from platerun.sinks.dialects import KEY_HASH, TIME_AS_TEXT, Dialect, dialect_for
+from platerun.functions.logic import first_label
+from platerun.schemas import TEXT, WALL_CLOCK, TableSpec
+from platerun.sinks.dialects import CHUNK, KEY_HASH, TIME_AS_TEXT, Dialect, dialect_for
 
 logger = logging.getLogger(__name__)
 
 _KEY_HASH_BOUND = 2**62
+# Spark's increasing ids count a task's rows in their low 33 bits.
+_ROWS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
@@ -73,28 +80,58 @@ class DatabaseTable:
             exists = _table_exists(connection, self.spec.name)
             _transact(connection, *self.database.dialect.create_target(self.spec, exists))
 
+    @property
+    def refusal_reason(self) -> Column | None:
+        """Why the database can't hold a row, or null if it can. None if it can hold any."""
+        character = self.database.dialect.forbidden_character
+        if character is None:
+            return None
+        texts = [f.name for f in self.spec.schema if f.dataType == TEXT]
+        return first_label({f"U+{ord(character):04X} in {n}": F.col(n).contains(character) for n in texts})
+
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert new keys and replace the values of known ones; at most one row per key.
 
         Rows carry absolute values, so repeating a batch is harmless and ``tag`` isn't needed.
+        Rows with a ``refusal_reason`` are passed over; the caller quarantines their messages.
         """
-        dialect, columns = self.database.dialect, self.spec.columns
         staging = f"staging_{self.spec.name}_{uuid.uuid4().hex[:12]}"
-        staged = rows.selectExpr(
-            *[f"string({name}) AS {name}" if name in self._times else name for name in columns],
-            f"pmod(xxhash64({', '.join(self.spec.key)}), {_KEY_HASH_BOUND}) AS {KEY_HASH}",
-        )
-        # Left to itself the writer would coalesce, and run the whole preceding stage in few tasks.
-        staged = staged.repartition(self.database.connections, KEY_HASH)
+        dialect = self.database.dialect
+        if self.refusal_reason is not None:
+            rows = rows.where(self.refusal_reason.isNull())
         with self._connection() as connection:
             _transact(connection, dialect.create_staging(self.spec, staging))
             try:
-                writer = staged.write.format("jdbc").options(**self.database.jdbc_options())
-                writer.option("dbtable", staging).mode("append").save()
-                _transact(connection, *dialect.merge(self.spec, staging))
+                writer = self._in_chunks(rows).write.format("jdbc")
+                writer.options(dbtable=staging, **self.database.jdbc_options()).mode("append").save()
+                _transact(connection, dialect.index_staging(staging))
+                chunks = _first_number(connection, f'SELECT MAX("{CHUNK}") + 1 FROM {staging}')
+                lanes = self.database.connections if dialect.merges_concurrently else 1
+                with ThreadPoolExecutor(lanes, thread_name_prefix="platerun-merge") as pool:
+                    shares = [range(lane, chunks, lanes) for lane in range(min(lanes, chunks))]
+                    list(pool.map(partial(self._merge, staging), shares))
             finally:
                 _transact(connection, f"DROP TABLE {staging}")
 
+    def _in_chunks(self, rows: DataFrame) -> DataFrame:
+        """Number each task's rows in order of key, so that a repeated task numbers them alike."""
+        tasks, key = self.database.connections, self.spec.key
+        hashed = rows.selectExpr(
+            *[f"string({n}) AS {n}" if n in self._times else n for n in self.spec.columns],
+            f"pmod(xxhash64({', '.join(key)}), {_KEY_HASH_BOUND}) AS {KEY_HASH}",
+        )
+        # Left to itself the writer would coalesce, and run the whole preceding stage in few tasks.
+        task = F.expr(f"int({KEY_HASH} DIV {-(-_KEY_HASH_BOUND // tasks)})")
+        row_no = f"monotonically_increasing_id() % {_ROWS_PER_TASK}"
+        chunk = f"{row_no} DIV {self.database.batch_rows} * {tasks} + spark_partition_id()"
+        in_order = hashed.repartitionById(tasks, task).sortWithinPartitions(KEY_HASH, *key)
+        return in_order.withColumn(CHUNK, F.expr(chunk))
+
+    def _merge(self, staging: str, chunks: range) -> None:
+        with self._connection() as connection:
+            for chunk in chunks:
+                _transact(connection, *self.database.dialect.merge(self.spec, staging, chunk))
+
     def read(self) -> DataFrame:
         """The current rows, fetched over several connections."""
         fetched = [
@@ -128,14 +165,15 @@ class DatabaseTable:
             connection.close()
 
 
-def _transact(connection, *statements: str) -> None:
-    """Run ``statements`` as one transaction."""
-    runner = connection.createStatement()
+def _transact(connection, *statements: str) -> list[int]:
+    """Run ``statements`` as one transaction, and return how many rows each changed."""
+    runner, changed = connection.createStatement(), []
     try:
         for sql in statements:
-            logger.debug("Executing %s", sql)
-            runner.execute(sql)
+            changed.append(runner.executeUpdate(sql))
+            logger.debug("%d rows changed by %s", changed[-1], sql)
         connection.commit()
+        return changed
     except Exception:
         connection.rollback()
         raise
@@ -143,6 +181,18 @@ def _transact(connection, *statements: str) -> None:
         runner.close()
 
 
+def _first_number(connection, sql: str) -> int:
+    """The one value that a query returns; zero for null."""
+    runner = connection.createStatement()
+    try:
+        found = runner.executeQuery(sql)
+        found.next()
+        return found.getLong(1)
+    finally:
+        runner.close()
+        connection.commit()
+
+
 def _table_exists(connection, name: str) -> bool:
     catalog = connection.getMetaData()
     stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name

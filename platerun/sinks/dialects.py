@@ -24,6 +24,8 @@ from platerun.schemas import (
 )
 
 KEY_HASH = "key_hash"
+# The column of a staging table that says which transaction merges the row.
+CHUNK = "chunk"
 # Times cross the connection as text; JDBC would shift them through the JVM's time zone.
 TIME_AS_TEXT = "VARCHAR(32)"
 
@@ -35,18 +37,23 @@ class Dialect(ABC):
 
     jdbc_class: str
     time_type: str
+    merges_concurrently: bool = True
+    forbidden_character: str | None = None
 
     @abstractmethod
     def create_target(self, spec: TableSpec, exists: bool) -> list[str]:
         """The statements that make the table ready for upserts."""
 
     @abstractmethod
-    def merge(self, spec: TableSpec, staging: str) -> list[str]:
-        """The statements that upsert the staged rows, of which a repeated task leaves copies."""
+    def merge(self, spec: TableSpec, staging: str, chunk: int) -> list[str]:
+        """The statements that upsert a chunk's rows, of which a repeated task leaves copies."""
 
     def create_staging(self, spec: TableSpec, staging: str) -> str:
         columns = [f'"{f.name}" {self._staging_type(spec, f)}' for f in _stored_fields(spec)]
-        return f"CREATE TABLE {staging} ({', '.join(columns)})"
+        return f"""CREATE TABLE {staging} ({", ".join(columns)}, "{CHUNK}" BIGINT)"""
+
+    def index_staging(self, staging: str) -> str:
+        return f"CREATE INDEX {staging}_keys ON {staging} ({_quoted([CHUNK, KEY_HASH])})"
 
     def _column_type(self, column: StructField) -> str:
         if column.dataType == TEXT:
@@ -93,6 +100,7 @@ class PostgreSQL(Dialect):
 
     jdbc_class = "org.postgresql.Driver"
     time_type = "TIMESTAMP"
+    forbidden_character = "\0"
 
     def create_target(self, spec: TableSpec, exists: bool) -> list[str]:
         if not exists:
@@ -103,12 +111,13 @@ class PostgreSQL(Dialect):
             if f.name in (*ARRIVAL, KEY_HASH)
         ]
 
-    def merge(self, spec: TableSpec, staging: str) -> list[str]:
+    def merge(self, spec: TableSpec, staging: str, chunk: int) -> list[str]:
         values = self._new_values(spec, "s")
         updates = [f'"{name}" = EXCLUDED."{name}"' for name in values if name not in spec.key]
         return [
             f"INSERT INTO {spec.name} AS t ({_quoted(values)}) "
             f"SELECT DISTINCT {', '.join(values.values())} FROM {staging} AS s "
+            f'WHERE s."{CHUNK}" = {chunk} '
             f"ON CONFLICT ({_quoted(spec.key)}) "
             f"DO UPDATE SET {', '.join(updates)} WHERE {self._may_replace(spec, 'EXCLUDED')}"
         ]
@@ -120,13 +129,14 @@ class Derby(Dialect):
     jdbc_class = "org.apache.derby.jdbc.EmbeddedDriver"
     # Derby's own timestamps can't hold a time that a clock change skips in the JVM's zone.
     time_type = TIME_AS_TEXT
+    merges_concurrently = False
 
     def create_target(self, spec: TableSpec, exists: bool) -> list[str]:
         """Derby ignores trailing spaces when comparing; the hash keeps such keys apart."""
         definition = self._table_definition(spec, (KEY_HASH, *spec.key))
         return [] if exists else [f"CREATE TABLE {definition}"]
 
-    def merge(self, spec: TableSpec, staging: str) -> list[str]:
+    def merge(self, spec: TableSpec, staging: str, chunk: int) -> list[str]:
         """Delete the rows that give way, then insert the keys that are absent.
 
         Derby's ``MERGE`` fails on large inputs with CLOBs. The hints keep its optimiser from
@@ -136,14 +146,20 @@ class Derby(Dialect):
         same_key = " AND ".join(f't."{name}" = s."{name}"' for name in (KEY_HASH, *spec.key))
         staged = f"{staging} s --DERBY-PROPERTIES index={staging}_keys, joinStrategy=NESTEDLOOP\n"
         stored = f"{spec.name} t --DERBY-PROPERTIES constraint={spec.name}_pkey\n"
+        in_chunk = f's."{CHUNK}" = {chunk}'
+        lowest, highest = (
+            f'(SELECT {end}(s."{KEY_HASH}") FROM {staging} s WHERE {in_chunk})'
+            for end in ("MIN", "MAX")
+        )
         return [
             f"LOCK TABLE {spec.name} IN EXCLUSIVE MODE",
-            f'CREATE INDEX {staging}_keys ON {staging} ("{KEY_HASH}")',
-            f"DELETE FROM {spec.name} t WHERE EXISTS "
-            f"(SELECT 1 FROM {staged} WHERE {same_key} AND ({self._may_replace(spec, 's')}))",
+            f"DELETE FROM {spec.name} t "
+            f'WHERE t."{KEY_HASH}" >= {lowest} AND t."{KEY_HASH}" <= {highest} '
+            f"AND EXISTS (SELECT 1 FROM {staged} "
+            f"WHERE {in_chunk} AND {same_key} AND ({self._may_replace(spec, 's')}))",
             f"INSERT INTO {spec.name} ({_quoted(values)}) "
-            f"SELECT DISTINCT {', '.join(values.values())} FROM {staging} s "
-            f"WHERE NOT EXISTS (SELECT 1 FROM {stored} WHERE {same_key})",
+            f"SELECT DISTINCT {', '.join(values.values())} FROM {staged} "
+            f"WHERE {in_chunk} AND NOT EXISTS (SELECT 1 FROM {stored} WHERE {same_key})",
         ]
 
     def _text_type(self, code_points: int) -> str:

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from platerun.operators.documents import to_documents
 from platerun.operators.versions import compare_with_held, first_per_key
 from platerun.schemas import ARRIVAL, DELIVERY_INDEX, INDEX_CONFLICTS, POSITION
-from platerun.sinks.parquet_table import ParquetTable
+from platerun.sinks.parquet_table import ParquetTable, days_from, days_of
 from platerun.workspace import cached
 
+CREATOR_COLUMNS = ("doc_id", *ARRIVAL)
+
 
 def create_requests(orders: DataFrame) -> DataFrame:
     """The arrival of every order, with the id of the document it asks to create."""
@@ -27,7 +29,12 @@ def refused_requests(orders: DataFrame, created: DataFrame) -> DataFrame:
 
 
 class ParquetIndex:
-    """An index kept as the tables ``delivery_index`` and ``index_conflicts`` below a folder."""
+    """An index kept as the tables ``delivery_index`` and ``index_conflicts`` below a folder.
+
+    "First" means first to reach the topic. Should a batch bring a message that arrived before the
+    one an earlier batch indexed, the two swap roles, so the index doesn't depend on batching.
+    Documents from before the topic never give way.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.documents = ParquetTable(spark, folder, DELIVERY_INDEX)
@@ -37,25 +44,45 @@ class ParquetIndex:
         self.documents.create()
         self.conflicts.create()
 
-    def add(self, orders: DataFrame, tag: str | None = None) -> None:
+    def add(self, orders: DataFrame, tag: str, may_overtake: bool = True) -> None:
         """Create a document for each id that has none, and record every other order as a conflict.
 
-        "First" means first to reach the topic. Should a batch bring a message that arrived before
-        the one an earlier batch indexed, the two swap roles, so the index doesn't depend on
-        batching. Documents from before the topic, and replays of a message, never give way.
-        ``orders`` is read several times.
+        This is for batch jobs: it looks the ids up in the whole index. A message is no conflict
+        with the document that it created itself. ``orders`` is read several times.
+
+        Args:
+            tag: names the orders, and must stay the same when the call is repeated.
+            may_overtake: if false, no existing document gives way.
         """
         offered = first_documents(orders)
         if self.documents.is_unwritten(before=tag):
-            created = self.documents.upsert(offered, tag)
-            self._record(refused_requests(orders, created), tag)
+            self._record(refused_requests(orders, self.documents.upsert(offered, tag)), tag)
             return
         ids = create_requests(orders).select("doc_id")
-        with cached(self.documents.read_around(ids, tag, ["doc_id", *ARRIVAL])) as held:
-            winners = compare_with_held(offered, held, DELIVERY_INDEX).where("wins")
-            created = self.documents.upsert(winners, tag)
+        with cached(self.documents.read_keys(ids, tag, CREATOR_COLUMNS)) as held:
+            compared = compare_with_held(offered, held, DELIVERY_INDEX)
+            winners = compared.where("wins" if may_overtake else "held IS NULL")
+            created = self.documents.upsert(winners, tag).select(*CREATOR_COLUMNS)
+            creators = held.join(created, "doc_id", "left_anti").unionByName(created)
             overtaken = held.join(created, "doc_id", "left_semi")
-            self._record(refused_requests(orders, created).unionByName(overtaken), tag)
+            self._record(refused_requests(orders, creators).unionByName(overtaken), tag)
 
-    def _record(self, conflicts: DataFrame, tag: str | None) -> None:
+    def add_firsts(self, orders: DataFrame, firsts: DataFrame, tag: str) -> None:
+        """Store the documents of the orders that a stream's state knows to be their id's first."""
+        self.documents.upsert(to_documents(orders.join(firsts, list(POSITION), "left_semi")), tag)
+
+    def add_conflicts(self, orders: DataFrame, firsts: DataFrame, tag: str) -> None:
+        """Record the orders that aren't among ``firsts``, and the creators that these overtake.
+
+        The index is read only for the latter, and only as far back as the overtaking messages.
+        """
+        conflicts = refused_requests(orders, firsts)
+        overtaking = firsts.where("overtakes")
+        if days := days_of(overtaking, "msg_time"):
+            ids, recent = overtaking.select("doc_id"), days_from(min(days))
+            overtaken = self.documents.read_keys(ids, tag, CREATOR_COLUMNS, recent)
+            conflicts = conflicts.unionByName(overtaken)
+        self._record(conflicts, tag)
+
+    def _record(self, conflicts: DataFrame, tag: str) -> None:
         self.conflicts.upsert(conflicts.hint("rebalance"), tag)

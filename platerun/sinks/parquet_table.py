@@ -11,36 +11,41 @@ read. A table takes one writer at a time.
 
 from __future__ import annotations
 
-import re
-import uuid
-from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from platerun.filesystem import StoragePath
-from platerun.operators.key_filter import split_by_keys
 from platerun.operators.versions import first_per_key, last_per_key
-from platerun.schemas import ARRIVAL, LONG, Keep, TableSpec, record
+from platerun.schemas import ARRIVAL, INT, LONG, Keep, TableSpec, record
+from platerun.sinks.segments import Segment, live_segments, new_segment
 
 # Set this column to true in an upserted row to delete its key.
 DELETED = "_deleted"
 
-_WRITE_NO = "_write_no"
-_SEGMENT_NAME = re.compile(r"(\d+)_(\d+)_([\w.-]+)_[0-9a-f]{8}")
-_UNTAGGED = "untagged"
-# Below the first size a shuffle is cheap; above the second, a filter of the keys lets too much by.
-_LARGE_BASE_BYTES, _FEW_CHANGES_BYTES = 32 * 2**20, 2 * 2**30
+# Dates as days since 1970; None stands for the rows without a date.
+Days = Collection[int | None]
 
+_WRITE_NO, _DAY, _DAY_FOLDER = "_write_no", "_day", "epoch_day"
+# A shuffle of less than the first size is cheap. The keys of up to the second are broadcast.
+_LARGE_BASE_BYTES, _FEW_CHANGES_BYTES = 32 * 2**20, 64 * 2**20
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # A page is the least that a filter on the date can skip.
+    "parquet.page.row.count.limit": "1000",
+}
 
-class _Segment(NamedTuple):
-    """A folder that holds the outcome of the writes numbered ``first`` to ``last``."""
 
-    first: int
-    last: int
-    tag: str
-    path: str
+def days_of(rows: DataFrame, dates: str) -> Days:
+    """The distinct values of a SQL expression that gives dates, which the calendar keeps few."""
+    days = rows.selectExpr(f"{dates} AS date").selectExpr("unix_date(to_date(date))").distinct()
+    return {day for (day,) in days.collect()}
+
+
+def days_from(first: int) -> Days:
+    return range(first, 2**31)
 
 
 class ParquetTable:
@@ -49,6 +54,9 @@ class ParquetTable:
     A write can carry a *tag* that names the batch it belongs to. Repeating the latest tag does
     nothing, and ``before=tag`` reads the table as it was before that batch. Together they let a
     job redo a batch after a crash, even one that it derives from the table's own rows.
+
+    If the table is dated, a few dates can be read at a cost that doesn't grow with the others. A
+    new segment is sorted by date, and a merged one has a folder for each date.
     """
 
     def __init__(
@@ -59,38 +67,56 @@ class ParquetTable:
         self.spec = spec
         self.path = f"{folder}/{spec.name}"
         self._merge_every = merge_every
-        self._stored_schema = record(spec.schema, **{DELETED: BooleanType(), _WRITE_NO: LONG})
+        own_columns = {DELETED: BooleanType(), _WRITE_NO: LONG, _DAY: INT}
+        self._stored_schema = record(spec.schema, **own_columns)
 
     def create(self) -> None:
         """Create the table unless it exists."""
         StoragePath(self.spark, self.path).create_folder()
 
-    def is_unwritten(self, before: str | None = None) -> bool:
-        return not self._segments(before)
+    def write_count(self, before: str | None = None) -> int:
+        """How many writes the table has had, which is the number of the next."""
+        return _next_number(self._segments(before))
 
-    def read(self, before: str | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current rows. Naming the needed ``columns`` keeps the others out of the scan."""
-        segments = self._segments(before)
-        if self._is_large_base_with_few_changes(segments):
-            base, changes = self._scan(segments[:1], columns), self._scan(segments[1:], columns)
-            contested, untouched = split_by_keys(base, changes.select(*self.spec.key))
-            return self._visible(untouched.union(self._resolve(contested.union(changes))), columns)
-        rows = self._scan(segments, columns)
-        return self._visible(self._resolve(rows) if len(segments) > 1 else rows, columns)
+    def is_unwritten(self, before: str | None = None) -> bool:
+        return not self.write_count(before)
 
-    def read_around(
-        self, keys: DataFrame, before: str | None = None, columns: Sequence[str] | None = None
+    def read(
+        self,
+        before: str | None = None,
+        columns: Sequence[str] | None = None,
+        days: Days | None = None,
     ) -> DataFrame:
-        """The current rows that match ``keys``, and possibly others: the input for a join.
+        """The current rows. Naming the needed ``columns`` keeps the others out of the scan.
 
-        ``keys`` has some or all of the key columns. The table is filtered while it is scanned, so
-        that little of it reaches a shuffle.
+        With ``days``, only the versions of those dates are seen. So name all that a key has had.
         """
         segments = self._segments(before)
-        rows = self._scan(segments, columns)
-        if segments:
-            rows, _ = split_by_keys(rows, keys)
-        return self._visible(self._resolve(rows) if len(segments) > 1 else rows, columns)
+        if days is None and self._is_large_base_with_few_changes(segments):
+            base, changes = self._scan(segments[:1], columns), self._scan(segments[1:], columns)
+            keys = F.broadcast(changes.select(F.struct(*self.spec.key).alias("changed")))
+            is_changed = F.struct(*self.spec.key) == F.col("changed")
+            contested = self._resolve(base.join(keys, is_changed, "left_semi").union(changes))
+            return self._visible(base.join(keys, is_changed, "left_anti").union(contested), columns)
+        return self._current(segments, self._scan(segments, columns, days), columns)
+
+    def read_keys(
+        self,
+        keys: DataFrame,
+        before: str | None = None,
+        columns: Sequence[str] | None = None,
+        days: Days | None = None,
+    ) -> DataFrame:
+        """Like ``read``, for the rows that match ``keys`` in some or all of the key columns."""
+        segments = self._segments(before)
+        rows = self._scan(segments, columns, days).join(keys.distinct(), keys.columns, "left_semi")
+        return self._current(segments, rows, columns)
+
+    def written_since(self, write_no: int, columns: Sequence[str]) -> DataFrame:
+        """The versions from write ``write_no`` on, less those that a merge has dropped."""
+        segments = [segment for segment in self._segments() if segment.last >= write_no]
+        rows = self._scan(segments, columns).where(F.col(_WRITE_NO) >= write_no)
+        return self._visible(rows, columns)
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Write ``rows``, at most one per key, and return them as a scan of what was written.
@@ -107,7 +133,7 @@ class ParquetTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, at most one per key, the whole content of the table."""
-        number = _next_number(self._segments())
+        number = self.write_count()
         self._write(self._as_stored(rows, number), 0, number)
 
     def clear(self) -> None:
@@ -117,18 +143,19 @@ class ParquetTable:
 
     def compact(self) -> None:
         """Rewrite the table as one segment, which is read without a shuffle, and by any tool."""
-        if len(self._segments()) > 1:
-            self.replace(self.read())
+        segments = self._segments()
+        if len(segments) > 1:
+            self._merge(segments)
 
     def live_folders(self) -> list[str]:
         """The folders that make up the current table, oldest first."""
         return [segment.path for segment in self._segments()]
 
-    def _segments(self, before: str | None = None) -> list[_Segment]:
-        live = _live_segments(self.spark, self.path)
+    def _segments(self, before: str | None = None) -> list[Segment]:
+        live = live_segments(self.spark, self.path)
         return live[:-1] if live and live[-1].tag == before else live
 
-    def _is_large_base_with_few_changes(self, segments: Sequence[_Segment]) -> bool:
+    def _is_large_base_with_few_changes(self, segments: Sequence[Segment]) -> bool:
         """Whether it pays to keep the rows of the oldest segment out of the shuffle."""
         if len(segments) < 2:
             return False
@@ -136,14 +163,29 @@ class ParquetTable:
         return base > _LARGE_BASE_BYTES and sum(changes) <= min(base / 2, _FEW_CHANGES_BYTES)
 
     def _scan(
-        self, segments: Sequence[_Segment], columns: Sequence[str] | None = None
+        self,
+        segments: Sequence[Segment],
+        columns: Sequence[str] | None = None,
+        days: Days | None = None,
     ) -> DataFrame:
         """Every stored version, with ``columns`` and what it takes to choose between versions."""
-        deciding = (*self.spec.key, *self._precedence(), DELETED)
+        deciding = (*self.spec.key, *self._precedence(), DELETED, _DAY)
         needed = {*(columns or self.spec.columns), *deciding}
         schema = StructType([field for field in self._stored_schema if field.name in needed])
-        rows = self.spark.read.schema(schema).parquet(*[segment.path for segment in segments])
-        return rows if segments else rows.limit(0)
+        folders = [folder for segment in segments for folder in self._folders(segment, days)]
+        rows = self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        if not folders:
+            return rows.limit(0)
+        return rows if days is None else rows.where(_is_on(days))
+
+    def _folders(self, segment: Segment, days: Days | None) -> list[str]:
+        if days is None:
+            return [segment.path]
+        names = StoragePath(self.spark, segment.path).child_names() if days else []
+        dated = {name: _day_of_folder(name) for name in names if name.startswith(_DAY_FOLDER)}
+        if names and not dated:
+            return [segment.path]
+        return [f"{segment.path}/{name}" for name, day in dated.items() if _includes(days, day)]
 
     def _precedence(self) -> list[str]:
         return [_WRITE_NO] if self.spec.keep is Keep.LAST_WRITE else [*ARRIVAL, _WRITE_NO]
@@ -152,30 +194,47 @@ class ParquetTable:
         pick = first_per_key if self.spec.keep is Keep.FIRST_ARRIVAL else last_per_key
         return pick(rows, self.spec.key, self._precedence())
 
+    def _current(
+        self, segments: Sequence[Segment], rows: DataFrame, columns: Sequence[str] | None
+    ) -> DataFrame:
+        return self._visible(self._resolve(rows) if len(segments) > 1 else rows, columns)
+
     def _visible(self, rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
         return rows.where(f"NOT {DELETED}").selectExpr(*(columns or self.spec.columns))
 
     def _as_stored(self, rows: DataFrame, number: int) -> DataFrame:
         optional = {DELETED: "false", **dict.fromkeys(ARRIVAL, "NULL")}
         added = {name: value for name, value in optional.items() if name not in rows.columns}
-        added[_WRITE_NO] = str(number)
-        return rows.selectExpr(
+        added |= {_WRITE_NO: str(number), _DAY: "NULL"}
+        stored = rows.selectExpr(
             *[
                 f"CAST({added.get(f.name, f.name)} AS {f.dataType.simpleString()}) AS {f.name}"
                 for f in self._stored_schema
             ]
         )
-
-    def _write(self, rows: DataFrame, first: int, last: int, tag: str | None = None) -> _Segment:
-        tag = tag or _UNTAGGED
-        name = f"{first:010d}_{last:010d}_{tag}_{uuid.uuid4().hex[:8]}"
-        if not _SEGMENT_NAME.fullmatch(name):
-            raise ValueError(f"A tag may hold only letters, digits, '_', '.' and '-': {tag!r}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{name}")
-        return _Segment(first, last, tag, f"{self.path}/{name}")
-
-    def _merge_small_segments(self, segments: list[_Segment]) -> None:
+        if self.spec.dated_by is None:
+            return stored
+        day = F.expr(f"unix_date(to_date({self.spec.dated_by}))")
+        return stored.withColumn(_DAY, day).sortWithinPartitions(_DAY)
+
+    def _write(
+        self, rows: DataFrame, first: int, last: int, tag: str | None = None, *folders: str
+    ) -> Segment:
+        segment = new_segment(self.path, first, last, tag)
+        rows.write.options(**_WRITE_OPTIONS).parquet(segment.path, partitionBy=list(folders))
+        return segment
+
+    def _merge(self, segments: Sequence[Segment]) -> Segment:
+        first, last = segments[0].first, segments[-1].last
+        rows = self._resolve(self._scan(segments))
+        if first == 0:
+            rows = rows.where(f"NOT {DELETED}")
+        if self.spec.dated_by is None:
+            return self._write(rows, first, last)
+        by_day = rows.withColumn(_DAY_FOLDER, F.col(_DAY)).hint("rebalance", _DAY_FOLDER)
+        return self._write(by_day, first, last, None, _DAY_FOLDER)
+
+    def _merge_small_segments(self, segments: list[Segment]) -> None:
         """Merge the newest segments while enough of them cover equally many writes.
 
         A row is thus rewritten a logarithmic number of times. Merging happens at the start of the
@@ -183,44 +242,25 @@ class ParquetTable:
         """
         count = self._merge_every
         while len(segments) >= count and len({s.last - s.first for s in segments[-count:]}) == 1:
-            first, last = segments[-count].first, segments[-1].last
-            rows = self._resolve(self._scan(segments[-count:]))
-            if first == 0:
-                rows = rows.where(f"NOT {DELETED}")
-            segments = [*segments[:-count], self._write(rows, first, last)]
+            segments = [*segments[:-count], self._merge(segments[-count:])]
 
 
-def obsolete_folders(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The replaced, merged and abandoned segments of all tables below ``folder``.
+def _day_of_folder(name: str) -> int | None:
+    value = name.partition("=")[2]
+    return int(value) if value.lstrip("-").isdigit() else None
 
-    They are left for the storage's retention policy, since a slow reader may still be using them.
-    """
-    for name in sorted(StoragePath(spark, folder).child_names()):
-        live = _live_segments(spark, f"{folder}/{name}")
-        for segment in sorted(_listed_segments(spark, f"{folder}/{name}")):
-            superseded = any(s.first <= segment.first and segment.last <= s.last for s in live)
-            if superseded and segment not in live:
-                yield segment.path
-
-
-def _listed_segments(spark: SparkSession, table_path: str) -> list[_Segment]:
-    names = StoragePath(spark, table_path).child_names()
-    return [
-        _Segment(int(match[1]), int(match[2]), match[3], f"{table_path}/{match[0]}")
-        for match in map(_SEGMENT_NAME.fullmatch, names)
-        if match
-    ]
-
-
-def _live_segments(spark: SparkSession, table_path: str) -> list[_Segment]:
-    """The fewest complete segments that cover all writes, oldest first."""
-    live: list[_Segment] = []
-    for segment in sorted(_listed_segments(spark, table_path), key=lambda s: (-s.last, s)):
-        covered = live and segment.last >= live[0].first
-        if not covered and StoragePath(spark, f"{segment.path}/_SUCCESS").exists():
-            live.insert(0, segment)
-    return live
-
-
-def _next_number(segments: Sequence[_Segment]) -> int:
+
+def _includes(days: Days, day: int | None) -> bool:
+    return not (day is None and isinstance(days, range)) and day in days
+
+
+def _is_on(days: Days) -> Column:
+    if isinstance(days, range):
+        return F.col(_DAY).between(days.start, days.stop - 1)
+    listed = ", ".join(str(day) for day in days if day is not None)
+    conditions = [f"{_DAY} IN ({listed})"] * bool(listed) + [f"{_DAY} IS NULL"] * (None in days)
+    return F.expr(" OR ".join(conditions))
+
+
+def _next_number(segments: Sequence[Segment]) -> int:
     return segments[-1].last + 1 if segments else 0

@@ -1,7 +1,7 @@
 """The document index in an Elasticsearch or OpenSearch cluster, through its bulk API.
 
-Each task sends its own documents as ``create`` actions and returns those whose id was taken,
-so conflicts come back as data instead of errors. No connector jar is needed.
+Each task sends its own documents as ``create`` actions and returns the cluster's answers,
+so conflicts and refusals come back as data instead of errors. No connector jar is needed.
 """
 
 from __future__ import annotations
@@ -10,17 +10,24 @@ import base64
 import json
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from http import HTTPStatus
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from platerun.operators.documents import to_documents
+from platerun.operators.skew import salted_join
 from platerun.operators.versions import first_per_key
-from platerun.schemas import INDEX_CONFLICTS
-from platerun.sinks.document_index import create_requests, first_documents, refused_requests
+from platerun.schemas import ARRIVAL, DELIVERY_INDEX, INDEX_CONFLICTS, POSITION, refusals_of
+from platerun.sinks.bulk import Answer, SearchClusterError, with_answers
+from platerun.sinks.document_index import first_documents, refused_requests
 from platerun.sinks.parquet_table import ParquetTable
+from platerun.sinks.writes import RetryPolicy
+from platerun.workspace import materialize
+
+_TEXT = ["doc_id", "doc"]
 
 # Without these the cluster would index the date as text and the location as two plain numbers.
 INDEX_MAPPINGS = {
@@ -34,10 +41,6 @@ INDEX_MAPPINGS = {
 }
 
 
-class SearchClusterError(RuntimeError):
-    """The cluster refused a request, or a document for any reason but its id being taken."""
-
-
 @dataclass(frozen=True)
 class SearchCluster:
     """How to reach one index of a search cluster."""
@@ -70,47 +73,58 @@ class SearchCluster:
         if status != HTTPStatus.OK and "resource_already_exists_exception" not in answer:
             raise SearchClusterError(f"Creating index {self.index} failed ({status}): {answer}")
 
-    def create_documents(self, ids: Sequence[str], documents: Sequence[str]) -> list[bool]:
-        """Send one bulk request; say for each document whether it was created or its id taken."""
+    def create_documents(self, ids: Sequence[str], documents: Sequence[str]) -> list[Answer]:
+        """Send one bulk request. If the cluster throttles all of it, that is every answer."""
         body = "".join(
             f"{json.dumps({'create': {'_id': doc_id}})}\n{document}\n"
             for doc_id, document in zip(ids, documents, strict=True)
         )
         status, answer = self.request("POST", "/_bulk", body, "application/x-ndjson")
+        if status == HTTPStatus.TOO_MANY_REQUESTS:
+            return [Answer(status, answer)] * len(ids)
         if status != HTTPStatus.OK:
             raise SearchClusterError(f"Bulk request failed ({status}): {answer}")
-        outcomes = [item["create"] for item in json.loads(answer)["items"]]
-        for outcome in outcomes:
-            if outcome["status"] not in (HTTPStatus.CREATED, HTTPStatus.CONFLICT):
-                raise SearchClusterError(f"A document was refused: {outcome}")
-        return [outcome["status"] == HTTPStatus.CREATED for outcome in outcomes]
-
-    def send(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send a task's documents, and yield the conflicts."""
-        for batch in batches:
-            for start in range(0, batch.num_rows, self.bulk_documents):
-                bulk = batch.slice(start, self.bulk_documents)
-                created = self.create_documents(bulk["doc_id"].to_pylist(), bulk["doc"].to_pylist())
-                yield bulk.select(INDEX_CONFLICTS.columns).filter([not new for new in created])
+        items = [item["create"] for item in json.loads(answer)["items"]]
+        return [Answer(item["status"], item.get("error", {}).get("reason") or "") for item in items]
 
 
 class SearchIndex:
-    """An index in a search cluster, with its conflicts in a Parquet table below a folder."""
+    """An index in a search cluster. Its conflicts and refusals are Parquet tables below a folder."""
 
-    def __init__(self, spark: SparkSession, cluster: SearchCluster, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, cluster: SearchCluster, folder: str, retry: RetryPolicy
+    ) -> None:
         self.cluster = cluster
         self.conflicts = ParquetTable(spark, folder, INDEX_CONFLICTS)
+        self.refusals = ParquetTable(spark, folder, refusals_of(DELIVERY_INDEX))
+        self._retry = retry
 
     def create(self) -> None:
         self.cluster.create_index()
         self.conflicts.create()
 
-    def add(self, orders: DataFrame, tag: str | None = None) -> None:
+    def add(self, orders: DataFrame, tag: str, may_overtake: bool = False) -> None:
         """Create a document for each id that has none, and record every other order as a conflict.
 
-        The cluster can't tell a repeated attempt from a re-sent order, so after a failure a
-        message may be recorded as conflicting with the document that it created itself.
+        A document that the cluster refuses for good is quarantined, and the id's later messages
+        get their turn. No document ever gives way. The cluster can't tell a repeated attempt from
+        a re-sent order, so after a failure a message may be recorded as conflicting with the
+        document that it created itself.
         """
-        taken = first_documents(orders).mapInArrow(self.cluster.send, INDEX_CONFLICTS.schema)
-        repeats = refused_requests(orders, first_per_key(create_requests(orders), ["doc_id"]))
-        self.conflicts.upsert(taken.unionByName(repeats).hint("rebalance"), tag)
+        answers = self._send(first_documents(orders))
+        refused = answers.where("refusal_reason IS NOT NULL")
+        if not refused.isEmpty():
+            theirs = to_documents(orders).join(refused.select("doc_id"), "doc_id", "left_semi")
+            # Copies of a document would all get one answer, so only the earliest is sent.
+            later = first_per_key(theirs, _TEXT).join(refused, list(POSITION), "left_anti")
+            in_order = later.repartition("doc_id").sortWithinPartitions("doc_id", *ARRIVAL)
+            answers = answers.unionByName(self._send(in_order))
+            reasons = answers.where("refusal_reason IS NOT NULL").select(*_TEXT, "refusal_reason")
+            copies = salted_join(theirs, reasons, _TEXT).withColumnRenamed("doc_id", "delivery_id")
+            refused = self.refusals.upsert(copies.hint("rebalance"), tag)
+        created = answers.where(F.col("status") == HTTPStatus.CREATED.value)
+        conflicts = refused_requests(orders, created.select(*POSITION).union(refused.select(*POSITION)))
+        self.conflicts.upsert(conflicts.hint("rebalance"), tag)
+
+    def _send(self, documents: DataFrame) -> DataFrame:
+        return materialize(with_answers(documents, self.cluster, self._retry), "answers")

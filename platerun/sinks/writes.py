@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+import threading
 import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
@@ -14,6 +17,7 @@ from pyspark.util import inheritable_thread_target
 logger = logging.getLogger(__name__)
 
 Write = Callable[[], object]
+Result = TypeVar("Result")
 
 
 @dataclass(frozen=True)
@@ -35,6 +39,17 @@ class RetryPolicy:
         write()
 
 
+def once(step: Callable[[], Result]) -> Callable[[], Result]:
+    """A step that several writes share. The first to need it runs it; a failure isn't remembered."""
+    lock, remembered = threading.Lock(), cache(step)
+
+    def shared() -> Result:
+        with lock:
+            return remembered()
+
+    return shared
+
+
 def run_writes(spark: SparkSession, writes: Iterable[Write], retry: RetryPolicy) -> None:
     """Run independent writes concurrently and wait for all; raise the first failure, if any.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platerun.filesystem import StoragePath, as_stream_path
@@ -40,14 +40,13 @@ class FileTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         reader = spark.read.format(self.format).schema(MESSAGE)
-        return self._spread(reader.load(self.path, recursiveFileLookup=True), *POSITION)
+        return self._spread(reader.load(self.path, recursiveFileLookup=True))
 
-    def read_stream(self, spark: SparkSession, *keep_together: Column) -> DataFrame:
-        """Stream the files. ``keep_together`` says how to group rows if they have to be spread."""
+    def read_stream(self, spark: SparkSession, group: str | None = None) -> DataFrame:
+        """Stream the files. They know no consumer groups."""
         reader = spark.readStream.format(self.format).schema(MESSAGE)
         reader = reader.options(maxBytesPerTrigger=self.max_bytes_per_batch, **EVERY_FILE)
-        messages = reader.load(as_stream_path(spark, self.path))
-        return self._spread(messages, *(keep_together or POSITION))
+        return self._spread(reader.load(as_stream_path(spark, self.path)))
 
     def publish(self, records: DataFrame) -> None:
         """Append rows of ``msg_key``, ``msg_value`` and ``msg_time``.
@@ -56,21 +55,31 @@ class FileTopic:
         old ones. Offsets have gaps, because numbering them densely would need a sort.
         """
         spark = records.sparkSession
+        first_offset, published = self._next_offset(spark), Observation()
         positioned = records.withColumns(
             {
                 "msg_partition": F.pmod(F.xxhash64("msg_key"), F.lit(self.partitions)),
-                "msg_offset": F.monotonically_increasing_id() + self._next_offset(spark),
+                "msg_offset": F.monotonically_increasing_id() + first_offset,
             }
-        )
+        ).observe(published, F.expr(f"coalesce(max(msg_offset) + 1, {first_offset}L) AS next"))
         writer = positioned.select(*MESSAGE.fieldNames()).write.format(self.format)
         writer.mode("append").options(**JSON_LINES_OPTIONS).save(self.path)
+        StoragePath(spark, f"{self._high_water(spark)}/{published.get['next']}").create_folder()
 
     def _next_offset(self, spark: SparkSession) -> int:
+        """The mark that the last publisher left. Without one, the offsets are scanned."""
         if not StoragePath(spark, self.path).exists():
             return 0
+        if marks := StoragePath(spark, self._high_water(spark)).child_names():
+            return max(map(int, marks))
         return self.read(spark).selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0]
 
-    def _spread(self, messages: DataFrame, *keys: Column | str) -> DataFrame:
+    def _high_water(self, spark: SparkSession) -> str:
+        """Where the mark lies. Named after the topic's size, it lapses if anyone adds a file."""
+        files, size = StoragePath(spark, self.path).usage()
+        return f"{self.path}/_next_offset/{files}-{size}"
+
+    def _spread(self, messages: DataFrame) -> DataFrame:
         """Give every core some messages when the topic is only a few small files.
 
         Decoding costs far more than this shuffle. A larger topic has splits enough, and is left
@@ -81,7 +90,7 @@ class FileTopic:
         files, size = StoragePath(spark, self.path).usage()
         splits = max(files, size // _SPLIT_BYTES)
         if size >= _WORTH_SPREADING_BYTES and 2 * splits < cores:
-            return messages.repartition(cores, *keys)
+            return messages.repartition(cores, *POSITION)
         return messages
 
 
@@ -90,7 +99,7 @@ class KafkaTopic:
     """A Kafka topic. The session needs the ``spark-sql-kafka-0-10`` package.
 
     Attributes:
-        group_prefix: the start of the consumer group's name; offsets live in the checkpoint.
+        group_prefix: the start of the group's name, for a job that has no named consumer group.
         max_messages_per_batch: bounds a micro-batch, so a long backlog is worked off in steps.
         max_messages_per_task: splits a busy partition between several tasks.
         options: further connector options, such as ``kafka.security.protocol``.
@@ -103,12 +112,12 @@ class KafkaTopic:
     max_messages_per_task: int = 500_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def reader_options(self) -> dict[str, str]:
+    def reader_options(self, group: str | None = None) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            "groupIdPrefix": self.group_prefix,
+            **({"groupIdPrefix": self.group_prefix} if group is None else {"kafka.group.id": group}),
             "maxRecordsPerPartition": str(self.max_messages_per_task),
             **self.options,
         }
@@ -123,9 +132,9 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka_records(spark.read.load(format="kafka", **self.reader_options()))
 
-    def read_stream(self, spark: SparkSession, *keep_together: Column) -> DataFrame:
+    def read_stream(self, spark: SparkSession, group: str | None = None) -> DataFrame:
         """Stream the topic. The connector splits partitions itself, so rows are never spread."""
-        options = {"maxOffsetsPerTrigger": self.max_messages_per_batch, **self.reader_options()}
+        options = {"maxOffsetsPerTrigger": self.max_messages_per_batch} | self.reader_options(group)
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
     def publish(self, records: DataFrame) -> None:

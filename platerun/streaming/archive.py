@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from platerun.schemas import POSITION
 from platerun.sources.topic import JSON_LINES_OPTIONS, FileTopic
 from platerun.streaming.job import StreamingJob
 
@@ -14,8 +15,8 @@ class TopicArchiver(StreamingJob):
     """Copies every message, broken ones too, to one folder per UTC date of arrival.
 
     Spark's file sink records which files belong to which batch, so each message is archived
-    exactly once even across failures. The topic is read in time order, so a task touches few
-    dates and no shuffle is needed.
+    exactly once even across failures. Messages are shuffled by date and a hash of their position,
+    so a batch writes a set number of files per date, however its input is split and ordered.
     """
 
     name = "archive"
@@ -26,10 +27,11 @@ class TopicArchiver(StreamingJob):
         return FileTopic(f"{self.config.output_dir}/{self.name}", format="json")
 
     def start(self, *, drain: bool = False) -> StreamingQuery:
-        date = F.to_date("msg_time")
+        file_no = F.pmod(F.xxhash64(*POSITION), F.lit(self.config.archive_files_per_date))
         writer = (
-            self.config.topic.read_stream(self.spark, date)
-            .withColumn("archive_date", date)
+            self.config.topic.read_stream(self.spark)
+            .withColumn("archive_date", F.to_date("msg_time"))
+            .repartition("archive_date", file_no)
             .writeStream.format("json")
             .partitionBy("archive_date")
             .options(path=self.archive.path, **JSON_LINES_OPTIONS)

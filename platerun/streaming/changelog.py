@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,20 @@ from pyspark.sql import DataFrame
 from platerun.operators import totals
 from platerun.operators.changelog import running_totals
 from platerun.operators.decode import accepted
-from platerun.schemas import ARRIVAL_SCHEMA, POSITION, TOTALS_TABLES, TableSpec, record
-from platerun.sinks.writes import Write
+from platerun.schemas import ARRIVAL, ARRIVAL_SCHEMA, POSITION, TOTALS_TABLES, TableSpec, record
+from platerun.sinks.parquet_table import days_from
+from platerun.sinks.writes import Write, once
 from platerun.streaming.consumer import MicroBatch, TopicConsumer
+from platerun.workspace import materialize
+
+_AMOUNTS = totals.amounts_table("amounts")
+# What each message adds to each of the three totals.
+COUNTED_AMOUNTS = TableSpec(
+    "counted_amounts",
+    record(ARRIVAL_SCHEMA, _AMOUNTS.schema),
+    key=(*POSITION, *totals.KEYS),
+    dated_by="msg_time",
+)
 
 
 def changelog_of(table: TableSpec) -> TableSpec:
@@ -21,25 +32,37 @@ def changelog_of(table: TableSpec) -> TableSpec:
 
 
 class TotalsChangelog(TopicConsumer):
-    """Emits the three running totals after every accepted message.
+    """Emits the three running totals after every accepted message, in order of arrival.
 
     The state holds each key's total at the end of the batch, and the totals in between follow
-    from the batch's own messages. Within a batch the feed is in arrival order, and across
-    batches in the order in which the topic was read.
+    from the messages. If a batch brings one that arrived before some that are already in the feed,
+    those rows are emitted again. So the feed doesn't depend on batching, and a batch reads only as
+    far back as its oldest message.
     """
 
     name = "totals_changelog"
-    tables = tuple(map(changelog_of, TOTALS_TABLES))
+    tables = (COUNTED_AMOUNTS, *map(changelog_of, TOTALS_TABLES))
     columns = totals.INPUT_COLUMNS
+    adds_to_tables = True
 
     def aggregate(self, decoded: DataFrame) -> DataFrame:
         return totals.sum_by_key(totals.keyed_amounts(accepted(decoded)))
 
     def writes(self, batch: MicroBatch) -> Iterable[Write]:
+        feeds = once(partial(self._feeds, batch))
         for table in TOTALS_TABLES:
-            yield partial(self._emit, table, batch)
+            yield partial(self._emit, table, feeds, batch.tag)
+
+    def _feeds(self, batch: MicroBatch) -> DataFrame:
+        counted = self.outputs.parquet_table(COUNTED_AMOUNTS)
+        amounts = counted.upsert(totals.keyed_amounts(batch.orders, kept=ARRIVAL), batch.tag)
+        if not counted.is_unwritten(before=batch.tag):
+            oldest = "string(min(msg_time))", "unix_date(to_date(min(msg_time)))"
+            time, day = amounts.selectExpr(*oldest).first()
+            if time is not None:
+                later = counted.read(before=batch.tag, days=days_from(day))
+                amounts = amounts.union(later.where(f"msg_time >= timestamp_ntz'{time}'"))
+        return materialize(running_totals(_AMOUNTS, amounts, batch.changed), "changelog")
 
-    def _emit(self, table: TableSpec, batch: MicroBatch) -> None:
-        closing = totals.rows_of(table, batch.changed)
-        feed = running_totals(table, totals.contributions(batch.orders), closing)
-        self.outputs.table(changelog_of(table)).upsert(feed, batch.tag)
+    def _emit(self, table: TableSpec, feeds: Callable[[], DataFrame], tag: str) -> None:
+        self.outputs.table(changelog_of(table)).upsert(feeds().dropna(subset=list(table.key)), tag)

@@ -22,19 +22,13 @@ from platerun.operators.decode import accepted, decode_messages, rejected, slim
 from platerun.schemas import ORDER_COLUMNS, POSITION, REJECTS, TableSpec
 from platerun.session import changed_settings
 from platerun.sinks.writes import Write
-from platerun.streaming.job import StreamingJob
-from platerun.workspace import cached, is_single_process
+from platerun.streaming.job import StreamingJob, state_settings
+from platerun.streaming.state_seeds import StateSeeds
+from platerun.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 @dataclass(frozen=True)
@@ -43,11 +37,15 @@ class MicroBatch:
 
     Attributes:
         tag: names the batch, and stays the same when it is redone after a failure.
+        number: counts the batches of a checkpoint from zero.
+        messages: the decoded messages; only the rejected ones unless the consumer needs orders.
         orders: the accepted messages, if the consumer asks for them.
         changed: the current values of the running aggregates that the batch touched.
     """
 
     tag: str
+    number: int
+    messages: DataFrame
     orders: DataFrame | None
     changed: DataFrame | None
 
@@ -64,6 +62,7 @@ class TopicConsumer(StreamingJob):
         adds_to_tables: whether batches add to stored rows instead of overwriting them. Such tables
             start empty with a new checkpoint, or the topic would count twice.
         has_large_state: keeps the state in RocksDB, unless the session names a state store.
+        group: the job's named consumer group, if it has one.
     """
 
     name: str
@@ -73,10 +72,19 @@ class TopicConsumer(StreamingJob):
     quarantines: bool = False
     adds_to_tables: bool = False
     has_large_state: bool = False
+    group: str | None = None
 
     def __init__(self, spark: SparkSession, config: JobConfig) -> None:
         super().__init__(spark, config)
         self._failure: Exception | None = None
+        self._seeds: StateSeeds | None = None
+
+    def prepare(self) -> None:
+        """Runs at every start, once the outputs exist."""
+
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """What the job keeps of each message."""
+        return slim(decode_messages(messages, self.config.zone), self.columns)
 
     def aggregate(self, decoded: DataFrame) -> DataFrame | None:
         """The job's running aggregation over all decoded messages, if it has one."""
@@ -86,8 +94,21 @@ class TopicConsumer(StreamingJob):
     def writes(self, batch: MicroBatch) -> Iterable[Write]:
         """The batch's writes. They run concurrently, and each may be repeated."""
 
+    def reject_writes(self, batch: MicroBatch) -> Iterable[Write]:
+        """The writes for a batch that has rejected messages."""
+        return self.outputs.reject_writes(rejected(batch.messages), batch.tag)
+
+    def after_writes(self, batch: MicroBatch) -> None:
+        """Runs once all of a batch's writes have succeeded."""
+
+    def seeds_from(self, table: TableSpec, columns: Sequence[str]) -> DataFrame:
+        """For ``aggregate``: a stream of the rows in an output that the state may not know."""
+        self._seeds = StateSeeds(self.outputs.parquet_table(table), columns, self.checkpoint)
+        return self._seeds.stream()
+
     def start(self, *, drain: bool = False) -> StreamingQuery:
         self.outputs.create([*self.tables, REJECTS] if self.quarantines else self.tables)
+        self.prepare()
         self._failure = None
         query_id: Future[str] = Future()
         writer = (
@@ -95,7 +116,7 @@ class TopicConsumer(StreamingJob):
             .writeStream.outputMode("update")
             .foreachBatch(lambda rows, number: self._handle(rows, query_id.result(), number))
         )
-        with changed_settings(self.spark, self._state_settings()):
+        with changed_settings(self.spark, state_settings(self.spark, self.has_large_state)):
             query = self._launch(writer, drain)
         query_id.set_result(query.id)
         return query
@@ -113,19 +134,9 @@ class TopicConsumer(StreamingJob):
     def _needs_rejects(self) -> bool:
         return self.quarantines or self.config.strict
 
-    def _state_settings(self) -> dict[str, object]:
-        """How the query keeps its state, as far as the session leaves that open."""
-        settings: dict[str, object] = {}
-        if self.has_large_state and self.spark.conf.get(_STATE_STORE, None) is None:
-            settings |= _STATE_ON_DISK
-        if is_single_process(self.spark) and self.spark.conf.get(_PARTITIONS, None) is None:
-            settings[_PARTITIONS] = self.spark.sparkContext.defaultParallelism
-        return settings
-
     def _stream(self) -> DataFrame:
         """Messages and changed aggregates in one stream; the latter in the struct ``changed``."""
-        messages = self.config.topic.read_stream(self.spark)
-        decoded = slim(decode_messages(messages, self.config.zone), self.columns)
+        decoded = self.decode(self.config.topic.read_stream(self.spark, self.group))
         if not (self.needs_orders or self._needs_rejects):
             return self.aggregate(decoded).selectExpr("struct(*) AS changed")
         shared = _computed_once(decoded)
@@ -145,24 +156,28 @@ class TopicConsumer(StreamingJob):
                     self.outputs.parquet_table(spec).clear()
             with cached(rows):
                 # Computing the batch is what saves its state, even if no write is left to redo.
-                rows.count()
+                reason = "reject_reason" if self._needs_rejects else "NULL"
+                _, rejects = rows.selectExpr("count(*)", f"count({reason})").first()
                 with changed_settings(rows.sparkSession, adaptive):
-                    self._write(rows, f"{query_id}.{number}")
+                    self._write(rows, f"{query_id}.{number}", number, has_rejects=rejects > 0)
         except Exception as error:
             self._failure = error
             raise
         logger.info("Job %s wrote batch %d", self.name, number)
 
-    def _write(self, rows: DataFrame, tag: str) -> None:
-        orders, changed, quarantine = None, None, []
+    def _write(self, rows: DataFrame, tag: str, number: int, has_rejects: bool) -> None:
+        orders, changed = None, None
         if "changed" in rows.columns:
             changed = rows.where("changed IS NOT NULL").select("changed.*")
             rows = rows.where("changed IS NULL").drop("changed")
-        if self._needs_rejects:
-            quarantine = self.outputs.reject_writes(rejected(rows), tag)
         if self.needs_orders:
             orders = accepted(rows).drop("reject_reason", "msg_value")
-        self.outputs.write([*self.writes(MicroBatch(tag, orders, changed)), *quarantine])
+        batch = MicroBatch(tag, number, rows, orders, changed)
+        quarantine = self.reject_writes(batch) if has_rejects else []
+        self.outputs.write([*self.writes(batch), *quarantine])
+        self.after_writes(batch)
+        if self._seeds is not None:
+            self._seeds.skip_written()
 
 
 def _computed_once(decoded: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platerun.functions.addresses import district
 from platerun.functions.money import sum_money
+from platerun.operators.decode import accepted
 from platerun.operators.increments import apply_increments
 from platerun.operators.versions import compare_with_held, last_per_key, signed_changes
 from platerun.schemas import (
@@ -23,9 +25,10 @@ from platerun.schemas import (
     TableSpec,
     record,
 )
-from platerun.sinks.parquet_table import DELETED
+from platerun.sinks.parquet_table import DELETED, days_of
 from platerun.sinks.writes import Write
 from platerun.streaming.consumer import MicroBatch, TopicConsumer
+from platerun.streaming.first_messages import earlier_dates
 from platerun.workspace import cached
 
 COUNTED_ORDERS = TableSpec(
@@ -40,6 +43,7 @@ COUNTED_ORDERS = TableSpec(
     ),
     key=("delivery_id",),
     keep=Keep.LAST_ARRIVAL,
+    dated_by="delivery_date",
 )
 CORRECTED_TOTALS = TableSpec(
     "corrected_totals",
@@ -51,6 +55,7 @@ CORRECTED_TOTALS = TableSpec(
         total_delivery_charge=MONEY,
     ),
     key=("delivery_date", "district"),
+    dated_by="delivery_date",
 )
 
 
@@ -58,7 +63,8 @@ class CorrectedTotals(TopicConsumer):
     """Lets a re-sent order take back what its earlier version added.
 
     A streaming aggregation can't retract, so the job remembers what each id contributes in the
-    table ``counted_orders``, and turns every batch into signed increments.
+    table ``counted_orders``, and turns every batch into signed increments. The state store holds
+    the dates that each id has had, so a batch reads only the dates of its re-sent orders.
     """
 
     name = "corrected_totals"
@@ -71,6 +77,11 @@ class CorrectedTotals(TopicConsumer):
         "delivery_charge",
     )
 
+    def aggregate(self, decoded: DataFrame) -> DataFrame:
+        counted = self.seeds_from(COUNTED_ORDERS, ["delivery_id", "delivery_date"])
+        orders = accepted(decoded).withColumn("delivery_date", F.to_date("delivery_date"))
+        return earlier_dates(orders, ["delivery_id"], "delivery_date", counted)
+
     def writes(self, batch: MicroBatch) -> Iterable[Write]:
         yield partial(self._correct, batch)
 
@@ -82,7 +93,8 @@ class CorrectedTotals(TopicConsumer):
                 "district": district(F.col("delivery_destination")),
             }
         ).selectExpr(*COUNTED_ORDERS.columns)
-        held = counted.read_around(versions.select("delivery_id"), before=batch.tag)
+        days = days_of(batch.changed, "explode(dates)")
+        held = counted.read_keys(versions.select("delivery_id"), before=batch.tag, days=days)
         latest = last_per_key(versions, COUNTED_ORDERS.key)
         with cached(compare_with_held(latest, held, COUNTED_ORDERS).where("wins")) as winners:
             counted.upsert(winners.hint("rebalance"), batch.tag)
@@ -95,5 +107,6 @@ class CorrectedTotals(TopicConsumer):
                     sum_money(F.expr("sign * delivery_charge")).alias("total_delivery_charge"),
                 )
             )
-            changed = apply_increments(increments, totals.read(before=batch.tag), CORRECTED_TOTALS)
+            stored = totals.read(before=batch.tag, days={*days, *days_of(winners, "delivery_date")})
+            changed = apply_increments(increments, stored, CORRECTED_TOTALS)
             totals.upsert(changed.withColumn(DELETED, F.expr("order_count = 0")), batch.tag)

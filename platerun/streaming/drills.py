@@ -7,21 +7,37 @@ outputs.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import time
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from platerun.config import JobConfig
+from platerun.jobs.commands import load_stored_tables
+from platerun.jobs.recovery import apply_recovered
+from platerun.operators.documents import document_text
+from platerun.operators.skew import salted_join
 from platerun.outputs import Outputs, PoisonMessageError
-from platerun.schemas import PAY_PER_DESTINATION
+from platerun.schemas import (
+    DELIVERY_INDEX,
+    INDEX_CONFLICTS,
+    PAY_PER_DESTINATION,
+    POSITION,
+    REJECTS,
+    TableSpec,
+    refusals_of,
+)
+from platerun.sinks.bulk import BulkEndpoint, with_answers
 from platerun.sinks.writes import Write
 from platerun.sources.topic import Topic
 from platerun.streaming.consumer import MicroBatch
+from platerun.streaming.consumer_group import group_lag
 from platerun.streaming.order_stream import OrderStream
-from platerun.workspace import new_workspace
+from platerun.streaming.refusing_index import MapPointGate
+from platerun.workspace import materialize, new_workspace
 
 
 class DrillFailure(RuntimeError):
@@ -78,9 +94,139 @@ def strict_mode_drill(spark: SparkSession, topic: Topic) -> PoisonMessageError |
     return None
 
 
-def _deliver(messages: DataFrame, config: JobConfig) -> None:
-    """Make messages available in the drill's topic folder, unchanged and at their own positions."""
-    messages.write.parquet(config.topic.path, mode="append")
+def recovery_drill(messages: DataFrame, is_early: Column) -> Outputs:
+    """Stream the early messages, apply what the quarantine gives back, and do so for the rest."""
+    spark = messages.sparkSession
+    config = JobConfig.in_new_workspace(spark, "recovery-drill")
+    for part in (is_early, ~is_early):
+        _deliver(messages.where(part), config)
+        OrderStream(spark, config).drain()
+        apply_recovered(spark, config)
+    return Outputs(spark, config)
+
+
+def refusal_drill(spark: SparkSession, topic: Topic) -> DataFrame:
+    """Index the topic behind a stand-in that refuses and throttles; return every message's fate."""
+    config = JobConfig.in_new_workspace(spark, "refusal-drill", topic)
+    job = GatedIndexStream(spark, config, MapPointGate())
+    job.drain()
+    return job.outcomes()
+
+
+def lag_drill(messages: DataFrame, is_late: Column, group: str) -> DataFrame:
+    """Let a consumer group read each partition up to its first late message; return its lag."""
+    spark = messages.sparkSession
+    config = JobConfig.in_new_workspace(spark, "lag-drill", consumer_group=group)
+    stops = messages.where(is_late).groupBy("msg_partition").agg(F.min("msg_offset").alias("stop"))
+    marked = salted_join(messages, materialize(stops, "stops"), ["msg_partition"], "left")
+    _deliver(marked.where("stop IS NULL OR msg_offset < stop").drop("stop"), config)
+    return group_lag(OrderStream(spark, config).drain(), messages)
+
+
+def freshness_drill(messages: DataFrame, feeds: Sequence[Column], input_dir: str) -> DataFrame:
+    """Release the feeds, one by one, to a job that keeps running over the stored history.
+
+    Returns the summary of the outputs after each ``feed_no``, with ``visible_after_ms``: the time
+    from the release to the end of that output's last write, or zero if the feed left it alone.
+    """
+    spark = messages.sparkSession
+    config = JobConfig.in_new_workspace(spark, "freshness", input_dir=input_dir, warm_start=True)
+    load_stored_tables(spark, config)
+    _deliver(messages.limit(0), config)
+    job, summaries, released = _NotesItsWrites(spark, config), [], 0
+    query = job.start()
+    try:
+        # The first batch tells the state of the stored documents, which is no part of any feed.
+        query.processAllAvailable()
+        for feed_no, is_in_feed in enumerate(feeds):
+            released += _deliver(messages.where(is_in_feed), config)
+            release_time = time.monotonic()
+            while job.messages_written < released:
+                query.processAllAvailable()
+            delays = [
+                F.when(F.col("output_name") == name, max(round(1000 * (end - release_time)), 0))
+                for name, end in dict(job.written_at).items()
+            ]
+            delay = F.coalesce(*delays, F.lit(0)).cast("long").alias("visible_after_ms")
+            summary = job.outputs.summary().select(F.lit(feed_no).alias("feed_no"), "*", delay)
+            summaries.append(materialize(summary, "summary"))
+    finally:
+        query.stop()
+    return reduce(DataFrame.union, summaries)
+
+
+def _deliver(messages: DataFrame, config: JobConfig) -> int:
+    """Put messages in the drill's topic folder, unchanged, and return how many they were."""
+    delivered = Observation()
+    messages.observe(delivered, F.count("*").alias("n")).write.parquet(config.topic.path, "append")
+    return delivered.get["n"]
+
+
+class GatedIndexStream(OrderStream):
+    """Keeps the Parquet index, which takes only the documents that ``gate`` admits.
+
+    The gate is asked as a search cluster would be. A refused message is quarantined, and doesn't
+    claim its id.
+    """
+
+    def __init__(self, spark: SparkSession, config: JobConfig, gate: BulkEndpoint) -> None:
+        super().__init__(spark, config, [DELIVERY_INDEX])
+        self._gate = gate
+
+    def decode(self, messages: DataFrame) -> DataFrame:
+        document = F.when(F.isnull("reject_reason"), document_text())
+        decoded = super().decode(messages)
+        documents = decoded.withColumns({"doc_id": F.col("delivery_id"), "doc": document})
+        return with_answers(documents, self._gate, self.config.retry).drop("doc_id", "doc", "status")
+
+    def aggregate(self, decoded: DataFrame) -> DataFrame | None:
+        return super().aggregate(decoded.where("refusal_reason IS NULL"))
+
+    def writes(self, batch: MicroBatch) -> Iterable[Write]:
+        refused = batch.orders.where("refusal_reason IS NOT NULL")
+        yield partial(self.outputs.upsert_few, refusals_of(DELIVERY_INDEX), refused, batch.tag)
+        yield from super().writes(replace(batch, orders=batch.orders.where("refusal_reason IS NULL")))
+
+    def outcomes(self) -> DataFrame:
+        """Each accepted message's position, ``delivery_id`` and ``outcome``, as it was written."""
+        sources = {
+            "created": (DELIVERY_INDEX, "doc_id"),
+            "conflict": (INDEX_CONFLICTS, "doc_id"),
+            "refused": (refusals_of(DELIVERY_INDEX), "delivery_id"),
+        }
+        listings = [
+            self.outputs.read(table).select(
+                *POSITION, F.col(id_column).alias("delivery_id"), F.lit(outcome).alias("outcome")
+            )
+            for outcome, (table, id_column) in sources.items()
+        ]
+        return reduce(DataFrame.union, listings)
+
+
+class _NotesItsWrites(OrderStream):
+    """The job, except that it notes when each output was last written."""
+
+    def __init__(self, spark: SparkSession, config: JobConfig) -> None:
+        super().__init__(spark, config)
+        self.written_at: dict[str, float] = {}
+        self.messages_written = 0
+
+    def writes_to(
+        self, table: TableSpec, batch: MicroBatch, changed_totals: Callable[[], DataFrame]
+    ) -> Iterable[Write]:
+        writes = super().writes_to(table, batch, changed_totals)
+        return [partial(self._noted, table, write) for write in writes]
+
+    def reject_writes(self, batch: MicroBatch) -> Iterable[Write]:
+        return [partial(self._noted, REJECTS, write) for write in super().reject_writes(batch)]
+
+    def after_writes(self, batch: MicroBatch) -> None:
+        super().after_writes(batch)
+        self.messages_written += batch.messages.count()
+
+    def _noted(self, table: TableSpec, write: Write) -> None:
+        write()
+        self.written_at[table.name] = time.monotonic()
 
 
 class _LosesOneAcknowledgement(OrderStream):
@@ -88,8 +234,10 @@ class _LosesOneAcknowledgement(OrderStream):
 
     attempts = 0
 
-    def writes(self, batch: MicroBatch) -> Iterable[Write]:
-        for table, write in zip(self.tables, super().writes(batch), strict=True):
+    def writes_to(
+        self, table: TableSpec, batch: MicroBatch, changed_totals: Callable[[], DataFrame]
+    ) -> Iterable[Write]:
+        for write in super().writes_to(table, batch, changed_totals):
             is_victim = table == PAY_PER_DESTINATION
             yield partial(self._unacknowledged_once, write) if is_victim else write
 

@@ -1,4 +1,4 @@
-"""Deduplicating a stream by first arrival, at a cost per batch that doesn't grow with history.
+"""What a stream remembers of each key, at a cost per batch that doesn't grow with history.
 
 ``dropDuplicates`` would keep an arbitrary row of a batch, and send a whole retry storm to one
 task. An aggregation keeps the right row, and each task reduces its own rows before the shuffle.
@@ -8,29 +8,61 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platerun.schemas import ARRIVAL
 
 
-def first_messages(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+def first_messages(
+    stream: DataFrame, key: Sequence[str], seeds: DataFrame | None = None, **also: Column
+) -> DataFrame:
     """Each key's first message, emitted in update mode by the batch that brings it.
 
     Partitions aren't read in step, so a later batch can bring a message that arrived earlier
     still. It is then emitted too, with the added column ``overtakes`` set.
+
+    Args:
+        seeds: messages that count as seen before, and are never emitted themselves.
+        also: further aggregates over all of a key's messages.
     """
     others = [name for name in stream.columns if name not in (*key, *ARRIVAL)]
-    # In a stream this is the batch's start time, which stays the same if the batch is redone.
-    this_batch = F.current_timestamp()
     return (
-        stream.withColumn("batch", this_batch)
+        _with_batch(stream, seeds)
         .groupBy(*key)
         .agg(
             F.min(F.struct(*ARRIVAL, "batch", *others)).alias("first"),
             (F.min("batch") != F.max("batch")).alias("overtakes"),
+            *[aggregate.alias(name) for name, aggregate in also.items()],
         )
-        .where(F.col("first.batch") == this_batch)
-        .select(*key, "first.*", "overtakes")
+        .where(F.col("first.batch") == _this_batch())
+        .select(*key, "first.*", "overtakes", *also)
         .drop("batch")
     )
+
+
+def earlier_dates(stream: DataFrame, key: Sequence[str], date: str, seeds: DataFrame) -> DataFrame:
+    """All the ``dates`` of each key that a batch brings and that was seen before, or seeded."""
+    return (
+        _with_batch(stream.select(*key, date), seeds)
+        .groupBy(*key)
+        .agg(
+            F.collect_set(F.to_date(date)).alias("dates"),
+            F.min("batch").alias("first_batch"),
+            F.max("batch").alias("last_batch"),
+        )
+        .where((F.col("last_batch") == _this_batch()) & (F.col("first_batch") != _this_batch()))
+        .select("dates")
+    )
+
+
+def _with_batch(stream: DataFrame, seeds: DataFrame | None) -> DataFrame:
+    stream = stream.withColumn("batch", _this_batch())
+    if seeds is None:
+        return stream
+    return stream.unionByName(seeds.withColumn("batch", F.timestamp_seconds(F.lit(0))))
+
+
+def _this_batch() -> Column:
+    """In a stream this is the batch's start time, which stays the same if the batch is redone."""
+    return F.current_timestamp()

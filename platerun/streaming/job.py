@@ -9,6 +9,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platerun.config import JobConfig
 from platerun.outputs import Outputs
+from platerun.workspace import is_single_process
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def state_settings(spark: SparkSession, is_large: bool) -> dict[str, object]:
+    """How a query keeps its state, as far as the session leaves that open."""
+    settings: dict[str, object] = {}
+    if is_large and spark.conf.get(_STATE_STORE, None) is None:
+        settings |= _STATE_ON_DISK
+    if is_single_process(spark) and spark.conf.get(_PARTITIONS, None) is None:
+        settings[_PARTITIONS] = spark.sparkContext.defaultParallelism
+    return settings
 
 
 class StreamingJob(ABC):
@@ -29,6 +48,11 @@ class StreamingJob(ABC):
     def checkpoint(self) -> str:
         return f"{self.config.checkpoint_dir}/{self.name}"
 
+    @property
+    def trigger_ms(self) -> int:
+        """How often the running job looks for new input."""
+        return 1000 * self.config.trigger_seconds
+
     @abstractmethod
     def start(self, *, drain: bool = False) -> StreamingQuery:
         """Start or resume the job. With ``drain`` it ends after the input available now."""
@@ -46,4 +70,4 @@ class StreamingJob(ABC):
         writer = writer.option("checkpointLocation", self.checkpoint)
         if drain:
             return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{self.config.trigger_seconds} seconds").start()
+        return writer.trigger(processingTime=f"{self.trigger_ms} milliseconds").start()

@@ -17,19 +17,24 @@ from platerun.schemas import (
     INT,
     LONG,
     MONEY,
+    POSITION,
     TEXT,
     WALL_CLOCK,
-    Keep,
     TableSpec,
     record,
 )
-from platerun.sinks.parquet_table import DELETED
+from platerun.sinks.parquet_table import DELETED, ParquetTable, days_from, days_of
 from platerun.sinks.writes import Write
 from platerun.streaming.consumer import MicroBatch, TopicConsumer
 from platerun.streaming.first_messages import first_messages
+from platerun.workspace import materialize
 
 ZOOM = 14
 _TILE = ["tile_x", "tile_y"]
+_SUMS = ["order_count", "total_food_price"]
+_NEWEST = ["newest_time", "newest_delivery_id"]
+# The last step reaches across every date that an order can have.
+_LOOK_BACK_DAYS = (7, 120, 4_000_000)
 
 # What each id counts as. An order that isn't located has a null tile.
 MAPPED_ORDERS = TableSpec(
@@ -42,8 +47,8 @@ MAPPED_ORDERS = TableSpec(
         tile_x=INT,
         tile_y=INT,
     ),
-    key=("delivery_id",),
-    keep=Keep.FIRST_ARRIVAL,
+    key=("delivery_id", *POSITION),
+    dated_by="delivery_date",
 )
 LIVE_MAP = TableSpec(
     "live_map",
@@ -63,8 +68,8 @@ class LiveMap(TopicConsumer):
     """Counts each id once, by its first message, as the document index does.
 
     New ids are added to their tiles. In the rare case that a batch brings a message older than
-    the one already counted for its id, the tile that loses the order is counted afresh. Only then
-    is ``mapped_orders`` read.
+    the one already counted for its id, that order is taken out of its tile. Only then is
+    ``mapped_orders`` read, on the dates that the state store holds for the id.
     """
 
     name = "live_map"
@@ -75,23 +80,44 @@ class LiveMap(TopicConsumer):
     has_large_state = True
 
     def aggregate(self, decoded: DataFrame) -> DataFrame:
-        return first_messages(_with_tile(accepted(decoded)), ["delivery_id"])
+        dates = F.collect_set(F.to_date("delivery_date"))
+        return first_messages(_with_tile(accepted(decoded)), ["delivery_id"], dates=dates)
 
     def writes(self, batch: MicroBatch) -> Iterable[Write]:
         yield partial(self._update, batch)
 
     def _update(self, batch: MicroBatch) -> None:
         mapped, live_map = map(self.outputs.parquet_table, self.tables)
-        added = _tiles_of(mapped.upsert(batch.changed.hint("rebalance"), batch.tag))
-        stored = live_map.read(before=batch.tag).join(added, _TILE, "left_semi")
-        changed = _combine(added.unionByName(stored))
-        overtaken = batch.changed.where("overtakes").select("delivery_id")
-        if not overtaken.isEmpty():
-            replaced = mapped.read_around(overtaken, batch.tag).join(overtaken, "delivery_id")
-            vacated = replaced.select(*_TILE).dropna().distinct()
-            recounted = vacated.join(_tiles_of(mapped.read()), _TILE, "left")
-            changed = changed.join(vacated, _TILE, "left_anti").unionByName(recounted)
-        live_map.upsert(changed.withColumn(DELETED, F.isnull("order_count")), batch.tag)
+        overtaking = batch.changed.where("overtakes")
+        days = days_of(overtaking, "explode(dates)")
+        leaving = mapped.read_keys(overtaking.select("delivery_id"), before=batch.tag, days=days)
+        coming = batch.changed.select(*MAPPED_ORDERS.columns, F.lit(False).alias(DELETED))
+        changes = coming.unionByName(leaving.withColumn(DELETED, F.lit(True)))
+        added = _tiles_of(mapped.upsert(changes.hint("rebalance"), batch.tag))
+        stored = live_map.read_keys(changes.select(*_TILE), before=batch.tag)
+        tiles = _combine(added.unionByName(stored))
+        if days:
+            tiles = _without(tiles, _tiles_of(leaving), mapped, max(days))
+        live_map.upsert(tiles.withColumn(DELETED, F.expr("order_count = 0")), batch.tag)
+
+
+def _without(tiles: DataFrame, left: DataFrame, mapped: ParquetTable, last_day: int) -> DataFrame:
+    """Take orders out of their tiles. A tile that loses its newest looks back for the next one."""
+    is_lost = "newest_time = left.newest_time AND newest_delivery_id = left.newest_delivery_id"
+    tiles = tiles.join(left.selectExpr(*_TILE, "struct(*) AS left"), _TILE, "left").selectExpr(
+        *_TILE,
+        *[f"{name} - coalesce(left.{name}, 0) AS {name}" for name in _SUMS],
+        *[f"if({is_lost}, NULL, {name}) AS {name}" for name in _NEWEST],
+    )
+    for days_back in _LOOK_BACK_DAYS:
+        tiles = materialize(tiles, "tiles")
+        searching = tiles.where("order_count > 0 AND newest_time IS NULL").select(*_TILE)
+        if searching.isEmpty():
+            break
+        recent = mapped.read(days=days_from(last_day - days_back)).join(searching, _TILE)
+        found = _tiles_of(recent).withColumns(dict.fromkeys(_SUMS, F.lit(0)))
+        tiles = _combine(tiles.unionByName(found))
+    return tiles
 
 
 def _with_tile(orders: DataFrame) -> DataFrame:

@@ -6,18 +6,22 @@ first, and the totals count every one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platerun.config import JobConfig
 from platerun.operators import totals
 from platerun.operators.decode import accepted
-from platerun.schemas import ORDER_OUTPUTS, TOTALS_TABLES, TableSpec
-from platerun.sinks.parquet_table import ParquetTable
-from platerun.sinks.writes import Write
+from platerun.schemas import DELIVERY_INDEX, ORDER_OUTPUTS, TOTALS_TABLES, TableSpec
+from platerun.sinks.document_index import CREATOR_COLUMNS, create_requests
+from platerun.sinks.writes import Write, once
 from platerun.sources.tables import stored_deliveries
 from platerun.streaming.consumer import MicroBatch, TopicConsumer
+from platerun.streaming.consumer_group import commit_offsets
+from platerun.streaming.first_messages import first_messages
+from platerun.streaming.running_totals import RunningTotals
 
 
 class OrderStream(TopicConsumer):
@@ -25,10 +29,12 @@ class OrderStream(TopicConsumer):
 
     Totals are written as absolute values, so a repeated write changes nothing. Without a
     checkpoint the job starts from the earliest message with totals of zero, and overwrites stored
-    totals as it catches up.
+    totals as it catches up. Which ids a Parquet index has is kept in the state store, so no batch
+    has to search the index.
     """
 
     quarantines = True
+    has_large_state = True
 
     def __init__(
         self, spark: SparkSession, config: JobConfig, tables: Sequence[TableSpec] = ORDER_OUTPUTS
@@ -36,33 +42,56 @@ class OrderStream(TopicConsumer):
         super().__init__(spark, config)
         self.tables = tuple(tables)
         self.name = "orders" if self.tables == ORDER_OUTPUTS else "-".join(t.name for t in tables)
-        self.needs_orders = any(table not in TOTALS_TABLES for table in tables)
-        if not self.needs_orders:
-            self.columns = totals.INPUT_COLUMNS
+        self.group = config.consumer_group
+        self.running_totals = RunningTotals(self.outputs, self.checkpoint)
         self._totals_tables = [table for table in tables if table in TOTALS_TABLES]
+        self._has_parquet_index = DELIVERY_INDEX in tables and config.search is None
+        if len(self._totals_tables) == len(tables):
+            self.columns = totals.INPUT_COLUMNS
+
+    @property
+    def trigger_ms(self) -> int:
+        return min(self.config.flush_ms, super().trigger_ms)
+
+    def prepare(self) -> None:
+        """For a warm start, the stored orders' totals are the first that a checkpoint counts."""
+        counted = self.running_totals.counted
+        if self.config.warm_start and self._totals_tables and counted.write_count() <= 1:
+            history = stored_deliveries(self.spark, self.config.require_input_dir())
+            opening = once(partial(self.running_totals.add, self._amounts(history), "opening"))
+            self.outputs.write(self._totals_write(table, opening) for table in self._totals_tables)
 
     def aggregate(self, decoded: DataFrame) -> DataFrame | None:
-        if not self._totals_tables:
+        if not self._has_parquet_index:
             return None
-        amounts = totals.keyed_amounts(accepted(decoded), self._totals_tables)
-        if self.config.warm_start:
-            amounts = amounts.unionByName(self._opening_totals())
-        return totals.sum_by_key(amounts)
+        indexed = self.seeds_from(DELIVERY_INDEX, CREATOR_COLUMNS)
+        return first_messages(create_requests(accepted(decoded)), ["doc_id"], indexed)
 
     def writes(self, batch: MicroBatch) -> Iterable[Write]:
-        return self.outputs.order_writes(self.tables, batch.orders, batch.changed, batch.tag)
-
-    def _opening_totals(self) -> DataFrame:
-        """The stored orders' totals as a second stream source.
-
-        They are summed once and saved with the checkpoint, which then tracks them like messages.
-        So they enter the state exactly once, however often the job restarts.
-        """
-        history = stored_deliveries(self.spark, self.config.require_input_dir())
-        summed = totals.sum_by_key(totals.keyed_amounts(history, self._totals_tables))
-        spec = TableSpec("opening_totals", summed.schema, key=())
-        saved = ParquetTable(self.spark, self.checkpoint, spec)
-        if saved.is_unwritten():
-            saved.replace(summed)
-        (folder,) = saved.live_folders()
-        return self.spark.readStream.schema(spec.schema).parquet(folder)
+        changed = once(lambda: self.running_totals.add(self._amounts(batch.orders), batch.tag))
+        for table in self.tables:
+            yield from self.writes_to(table, batch, changed)
+
+    def writes_to(
+        self, table: TableSpec, batch: MicroBatch, changed_totals: Callable[[], DataFrame]
+    ) -> Iterable[Write]:
+        """The writes that bring one output up to date."""
+        if table in TOTALS_TABLES:
+            return [self._totals_write(table, changed_totals, batch.tag)]
+        if table == DELIVERY_INDEX and self._has_parquet_index:
+            index = self.outputs.index()
+            steps = index.add_firsts, index.add_conflicts
+            return [partial(step, batch.orders, batch.changed, batch.tag) for step in steps]
+        return self.outputs.order_writes([table], batch.orders, None, batch.tag)
+
+    def after_writes(self, batch: MicroBatch) -> None:
+        if self.group is not None:
+            self.outputs.write([partial(commit_offsets, self.outputs, batch)])
+
+    def _amounts(self, orders: DataFrame) -> DataFrame:
+        return totals.with_all_columns(totals.keyed_amounts(orders, self._totals_tables))
+
+    def _totals_write(
+        self, table: TableSpec, changed: Callable[[], DataFrame], tag: str | None = None
+    ) -> Write:
+        return lambda: self.outputs.table(table).upsert(totals.rows_of(table, changed()), tag)

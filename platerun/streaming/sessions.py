@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platerun.functions.money import sum_money
 from platerun.schemas import LONG, MONEY, TEXT, WALL_CLOCK, TableSpec, record
-from platerun.sinks.parquet_table import DELETED
+from platerun.sinks.parquet_table import DELETED, days_of
 from platerun.sinks.writes import Write
 from platerun.streaming.consumer import MicroBatch, TopicConsumer
 
@@ -26,6 +26,8 @@ CUSTOMER_SESSIONS = TableSpec(
         total_food_price=MONEY,
     ),
     key=("user_id", "session_start"),
+    # The few sessions that outlast a day have no date, and are read in every batch.
+    dated_by="if(session_end <= session_start + INTERVAL 1 DAY, session_start, NULL)",
 )
 
 
@@ -33,7 +35,8 @@ class CustomerSessions(TopicConsumer):
     """Merges each batch into the stored sessions of the accounts that it touches.
 
     Spark's session windows can't be updated without a watermark, and here a message may come
-    months late and join two old sessions. So the session table itself is the state.
+    months late and join two old sessions. So the session table itself is the state, and a batch
+    reads it only around the dates of its own orders.
     """
 
     name = "customer_sessions"
@@ -47,7 +50,10 @@ class CustomerSessions(TopicConsumer):
     def _update(self, batch: MicroBatch) -> None:
         sessions = self.outputs.parquet_table(CUSTOMER_SESSIONS)
         orders = batch.orders.where("user_id IS NOT NULL")
-        stored = sessions.read_around(orders.select("user_id"), before=batch.tag)
+        earliest = f"to_date(delivery_date - INTERVAL {MAX_GAP}) - 1"
+        latest = f"to_date(delivery_date + INTERVAL {MAX_GAP})"
+        days = {None, *days_of(orders, f"explode(sequence({earliest}, {latest}))")}
+        stored = sessions.read_keys(orders.select("user_id"), before=batch.tag, days=days)
         sessions.upsert(session_changes(stored, orders), batch.tag)
 
 

@@ -13,7 +13,7 @@ from platerun.functions.clock import start_of_hour
 from platerun.operators.decode import accepted
 from platerun.operators.increments import apply_increments
 from platerun.schemas import ARRIVAL, LONG, TEXT, WALL_CLOCK, TableSpec, record
-from platerun.sinks.parquet_table import DELETED
+from platerun.sinks.parquet_table import DELETED, days_of
 from platerun.sinks.writes import Write
 from platerun.streaming.consumer import MicroBatch, TopicConsumer
 from platerun.streaming.first_messages import first_messages
@@ -26,9 +26,14 @@ PRIOR_DAYS = 7
 _SLOT_SCHEMA = record(district=TEXT, hour_start=WALL_CLOCK)
 _SLOT = _SLOT_SCHEMA.fieldNames()
 
-HOURLY_ORDERS = TableSpec("hourly_orders", record(_SLOT_SCHEMA, order_count=LONG), tuple(_SLOT))
+HOURLY_ORDERS = TableSpec(
+    "hourly_orders", record(_SLOT_SCHEMA, order_count=LONG), tuple(_SLOT), dated_by="hour_start"
+)
 SURGE_ALERTS = TableSpec(
-    "surge_alerts", record(_SLOT_SCHEMA, order_count=LONG, prior_count=LONG), tuple(_SLOT)
+    "surge_alerts",
+    record(_SLOT_SCHEMA, order_count=LONG, prior_count=LONG),
+    tuple(_SLOT),
+    dated_by="hour_start",
 )
 
 
@@ -61,12 +66,14 @@ class SurgeAlerts(TopicConsumer):
     def _update(self, batch: MicroBatch) -> None:
         counts, alerts = map(self.outputs.parquet_table, self.tables)
         increments = batch.changed.groupBy(*_SLOT).agg(F.count("*").alias("order_count"))
-        stored = counts.read_around(increments.select(*_SLOT), before=batch.tag)
+        days = days_of(batch.changed, "hour_start")
+        stored = counts.read_keys(increments.select(*_SLOT), before=batch.tag, days=days)
         changed = counts.upsert(apply_increments(increments, stored, HOURLY_ORDERS), batch.tag)
 
-        nearby = counts.read_around(_same_hour(changed, -PRIOR_DAYS, PRIOR_DAYS))
+        days = {day + shift for day in days for shift in range(-PRIOR_DAYS, PRIOR_DAYS + 1)}
+        nearby = counts.read_keys(_same_hour(changed, -PRIOR_DAYS, PRIOR_DAYS), days=days)
         judged = _judge(nearby).join(_same_hour(changed, 0, PRIOR_DAYS), _SLOT, "left_semi")
-        standing = alerts.read(before=batch.tag).selectExpr(*_SLOT, "true AS was_surge")
+        standing = alerts.read(before=batch.tag, days=days).selectExpr(*_SLOT, "true AS was_surge")
         updates = judged.join(standing, _SLOT, "left").where("is_surge OR was_surge")
         alerts.upsert(updates.withColumn(DELETED, F.expr("NOT is_surge")), batch.tag)
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WORK_DIR_VARIABLE = "PLATERUN_WORK_DIR"
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -21,7 +22,8 @@ def is_single_process(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-process session may leave it unset; it then gets a temporary folder.
+    Only a single-process session may leave it unset; it then works in the folder that the
+    environment variable ``PLATERUN_WORK_DIR`` names, or else in Spark's warehouse folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -29,8 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_single_process(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="platerun-"))
-    return context.getCheckpointDir()
+    return os.environ.get(WORK_DIR_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:

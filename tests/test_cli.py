@@ -25,6 +25,7 @@ def config_file(config, awkward_tables, tmp_path):
         f'input_dir = "{awkward_tables}"\n'
         f'output_dir = "{config.output_dir}"\n'
         f'checkpoint_dir = "{config.checkpoint_dir}"\n'
+        'consumer_group = "tests"\nerase_before = 2024-08-01\n'
         f'topic.path = "{config.topic.path}"\n'
     )
     return path

@@ -7,13 +7,23 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
+import pytest
 
-from platerun.schemas import DELIVERY_INFORMATION, PAY_PER_CATEGORY, RELATIONAL_TABLES
+from platerun.schemas import DELIVERY_INFORMATION, PAY_PER_CATEGORY, RELATIONAL_TABLES, refusals_of
+from platerun.sinks import database
 from platerun.sinks.database import Database, DatabaseTable
-from platerun.sinks.dialects import PostgreSQL
+from platerun.sinks.dialects import Derby, PostgreSQL
 from platerun.streaming.order_stream import OrderStream
 from tests.comparing import assert_outputs_match_sql, assert_same_rows
-from tests.samples import deliver, frame, read_rows, shuffled_batches, stored_order
+from tests.samples import (
+    deliver,
+    frame,
+    messages_of,
+    order_json,
+    read_rows,
+    shuffled_batches,
+    stored_order,
+)
 
 
 def version(second, **changes):
@@ -59,23 +69,64 @@ def test_only_a_later_message_replaces_a_row_and_does_so_wholly(spark):
     assert_same_rows(table.read(), [latest.values()])
 
 
+@pytest.mark.parametrize("concurrently", [False, True])
+def test_no_statement_exceeds_a_batch_and_a_failure_between_two_does_no_harm(
+    spark, monkeypatch, concurrently
+):
+    monkeypatch.setattr(Derby, "merges_concurrently", concurrently)
+    table = DatabaseTable(spark, replace(Database.in_memory(), connections=2), PAY_PER_CATEGORY)
+    table.create()
+    changed, transact, fail_at = [], database._transact, []
+
+    def watched(connection, *statements):
+        if len(statements) > 1 and fail_at and fail_at.pop():
+            raise ConnectionError("lost between two chunks")
+        changed.extend(transact(connection, *statements))
+
+    def totals(count, amount):
+        rows = [(date(2024, 1, 5), f"c{n}", Decimal(amount)) for n in range(count)]
+        return frame(spark, PAY_PER_CATEGORY.schema, rows)
+
+    monkeypatch.setattr(database, "_transact", watched)
+    table.upsert(totals(2600, 1))
+    fail_at += [True, False]
+    with pytest.raises(ConnectionError):
+        table.upsert(totals(2700, 2))
+    assert 0 < table.read().where("total_food_price = 2").count() < 2700
+    table.upsert(totals(2700, 2))
+    assert max(changed) == 1000
+    assert_same_rows(table.read(), totals(2700, 2).collect())
+
+
+def test_an_order_that_the_database_cannot_hold_is_quarantined(spark, config, monkeypatch):
+    monkeypatch.setattr(Derby, "forbidden_character", PostgreSQL.forbidden_character)
+    config = replace(config, database=Database.in_memory())
+    deliver(config, messages_of([order_json(), order_json(foodCategory="nul\0")]))
+    outputs = OrderStream(spark, config, [DELIVERY_INFORMATION, PAY_PER_CATEGORY]).drain()
+    for table in (DELIVERY_INFORMATION, PAY_PER_CATEGORY):
+        assert_same_rows(outputs.read(table).select("food_category"), [("국수",)])
+    refusals = outputs.read(refusals_of(DELIVERY_INFORMATION)).select("msg_offset", "refusal_reason")
+    assert_same_rows(refusals, [(1, "U+0000 in food_category")])
+
+
 def test_the_postgresql_statements_upsert_on_a_compatible_engine():
     spec, dialect, connection = DELIVERY_INFORMATION, PostgreSQL(), duckdb.connect()
     for exists in (False, True):
         connection.execute(";".join(dialect.create_target(spec, exists)))
     for second in (2, 3, 1):
-        staging, row = f"staging_{second}", [*version(second, food_price=second).values(), 7]
+        staging, row = f"staging_{second}", [*version(second, food_price=second).values(), 7, 0]
         connection.execute(dialect.create_staging(spec, staging))
         insert = f"INSERT INTO {staging} VALUES ({', '.join('?' * len(row))})"
         connection.executemany(insert, [row, row])
-        connection.execute(";".join(dialect.merge(spec, staging)))
+        connection.execute(dialect.index_staging(staging))
+        connection.execute(";".join(dialect.merge(spec, staging, chunk=0)))
     assert connection.sql(f"SELECT food_price FROM {spec.name}").fetchall() == [(3.0,)]
 
 
 def test_connection_options_come_from_the_settings_and_the_password_stays_out_of_logs():
     # The address and the credentials are made up for the test.
-    database = Database("jdbc:postgresql://db.example/orders", "writer", "made-up-secret")
-    options = database.jdbc_options()
+    settings = Database("jdbc:postgresql://db.example/orders", "writer", "made-up-secret")
+    options = settings.jdbc_options()
     assert (options["user"], options["password"]) == ("writer", "made-up-secret")
     assert options["batchsize"] == "1000"
-    assert "made-up-secret" not in repr(database)
+    assert "made-up-secret" not in repr(settings)

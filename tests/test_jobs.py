@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+from dataclasses import replace
 from datetime import date, timedelta
+from pathlib import Path
 
 from platerun.jobs import backfill, merge, publish, quarantine, restate
 from platerun.jobs.coordinates import repair_coordinates
@@ -25,6 +27,8 @@ from platerun.schemas import (
     REJECTS,
     STORED_ORDER,
 )
+from platerun.sinks.parquet_table import ParquetTable
+from platerun.streaming.order_stream import OrderStream
 from tests import brute_force
 from tests.comparing import (
     assert_documents_of,
@@ -60,8 +64,20 @@ def assert_previews_show_their_documents(previews):
 def test_a_backfill_run_twice_leaves_the_streams_outputs(spark, config, awkward_tables):
     deliver(config, read_rows(awkward_tables, "order_messages"))
     backfill.backfill_from_topic(spark, config)
+    written = sorted(Path(config.output_dir).rglob("*"))
     outputs = backfill.backfill_from_topic(spark, config)
     assert_outputs_match_sql(outputs, [*ORDER_OUTPUTS, REJECTS], awkward_tables)
+    assert sorted(Path(config.output_dir).rglob("*")) == written
+
+
+def test_a_warm_start_backfill_changes_nothing_that_the_stream_wrote(spark, config, awkward_tables):
+    config = replace(config, warm_start=True, input_dir=str(awkward_tables))
+    deliver(config, read_rows(awkward_tables, "order_messages"))
+    outputs = OrderStream(spark, config).drain()
+    streamed = {spec: outputs.read(spec).collect() for spec in (*ORDER_OUTPUTS, INDEX_CONFLICTS)}
+    backfill.backfill_from_topic(spark, config)
+    for spec, rows in streamed.items():
+        assert_same_rows(outputs.read(spec), rows)
 
 
 def test_rebuilt_totals_replace_the_old_ones(spark, outputs):
@@ -115,6 +131,23 @@ def test_indexing_never_touches_an_existing_document(spark, outputs):
     assert_same_rows(outputs.read(INDEX_CONFLICTS).select("msg_offset"), [(0,), (2,)])
     merge.index_messages(outputs, messages)
     assert_same_rows(outputs.read(DELIVERY_INDEX), documents)
+    assert outputs.read(INDEX_CONFLICTS).count() == 2
+
+
+def test_a_retried_write_turns_no_created_document_into_a_conflict(spark, outputs, monkeypatch):
+    load_history(outputs, DELIVERY_INDEX, frame(spark, DOCUMENT, [("A", "{}")]))
+    failures, upsert = [ConnectionError("no answer")], ParquetTable.upsert
+
+    def conflicts_fail_once(table, rows, tag=None):
+        if table.spec == INDEX_CONFLICTS and failures:
+            raise failures.pop()
+        return upsert(table, rows, tag)
+
+    monkeypatch.setattr(ParquetTable, "upsert", conflicts_fail_once)
+    messages = frame(spark, MESSAGE, messages_of(order_json(deliveryId=id_) for id_ in "ABBC"))
+    merge.index_messages(outputs, messages)
+    assert not failures
+    assert_same_rows(outputs.read(INDEX_CONFLICTS).select("msg_offset"), [(0,), (2,)])
 
 
 def test_restating_moves_an_order_between_dates_once(spark, outputs):
@@ -131,6 +164,11 @@ def test_restating_moves_an_order_between_dates_once(spark, outputs):
     totals = outputs.read(restate.DAILY_CATEGORY_TOTALS)
     assert_same_rows(totals, [(fourth, "국수", 1, 12000), (sixth, "국수", 1, 7)])
 
+    moved_back = messages_of([order_json(), order_json(foodPrice=8)])[1:]
+    restate.apply_increment(outputs, frame(spark, MESSAGE, moved_back), "sunday-again")
+    totals = outputs.read(restate.DAILY_CATEGORY_TOTALS)
+    assert_same_rows(totals, [(fourth, "국수", 1, 12000), (fifth, "국수", 1, 8)])
+
 
 def test_repairing_coordinates_changes_nothing_else(spark, outputs):
     others = [stored_order("fine"), stored_order("lost", lat=0, delivery_destination=None)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -65,10 +65,12 @@ def test_disorder_a_crash_and_a_lost_checkpoint_do_not_matter(
         assert_matches_sql(outputs.read(result), sql_for(name), awkward_tables)
 
 
-def test_the_changelog_carries_on_from_batch_to_batch(spark, config, awkward_tables, as_if_large):
+def test_the_changelog_is_in_arrival_order_however_the_batches_fall(
+    spark, config, awkward_tables, as_if_large
+):
     messages = read_rows(awkward_tables, "order_messages")
     messages.sort(key=lambda message: [message[name] for name in ARRIVAL])
-    for batch in (messages[:300], messages[300:]):
+    for batch in (messages[:150], *shuffled_batches(messages[150:], 3)):
         outputs = after(TotalsChangelog(spark, config), batch)
     for feed in map(changelog_of, TOTALS_TABLES):
         assert_matches_sql(outputs.read(feed).drop("msg_time"), sql_for(feed.name), awkward_tables)
@@ -89,6 +91,24 @@ def test_an_order_leaves_the_map_if_its_true_first_message_has_no_position(spark
     assert tiles == [1, 0, 0]
 
 
+def test_a_tile_that_loses_its_newest_order_finds_the_next_however_old(spark, config):
+    job = LiveMap(spark, config)
+    old = order_json(deliveryId="old", deliveryDate="2021-01-01", foodPrice=7)
+    first, *later = messages_of([order_json(destinationLat=0), order_json(), old])
+    after(job, later)
+    tiles = after(job, [first]).read(LIVE_MAP)
+    assert_same_rows(tiles.drop("tile_x", "tile_y"), [(1, 7, datetime(2021, 1, 1, 9), "old")])
+
+
+def test_a_session_of_many_days_keeps_growing_at_both_ends(spark, config):
+    job, start = CustomerSessions(spark, config), datetime(2024, 10, 5)
+    times = [start + timedelta(minutes=30 * step) for step in range(150)]
+    messages = messages_of(order_json(deliveryDate=f"{time.isoformat()}+0900") for time in times)
+    for batch in (messages[1:9], messages[9:-1], messages[-1:], messages[:1]):
+        sessions = after(job, batch).read(CUSTOMER_SESSIONS)
+    assert_same_rows(sessions.drop("user_id", "total_food_price"), [(start, times[-1], 150)])
+
+
 def test_a_day_closes_at_two_in_the_morning_sharp(spark, config):
     on_time, late = messages_of([order_json(foodPrice=1), order_json(foodPrice=2)])
     on_time["msg_time"] = datetime(2024, 10, 5, 16, 59, 59, 999000)

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from platerun.operators import key_filter
 from platerun.operators.components import connected_components
 from platerun.operators.ordered_groups import (
     First,
@@ -107,16 +106,6 @@ def test_windows_over_marked_rows_share_their_shuffle(skewed, many_tasks):
     assert shuffles(groups.in_pieces(skewed)) < shuffles(skewed)
 
 
-@pytest.mark.parametrize(("words", "most_strays"), [(2**22, 1), (128, 400), (2, 9000)])
-def test_a_key_filter_loses_no_match_however_full_it_is(spark, monkeypatch, words, most_strays):
-    monkeypatch.setattr(key_filter, "_WORDS", words)
-    keys = spark.range(900).selectExpr("int(id) AS id")
-    parts = key_filter.split_by_keys(spark.range(9900), keys)
-    possible, others = ([row.id for row in part.collect()] for part in parts)
-    assert sorted(possible + others) == list(range(9900))
-    assert set(range(900)) <= set(possible) and len(possible) <= 900 + most_strays
-
-
 def test_percentiles_are_the_values_at_their_positions(skewed, as_if_large):
     percents = (1, 50, 90, 100)
     groups = defaultdict(list)

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from platerun.filesystem import StoragePath
 from platerun.schemas import ARRIVAL_SCHEMA, INT, TEXT, Keep, TableSpec, record
 from platerun.sinks import parquet_table
-from platerun.sinks.parquet_table import DELETED, ParquetTable, obsolete_folders
+from platerun.sinks.parquet_table import DELETED, ParquetTable, days_from
+from platerun.sinks.segments import live_segments, new_segment, obsolete_folders
 from tests.comparing import physical_plan
 from tests.samples import frame
 
@@ -48,7 +51,7 @@ def test_upserts_insert_replace_and_delete(spark, table):
     assert content(earlier) == {"a": 1, "b": 2, "c": 3}
 
 
-def test_a_batch_is_stored_once_and_can_be_read_around(spark, table):
+def test_a_batch_is_stored_once_and_can_be_read_keys(spark, table):
     table.upsert(rows(spark, a=1), "batch.0")
     table.upsert(rows(spark, a=2), "batch.1")
     assert content(table.upsert(rows(spark, a=99), "batch.1")) == {"a": 2}
@@ -89,7 +92,7 @@ def test_columns_that_are_not_asked_for_are_not_scanned(spark, table):
     table.upsert(rows(spark, a=1, b=2))
     table.upsert(rows(spark, b=None))
     keys = frame(spark, "key string", [("a",), ("b",)])
-    for read in (table.read(columns=["key"]), table.read_around(keys, columns=["key"])):
+    for read in (table.read(columns=["key"]), table.read_keys(keys, columns=["key"])):
         assert "value#" not in physical_plan(read)
         assert [row.key for row in read.collect()] == ["a"]
 
@@ -121,10 +124,10 @@ def test_arrival_rules_ignore_the_order_of_writes(spark, tmp_path, keep, expecte
     assert content(table.read()) == expected
 
 
-def test_reading_around_keys_gives_their_current_rows(spark, table):
+def test_reading_keys_gives_their_current_rows(spark, table):
     table.upsert(rows(spark, a=1, b=2, c=3))
     table.upsert(rows(spark, a=10, b=None))
-    assert content(table.read_around(frame(spark, "key string", [("a",), ("b",)]))) == {"a": 10}
+    assert content(table.read_keys(frame(spark, "key string", [("a",), ("b",)]))) == {"a": 10}
 
 
 def test_a_large_base_is_read_past_the_shuffle(spark, table, monkeypatch):
@@ -139,3 +142,45 @@ def test_a_large_base_is_read_past_the_shuffle(spark, table, monkeypatch):
 def test_a_tag_cannot_point_outside_the_table(spark, table):
     with pytest.raises(ValueError, match="A tag may hold only"):
         table.upsert(rows(spark, a=1), "../elsewhere")
+
+
+def test_a_few_dates_are_read_without_opening_the_folders_of_the_others(spark, tmp_path):
+    spec = replace(SPEC, dated_by="date_from_unix_date(nullif(value, 0))")
+    table = ParquetTable(spark, str(tmp_path), spec, merge_every=2)
+    for values in (dict(a=-1, b=2, undated=0), dict(c=3, d=2), dict(e=2, f=4)):
+        table.upsert(rows(spark, **values))
+    assert content(table.read(days={2, None})) == dict(b=2, d=2, e=2, undated=0)
+    assert content(table.read(days=days_from(3))) == dict(c=3, f=4)
+    assert content(table.read(days=set())) == {}
+    assert len(table.read(days={-1}).inputFiles()) == 2
+    assert len(content(table.read())) == 7
+
+
+def test_finding_the_live_segments_lists_no_superseded_one(spark, tmp_path, monkeypatch):
+    def complete(first, last):
+        segment = new_segment(str(tmp_path), first, last, None)
+        Path(segment.path, "_SUCCESS").mkdir(parents=True)
+        return segment
+
+    for number in range(900):
+        complete(number, number)
+    live = [complete(0, 767), complete(768, 899), complete(900, 900)]
+    listed, child_names = [], StoragePath.child_names
+
+    def watched(path):
+        listed.extend(names := child_names(path))
+        return names
+
+    monkeypatch.setattr(StoragePath, "child_names", watched)
+    assert live_segments(spark, str(tmp_path)) == live
+    # A merged segment shares its folder with the last write that it covers.
+    assert len([name for name in listed if not name.isdigit()]) == 5
+    assert len(listed) < 250
+
+
+def test_segments_that_lie_directly_in_the_tables_folder_are_found_too(spark, table):
+    table.upsert(rows(spark, a=1, b=2))
+    (folder,) = map(Path, table.live_folders())
+    folder.rename(Path(table.path, folder.name))
+    table.upsert(rows(spark, b=20))
+    assert content(table.read()) == {"a": 1, "b": 20}

@@ -17,10 +17,12 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 SPLITTING_HOT_KEYS = (
     "charge_by_distance",
     "charge_per_day_changelog",
+    "consumer_group_lag",
     "customer_summary",
     "demand_hotspot_regions",
     "destination_rollup",
     "double_submitted_orders",
+    "erase_lapsed_accounts",
     "geocode_enrich",
     "index_conflicts",
     "linked_account_groups",
@@ -28,6 +30,7 @@ SPLITTING_HOT_KEYS = (
     "map_radius_demand",
     "order_version_history",
     "repair_missing_coordinates",
+    "shared_trip_partners",
 )
 
 

@@ -11,15 +11,19 @@ from pathlib import Path
 
 import pytest
 
-from platerun.schemas import DELIVERY_INDEX, INDEX_CONFLICTS
-from platerun.sinks.search_index import SearchCluster, SearchClusterError
+from platerun.schemas import DELIVERY_INDEX, INDEX_CONFLICTS, refusals_of
+from platerun.sinks.bulk import Answer, BulkSender, SearchClusterError
+from platerun.sinks.search_index import SearchCluster
 from platerun.streaming.order_stream import OrderStream
 from tests.comparing import assert_same_rows
 from tests.samples import deliver, messages_of, order_json
 
 
 class FolderCluster(SearchCluster):
-    """Answers like a cluster; its ``url`` is a folder with a file for each document."""
+    """Answers like a cluster; its ``url`` is a folder with a file for each document.
+
+    It refuses a document with a negative price.
+    """
 
     def request(self, method, path, body, content_type):
         if method == "PUT":
@@ -27,15 +31,28 @@ class FolderCluster(SearchCluster):
             return 200, "{}"
         lines = body.split("\n")
         assert len(lines) <= 2 * self.bulk_documents + 1
-        statuses = map(self._create, lines[0::2], lines[1::2])
-        return 200, json.dumps({"items": [{"create": {"status": s}} for s in statuses]})
+        items = map(self._create, lines[0::2], lines[1::2])
+        return 200, json.dumps({"items": [{"create": item} for item in items]})
 
     def _create(self, action, document):
         path = Path(self.url, json.loads(action)["create"]["_id"])
+        if json.loads(document)["foodPrice"] < 0:
+            return {"status": 400, "error": {"reason": "negative price"}}
         if path.exists():
-            return 409
+            return {"status": 409}
         path.write_text(document, encoding="utf-8")
-        return 201
+        return {"status": 201}
+
+
+class Throttling:
+    """Turns each document away as often as its text says, and notes the ids of every bulk."""
+
+    def __init__(self):
+        self.bulks = []
+
+    def create_documents(self, ids, documents):
+        self.bulks.append("".join(ids))
+        return [Answer(429 if len(self.bulks) <= int(times) else 201) for times in documents]
 
 
 @pytest.fixture
@@ -75,7 +92,8 @@ def test_a_bulk_request_is_authorised_json_lines(answer_with):
     requests = answer_with(200, {"items": [{"create": {"status": s}} for s in (201, 409)]})
     # The address and the credentials are made up for the test.
     cluster = SearchCluster("https://search.example/", user="u", password="p")
-    assert cluster.create_documents(['a"', "b"], ['{"x":"국"}', "{}"]) == [True, False]
+    answers = cluster.create_documents(['a"', "b"], ['{"x":"국"}', "{}"])
+    assert answers == [Answer(201), Answer(409)]
     (request,) = requests
     assert request.full_url == "https://search.example/delivery/_bulk"
     assert request.get_header("Authorization") == "Basic dTpw"
@@ -83,11 +101,35 @@ def test_a_bulk_request_is_authorised_json_lines(answer_with):
     assert [json.loads(line) for line in request.data.splitlines()] == expected
 
 
-@pytest.mark.parametrize("answer", [(503, {}), (200, {"items": [{"create": {"status": 429}}]})])
+def test_a_refused_document_is_quarantined_and_leaves_its_id_free(spark, config, tmp_path):
+    config = replace(config, search=FolderCluster(str(tmp_path / "cluster")))
+    orders = zip("AABAAAC", (-1, -1, 1, -2, 5, 6, 7))
+    messages = messages_of(order_json(deliveryId=i, foodPrice=price) for i, price in orders)
+    for batch in (messages[:-1], messages[-1:]):
+        deliver(config, batch)
+        outputs = OrderStream(spark, config, [DELIVERY_INDEX]).drain()
+    stored = {p.name: json.loads(p.read_bytes()) for p in (tmp_path / "cluster").iterdir()}
+    assert {id_: doc["foodPrice"] for id_, doc in stored.items()} == dict(A=5, B=1, C=7)
+    refusals = outputs.read(refusals_of(DELIVERY_INDEX)).select("msg_offset", "refusal_reason")
+    assert_same_rows(refusals, [(offset, "negative price") for offset in (0, 1, 3)])
+    assert_same_rows(outputs.read(INDEX_CONFLICTS).select("msg_offset"), [(5,)])
+
+
+def test_only_throttled_documents_are_sent_again_and_none_is_dropped():
+    endpoint = Throttling()
+    answers = BulkSender(endpoint, retries=2, first_pause_seconds=0).answers("abc", "021")
+    assert answers == [Answer(201)] * 3 and endpoint.bulks == ["abc", "bc", "b"]
+    with pytest.raises(SearchClusterError, match="Document b failed"):
+        BulkSender(Throttling(), retries=2, first_pause_seconds=0).answers("ab", "03")
+
+
+@pytest.mark.parametrize(
+    "answer", [(503, {}), (429, {}), (200, {"items": [{"create": {"status": 429}}]})]
+)
 def test_any_other_refusal_fails_the_write(answer_with, answer):
     answer_with(*answer)
     with pytest.raises(SearchClusterError):
-        SearchCluster("https://search.example").create_documents(["a"], ["{}"])
+        BulkSender(SearchCluster("https://search.example"), 1, 0).answers(["a"], ["{}"])
 
 
 def test_an_existing_index_is_no_error_but_a_forbidden_one_is(answer_with):

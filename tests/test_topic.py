@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -14,8 +15,17 @@ from platerun.sources.topic import FileTopic, KafkaTopic, from_kafka_records, to
 from platerun.streaming.archive import TopicArchiver
 from platerun.streaming.publisher import RequestPublisher
 from tests.comparing import assert_same_rows
+from tests.metering import work_done
 from tests.odd_rows import ODD_TEXTS
-from tests.samples import deliver, frame, lookup, messages_of, order_request, write_rows
+from tests.samples import (
+    deliver,
+    frame,
+    lookup,
+    messages_of,
+    order_request,
+    shuffled_batches,
+    write_rows,
+)
 
 
 def test_the_archive_gives_back_every_message_once_and_unchanged(spark, config):
@@ -31,6 +41,30 @@ def test_the_archive_gives_back_every_message_once_and_unchanged(spark, config):
     assert folders == {"archive_date=2024-03-10", "archive_date=2024-10-05"}
 
 
+@pytest.mark.parametrize("splits", [1, 16])
+def test_the_archives_files_per_date_do_not_grow_with_the_splits(spark, config, splits):
+    messages = messages_of("x" * 480)
+    for number, message in enumerate(messages):
+        message["msg_time"] = datetime(2024, 10, 1 + number % 5)
+    for batch in shuffled_batches(messages, splits):
+        deliver(config, batch)
+    job = TopicArchiver(spark, config)
+    job.drain()
+    files = Counter(path.parent for path in Path(job.archive.path).glob("*/*.json"))
+    assert len(files) == 5 and max(files.values()) <= config.archive_files_per_date
+
+
+def test_publishing_scans_the_topic_only_if_someone_else_has_added_to_it(spark, config):
+    records = frame(spark, MESSAGE, messages_of("ab"))
+    config.topic.publish(records)
+    with work_done(spark) as work:
+        config.topic.publish(records)
+    assert work.rows_read == 0
+    deliver(config, [messages_of("c")[0] | {"msg_offset": 2**50}])
+    config.topic.publish(records)
+    assert config.topic.read(spark).where(f"msg_offset > {2**50}").count() == 2
+
+
 def test_files_of_a_failed_archive_attempt_are_not_read(spark, config):
     deliver(config, messages_of(["a"]))
     job = TopicArchiver(spark, config)
@@ -95,3 +129,4 @@ def test_kafka_is_read_from_the_earliest_message():
     reading = {**shared, "subscribe": "orders", "startingOffsets": "earliest"}
     assert reading.items() <= topic.reader_options().items()
     assert topic.writer_options() == {**shared, "topic": "orders"}
+    assert topic.reader_options("order-stream")["kafka.group.id"] == "order-stream"
