@@ -4,14 +4,16 @@ Every distinct word of the corpus is segmented once, by Spark alone: its substri
 longest piece are exploded and joined to the piece table, the edges that result are grouped by word,
 and ``aggregate`` folds Viterbi's recurrence over them.
 
-For a unigram model a path costs the sum of its pieces' costs. BPE has no such sum. It always makes
-the best-ranked merge that is left, so its result is the path whose merges, sorted, come first in
-lexicographic order. That order survives adding the same edge to two paths, so the same recurrence
-finds it, and the ids are those of the SentencePiece library.
+A path starts as single characters, and an edge joins some of them. For a unigram model that changes
+its cost by a number. BPE has no such sum. It always makes the best-ranked merge that is left, so
+its result is the path whose merges, sorted, come first in lexicographic order. That order survives
+adding the same edge to two paths, so the same recurrence finds it, and the ids are those of the
+SentencePiece library.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,42 +21,56 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platerun.llm.arrays import list_parts, slices
-from platerun.llm.piece_model import PieceModel
+from platerun.llm.arrays import byte_lengths, list_parts, offsets_of, slices, to_numpy, whole
+from platerun.llm.piece_model import MERGE_PLACES, PieceModel
 from platerun.llm.shards import TextShards
 from platerun.llm.staging import stage
+from platerun.llm.words import Words
 
 _SHARD_BYTES = 16 * 2**20
-_IDS_AT_ONCE = 2**20
+_BYTES_AT_ONCE = _IDS_AT_ONCE = 2**20
 
 
-def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_texts(docs: DataFrame, model: PieceModel, with_digest: bool = False) -> DataFrame:
     """``doc_id`` and the ``piece_ids`` of the whole ``text``, for each row, even a repeated one.
 
     A null text has null ids, and an empty one none. A character without a piece is spelled in
     bytes. An unbroken run of over ``LONGEST_WORD_BYTES`` is segmented in parts, so it may differ
     from the library's ids where they meet; it decodes to the same text.
+
+    Args:
+        with_digest: also decode the ids, and give that text's digest as ``decoded_sha256``.
     """
     shards = TextShards(docs, _SHARD_BYTES, one_per_id=False)
 
     def ask(docs: pa.Table) -> pa.Table:
-        vocabulary = model.words(docs["text"]).vocabulary
-        slots = docs["shard"][0].as_py() << 32 | np.arange(len(vocabulary))
-        return pa.table({"word": vocabulary.cast(pa.string()), "slot": slots})
+        vocabulary = _words_in_parts(docs, model)[1].dictionary.cast(pa.string())
+        shard = pa.repeat(docs["shard"][0], len(vocabulary))
+        slots = np.arange(len(vocabulary), dtype=np.int32)
+        return pa.table({"word": vocabulary, "shard": shard, "slot": slots})
 
     def assemble(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        spellings = answers.sort_by("slot")["ids"].combine_chunks()
-        ids = model.words(docs["text"]).spell_out(spellings)
-        is_null = docs["text"].is_null().combine_chunks()
-        ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=is_null)
-        return pa.table({"doc_id": docs["doc_id"], "piece_ids": ids})
+        parts, slots = _words_in_parts(docs, model)
+        spellings = model.spell(slots.dictionary, to_numpy(answers["slot"]), answers["cuts"])
+        starts = offsets_of([len(words.vocabulary) for _, words in parts])
+        encoded = []
+        for (rows, words), start in zip(parts, starts):
+            ids = words.spell_out(spellings.take(slots.indices.slice(start, len(words.vocabulary))))
+            is_null = whole(rows["text"].is_null())
+            ids = pa.ListArray.from_arrays(ids.offsets, ids.values, mask=is_null)
+            columns = {"doc_id": rows["doc_id"], "piece_ids": ids}
+            if with_digest:
+                columns["decoded_sha256"] = _digests(model.decode(ids))
+            encoded.append(pa.table(columns))
+        return pa.concat_tables(encoded)
 
     # A shard asks for each of its words once, so no word comes more often than there are shards.
-    requests = shards.apply(ask, "word string, slot long").repartition(2 * shards.count, "word")
-    words = requests.groupBy("word").agg(F.min("slot").alias("word_id"))
+    requests = shards.apply(ask, "word string, shard int, slot int")
+    requests = requests.repartition(2 * shards.count, "word")
+    words = requests.groupBy("word").agg(F.expr("min((bigint(shard) << 32) + slot) AS word_id"))
     answers = stage(requests.join(segment_words(words, model), "word").drop("word"), "pieces")
-    answers = answers.selectExpr("int(slot >> 32) AS shard", "slot", "ids")
-    return shards.apply_with(answers, assemble, "doc_id long, piece_ids array<int>")
+    digest = ", decoded_sha256 string" if with_digest else ""
+    return shards.apply_with(answers, assemble, f"doc_id long, piece_ids array<int>{digest}")
 
 
 def decoded_text(piece_ids: Column | str, model: PieceModel) -> Column:
@@ -75,57 +91,69 @@ def decoded_text(piece_ids: Column | str, model: PieceModel) -> Column:
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The best path's ``ids`` for each distinct, non-empty ``word`` with its ``word_id``."""
-    pieces = words.sparkSession.createDataFrame(model.pieces)
-    longest = max(map(len, model.pieces["piece"].to_pylist()))
+    """The ``cuts``, in characters, of the best path through each ``word`` with its ``word_id``.
+
+    A word that holds no piece of two or more characters has no edge, and isn't returned.
+    """
+    joining = words.sparkSession.createDataFrame(model.joining_pieces)
+    longest = max(map(len, model.joining_pieces["piece"].to_pylist()), default=2)
     edges = (
         words.selectExpr("*", "explode(sequence(1, length(word))) AS end")
-        .selectExpr("*", f"explode(sequence(1, least(end, {longest}))) AS length")
-        .selectExpr("*", "substr(word, end - length + 1, length) AS piece")
+        .where("end > 1")
+        .selectExpr("*", f"explode(sequence(greatest(end - {longest}, 0), end - 2)) AS start")
+        .selectExpr("*", "substr(word, start + 1, end - start) AS piece")
         # One row per piece of the model, whatever the size of the corpus.
-        .join(F.broadcast(pieces), "piece", "left")
-        .where("id IS NOT NULL OR length = 1")
+        .join(F.broadcast(joining), "piece")
     )
     lattices = edges.groupBy("word_id", "word").agg(
-        F.sort_array(F.collect_list(F.struct("end", "length", "id", "cost"))).alias("edges")
+        F.sort_array(F.collect_list(F.struct("end", "start", "cost"))).alias("edges")
     )
-    return lattices.select("word", F.expr(_viterbi(model)).alias("ids"))
+    cuts = f"array_except(sequence(1, length(word) - 1), {_viterbi(model)})"
+    return lattices.select("word", F.expr(cuts).cast("array<smallint>").alias("cuts"))
 
 
 def _viterbi(model: PieceModel) -> str:
-    """A fold over the edges in order of end and length.
+    """A fold over the edges in order of their end, which gives the gaps that the best path joins.
 
-    ``best`` is the best path to the current end, and ``earlier[n]`` the one that stops ``n + 1``
-    characters before it. Each end's first edge is a single character, which moves the fold on.
+    ``best`` is the best path to the latest end, and ``earlier[n]`` the one to ``n`` before that.
     """
-    before = "state.earlier[edge.length - 1]"
+    before = "coalesce(get(state.earlier, edge.start), state.best)"
     if model.is_bpe:
         # With the largest number at its end, a list loses to one that has a further merge.
-        no_cost, one_more = f"array({2**31 - 1})", "state.best.cost"
-        placed = "transform(edge.cost, merge -> merge + edge.end - edge.length)"
-        extended = f"sort_array(concat({before}.cost, {placed}))"
+        no_edges = f"array({2**63 - 1}L)"
+        placed = f"transform(edge.cost, merge -> merge + edge.start * {MERGE_PLACES + 1}L)"
+        extended = f"sort_array(concat({before}, {placed}))"
+        joined = f"transform(state.best, merge -> int(merge % {MERGE_PLACES}))"
     else:
-        no_cost, one_more = "0D", f"state.best.cost + coalesce(edge.cost, {model.unknown_cost}D)"
-        extended = f"{before}.cost + edge.cost"
-    in_bytes = f"""
-        transform(regexp_extract_all(hex(substr(word, edge.end, 1)), '..', 0),
-            byte -> array({", ".join(map(str, model.byte_ids))})[int(conv(byte, 16, 10))])"""
+        no_edges = "named_struct('cost', 0D, 'joined', array(0))"
+        extended = f"""named_struct(
+            'cost', {before}.cost + edge.cost,
+            'joined', concat({before}.joined, sequence(edge.start + 1, edge.end - 1)))"""
+        joined = "state.best.joined"
     return f"""
         aggregate(
             edges,
-            named_struct(
-                'best', named_struct('cost', {no_cost}, 'ids', slice(array(0), 1, 0)),
-                'earlier', slice(array(named_struct('cost', {no_cost}, 'ids', array(0))), 1, 0)),
-            (state, edge) -> if(
-                edge.length = 1,
-                named_struct(
-                    'best', named_struct(
-                        'cost', {one_more},
-                        'ids', concat(
-                            state.best.ids, if(edge.id IS NULL, {in_bytes}, array(edge.id)))),
-                    'earlier', concat(array(state.best), state.earlier)),
-                named_struct(
-                    'best', least(state.best, named_struct(
-                        'cost', {extended}, 'ids', concat({before}.ids, array(edge.id)))),
-                    'earlier', state.earlier)),
-            state -> state.best.ids)"""
+            named_struct('best', {no_edges}, 'earlier', array({no_edges})),
+            (state, edge) -> named_struct(
+                'best', least(state.best, {extended}),
+                'earlier', if(
+                    size(state.earlier) = edge.end,
+                    state.earlier,
+                    concat(
+                        state.earlier, array_repeat(state.best, edge.end - size(state.earlier))))),
+            state -> {joined})"""
+
+
+def _words_in_parts(
+    docs: pa.Table, model: PieceModel
+) -> tuple[list[tuple[pa.Table, Words]], pa.DictionaryArray]:
+    """A shard's words, a few texts at a time, and all those vocabularies as one dictionary."""
+    parts = [docs[rows] for rows in slices(byte_lengths(docs["text"]), _BYTES_AT_ONCE)]
+    parts = [(rows, model.words(rows["text"])) for rows in parts]
+    return parts, pa.concat_arrays([words.vocabulary for _, words in parts]).dictionary_encode()
+
+
+def _digests(texts: pa.Array) -> pa.Array:
+    contents = texts.cast(pa.binary()).to_pylist()
+    digests = [None if data is None else hashlib.sha256(data).hexdigest() for data in contents]
+    return pa.array(digests, pa.string())

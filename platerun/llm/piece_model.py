@@ -12,14 +12,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from platerun.llm.arrays import Values, as_lists, expand_ranges, list_parts, string_parts, whole
+from platerun.llm.arrays import (
+    Values,
+    as_lists,
+    as_strings,
+    expand_ranges,
+    list_parts,
+    offsets_of,
+    string_parts,
+    to_numpy,
+    whole,
+)
 from platerun.llm.words import Words
 
 # A longer run of characters that could all merge is segmented in parts of about this size.
 LONGEST_WORD_BYTES = 256
+MERGE_PLACES = 2 * LONGEST_WORD_BYTES
 
 _SPACE_MARK = "▁"
-_PLACES = 2 * LONGEST_WORD_BYTES
 _UNKNOWN_PENALTY = 10.0
 # Field numbers and values of the model file's protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -34,17 +44,20 @@ class PieceModel:
     """A BPE or unigram model with byte fallback. Pieces hold plain spaces instead of marks.
 
     Attributes:
-        pieces: ``piece``, ``id`` and ``cost``. A unigram piece costs its negative log probability.
-            A BPE piece's cost lists the merges that build it, each as its rank and its place.
+        joining_pieces: each ``piece`` of several characters, and its ``cost`` beyond theirs. For a
+            unigram model that is a negative log probability. For BPE it lists the merges that
+            build the piece, each as three digits in base ``MERGE_PLACES``: the rank and the
+            place that say when it happens, and the place that it joins.
+        pieces: the text of each id that is an ordinary piece.
         surfaces: the bytes that each id stands for.
         may_cut: for every two bytes, whether no piece can span the gap between them.
         normalizer: the model file, if its normalisation needs the SentencePiece library.
     """
 
     is_bpe: bool
-    pieces: pa.Table
-    unknown_cost: float
-    byte_ids: list[int]
+    joining_pieces: pa.Table
+    pieces: pa.Array
+    byte_ids: np.ndarray
     surfaces: pa.Array
     may_cut: np.ndarray
     prefix: str
@@ -66,7 +79,8 @@ class PieceModel:
         texts = [library.id_to_piece(i).replace(_SPACE_MARK, " ") for i in range(len(types))]
         ids = {texts[i]: i for i, of_type in enumerate(types) if of_type == _NORMAL}
         scores = {piece: library.get_score(i) for piece, i in ids.items()}
-        costs = _merges(scores) if kind == _BPE else {p: -score for p, score in scores.items()}
+        costs = _merges(scores) if kind == _BPE else _extra_costs(scores)
+        cost_type = pa.list_(pa.int64()) if kind == _BPE else pa.float64()
         byte_ids = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         surfaces = [text.encode() if text in ids else b"" for text in texts]
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
@@ -75,17 +89,11 @@ class PieceModel:
         is_plain = not rules.get(_CHARACTER_MAP) and not rules.get(_SQUEEZE_SPACES, True)
         return cls(
             is_bpe=kind == _BPE,
-            pieces=pa.table(
-                {
-                    "piece": list(costs),
-                    "id": pa.array([ids[piece] for piece in costs], pa.int32()),
-                    "cost": pa.array(
-                        costs.values(), pa.list_(pa.int32()) if kind == _BPE else pa.float64()
-                    ),
-                }
+            joining_pieces=pa.table(
+                {"piece": list(costs), "cost": pa.array(costs.values(), cost_type)}
             ),
-            unknown_cost=_UNKNOWN_PENALTY - min(scores.values()),
-            byte_ids=byte_ids,
+            pieces=pa.array([text if text in ids else None for text in texts], pa.large_string()),
+            byte_ids=np.array(byte_ids, np.int32),
             surfaces=pa.array(surfaces, pa.binary()),
             may_cut=_cut_table(list(costs)),
             prefix=" " if rules.get(_DUMMY_PREFIX, True) else "",
@@ -108,6 +116,23 @@ class PieceModel:
         cuts[places] = True
         return Words.cut(data, offsets, cuts[:-1])
 
+    def spell(self, vocabulary: pa.Array, segmented: np.ndarray, cuts: Values) -> pa.Array:
+        """Each word's ids. The ``segmented`` ones are cut at ``cuts``, the others everywhere."""
+        data, offsets = string_parts(vocabulary)
+        characters = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+        firsts = np.searchsorted(characters, offsets)
+        places, cut_offsets = list_parts(cuts)
+        is_cut = np.ones(len(characters), bool)
+        is_cut[expand_ranges(firsts[segmented] + 1, np.diff(firsts)[segmented] - 1)] = False
+        is_cut[np.repeat(firsts[segmented], np.diff(cut_offsets)) + places] = True
+        bounds = characters[is_cut]
+        ids = to_numpy(pc.index_in(as_strings(data, bounds), self.pieces).fill_null(-1))
+        counts = np.where(ids < 0, np.diff(bounds), 1)
+        spelled = np.repeat(ids, counts)
+        unknown = np.flatnonzero(ids < 0)
+        spelled[spelled < 0] = self.byte_ids[data[expand_ranges(bounds[unknown], counts[unknown])]]
+        return as_lists(spelled, offsets_of(counts)[np.searchsorted(bounds, offsets)])
+
     def decode(self, id_lists: Values) -> pa.Array:
         """The text of each list of ids; null for null. Bytes that aren't UTF-8 become U+FFFD."""
         ids, offsets = list_parts(id_lists)
@@ -135,18 +160,30 @@ def _merges(scores: dict[str, float]) -> dict[str, list[int]]:
     for piece in scores:
         bounds, merges = list(range(len(piece) + 1)), []
         while options := [
-            rank_of[scores[piece[start:end]]] * _PLACES + middle
+            rank_of[scores[piece[start:end]]] * MERGE_PLACES + middle
             for start, middle, end in zip(bounds, bounds[1:], bounds[2:])
             if piece[start:end] in scores
         ]:
             merges.append(min(options))
-            bounds.remove(merges[-1] % _PLACES)
-        if len(bounds) == 2:
+            bounds.remove(merges[-1] % MERGE_PLACES)
+        if merges and len(bounds) == 2:
             # A merge can't happen sooner than those that it builds on.
-            reachable[piece] = list(accumulate(merges, max))
+            times = accumulate(merges, max)
+            reachable[piece] = [
+                time * MERGE_PLACES + merge % MERGE_PLACES for time, merge in zip(times, merges)
+            ]
     return reachable
 
 
+def _extra_costs(scores: dict[str, float]) -> dict[str, float]:
+    unknown = min(scores.values()) - _UNKNOWN_PENALTY
+    return {
+        piece: sum(scores.get(character, unknown) for character in piece) - score
+        for piece, score in scores.items()
+        if len(piece) > 1
+    }
+
+
 def _cut_table(pieces: list[str]) -> np.ndarray:
     """Indexed by the two bytes as a little-endian number."""
     may_cut = np.ones((256, 256), bool)

@@ -11,7 +11,7 @@ from platerun.llm import tables
 from platerun.llm.embedding_dedup import EmbeddingDedup
 from platerun.llm.jaccard_join import JaccardJoin
 from platerun.llm.mixing import cyclic_weights, plan_copies
-from platerun.llm.piece_lattice import decoded_text, encode_texts
+from platerun.llm.piece_lattice import encode_texts
 from platerun.llm.piece_model import PieceModel
 from platerun.llm.quality import QualityClassifier
 from platerun.llm.repeated_passages import RepeatRemover
@@ -37,13 +37,8 @@ def piece_model(folder: str | None = None) -> PieceModel:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and the digest of the text that they decode to."""
-    model = piece_model()
-    return encode_texts(tables.documents(spark, data_dir), model).withColumns(
-        {
-            "n_pieces": F.array_size("piece_ids"),
-            "decoded_sha256": F.sha2(decoded_text("piece_ids", model), 256),
-        }
-    )
+    encoded = encode_texts(tables.documents(spark, data_dir), piece_model(), with_digest=True)
+    return encoded.withColumn("n_pieces", F.array_size("piece_ids"))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
