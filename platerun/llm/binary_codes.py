@@ -68,8 +68,8 @@ class HammingIndex:
         projected = centred @ components
         planes = np.hstack([components @ learn_rotation(projected, random) for _ in rotations])
 
-        first, second = ((ends - centre) @ planes > 0 for ends in _probes(sample, threshold, random))
-        differing = first != second
+        first, second = _probes(sample, threshold, random)
+        differing = ((first - centre) @ planes > 0) != ((second - centre) @ planes > 0)
         distances = differing[:, :SKETCH_BITS].sum(1)
         radius = int(np.quantile(distances, 0.999)) + 1
         for key_bits in range(longest_key, 0, -1):

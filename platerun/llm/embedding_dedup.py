@@ -41,7 +41,7 @@ class EmbeddingDedup:
     left out, and an id counts with its greatest vector.
 
     Attributes:
-        recall: the share of pairs just at the threshold to find. Closer pairs are found more surely.
+        recall: the share of pairs just at the threshold to find. Closer ones are found more often.
         sample_rows: the codes are learned from at most this many distinct vectors.
         bucket_rows: a bucket of more vectors skips the Hamming filter and is reranked in blocks.
     """
@@ -108,7 +108,8 @@ class EmbeddingDedup:
 
 def _comparable(embeddings: DataFrame) -> DataFrame:
     """One row per ``id``, with the ``vector`` and its digest as ``content`` if it can be linked."""
-    rows = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector").where("id IS NOT NULL")
+    rows = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
+    rows = rows.where("id IS NOT NULL")
     is_sound = F.expr(
         "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
     ).eqNullSafe(True)

@@ -40,8 +40,8 @@ _PIVOT = """
                 'can_lose', least(next.size - next.mass, state.held.mass),
                 'draw', shiftrightunsigned(xxhash64(state.held.unit, next.unit), 11) / pow(2, 53))),
             array(state.held, next),
-            (pair, odds) ->
-                if(odds.draw * (odds.can_gain + odds.can_lose) < odds.can_lose, pair, reverse(pair)),
+            (pair, odds) -> if(
+                odds.draw * (odds.can_gain + odds.can_lose) < odds.can_lose, pair, reverse(pair)),
             pair -> if(
                 pair[0].mass + pair[1].mass >= pair[0].size,
                 named_struct(
@@ -118,13 +118,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture(
     """The rows of ``docs``, unchanged, each as often as ``plan_copies`` says."""
     identity = [column.alias(name) for name, column in _identity(mixture).items()]
     taken = plan_copies(docs, weights, mixture).where("copies > 0").select(*identity, "copies")
-    rows = docs.where(F.col("text").rlike(WORD_PATTERN)).select(*identity, F.struct("*").alias("row"))
+    with_words = docs.where(F.col("text").rlike(WORD_PATTERN))
+    rows = with_words.select(*identity, F.struct("*").alias("row"))
     joined = rows.join(stage(taken.distinct(), "copies"), ["origin", "unit"])
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def _identity(mixture: Mixture) -> dict[str, Column]:
-    """``origin`` is the source in a form that joins even when null; ``unit`` places it in the tree."""
+    """``origin`` is the source, made to join even when null. ``unit`` is a place in the tree."""
     unit = F.xxhash64(F.lit(mixture.seed), "source", "doc_id")
     return {"origin": _origin(), "unit": unit}
 

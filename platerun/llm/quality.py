@@ -82,7 +82,8 @@ class SubwordFeatures:
         bags = []
         for part in slices(byte_lengths(texts), _TRAINING_BATCH_BYTES):
             words = Words.split(texts[part])
-            subwords, offsets = list_parts(words.spell_out(as_lists(*self.of_words(words.vocabulary))))
+            per_word = as_lists(*self.of_words(words.vocabulary))
+            subwords, offsets = list_parts(words.spell_out(per_word))
             pairs = self.of_pairs(words)
             for (a, b), (c, d) in zip(pairwise(offsets), pairwise(words.offsets)):
                 rows, counts = np.unique(np.append(subwords[a:b], pairs[c:d]), return_counts=True)

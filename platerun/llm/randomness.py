@@ -73,7 +73,7 @@ def random_tokens(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
     """The rows whose ``p_value`` passes the cutoff for their ``encoding`` and ``length``.
 
     Short tokens give the tests little to go on, so ordinary ones pass more often. Each encoding
-    and each doubling of length, in halves, therefore gets its own cutoff from all its tokens in
+    and class of lengths, two to a doubling, therefore gets its own cutoff from all its tokens in
     the corpus. Half of the random tokens have a p-value of 0.5 or more, which tells how many there
     are (Storey, 2002); the rest of those above a cutoff are false discoveries. The lowest cutoff
     is taken at which their share, less its sampling error, is within ``false_discovery_rate``.
@@ -86,7 +86,10 @@ def random_tokens(tested: DataFrame, false_discovery_rate: float) -> DataFrame:
         .distinct()
         .withColumn("cutoff", F.explode(F.lit(list(CUTOFFS))))
         .groupBy(*stratum, "cutoff")
-        .agg(F.expr("count_if(p_value >= cutoff) AS passed"), F.expr("count_if(p_value >= 0.5) AS high"))
+        .agg(
+            F.expr("count_if(p_value >= cutoff) AS passed"),
+            F.expr("count_if(p_value >= 0.5) AS high"),
+        )
     )
     random = F.expr("2 * (1 - cutoff) * (high + sqrt(passed))")
     cutoffs = (
@@ -104,7 +107,8 @@ def _class_shares(text: str) -> list[Column]:
 
 
 def _symbol_uniformity() -> Column:
-    squares = "aggregate(split(alphabet, ''), 0D, (sum, c) -> sum + pow(n - length(replace(token, c)), 2))"
+    occurrences = "n - length(replace(token, symbol))"
+    squares = f"aggregate(split(alphabet, ''), 0D, (sum, symbol) -> sum + pow({occurrences}, 2))"
     freedom = F.length("alphabet") - 1
     chi_squared = F.expr(f"length(alphabet) / n * {squares} - n")
     # The cube root of a chi-squared variable is nearly normal (Wilson and Hilferty).

@@ -263,12 +263,13 @@ class RepeatRemover:
         removed = offsets_of(ends - starts)[span_offsets]
         kept_offsets = offsets - removed
         spans = [starts - origins[doc], ends - origins[doc]]
+        digests = [hashlib.sha256(kept[a:b]).hexdigest() for a, b in pairwise(kept_offsets)]
         result = {
             "doc_id": doc_ids,
             "n_bytes": np.diff(offsets),
             "n_removed": np.diff(removed),
             "n_spans": np.diff(span_offsets),
-            "kept_sha256": [hashlib.sha256(kept[a:b]).hexdigest() for a, b in pairwise(kept_offsets)],
+            "kept_sha256": digests,
             "spans": as_lists(pa.StructArray.from_arrays(spans, ["start", "end"]), span_offsets),
         }
         if with_bytes:

@@ -235,9 +235,10 @@ def _suspects(sentences: Sentences, labels: np.ndarray, most: int) -> tuple[np.n
     against = in_clean * max(2, 8 * labels.sum() / max(len(labels) - labels.sum(), 1))
     hopeful = is_toxic & (in_toxic > against + 1)[word] & (not labels.all())
     candidates, word = np.unique(word[hopeful], return_inverse=True)
+    purity = 1 - against[candidates] / in_toxic[candidates]
     text, weights, chosen = text[hopeful], np.ones(len(labels)), []
     while len(chosen) < min(most, len(candidates)):
-        merit = np.bincount(word, weights[text]) * (1 - (against / np.maximum(in_toxic, 1))[candidates])
+        merit = np.bincount(word, weights[text]) * purity
         merit[chosen] = 0
         if merit.max() <= 1:
             break
