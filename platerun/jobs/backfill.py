@@ -51,13 +51,10 @@ def backfill_from_topic(spark: SparkSession, config: JobConfig) -> Outputs:
     outputs = Outputs(spark, config)
     outputs.create([*ORDER_OUTPUTS, REJECTS])
     orders, quarantine, tag = take_in(outputs, config.topic.read(spark))
-    amounts = totals.keyed_amounts(orders)
+    amounts = counted_amounts(orders, config)
     recovered = outputs.parquet_table(totals.RECOVERED_TOTALS)
     if not recovered.is_unwritten():
         amounts = amounts.unionByName(recovered.read())
-    if config.warm_start:
-        history = stored_deliveries(spark, config.require_input_dir())
-        amounts = amounts.unionByName(totals.keyed_amounts(history))
 
     def write_totals() -> None:
         with cached(totals.sum_by_key(amounts)) as summed:
@@ -70,6 +67,15 @@ def backfill_from_topic(spark: SparkSession, config: JobConfig) -> Outputs:
     return outputs
 
 
+def counted_amounts(orders: DataFrame, config: JobConfig) -> DataFrame:
+    """The keyed amounts that a stream has counted once it has read ``orders``."""
+    amounts = totals.keyed_amounts(orders)
+    if not config.warm_start:
+        return amounts
+    history = stored_deliveries(orders.sparkSession, config.require_input_dir())
+    return amounts.unionByName(totals.keyed_amounts(history))
+
+
 def rebuild_totals(outputs: Outputs, stored_orders: DataFrame) -> None:
     """Replace the three Parquet totals tables with the totals of an order table, read once."""
     summed = materialize(totals.sum_by_key(totals.keyed_amounts(stored_orders)), "totals")

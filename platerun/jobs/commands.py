@@ -73,7 +73,7 @@ def replay_quarantine(spark: SparkSession, config: JobConfig) -> None:
 
 
 def erase_lapsed(spark: SparkSession, config: JobConfig) -> None:
-    """Write the order table and the index, with lapsed accounts erased, beside the output folder."""
+    """Copy the order table and the index, with lapsed accounts erased, to a folder beside them."""
     outputs = Outputs(spark, config)
     folder = f"{config.output_dir.rstrip('/')}-erased-{config.erase_before}"
     erasure.write_erased_copies(

@@ -86,8 +86,9 @@ def _erased(orders: DataFrame) -> DataFrame:
         "delivery_destination": district(F.col("delivery_destination")),
         **dict.fromkeys(_COORDINATES, F.lit(0)),
     }
+    is_lapsed = F.col("is_lapsed")
     return orders.withColumns(
-        {name: F.when(F.col("is_lapsed"), blank).otherwise(F.col(name)) for name, blank in blanks.items()}
+        {name: F.when(is_lapsed, blank).otherwise(F.col(name)) for name, blank in blanks.items()}
     )
 
 

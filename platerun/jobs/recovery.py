@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from platerun.config import JobConfig
+from platerun.jobs.backfill import counted_amounts
 from platerun.jobs.quarantine import RECOVERED_ORDERS, replay_quarantined
 from platerun.operators import totals
+from platerun.operators.decode import accepted_orders
 from platerun.outputs import Outputs
 from platerun.schemas import (
     ARRIVAL_SCHEMA,
@@ -45,10 +47,19 @@ def apply_recovered(spark: SparkSession, config: JobConfig) -> Outputs:
 
     amounts = outputs.parquet_table(totals.RECOVERED_TOTALS)
     amounts.replace(totals.sum_by_key(totals.keyed_amounts(recovered.read())))
-    summed = totals.add_to(amounts.read(), stream.running_totals.counted.read())
+    summed = totals.add_to(amounts.read(), _counted(stream))
     tag = f"recovered.{recovered.write_count()}"
     tables = [DELIVERY_INFORMATION, *TOTALS_TABLES]
     writes = outputs.order_writes(tables, pending, materialize(summed, "totals"), tag)
     outputs.write([*writes, partial(outputs.index().add, pending, tag, may_overtake=False)])
     outputs.write([partial(applied.upsert, pending, tag)])
     return outputs
+
+
+def _counted(stream: OrderStream) -> DataFrame:
+    """The stream's totals. If it has never run, the outputs are a backfill's: count the topic."""
+    counted, config = stream.running_totals.counted, stream.config
+    if not counted.is_unwritten():
+        return counted.read()
+    orders = accepted_orders(config.topic.read(stream.spark), config.zone)
+    return totals.sum_by_key(counted_amounts(orders, config))

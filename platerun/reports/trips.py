@@ -57,7 +57,7 @@ def trip_partners(orders: DataFrame, max_minutes: float = 10, max_km: float = 0.
         .withColumn("km", km)
         .where(F.col("km") <= max_km)
     )
-    is_cut = F.expr(f"""first != last AND (time BETWEEN first.time AND last.time
+    is_cut = F.expr(f"""weight > 1 AND (time BETWEEN first.time AND last.time
         OR first.time < time - {window} OR last.time > time + {window})""")
     cut = F.collect_list(F.when(is_cut, F.struct(*_SLICE, "km"))).alias("cut")
     settled = materialize(nearby.groupBy("unit", "time").agg(*_tally(~is_cut), cut), "partners")
@@ -93,7 +93,9 @@ def _members(orders: DataFrame) -> DataFrame:
         "double(destination_lon) AS lon",
         "timestampdiff(MICROSECOND, timestamp_ntz'1970-01-01', delivery_date) AS time",
     )
-    ids = used.groupBy(*_INSTANT).agg(F.min("delivery_id").alias("smallest"), F.count("*").alias("n"))
+    ids = used.groupBy(*_INSTANT).agg(
+        F.min("delivery_id").alias("smallest"), F.count("*").alias("n")
+    )
     shared = materialize(ids.where("n > 1").drop("n"), "instants")
     rest = salted_join(used, shared, _INSTANT).where("delivery_id != smallest")
     seconds = materialize(rest.groupBy(*_INSTANT).agg(F.min("delivery_id").alias("second")), "rest")
@@ -123,7 +125,7 @@ def _in_cells(
 
 
 def _tally(counts: Column) -> list[Column]:
-    """Aggregates over slices that lie wholly on one side of a unit: their orders, and the nearest."""
+    """Aggregates over slices wholly on one side of a unit: their orders, and the nearest."""
     closest = F.expr("if(last.time < time, last, first)")
     gap = F.abs(closest["time"] - F.col("time"))
     candidate = F.struct(gap.alias("gap"), closest["unit"].alias("unit"), "km")

@@ -81,4 +81,5 @@ def with_answers(documents: DataFrame, endpoint: BulkEndpoint, retry: RetryPolic
     Evaluating the result sends the documents, and fails if one's retries run out.
     """
     sender = BulkSender(endpoint, retry.retries, retry.first_pause_seconds)
-    return documents.mapInArrow(sender.send, record(documents.schema, status=INT, refusal_reason=TEXT))
+    schema = record(documents.schema, status=INT, refusal_reason=TEXT)
+    return documents.mapInArrow(sender.send, schema)

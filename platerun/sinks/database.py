@@ -87,7 +87,9 @@ class DatabaseTable:
         if character is None:
             return None
         texts = [f.name for f in self.spec.schema if f.dataType == TEXT]
-        return first_label({f"U+{ord(character):04X} in {n}": F.col(n).contains(character) for n in texts})
+        return first_label(
+            {f"U+{ord(character):04X} in {name}": F.col(name).contains(character) for name in texts}
+        )
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
         """Insert new keys and replace the values of known ones; at most one row per key.
@@ -102,8 +104,8 @@ class DatabaseTable:
         with self._connection() as connection:
             _transact(connection, dialect.create_staging(self.spec, staging))
             try:
-                writer = self._in_chunks(rows).write.format("jdbc")
-                writer.options(dbtable=staging, **self.database.jdbc_options()).mode("append").save()
+                writer = self._in_chunks(rows).write.format("jdbc").mode("append")
+                writer.options(dbtable=staging, **self.database.jdbc_options()).save()
                 _transact(connection, dialect.index_staging(staging))
                 chunks = _first_number(connection, f'SELECT MAX("{CHUNK}") + 1 FROM {staging}')
                 lanes = self.database.connections if dialect.merges_concurrently else 1

@@ -89,7 +89,7 @@ class SearchCluster:
 
 
 class SearchIndex:
-    """An index in a search cluster. Its conflicts and refusals are Parquet tables below a folder."""
+    """An index in a search cluster, with its conflicts and refusals in Parquet below a folder."""
 
     def __init__(
         self, spark: SparkSession, cluster: SearchCluster, folder: str, retry: RetryPolicy
@@ -123,7 +123,8 @@ class SearchIndex:
             copies = salted_join(theirs, reasons, _TEXT).withColumnRenamed("doc_id", "delivery_id")
             refused = self.refusals.upsert(copies.hint("rebalance"), tag)
         created = answers.where(F.col("status") == HTTPStatus.CREATED.value)
-        conflicts = refused_requests(orders, created.select(*POSITION).union(refused.select(*POSITION)))
+        accounted_for = created.select(*POSITION).union(refused.select(*POSITION))
+        conflicts = refused_requests(orders, accounted_for)
         self.conflicts.upsert(conflicts.hint("rebalance"), tag)
 
     def _send(self, documents: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ class RetryPolicy:
 
 
 def once(step: Callable[[], Result]) -> Callable[[], Result]:
-    """A step that several writes share. The first to need it runs it; a failure isn't remembered."""
+    """A step that writes share. The first to need it runs it, and a failure isn't remembered."""
     lock, remembered = threading.Lock(), cache(step)
 
     def shared() -> Result:

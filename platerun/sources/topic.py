@@ -117,7 +117,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
-            **({"groupIdPrefix": self.group_prefix} if group is None else {"kafka.group.id": group}),
+            **({"kafka.group.id": group} if group else {"groupIdPrefix": self.group_prefix}),
             "maxRecordsPerPartition": str(self.max_messages_per_task),
             **self.options,
         }

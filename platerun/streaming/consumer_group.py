@@ -26,7 +26,7 @@ def committed_offsets(outputs: Outputs, before: str | None = None) -> DataFrame:
 
 
 def commit_offsets(outputs: Outputs, batch: MicroBatch) -> None:
-    """Record that a batch is consumed. A checkpoint's first batch starts the group's record anew."""
+    """Record that a batch is consumed. A checkpoint's first batch starts the record anew."""
     reached = batch.messages.selectExpr("msg_partition", "msg_offset + 1 AS committed_offset")
     earlier = committed_offsets(outputs, before=batch.tag)
     if batch.number == 0:

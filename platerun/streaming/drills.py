@@ -177,15 +177,17 @@ class GatedIndexStream(OrderStream):
         document = F.when(F.isnull("reject_reason"), document_text())
         decoded = super().decode(messages)
         documents = decoded.withColumns({"doc_id": F.col("delivery_id"), "doc": document})
-        return with_answers(documents, self._gate, self.config.retry).drop("doc_id", "doc", "status")
+        answered = with_answers(documents, self._gate, self.config.retry)
+        return answered.drop("doc_id", "doc", "status")
 
     def aggregate(self, decoded: DataFrame) -> DataFrame | None:
         return super().aggregate(decoded.where("refusal_reason IS NULL"))
 
     def writes(self, batch: MicroBatch) -> Iterable[Write]:
+        admitted = batch.orders.where("refusal_reason IS NULL")
         refused = batch.orders.where("refusal_reason IS NOT NULL")
         yield partial(self.outputs.upsert_few, refusals_of(DELIVERY_INDEX), refused, batch.tag)
-        yield from super().writes(replace(batch, orders=batch.orders.where("refusal_reason IS NULL")))
+        yield from super().writes(replace(batch, orders=admitted))
 
     def outcomes(self) -> DataFrame:
         """Each accepted message's position, ``delivery_id`` and ``outcome``, as it was written."""

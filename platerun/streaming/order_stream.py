@@ -23,6 +23,8 @@ from platerun.streaming.consumer_group import commit_offsets
 from platerun.streaming.first_messages import first_messages
 from platerun.streaming.running_totals import RunningTotals
 
+_OPENING = "opening"
+
 
 class OrderStream(TopicConsumer):
     """Keeps the order table, the three totals and the index current, or any selection of them.
@@ -56,9 +58,9 @@ class OrderStream(TopicConsumer):
     def prepare(self) -> None:
         """For a warm start, the stored orders' totals are the first that a checkpoint counts."""
         counted = self.running_totals.counted
-        if self.config.warm_start and self._totals_tables and counted.write_count() <= 1:
+        if self.config.warm_start and self._totals_tables and counted.is_unwritten(_OPENING):
             history = stored_deliveries(self.spark, self.config.require_input_dir())
-            opening = once(partial(self.running_totals.add, self._amounts(history), "opening"))
+            opening = once(partial(self.running_totals.add, self._amounts(history), _OPENING))
             self.outputs.write(self._totals_write(table, opening) for table in self._totals_tables)
 
     def aggregate(self, decoded: DataFrame) -> DataFrame | None:
@@ -68,6 +70,8 @@ class OrderStream(TopicConsumer):
         return first_messages(create_requests(accepted(decoded)), ["doc_id"], indexed)
 
     def writes(self, batch: MicroBatch) -> Iterable[Write]:
+        if self._totals_tables and batch.number > 0 and self.running_totals.counted.is_unwritten():
+            raise RuntimeError(f"{self.checkpoint} has lost its totals. Start a new checkpoint.")
         changed = once(lambda: self.running_totals.add(self._amounts(batch.orders), batch.tag))
         for table in self.tables:
             yield from self.writes_to(table, batch, changed)

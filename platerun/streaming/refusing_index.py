@@ -1,4 +1,4 @@
-"""A stand-in for an index that refuses and throttles documents, for rehearsing with real messages."""
+"""A stand-in for an index that refuses and throttles documents, for rehearsals."""
 
 from __future__ import annotations
 

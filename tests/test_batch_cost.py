@@ -56,7 +56,7 @@ JOBS = {
 def test_twenty_times_the_history_is_not_read_again(spark, config, tmp_path, name):
     run, rows_read = JOBS[name], []
     # New orders, re-sent ones, and ones that turn out to have arrived before their first message.
-    batch = [message(day, n, seconds) for day, seconds in ((-1, 0), (0, 9), (0, -9)) for n in (0, 1)]
+    batch = [message(day, n, delay) for day, delay in ((-1, 0), (0, 9), (0, -9)) for n in (0, 1)]
     for days in (3, 60):
         topic = replace(config.topic, path=str(Path(config.topic.path, str(days))))
         own = JobConfig(topic, str(tmp_path / f"outputs-{days}"), str(tmp_path / f"state-{days}"))

@@ -105,8 +105,9 @@ def test_an_order_that_the_database_cannot_hold_is_quarantined(spark, config, mo
     outputs = OrderStream(spark, config, [DELIVERY_INFORMATION, PAY_PER_CATEGORY]).drain()
     for table in (DELIVERY_INFORMATION, PAY_PER_CATEGORY):
         assert_same_rows(outputs.read(table).select("food_category"), [("국수",)])
-    refusals = outputs.read(refusals_of(DELIVERY_INFORMATION)).select("msg_offset", "refusal_reason")
-    assert_same_rows(refusals, [(1, "U+0000 in food_category")])
+    refusals = outputs.read(refusals_of(DELIVERY_INFORMATION))
+    reasons = refusals.select("msg_offset", "refusal_reason")
+    assert_same_rows(reasons, [(1, "U+0000 in food_category")])
 
 
 def test_the_postgresql_statements_upsert_on_a_compatible_engine():

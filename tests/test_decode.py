@@ -53,7 +53,7 @@ ACCEPTED = {
     "a bare minus zero": (order_json(deliveryId=Raw("-0"), userId=Raw("-0 ")), "user_id", "-0"),
     "minus zero inside text": (order_json(userId='": -0, \\'), "user_id", '": -0, \\'),
     "minus zero as exponent": (order_json(foodPrice=Raw("7e-0")), "food_price", 7.0),
-    "a fraction of 1,200 digits": (order_json(foodPrice=Raw("2.5" + "0" * 1200)), "food_price", 2.5),
+    "1,200 decimals": (order_json(foodPrice=Raw("2.5" + "0" * 1200)), "food_price", 2.5),
     "text that looks nested": (order_json(userId="[vip]"), "user_id", "[vip]"),
     "quotes and backslashes": (order_json(userId=' "a" \\'), "user_id", ' "a" \\'),
     "100 emoji": (order_json(foodCategory="🍜" * 100), "food_category", "🍜" * 100),

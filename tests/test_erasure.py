@@ -44,7 +44,8 @@ def test_nothing_of_a_lapsed_account_is_left_and_nothing_else_changes(spark, con
     erased = dict(copies.read(DELIVERY_INDEX).select("doc_id", "doc").collect())
     assert json.loads(erased.pop("C"))["location"] == {"lat": 0, "lon": 0}
     assert erased == {"A": ERASED, "B": texts["B"], "D": "{"}
-    before, after = (sum_by_key(keyed_amounts(o)) for o in (orders, copies.read(DELIVERY_INFORMATION)))
+    tables = orders, copies.read(DELIVERY_INFORMATION)
+    before, after = (sum_by_key(keyed_amounts(table)) for table in tables)
     assert_same_rows(after, before.collect())
 
     with pytest.raises(ConfigError, match="aren't erased this way"):

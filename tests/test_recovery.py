@@ -41,15 +41,17 @@ def outputs_in_plain_python(messages):
         was_rejected = brute_force.verdict(members)[0] is not None
         reason, order = brute_force.verdict(brute_force.repaired(members))
         if reason:
-            rows.append(("rejects", "{msg_partition}:{msg_offset}".format(**message), reason, None, None))
+            position = "{msg_partition}:{msg_offset}".format(**message)
+            rows.append(("rejects", position, reason, None, None))
             continue
         step = 2 * (str(message["msg_time"]) >= recovery.INTERRUPTION) + was_rejected
         time, charge = order["delivery_date"], order["delivery_charge"]
         price = Decimal(repr(order["food_price"])).quantize(Decimal("0.0001"), ROUND_HALF_UP)
         arrival = [message[name] for name in ARRIVAL]
         orders.append((step, arrival, (str(time.date()), order["delivery_id"], price, charge)))
+        district = brute_force.district_of(order["delivery_destination"])
         for key in (
-            ("pay_per_destination", str(time.date()), brute_force.district_of(order["delivery_destination"])),
+            ("pay_per_destination", str(time.date()), district),
             ("charge_per_day", str(time.month), f"{time:%A}".lower()),
             ("pay_per_category", str(time.date()), order["food_category"]),
         ):
@@ -76,8 +78,8 @@ def test_recovered_orders_outlast_a_crash_a_restart_and_a_lost_checkpoint(
         return outputs.read(PAY_PER_CATEGORY).select(F.sum("total_food_price")).first()[0]
 
     texts = [order_json(foodPrice=1, tip=1), order_json(foodPrice=2)]
-    texts += [order_json(deliveryId="B", foodPrice=4, tip=1), order_json(deliveryId="B", foodPrice=8)]
-    *early, late = messages_of(texts)
+    texts += [order_json(deliveryId="B", foodPrice=4, tip=1)]
+    *early, late = messages_of([*texts, order_json(deliveryId="B", foodPrice=8)])
     deliver(config, early)
     OrderStream(spark, config).drain()
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -102,6 +104,13 @@ def test_recovered_orders_outlast_a_crash_a_restart_and_a_lost_checkpoint(
     assert food_total() == 15
 
 
+def test_recovered_orders_are_added_to_a_backfills_totals_too(spark, config):
+    deliver(config, messages_of([order_json(foodPrice=1, tip=1), order_json(foodPrice=2)]))
+    backfill_from_topic(spark, config)
+    totals = apply_recovered(spark, config).read(PAY_PER_CATEGORY)
+    assert_same_rows(totals.select("total_food_price"), [(3,)])
+
+
 def test_a_group_commits_only_what_is_written_and_keeps_it_across_restarts(
     spark, config, monkeypatch
 ):

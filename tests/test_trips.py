@@ -19,15 +19,16 @@ def test_bursts_ties_and_the_edges_of_the_map_are_counted_exactly(
     chance, midnight = random.Random(23), datetime(2024, 3, 10)
     points = [("37.5", "127.25")] * 4 + [("37.5044", "127.25"), ("37.5046", "127.25")]
     points += [("-0.001", "179.999"), ("0.001", "-179.999"), ("85", "10"), ("85", "10.05")]
+    times = [
+        midnight + timedelta(minutes=minutes, milliseconds=100 * tenths)
+        for minutes in (-10, 0, 10, 21)
+        for tenths in range(-9, 10)
+    ]
     orders = [
-        stored_order(
-            f"{chance.random():.6f}-{number}",
-            *chance.choice(points),
-            delivery_date=midnight
-            + timedelta(minutes=chance.choice([-10, 0, 10, 21]), milliseconds=100 * chance.randint(-9, 9)),
-        )
+        stored_order(str(number), *chance.choice(points), delivery_date=chance.choice(times))
         for number in range(900)
     ]
+    orders += [stored_order(twin, "10", "10") for twin in "ab"]
     folder = shutil.copytree(awkward_tables, tmp_path / "tables")
     write_rows(folder / "stored_deliveries.parquet", STORED_ORDER, orders)
     result = maps.shared_trip_partners(spark, str(folder))
