@@ -27,7 +27,7 @@ from platerun.llm.words import marked_characters
 
 # A subsequence is sorted as one number: its word, then its hash, then how much it skips.
 _WORD_BITS, _GAP_BITS = 16, 4
-_BYTES_AT_ONCE = 2**13
+_BYTES_AT_ONCE = 2**12
 
 
 @dataclass(frozen=True)

@@ -107,10 +107,10 @@ class Training:
     """
 
     kernel: SubsequenceKernel = SubsequenceKernel()
-    landmarks: int = 384
-    sentences_per_label: int = 8000
+    landmarks: int = 768
+    sentences_per_label: int = 5000
     disguises: int = 24
-    penalty: float = 2.0
+    penalty: float = 10.0
     seed: int = 0
 
 
@@ -167,14 +167,16 @@ class ToxicityClassifier:
         clean = np.flatnonzero(~in_toxic_text)
         clean = clean[np.argsort(-(sentences.sums(resemblance) + accused)[clean], kind="stable")]
         disguised = _disguised(vocabulary, suspects, is_clean, training.disguises, random)
-        toxic, clean = (
-            _kernel_rows(sentences, chosen[: training.sentences_per_label], landmarks)
-            for chosen in (toxic, clean)
+        clean, toxic = clean[: training.sentences_per_label], toxic[: training.sentences_per_label]
+        nystroem = landmarks.nystroem_map().astype(np.float32)
+        features = np.concatenate(
+            [
+                _kernel_rows(sentences, np.append(clean, toxic), landmarks) @ nystroem,
+                landmarks.matrix(disguised) @ nystroem,
+            ]
         )
-        rows = np.concatenate([clean, toxic, landmarks.matrix(disguised)])
-        signs = np.where(np.arange(len(rows)) < len(clean), -1.0, 1.0)
-        nystroem = landmarks.nystroem_map()
-        coefficients = nystroem @ fit_svm(rows @ nystroem, signs, training.penalty)[:-1]
+        signs = np.where(np.arange(len(features)) < len(clean), -1, 1)
+        coefficients = nystroem @ fit_svm(features, signs, training.penalty)[:-1]
 
         margins = sentences.worst(landmarks.combine(vocabulary, coefficients), len(labels))
         return cls(landmarks, coefficients, *_platt_scale(margins, labels))
@@ -197,18 +199,19 @@ class ToxicityClassifier:
 
 def fit_svm(features: np.ndarray, signs: np.ndarray, penalty: float) -> np.ndarray:
     """The weights and, last, the bias of a linear SVM with squared hinge loss, by Newton steps."""
-    signed = np.column_stack([features, np.ones(len(features))])
+    signed = np.column_stack([features, np.ones(len(features), features.dtype)])
     signed *= signs[:, None]
     ridge = np.append(np.ones(features.shape[1]), 1e-6)
 
     def loss(weights: np.ndarray) -> float:
         return ridge @ weights**2 + penalty * (np.maximum(1 - signed @ weights, 0) ** 2).sum()
 
-    weights = np.zeros(signed.shape[1])
+    weights = np.zeros(signed.shape[1], signed.dtype)
     for _ in range(50):
         support = signed[signed @ weights < 1]
         aim = np.linalg.solve(np.diag(ridge / penalty) + support.T @ support, support.sum(0))
-        best = min((weights + (aim - weights) / 2**halving for halving in range(8)), key=loss)
+        step = (aim - weights).astype(signed.dtype)
+        best = min((weights + step / 2**halving for halving in range(8)), key=loss)
         if loss(best) >= loss(weights) * (1 - 1e-9):
             break
         weights = best
