@@ -136,3 +136,9 @@ def component_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
         while (root != root[root]).any():
             root = root[root]
     return root
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers are reused, and would keep it idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platerun.llm.arrays import BATCH_BYTES, byte_lengths, slices, to_numpy, whole
+from platerun.llm.arrays import BATCH_BYTES, byte_lengths, release_memory, slices, to_numpy, whole
 from platerun.llm.staging import ids_and_texts, stage
 
 Scorer = Callable[[pa.Array], np.ndarray]
@@ -72,6 +72,7 @@ def score_column(text: Column | str, start_scoring: Callable[[], Scorer]) -> Col
         for texts in batches:
             parts = slices(byte_lengths(texts), BATCH_BYTES)
             yield pa.array(np.concatenate([[], *(scorer(texts[rows]) for rows in parts)]))
+        release_memory()
 
     return score(text)
 

@@ -15,7 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platerun.llm.arrays import as_binaries, changes, positions_in, string_parts, to_numpy
+from platerun.llm.arrays import (
+    as_binaries,
+    changes,
+    positions_in,
+    release_memory,
+    string_parts,
+    to_numpy,
+)
 from platerun.llm.staging import corpus_bytes, ids_and_texts, part_count
 
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
@@ -64,7 +71,7 @@ class TextShards:
         """Run ``function`` on each shard's ``doc_id``, ``text`` and ``shard``, in order of id."""
         one_per_id = self._one_per_id
         return self._packed.groupBy("shard").applyInArrow(
-            lambda packed: function(_expand(packed, one_per_id)), schema
+            lambda packed: _run(function, packed, one_per_id), schema
         )
 
     def apply_with(
@@ -74,7 +81,7 @@ class TextShards:
         one_per_id = self._one_per_id
         both = self._packed.groupBy("shard").cogroup(other.groupBy("shard"))
         return both.applyInArrow(
-            lambda packed, rows: function(_expand(packed, one_per_id), rows), schema
+            lambda packed, rows: _run(function, packed, one_per_id, rows), schema
         )
 
     def apply_with_counts(
@@ -109,6 +116,12 @@ class TextShards:
         return self.apply_with(answers, finish, schema)
 
 
+def _run(function: Callable, packed: pa.Table, one_per_id: bool, *others: pa.Table) -> pa.Table:
+    result = function(_expand(packed, one_per_id), *others)
+    release_memory()
+    return result
+
+
 def _in_order(docs: pa.Table, one_per_id: bool) -> pa.Table:
     docs = docs.sort_by([("shard", "ascending"), ("doc_id", "ascending"), ("text", "descending")])
     return docs.filter(changes(to_numpy(docs["doc_id"]))) if one_per_id else docs
