@@ -41,14 +41,16 @@ def fingerprint_texts(
     lanes = F.lit(list(range(math.ceil(samples / _SAMPLES_PER_LANE))))
     terms = _weighted_terms(rows, names).withColumn("lane", F.explode(lanes))
     terms = terms.withColumn("stream", F.xxhash64(F.lit(seed), "lane", "term"))
-    winners = F.array(*[F.min(_race_time(sample)) for sample in range(_SAMPLES_PER_LANE)])
+    winners = [F.min(_race_time(sample)) for sample in range(_SAMPLES_PER_LANE)]
     # The winning time identifies the winning point, so its hash can stand for it.
+    hashes = F.array(*[F.nvl2(time, F.hash(time), F.lit(0)) for time in winners])
     digits = f"""
-        transform(slice(flatten(sort_array(collect_list(struct(lane, times))).times), 1, {samples}),
-            time -> lpad(hex(nvl2(time, shiftrightunsigned(xxhash64(time), 32), 0)), 8, '0'))"""
+        transform(
+            slice(flatten(sort_array(collect_list(struct(lane, hashes))).hashes), 1, {samples}),
+            hash -> lpad(hex(hash & {2**32 - 1}L), {_DIGITS_PER_SAMPLE}, '0'))"""
     return (
         terms.groupBy(*names, "text_hash", "lane")
-        .agg(winners.alias("times"))
+        .agg(hashes.alias("hashes"))
         .groupBy(*names, "text_hash")
         .agg(F.lower(F.array_join(F.expr(digits), "")))
         .drop("text_hash")
