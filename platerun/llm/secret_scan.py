@@ -15,6 +15,8 @@ from platerun.llm.staging import ids_and_texts, stage
 
 _ASSIGNED_VALUE = "[A-Za-z0-9+/_.=-]+"
 _ASSIGNMENT = r"""(?i)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+# Every assignment has such a sign, which is far cheaper to look for than the names themselves.
+_ASSIGNMENT_SIGN = r"""(?i)[:=](?<=(?:password|passwd|secret|token|key|["'\x20])[:=])"""
 _SHORTEST_ASSIGNED_VALUE = 6
 # What each kind of finding looks like. Findings that start together are listed in this order.
 PATTERNS = {
@@ -123,6 +125,11 @@ def _identity() -> Column:
 def _matches(docs: DataFrame) -> DataFrame:
     """Every match of every pattern, with the length of the text since the match before."""
     found = {kind: F.regexp_extract_all("text", F.lit(p), 0) for kind, p in PATTERNS.items()}
+    # Access keys and hex strings lie inside long tokens, which most texts don't have.
+    has_token = F.array_size("random") > 0
+    has_sign = F.col("text").rlike(_ASSIGNMENT_SIGN)
+    possible = {"assign": has_sign, "access": has_token, "hex": has_token}
+    base = {kind: F.when(possible[kind], found[kind]) for kind in BASE_KINDS}
 
     def with_gaps(kind: str) -> Column:
         paired = F.zip_with(
@@ -138,7 +145,8 @@ def _matches(docs: DataFrame) -> DataFrame:
         return F.when(F.array_size(kind) > 0, paired).otherwise(F.array())
 
     return (
-        docs.select("doc_id", "text", separate_step(doc_hash=F.xxhash64("text"), **found))
+        docs.select("doc_id", "text", separate_step(random=found["random"]))
+        .select("*", separate_step(doc_hash=F.xxhash64("text"), **base))
         .select(*_DOCUMENT, F.posexplode(F.concat(*map(with_gaps, PATTERNS))))
         .select(*_DOCUMENT, "pos", "col.*")
         .distinct()
