@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
 
 @contextmanager
@@ -25,6 +26,7 @@ def work_done(spark: SparkSession) -> Iterator[Work]:
             break
         work.rows_read += stage.inputRecords()
         work.rows_shuffled += stage.shuffleWriteRecords()
+        work.bytes_shuffled += stage.shuffleWriteBytes()
 
 
 def _stages(spark: SparkSession) -> Iterator:

@@ -11,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from platerun.filesystem import StoragePath
+from platerun.operators import versions
 from platerun.schemas import ARRIVAL_SCHEMA, INT, TEXT, Keep, TableSpec, record
 from platerun.sinks import parquet_table
 from platerun.sinks.parquet_table import DELETED, ParquetTable, days_from
 from platerun.sinks.segments import live_segments, new_segment, obsolete_folders
 from tests.comparing import physical_plan
+from tests.metering import work_done
 from tests.samples import frame
 
 SPEC = TableSpec("things", record(key=TEXT, value=INT), ("key",))
@@ -139,6 +141,35 @@ def test_a_large_base_is_read_past_the_shuffle(spark, table, monkeypatch):
     assert content(table.read()) == expected
 
 
+def test_large_segments_are_read_without_shuffling_rows_written_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_table, "_LARGE_BASE_BYTES", 5000)
+    table = ParquetTable(spark, str(tmp_path), replace(SPEC, schema=record(key=TEXT, value=TEXT)))
+    value = "concat(sha2(string(id), 512), sha2(string(-id), 512)) AS value"
+    for start in (0, 4950):
+        table.upsert(spark.range(start, start + 5000).selectExpr("string(id) AS key", value))
+    with work_done(spark) as work:
+        count, size = table.read().selectExpr("count(*)", "sum(length(value))").first()
+    assert (count, size) == (9950, 9950 * 256)
+    assert work.bytes_shuffled < size / 8
+
+
+@pytest.mark.parametrize("keep", Keep)
+def test_large_segments_give_the_rows_that_small_ones_do(spark, tmp_path, monkeypatch, keep):
+    spec = TableSpec("versions", record(SPEC.schema, ARRIVAL_SCHEMA), ("key",), keep)
+    table, chance = ParquetTable(spark, str(tmp_path), spec), random.Random(5)
+    for second in (2, 3, 1):
+        arrival = (0, second, datetime(2024, 1, 1, second=second))
+        keys = [None, *[f"twice{second}"] * 2, *map(str, chance.sample(range(600), 100))]
+        written = frame(spark, spec.schema, [(key, second, *arrival) for key in keys])
+        table.upsert(written.withColumn(DELETED, F.expr(f"right(key, 2) <=> '{second}0'")))
+    expected = content(table.read())
+    monkeypatch.setattr(parquet_table, "_LARGE_BASE_BYTES", 0)
+    assert content(table.read()) == expected
+    # With two slots, many keys that were written once look repeated.
+    monkeypatch.setattr(versions, "_SLOT_BITS", 1)
+    assert content(table.read()) == expected
+
+
 def test_a_tag_cannot_point_outside_the_table(spark, table):
     with pytest.raises(ValueError, match="A tag may hold only"):
         table.upsert(rows(spark, a=1), "../elsewhere")
