@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -141,4 +144,18 @@ def component_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarr
 def release_memory() -> None:
     """Hand freed memory back to the system. Python workers are reused, and would keep it idle."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    # NumPy allocates on the C heap, which asking Arrow's system pool leaves as it is.
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(ctypes.c_size_t(0))
+
+
+def releases_memory(function: Callable) -> Callable:
+    """For a step whose working memory would otherwise stay with the process through later steps."""
+
+    @wraps(function)
+    def then_release(*args, **kwargs):
+        result = function(*args, **kwargs)
+        release_memory()
+        return result
+
+    return then_release

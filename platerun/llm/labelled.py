@@ -10,7 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platerun.llm.arrays import BATCH_BYTES, byte_lengths, release_memory, slices, to_numpy, whole
+from platerun.llm.arrays import (
+    BATCH_BYTES,
+    byte_lengths,
+    release_memory,
+    releases_memory,
+    slices,
+    to_numpy,
+    whole,
+)
 from platerun.llm.staging import ids_and_texts, stage
 
 Scorer = Callable[[pa.Array], np.ndarray]
@@ -25,6 +33,7 @@ class SampleBounds:
     seed: int = 0
 
 
+@releases_memory
 def training_sample(
     docs: DataFrame, labels: DataFrame, label: str, bounds: SampleBounds
 ) -> tuple[pa.Array, np.ndarray]:

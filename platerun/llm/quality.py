@@ -8,6 +8,7 @@ only one number per row of the table, and runs where the documents are, without
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,6 +26,7 @@ from platerun.llm.arrays import (
     list_parts,
     offsets_of,
     range_sums,
+    releases_memory,
     scramble,
     slices,
 )
@@ -39,7 +41,29 @@ from platerun.llm.words import Words, marked_characters
 
 # Sized so that the features of this much text stay in a core's cache.
 _HASHED_AT_ONCE = 2**15
-_TRAINING_BATCH_BYTES = 2**19
+
+
+class Bags(Sequence):
+    """Each text's distinct rows and their shares of the mean, worked out when they are asked for.
+
+    A sample has about as many such rows as bytes. So only the gaps between the rows and their
+    counts are kept, each in the narrowest type that holds them.
+    """
+
+    def __init__(self) -> None:
+        self._packed: list[list[np.ndarray]] = []
+
+    def add(self, rows: np.ndarray) -> None:
+        rows, counts = np.unique(rows, return_counts=True)
+        parts = np.diff(rows, prepend=0), counts
+        self._packed.append([p.astype(np.min_scalar_type(p.max(initial=0))) for p in parts])
+
+    def __len__(self) -> int:
+        return len(self._packed)
+
+    def __getitem__(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        gaps, counts = self._packed[text]
+        return gaps.cumsum(dtype=np.intp), (counts / max(counts.sum(), 1)).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -77,17 +101,16 @@ class SubwordFeatures:
         before = before[:-1]
         return self._row((before * ODD_MULTIPLIER + hashes) * ODD_MULTIPLIER) * (before != hashes)
 
-    def of_texts(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    def of_texts(self, texts: pa.Array) -> Bags:
         """For each text, its distinct rows and their shares of the mean."""
-        bags = []
-        for part in slices(byte_lengths(texts), _TRAINING_BATCH_BYTES):
+        bags = Bags()
+        for part in slices(byte_lengths(texts), _HASHED_AT_ONCE):
             words = Words.split(texts[part])
             per_word = as_lists(*self.of_words(words.vocabulary))
             subwords, offsets = list_parts(words.spell_out(per_word))
             pairs = self.of_pairs(words)
             for (a, b), (c, d) in zip(pairwise(offsets), pairwise(words.offsets)):
-                rows, counts = np.unique(np.append(subwords[a:b], pairs[c:d]), return_counts=True)
-                bags.append((rows, (counts / max(counts.sum(), 1)).astype(np.float32)))
+                bags.add(np.append(subwords[a:b], pairs[c:d]))
         return bags
 
     def mean_weights(self, texts: pa.Array, weights: np.ndarray) -> np.ndarray:
@@ -126,6 +149,7 @@ class QualityClassifier:
     bias: np.ndarray
 
     @classmethod
+    @releases_memory
     def fit(
         cls,
         docs: DataFrame,
