Carry output summaries on from one feed to the next

Symptom: stream_output_freshness added up the whole order table and index after every feed, however few orders the feed brought.
Evidence: On 500,000 messages the six summaries read 26.7 of the run's 32.1 million rows and took 158 of its 326 executor CPU seconds. Each scanned the table three times and the index twice, and parsed every document.
Fix: A later summary scans each of the two once for the ids written since, and corrects the last summary by their old and new rows. After a large write or a merge it reads everything, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2809 -> 2065 s, shuffle 4.67 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 40.06 -> 28.65 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 386 -> 268 MB; at 6 GB of input CPU 8308 -> 5841 s, shuffle 26.59 -> 14.99 GB, spill 0.00 -> 0.00 GB, read 240.22 -> 167.51 GB, longest task 24 -> 33 s, peak JVM execution memory of a task 571 -> 571 MB; with hot keys, at 1 GB of input CPU 3066 -> 1809 s, shuffle 4.67 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 39.90 -> 28.73 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 386 -> 268 MB.

@@ -124,6 +124,26 @@ class ParquetTable:
         rows = self._scan(segments, columns).where(F.col(_WRITE_NO) >= write_no)
         return self._visible(rows, columns)
 
+    def changes_since(self, write_no: int, columns: Sequence[str]) -> DataFrame | None:
+        """What the writes from ``write_no`` on did to the table, for updating sums in one scan.
+
+        Returns ``columns`` and ``sign`` for the keys that they touched: -1 for a key's row as it
+        was, 1 for its row as it is. None if they wrote much, or were merged with earlier writes.
+        """
+        segments = self._segments()
+        earlier = [segment for segment in segments if segment.last < write_no]
+        later = segments[len(earlier) :]
+        most_bytes = min(sum(self._sizes(earlier)) / 2, _FEW_CHANGES_BYTES)
+        if _next_number(earlier) != write_no or sum(self._sizes(later)) > most_bytes:
+            return None
+        written, key_hash = self._scan(later, columns), F.xxhash64(*self.spec.key)
+        # A key that only shares its hash with a touched one gives two rows that cancel out.
+        touched = F.broadcast(written.select(key_hash.alias("touched")))
+        held = self._scan(earlier, columns).join(touched, key_hash == F.col("touched"), "left_semi")
+        signs = f"explode(if({_WRITE_NO} < {write_no}, array(-1L, 1L), array(1L))) AS sign"
+        versions = held.union(written).selectExpr("*", signs)
+        return self._visible(self._resolve(versions, "sign"), [*columns, "sign"])
+
     def upsert(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Write ``rows``, at most one per key, and return them as a scan of what was written.
 
@@ -192,9 +212,9 @@ class ParquetTable:
     def _precedence(self) -> list[str]:
         return [_WRITE_NO] if self.spec.keep is Keep.LAST_WRITE else [*ARRIVAL, _WRITE_NO]
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
+    def _resolve(self, rows: DataFrame, *apart_by: str) -> DataFrame:
         pick = first_per_key if self.spec.keep is Keep.FIRST_ARRIVAL else last_per_key
-        return pick(rows, self.spec.key, self._precedence())
+        return pick(rows, [*self.spec.key, *apart_by], self._precedence())
 
     def _current(
         self, segments: Sequence[Segment], rows: DataFrame, columns: Sequence[str] | None

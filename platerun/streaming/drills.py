@@ -37,6 +37,7 @@ from platerun.streaming.consumer import MicroBatch
 from platerun.streaming.consumer_group import group_lag
 from platerun.streaming.order_stream import OrderStream
 from platerun.streaming.refusing_index import MapPointGate
+from platerun.streaming.watched_outputs import WatchedOutputs
 from platerun.workspace import materialize, new_workspace
 
 
@@ -134,6 +135,7 @@ def freshness_drill(messages: DataFrame, feeds: Sequence[Column], input_dir: str
     load_stored_tables(spark, config)
     _deliver(messages.limit(0), config)
     job, summaries, released = _NotesItsWrites(spark, config), [], 0
+    outputs = WatchedOutputs(spark, config)
     query = job.start()
     try:
         # The first batch tells the state of the stored documents, which is no part of any feed.
@@ -148,8 +150,7 @@ def freshness_drill(messages: DataFrame, feeds: Sequence[Column], input_dir: str
                 for name, end in dict(job.written_at).items()
             ]
             delay = F.coalesce(*delays, F.lit(0)).cast("long").alias("visible_after_ms")
-            summary = job.outputs.summary().select(F.lit(feed_no).alias("feed_no"), "*", delay)
-            summaries.append(materialize(summary, "summary"))
+            summaries.append(outputs.summary().select(F.lit(feed_no).alias("feed_no"), "*", delay))
     finally:
         query.stop()
     return reduce(DataFrame.union, summaries)
