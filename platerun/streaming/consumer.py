Write the index without shuffling the batch again

Symptom: stream_sink_refusals shuffled every batch two more times, once to find the new documents and once to find the conflicts.
Evidence: On 500,000 messages the two writes each shuffled both sides of the same join on position, 103 of the run's 210 MB. The topic itself was already read only once.
Fix: The first messages that the state picks now go to the partition of their message, and the batch keeps that partitioning, so both joins run in place. Positions are unique, so a hot id can't skew them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 982 -> 874 s, shuffle 2.26 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 13.06 -> 8.77 GB, longest task 102 -> 105 s, peak JVM execution memory of a task 386 -> 104 MB; at 6 GB of input CPU 3071 -> 2760 s, shuffle 13.35 -> 8.08 GB, spill 0.00 -> 0.00 GB, read 78.46 -> 48.87 GB, longest task 168 -> 165 s, peak JVM execution memory of a task 302 -> 185 MB; with hot keys, at 1 GB of input CPU 916 -> 840 s, shuffle 2.26 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 13.06 -> 8.72 GB, longest task 102 -> 100 s, peak JVM execution memory of a task 386 -> 104 MB.

@@ -29,6 +29,7 @@ from platerun.workspace import cached
 logger = logging.getLogger(__name__)
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+_BESIDES_POSITION = f"struct(* EXCEPT ({', '.join(POSITION)}))"
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,8 @@ class TopicConsumer(StreamingJob):
             others can run beside it on the same output folder.
         adds_to_tables: whether batches add to stored rows instead of overwriting them. Such tables
             start empty with a new checkpoint, or the topic would count twice.
+        picks_messages: whether each running aggregate names one of its batch's messages by
+            position. It is then put in that message's partition, so they join without a shuffle.
         has_large_state: keeps the state in RocksDB, unless the session names a state store.
         group: the job's named consumer group, if it has one.
     """
@@ -71,6 +74,7 @@ class TopicConsumer(StreamingJob):
     needs_orders: bool = True
     quarantines: bool = False
     adds_to_tables: bool = False
+    picks_messages: bool = False
     has_large_state: bool = False
     group: str | None = None
 
@@ -144,7 +148,10 @@ class TopicConsumer(StreamingJob):
         if aggregates is None:
             return decoded
         rows = shared if self.needs_orders else rejected(shared)
-        changed = aggregates.selectExpr("struct(*) AS changed")
+        if self.picks_messages:
+            changed = _by_position(aggregates, _BESIDES_POSITION, "changed")
+        else:
+            changed = aggregates.selectExpr("struct(*) AS changed")
         return rows.unionByName(changed, allowMissingColumns=True)
 
     def _handle(self, rows: DataFrame, query_id: str, number: int) -> None:
@@ -168,7 +175,8 @@ class TopicConsumer(StreamingJob):
     def _write(self, rows: DataFrame, tag: str, number: int, has_rejects: bool) -> None:
         orders, changed = None, None
         if "changed" in rows.columns:
-            changed = rows.where("changed IS NOT NULL").select("changed.*")
+            position = POSITION if self.picks_messages else ()
+            changed = rows.where("changed IS NOT NULL").select(*position, "changed.*")
             rows = rows.where("changed IS NULL").drop("changed")
         if self.needs_orders:
             orders = accepted(rows).drop("reject_reason", "msg_value")
@@ -186,5 +194,15 @@ def _computed_once(decoded: DataFrame) -> DataFrame:
     Otherwise each branch would fetch and decode the topic again. Spark reuses a shuffle only if
     the branches need the same of it, so the row crosses as one value that can't be pruned.
     """
-    packed = decoded.selectExpr("array(struct(*)) AS row", f"hash({', '.join(POSITION)}) AS slot")
-    return packed.repartition("slot").selectExpr("inline(row)")
+    packed = _by_position(decoded, f"array({_BESIDES_POSITION})", "row")
+    return packed.selectExpr(*POSITION, "inline(row)")
+
+
+def _by_position(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Each row's position and ``value``, partitioned so that a join on position needs no shuffle.
+
+    The position crosses under other names. A column that came straight from the source would be
+    aliased in only one branch of a union, and the branches would no longer share the shuffle.
+    """
+    packed = rows.selectExpr(*POSITION, value).toDF("partition", "offset", name)
+    return packed.repartition("partition", "offset").toDF(*POSITION, name)

@@ -36,6 +36,7 @@ class OrderStream(TopicConsumer):
     """
 
     quarantines = True
+    picks_messages = True
     has_large_state = True
 
     def __init__(

@@ -15,9 +15,11 @@ from platerun.plans import maps
 from platerun.schemas import CHARGE_PER_DAY, MESSAGE, REJECTS
 from platerun.streaming.changelog import TotalsChangelog
 from platerun.streaming.corrected_totals import CorrectedTotals
+from platerun.streaming.drills import refusal_drill
 from platerun.streaming.live_map import LiveMap
 from platerun.streaming.order_stream import OrderStream
 from platerun.streaming.sessions import CustomerSessions
+from tests.comparing import assert_same_rows
 from tests.metering import work_done
 from tests.samples import deliver, frame, messages_of, order_json, read_rows
 
@@ -77,6 +79,30 @@ def test_a_stream_of_totals_shuffles_only_partial_sums_and_rejects(spark, config
     assert outputs.read(REJECTS).count() == 2 and work.rows_shuffled < 10
 
 
+def test_the_index_is_written_without_shuffling_the_batch_again(spark, config, as_if_large):
+    # Made up for the test: unusable messages, an id that is refused before it is created, a retry
+    # storm, and one message that is stored twice.
+    unusable = [None, "", "{", order_json(deliveryId=None)]
+    odd = messages_of([order_json(destinationLat="91"), *[order_json()] * 100, *unusable], 7)
+    plain = [message(0, n) for n in range(ORDERS_PER_DAY)]
+    deliver(config, [*plain, *odd, odd[1]])
+    with work_done(spark) as work:
+        outcomes = refusal_drill(spark, config.topic)
+    expected = [(0, n, f"0-{n}", "created") for n in range(ORDERS_PER_DAY)]
+    expected += [(7, 0, "A", "refused"), *[(7, 1, "A", "created")] * 2]
+    assert_same_rows(outcomes, [*expected, *[(7, n, "A", "conflict") for n in range(2, 101)]])
+    assert work.rows_read < 1.5 * len(plain + odd)
+    assert work.rows_shuffled < 3 * len(plain + odd)
+
+
+@pytest.mark.parametrize("job", [OrderStream, CorrectedTotals, TotalsChangelog])
+def test_a_streams_state_and_its_writes_share_one_read_of_the_topic(spark, config, job):
+    deliver(config, [message(0, n) for n in range(10)])
+    query = job(spark, config).start(drain=True)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 10
+
+
 def test_misplaced_orders_scan_their_table_twice(spark, awkward_tables, tmp_path):
     orders = spark.read.parquet(str(awkward_tables / "stored_deliveries.parquet"))
     many = orders.selectExpr("*", "explode(sequence(1, 30))")
