@@ -12,15 +12,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from platerun.jobs.backfill import backfill_from_topic
+from platerun.jobs.quarantine import quarantine_messages, replay_quarantined
 from platerun.jobs.recovery import APPLIED_MESSAGES, apply_recovered
+from platerun.operators import totals
+from platerun.operators.decode import accepted_orders
 from platerun.plans import cross_checks, recovery
-from platerun.schemas import ARRIVAL, DELIVERY_INDEX, DELIVERY_INFORMATION, PAY_PER_CATEGORY
+from platerun.schemas import (
+    ARRIVAL,
+    DELIVERY_INDEX,
+    DELIVERY_INFORMATION,
+    INDEX_CONFLICTS,
+    MESSAGE,
+    PAY_PER_CATEGORY,
+    REJECTS,
+)
 from platerun.sinks.parquet_table import ParquetTable
 from platerun.streaming.consumer_group import committed_offsets
 from platerun.streaming.order_stream import OrderStream
+from platerun.workspace import materialize
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.samples import deliver, messages_of, order_json, read_rows
+from tests.metering import work_done
+from tests.samples import deliver, frame, messages_of, order_json, read_rows
 
 
 def fail_writes_of(patch, spec):
@@ -111,6 +124,45 @@ def test_recovered_orders_are_added_to_a_backfills_totals_too(spark, config):
     assert_same_rows(totals.select("total_food_price"), [(3,)])
 
 
+def test_a_replay_rewrites_only_the_messages_whose_verdict_changed(spark, outputs):
+    # Made up for the test: three hopeless texts, a harmless fault, and one that hides another.
+    texts = [None, "", "{", order_json(tip=1), order_json(tip=1, deliveryId=None)]
+    messages = messages_of(texts)
+    quarantine_messages(outputs, frame(spark, MESSAGE, [*messages, messages[0]]))
+    for _ in range(2):
+        replay_quarantined(outputs)
+    left = outputs.read(REJECTS).select("msg_value", "reject_reason")
+    assert_same_rows(left, [*[(text, "malformed") for text in texts[:3]], (texts[4], "null_key")])
+    folders = outputs.table(REJECTS).live_folders()
+    assert [spark.read.parquet(folder).count() for folder in folders] == [6, 2, 0]
+
+
+def test_adding_to_totals_reads_both_sides_once_and_matches_null_keys(spark):
+    def stored(*sums):
+        rows = [{"food_category": category, "total_food_price": price} for category, price in sums]
+        return materialize(frame(spark, totals.RECOVERED_TOTALS.schema, rows), "totals")
+
+    one, two = Decimal(1), Decimal(2)
+    summed = stored((None, one), ("", one), ("both", one), ("unpriced", None))
+    more = stored((None, two), ("both", two), ("both", two), ("unwanted", two))
+    with work_done(spark) as work:
+        added = totals.add_to(summed, more).collect()
+    assert len(added) == 4 and work.rows_read == 8
+    prices = {row.food_category: row.total_food_price for row in added}
+    assert prices == {None: 3, "": 1, "both": 5, "unpriced": None}
+    assert totals.add_to(summed.limit(0), more).isEmpty()
+
+
+def test_orders_that_may_not_overtake_conflict_with_every_creator_but_themselves(spark, outputs):
+    messages = messages_of(order_json(deliveryId=name) for name in "AABB")
+    orders = materialize(accepted_orders(frame(spark, MESSAGE, messages)), "orders")
+    outputs.index().add(orders.where("msg_offset = 1"), "streamed")
+    outputs.index().add(orders, "recovered", may_overtake=False)
+    creators = outputs.read(DELIVERY_INDEX).select("doc_id", "msg_offset")
+    assert_same_rows(creators, [("A", 1), ("B", 2)])
+    assert_same_rows(outputs.read(INDEX_CONFLICTS).select("msg_offset"), [(0,), (3,)])
+
+
 def test_a_group_commits_only_what_is_written_and_keeps_it_across_restarts(
     spark, config, monkeypatch
 ):
